@@ -1,0 +1,19 @@
+"""The Spark session that the command line runs on."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+# No job needs these to be right. The last one lets Spark split a skewed join even where that
+# costs another shuffle.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def get_session(app_name: str = "roadledger") -> SparkSession:
+    """The active session, or a new one. Master and resources are left to `spark-submit`."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()

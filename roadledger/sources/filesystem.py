@@ -1,0 +1,63 @@
+"""Small files and folders on whatever file system the cluster's Hadoop settings reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store. It needn't exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        context = spark.sparkContext
+        self.path = path.rstrip("/")
+        self._hadoop_path = context._jvm.org.apache.hadoop.fs.Path
+        self._files = self._at("").getFileSystem(context._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see either whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is still free. Nothing is ever overwritten."""
+        if self.exists(target):
+            raise FileExistsError(f"{self.path}/{target}")
+        if not self._files.rename(self._at(source), self._at(target)):
+            raise OSError(f"could not rename {source} to {target} in {self.path}")
+
+    def make(self, name: str = "") -> None:
+        self._files.mkdirs(self._at(name))
+
+
+class TemporaryFolder(Folder):
+    """A folder made under a new, random name. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self.make()
+        self._files.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        self._files.delete(self._at(""), True)
+        self._files.cancelDeleteOnExit(self._at(""))

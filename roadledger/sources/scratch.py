@@ -1,0 +1,78 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadledger.sources.filesystem import TemporaryFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadledger-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts as long as the application, or the enclosing scope."""
+    folder = TemporaryFolder(spark, shared_root(spark), f"roadledger-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block as it ends, so long jobs don't pile up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and continue from a Parquet copy in the shared space.
+
+    This cuts the lineage and survives the loss of any executor. Later steps also get what a
+    checkpoint wouldn't give them: column pruning, cheap counts, and a true size from which Spark
+    decides whether to broadcast. The copy is read by `spark`, or else by the rows' own session.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{scratch_folder(spark, 'rows')}/data"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize the rows and take one aggregate from the copy.
+
+    An `Observation` would save that small read. In Spark 4.1, however, it leaves the session
+    unserializable, which breaks every MLlib classifier that is fitted afterwards.
+    """
+    stored = materialize(rows)
+    return stored, stored.agg(measure).first()[0]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored = materialize(rows)
+    return stored, stored.count()
