@@ -1,0 +1,28 @@
+"""Running independent Spark jobs at the same time, so that one's tail doesn't idle the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+_THREADS = 8
+
+Result = TypeVar("Result")
+
+
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Call the tasks in threads and return their results in order, once all of them have ended.
+
+    The threads keep the caller's job group, so cancelling the caller's jobs cancels theirs too.
+    """
+    with ThreadPoolExecutor(_THREADS) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
+    return [future.result() for future in running]

@@ -23,8 +23,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
-    """An array of the names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    """The names whose condition is true, in order, joined by commas. Empty text if none is."""
+    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
 def increment(rows: DataFrame, deltas: DataFrame, key: str, column: str) -> DataFrame:

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from roadledger.operators.ordered import OrderedGroups, running_total
 
 
-def last_id(table: DataFrame, column: str) -> int:
-    """The highest id in use, or 0 in an empty table."""
-    return table.agg(F.max(column)).first()[0] or 0
-
-
 def assign_ids(
     rows: DataFrame, order: str, after: Mapping[str, int], only: Mapping[str, Column] | None = None
 ) -> DataFrame:

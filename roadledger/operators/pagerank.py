@@ -1,11 +1,20 @@
-"""Weighted PageRank for a fixed number of iterations."""
+"""Weighted PageRank for a fixed number of iterations.
+
+A node's score is what it receives along edges plus a base that all nodes share, and the base is
+whatever makes the scores sum to 1. The base is kept as one more node, with a null id. An iteration
+is then a single join and sum, with no total to fetch and hand out in between.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.sources.scratch import materialize, materialize_counted, materialize_measured
+from roadledger.operators.skew import Salting, salted_join
+from roadledger.sources.scratch import materialize, materialize_counted
+
+# The iterations between two cuts of the lineage share one shuffle of the edges.
+_ITERATIONS_PER_CUT = 5
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -13,29 +22,29 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
 
     Returns (`node`, `incoming`, `outgoing`, `score`). Everyone starts with an equal score, and a
     node without outgoing edges gives its score to all nodes.
-
-    A score is kept as `base + damping * received`. The base is the same for every node and follows
-    from the scores summing to 1, so an iteration is one join and one sum.
     """
     weights = materialize(edges.groupBy("source", "target").agg(F.count("*").alias("weight")))
     nodes, node_count = materialize_counted(_degrees(weights))
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
-    shares = materialize(
-        weights.join(nodes, F.col("source") == F.col("node")).select(
-            "node", "target", (F.col("weight") / F.col("outgoing")).alias("share")
-        )
-    )
+    factors = materialize(_factors(weights, damping, node_count))
+    salting = Salting.of(factors, "node")
+
+    is_base = F.isnull("node.id")
+    equal_share = F.when(is_base, 1 / node_count).otherwise(0.0)
+    base_to_itself = factors.where(is_base & F.isnull("to.id"))
+    values = base_to_itself.select("node", equal_share.alias("value"))
+    for done in range(1, iterations + 1):
+        flows = salting.join(factors, values).groupBy(F.col("to").alias("node"))
+        sums = flows.agg(F.sum(F.col("factor") * F.col("value")).alias("value"))
+        values = sums.withColumn("value", F.col("value") + equal_share)
+        if done % _ITERATIONS_PER_CUT == 0 or done == iterations:
+            values = materialize(values)
 
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    score = F.lit(1 / node_count)
-    for _ in range(iterations):
-        flows = shares.join(received, "node", "left").groupBy(F.col("target").alias("node"))
-        sums = flows.agg(F.sum(F.col("share") * score).alias("received"))
-        received, passed_on = materialize_measured(sums, F.sum("received"))
-        base = (1 - damping * passed_on) / node_count
-        score = base + damping * F.coalesce("received", F.lit(0.0))
-    return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
+    base = values.where(is_base).select("value").scalar()
+    received = values.select(F.col("node.id").alias("node"), "value")
+    score = (base + F.zeroifnull("value")).alias("score")
+    return nodes.join(received, "node", "left").select(*nodes.columns, score)
 
 
 def _degrees(weights: DataFrame) -> DataFrame:
@@ -46,3 +55,24 @@ def _degrees(weights: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("incoming").alias("incoming"), F.sum("outgoing").alias("outgoing"))
     )
+
+
+def _factors(weights: DataFrame, damping: float, node_count: int) -> DataFrame:
+    """How much of the value of `node` goes `to` another in one iteration.
+
+    The cube's subtotals are the rows of the base: it flows along every edge, and it shrinks by an
+    equal share of all that flows. Ids are wrapped in structs so that the null id joins with itself.
+    """
+    outgoing = weights.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    flow = F.sum(damping * F.col("weight") / F.col("outgoing")).alias("flow")
+    factor = F.when(F.isnull("target"), -F.col("flow") / node_count).otherwise(F.col("flow"))
+    return (
+        salted_join(weights, outgoing, "source")
+        .cube("source", "target")
+        .agg(flow)
+        .select(
+            F.struct(F.col("source").alias("id")).alias("node"),
+            F.struct(F.col("target").alias("id")).alias("to"),
+            factor.alias("factor"),
+        )
+    )

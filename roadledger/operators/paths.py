@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.frames import union_all
-from roadledger.operators.skew import salted_join
-from roadledger.sources.scratch import materialize, materialize_counted
+from roadledger.operators.skew import repeated_joins, salted_join
+from roadledger.sources.scratch import materialize
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame, member: str, key: str) -> DataFrame:
@@ -26,13 +26,14 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, member: str, key
     start = sources.select(member, F.lit(0).alias("hops"), F.col(member).alias("source"))
     levels = [materialize(start.distinct())]
     nearest = F.min("source").alias("source")
-    for hops in count(1):
-        keys = links.join(levels[-1], member).groupBy(key).agg(nearest)
-        reached = links.join(keys, key).groupBy(member).agg(nearest)
-        # Links have no direction, so a member seen before is in one of the last two levels.
-        unseen = reached.join(union_all(levels[-2:]), member, "left_anti")
-        level, size = materialize_counted(unseen.withColumn("hops", F.lit(hops)))
-        if not size:
-            break
-        levels.append(level)
+    with repeated_joins(links, member) as keys_of, repeated_joins(links, key) as members_of:
+        for hops in count(1):
+            keys = keys_of(levels[-1]).groupBy(key).agg(nearest)
+            reached = members_of(keys).groupBy(member).agg(nearest)
+            # Links have no direction, so a member seen before is in one of the last two levels.
+            unseen = reached.join(union_all(levels[-2:]), member, "left_anti")
+            level = materialize(unseen.withColumn("hops", F.lit(hops)))
+            if level.isEmpty():
+                break
+            levels.append(level)
     return union_all(levels)

@@ -9,7 +9,9 @@ decides only how the work is divided. It never affects a result.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
-PARTS = "_parts"
+SALT = "_salt"
+_PARTS = "_parts"
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -66,16 +69,6 @@ def describe_hot_keys(
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys, each with the number of slices that it fills in `PARTS`."""
-    return describe_hot_keys(
-        rows.select(*keys),
-        keys,
-        lambda samples: F.ceil(F.count("*") / samples).alias(PARTS),
-        min_slice_rows(rows.sparkSession),
-    )
-
-
 def attach(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of a list of hot keys, without a shuffle. Null counts as a key."""
     renamed = hot.withColumnsRenamed({key: f"_hot_{key}" for key in keys})
@@ -83,14 +76,48 @@ def attach(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(renamed), same_key, "left").drop(*(f"_hot_{k}" for k in keys))
 
 
-def with_parts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `PARTS`, which is 1 for every key that isn't hot."""
-    return attach(rows, hot, keys).fillna({PARTS: 1})
+@dataclass(frozen=True)
+class Salting:
+    """A division of the column `key` in which each hot key has as many parts as it fills slices."""
+
+    key: str
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> Salting:
+        def parts(samples: int) -> Column:
+            return F.ceil(F.count("*") / samples).alias(_PARTS)
+
+        smallest_slice = min_slice_rows(rows.sparkSession)
+        return cls(key, describe_hot_keys(rows.select(key), [key], parts, smallest_slice))
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns to shuffle by."""
+        return [self.key] if self.hot is None else [self.key, SALT]
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Put each row of a hot key in one part, numbered from 1. Other rows are in part 0.
 
-def salt(columns: Sequence[str]) -> Column:
-    """A row's part, below `PARTS`. It follows from the row's values, so a retry repeats it."""
-    return F.pmod(F.xxhash64(*columns), F.col(PARTS))
+        The part follows from the row's values, so a retried task picks the same one.
+        """
+        part = F.pmod(F.xxhash64(*rows.columns), F.col(_PARTS)) + 1
+        return self._with_salt(rows, F.zeroifnull(part))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Put each row of a hot key in all of its parts."""
+        parts = F.sequence(F.isnotnull(_PARTS).cast("long"), F.zeroifnull(_PARTS))
+        return self._with_salt(rows, F.explode(parts))
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would repeat the copied rows")
+        return self.spread(left).join(self.copy(right), self.columns, how).drop(SALT)
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if self.hot is None:
+            return rows
+        return attach(rows, self.hot, [self.key]).withColumn(SALT, salt).drop(_PARTS)
 
 
 def salted_join(
@@ -99,20 +126,28 @@ def salted_join(
     """An equi-join that spreads each hot key of `left` over many tasks.
 
     Spark's own skew handling covers a join of two freshly shuffled inputs. It doesn't apply when
-    `right` was just grouped by the join key, nor in a stateful stream. Use this join there. Only
-    the rows of `right` that have a hot key are copied, once for each part of that key.
+    `right` was just grouped by the join key, so use this join there. Only the rows of `right` that
+    have a hot key are copied.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         like: Rows with about the same keys as `left` that are cheaper to sample, such as the
             table that `left` is computed from.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied rows")
-    hot = hot_keys(left if like is None else like, [on])
-    if hot is None:
-        return left.join(right, on, how)
-    every_part = F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1))
-    spread = with_parts(left, hot, [on]).withColumn("_salt", salt(left.columns)).drop(PARTS)
-    copied = with_parts(right, hot, [on]).withColumn("_salt", every_part).drop(PARTS)
-    return spread.join(copied, [on, "_salt"], how).drop("_salt")
+    return Salting.of(left if like is None else like, on).join(left, right, how)
+
+
+@contextmanager
+def repeated_joins(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins with `rows`, which are salted, shuffled and sorted only once.
+
+    They stay cached while the block runs. A lost executor's share is rebuilt from `rows`.
+    """
+    spark, salting = rows.sparkSession, Salting.of(rows, on)
+    partitions = min(shuffle_partitions(spark), 1 + rows.count() // min_slice_rows(spark))
+    placed = salting.spread(rows).repartition(partitions, *salting.columns)
+    cached = placed.sortWithinPartitions(*salting.columns).persist()
+    try:
+        yield lambda other: cached.join(salting.copy(other), salting.columns).drop(SALT)
+    finally:
+        cached.unpersist()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators.frames import names_where, union_all
+from roadledger.operators.frames import union_all
 from roadledger.operators.skew import salted_join
 from roadledger.schema import OFFICER
 from roadledger.sources.tables import read_tables
@@ -34,9 +34,13 @@ def officer_role_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     officers = person.where(F.col("person_type") == OFFICER).select("person_id")
-    findings = names_where({"not_an_officer": F.isnull("person_id"), "own_case": F.col("own_case")})
-    return records.join(officers, F.col("officer_id") == F.col("person_id"), "left").select(
-        "source_table", "record_id", F.explode(findings).alias("finding"), "officer_id"
+    findings = F.array(
+        F.when(F.isnull("person_id"), "not_an_officer"), F.when(F.col("own_case"), "own_case")
+    )
+    return (
+        records.join(officers, F.col("officer_id") == F.col("person_id"), "left")
+        .select("source_table", "record_id", F.explode(findings).alias("finding"), "officer_id")
+        .dropna(subset="finding")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.conversion import empty_to_null, to_iso_date
 from roadledger.functions.text import ascii_lower, fold, without_character
 from roadledger.operators.components import clusters_of_shared_keys
-from roadledger.operators.frames import names_where, union_all
+from roadledger.operators.frames import names_where
 from roadledger.operators.skew import salted_join
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import read_tables
@@ -16,8 +16,8 @@ from roadledger.sources.tables import read_tables
 # The facts that can back up a similar name.
 _ANCHORS = ("birth_number", "birth_date", "email", "address")
 
-# An email or address that is on the records of more birth dates than this tells nothing about who
-# someone is. It is a placeholder, an office or a hostel.
+# A fact that people of more birth dates than this have in common tells nothing about who someone
+# is. It is a placeholder, an office's email or the address of a hostel.
 MOST_SHARERS = 5
 
 
@@ -69,7 +69,8 @@ def fuzzy_person_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("records"),
     )
 
-    agreed = names_where({fact: F.col(fact) == F.col("main")[fact] for fact in _ANCHORS})
+    agrees = {fact: F.col(fact) == F.col("main")[fact] for fact in _ANCHORS}
+    agreement = sum(F.zeroifnull(same.cast("int")) for same in agrees.values()) / len(agrees)
     longer = F.greatest(F.length("name"), F.length("main.name"))
     name_likeness = F.coalesce(1 - F.levenshtein("name", "main.name") / longer, F.lit(0.0))
     return salted_join(members, entities, "component").select(
@@ -81,8 +82,8 @@ def fuzzy_person_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_name",
         "last_name",
         "records",
-        F.array_join(agreed, ",").alias("agrees_on"),
-        ((name_likeness + F.size(agreed) / len(_ANCHORS)) / 2).alias("similarity"),
+        names_where(agrees).alias("agrees_on"),
+        ((name_likeness + agreement) / 2).alias("similarity"),
     )
 
 
@@ -102,30 +103,27 @@ def _comparable_records(person: DataFrame, feed: DataFrame) -> DataFrame:
             empty_to_null(fold(F.col("address"))).alias("address"),
         )
 
-    stored = person.withColumn("seq", F.lit(None).cast("long"))
+    without_seq = person.withColumn("seq", F.lit(None).cast("long"))
+    stored = comparable(without_seq, "person", "person_id", F.col("birth_date"))
     incoming = comparable(feed, "person_feed", "seq", to_iso_date(F.col("birth_date")))
-    records = materialize(
-        comparable(stored, "person", "person_id", F.col("birth_date")).union(incoming.distinct())
-    )
-    cleaned = records
-    for fact in ("email", "address"):
-        sharers = records.groupBy(fact).agg(F.count_distinct("birth_date").alias("sharers"))
-        common = sharers.where(F.col("sharers") > MOST_SHARERS)
-        cleaned = salted_join(cleaned, common, fact, "left", like=records)
-        cleaned = cleaned.withColumn(fact, F.when(F.isnull("sharers"), F.col(fact))).drop("sharers")
-    return materialize(cleaned)
+    return materialize(stored.union(incoming.distinct()))
 
 
 def _match_keys(records: DataFrame) -> DataFrame:
-    """The keys that link records, as two 64-bit hashes each to keep the shuffle narrow."""
-
-    def hashed(*parts: Column | str) -> Column:
-        halves = (F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low"))
-        return F.struct(*halves).alias("key")
+    """The keys that link records. Names are varied only for the facts that are shared at all."""
+    known = ["record_id", "name", F.col("birth_date").alias("born")]
+    facts = records.unpivot(known, _ANCHORS, "fact", "value").dropna(subset="value")
+    telling = (
+        facts.groupBy(F.struct("fact", "value").alias("claim"))
+        .agg(F.count("*").alias("records"), F.count_distinct("born").alias("sharers"))
+        .where((F.col("records") > 1) & (F.col("sharers") <= MOST_SHARERS))
+    )
+    claims = facts.withColumn("claim", F.struct("fact", "value"))
+    shared = materialize(salted_join(claims, telling, "claim", "left_semi"))
 
-    facts = records.unpivot(["record_id", "name"], _ANCHORS, "fact", "value").dropna()
-    spellings = facts.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.length("name"))))
+    spellings = shared.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.length("name"))))
     spelling = without_character(F.col("name"), F.col("left_out"))
-    by_name = spellings.select("record_id", hashed("fact", "value", spelling))
-    reachable = records.dropna(subset=["birth_date", "email"])
-    return union_all([by_name, reachable.select("record_id", hashed("birth_date", "email"))])
+    by_name = spellings.select("record_id", F.concat_ws(" ", spelling, "fact", "value"))
+    emails = shared.where((F.col("fact") == "email") & F.isnotnull("born"))
+    by_email = emails.select("record_id", F.concat_ws(" ", "born", "fact", "value"))
+    return by_name.union(by_email).toDF("record_id", "key")

@@ -97,7 +97,7 @@ def convert_people(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = names_where({field.name: conversion_failed(field) for field in fields})
     values = [converted(field).alias(field.name) for field in fields]
     feed = read_table(spark, data_dir, "person_feed")
-    return feed.select("seq", *values, F.array_join(failed, ",").alias("failed_columns")).distinct()
+    return feed.select("seq", *values, failed.alias("failed_columns")).distinct()
 
 
 def opening_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,8 +126,7 @@ def unknown_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every incoming row against the stored tables, with all its reasons, loading nothing."""
-    reasons = F.array_join("reasons", ",").alias("reasons")
-    return _screened(spark, data_dir).select("feed", "seq", "outcome", reasons)
+    return _screened(spark, data_dir).select("feed", "seq", "outcome", "reasons")
 
 
 def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,10 +156,15 @@ def _violations(
     details: Callable[[Rule], list[Column]] = _as_received,
 ) -> DataFrame:
     """One row for each feed row and broken rule, in a single scan of each feed."""
+
+    def finding(rule: Rule) -> Column:
+        column_name = F.lit(rule.field.name).alias("column_name")
+        return F.when(rule.broken(), F.struct(column_name, *details(rule)))
+
     source, found = DataFolder(spark, data_dir), []
     for feed in FEEDS:
         findings = [
-            F.when(rule.broken, F.struct(F.lit(rule.field.name).alias("column_name"), *details(rule)))
+            finding(rule)
             for rule in validation.rules(feed)
             if rule.fault in faults and column in (None, rule.field.name)
         ]

@@ -7,11 +7,14 @@ input, so running again always gives the same tables.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.operators.concurrency import side_by_side
 from roadledger.operators.frames import union_all
 from roadledger.registry import loaders, penalties, reports
 from roadledger.registry.intake import ACCEPTED, quarantine_table, receipt_table
@@ -22,7 +25,8 @@ from roadledger.sources.scratch import scratch_scope
 from roadledger.sources.store import Changes, Drop, Replace, Store
 from roadledger.sources.tables import DataFolder, output_store
 
-Stage = Callable[[Store, DataFolder], Changes]
+# The steps of one stage change different tables and don't depend on each other.
+Stage = Sequence[Callable[[Store, DataFolder], Changes]]
 
 _PROGRESS = "rebuild"
 
@@ -55,7 +59,7 @@ def rebuild_and_publish(
     Returns the number of rows in each stored output.
     """
     source, store = DataFolder(spark, data_dir), output_store(spark, output_dir)
-    run_stages(store, source, (*LOAD_STAGES, _publish))
+    run_stages(store, source, (*LOAD_STAGES, [_publish]))
     outputs = {name: name for name in (*REPORTS, PLATE_ANSWERS_TABLE)}
     return union_all(
         store.read(table).agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
@@ -68,12 +72,13 @@ def run_stages(store: Store, source: DataFolder, stages: Sequence[Stage]) -> Non
     done = store.progress(_PROGRESS) or 0
     for number, stage in enumerate(stages[done:], start=done + 1):
         with scratch_scope():
-            store.commit(stage(store, source), {_PROGRESS: number % len(stages)})
+            changes = side_by_side(store.spark, [partial(step, store, source) for step in stage])
+            store.commit(ChainMap(*changes), {_PROGRESS: number % len(stages)})
 
 
 def _reset(store: Store, source: DataFolder) -> Changes:
     journals = [name(feed) for feed in FEEDS for name in (receipt_table, quarantine_table)]
-    dropped = {table: Drop() for table in (*journals, penalties.SCORE_TABLE)}
+    dropped = {table: Drop() for table in (*journals, penalties.SCORE_TABLE, BAN_CAUSE.name)}
     return dropped | {table.name: Replace(source.read(table.name)) for table in TABLES}
 
 
@@ -85,9 +90,12 @@ def _load_vehicles(store: Store, source: DataFolder) -> Changes:
     return loaders.admit_vehicles(store, source.read("vehicle_feed"))
 
 
-def _load_vehicle_records(store: Store, source: DataFolder) -> Changes:
-    registrations = loaders.admit_registrations(store, source.read("registration_feed"))
-    return registrations | loaders.admit_thefts(store, source.read("theft_feed"))
+def _load_registrations(store: Store, source: DataFolder) -> Changes:
+    return loaders.admit_registrations(store, source.read("registration_feed"))
+
+
+def _load_thefts(store: Store, source: DataFolder) -> Changes:
+    return loaders.admit_thefts(store, source.read("theft_feed"))
 
 
 def _apply_stored_fines(store: Store, source: DataFolder) -> Changes:
@@ -109,12 +117,10 @@ def _publish(store: Store, source: DataFolder) -> Changes:
 
 
 LOAD_STAGES = (
-    _reset,
-    _load_people,
-    _load_vehicles,
-    _load_vehicle_records,
-    _apply_stored_fines,
-    _load_penalties,
+    [_reset],
+    [_load_people],
+    [_load_vehicles, _apply_stored_fines],
+    [_load_registrations, _load_thefts, _load_penalties],
 )
 
 

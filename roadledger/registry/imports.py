@@ -33,7 +33,7 @@ def import_delimited(store: Store, feed: Feed, path: str) -> DataFrame:
     """
     failed = names_where({f.name: conversion_failed(f) for f in feed.fields if f.type != TEXT})
     rows = read_delimited(store.spark, feed, path).withColumn("failed_columns", failed)
-    malformed = F.size("failed_columns") > 0
+    malformed = F.col("failed_columns") != ""
     typed = convert(rows, feed).select("seq", *feed.columns, malformed.alias("malformed"))
     name = f"{feed.name}_import"
     store.commit({name: Replace(typed), f"{name}_quarantine": Replace(rows.where(malformed))})

@@ -47,12 +47,8 @@ def decide(screened: DataFrame, refusal: Column | None = None) -> DataFrame:
     """Accept the sound rows, except those for which `refusal` names another outcome."""
     sound = F.col("outcome") == SOUND
     refused = F.when(sound, F.lit(refusal).cast("string"))
-    return screened.withColumns(
-        {
-            "outcome": F.coalesce(refused, F.when(sound, ACCEPTED), "outcome"),
-            "reasons": F.concat("reasons", F.array_compact(F.array(refused))),
-        }
-    )
+    outcome = F.coalesce(refused, F.when(sound, ACCEPTED), "outcome")
+    return screened.withColumns({"outcome": outcome, "reasons": F.coalesce(refused, "reasons")})
 
 
 def receipts(decided: DataFrame, feed: Feed, echo: Sequence[str], typed: Sequence[str]) -> DataFrame:

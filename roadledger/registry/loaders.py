@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.claims import winning_claims
 from roadledger.operators.frames import union_all
-from roadledger.operators.identity import assign_ids, last_id
+from roadledger.operators.identity import assign_ids
 from roadledger.registry.intake import (
     ACCEPTED,
     account_for,
@@ -111,8 +111,7 @@ def _admit_numbered(
 ) -> Changes:
     feed = table.feed()
     screened = take_in(store, rows, feed, parents)
-    after = {table.key: last_id(store.read(table.name), table.key)}
-    accepted = assign_ids(sound_rows(screened, feed), "seq", after)
+    accepted = assign_ids(sound_rows(screened, feed), "seq", {table.key: store.last_id(table.name)})
 
     decided = decide(screened)
     issued = numbered_receipts(decided, accepted, [table.key, *typed], echo)

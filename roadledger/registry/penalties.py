@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.frames import union_all
-from roadledger.operators.identity import assign_ids, last_id
+from roadledger.operators.identity import assign_ids
 from roadledger.registry import intake, ledger
 from roadledger.registry.reports import people_in
 from roadledger.registry.validation import screen, sound_rows
@@ -38,7 +38,7 @@ def ban_for_stored_fines(store: Store, threshold: int = BAN_THRESHOLD) -> Change
     """Issue the automatic bans of the stored fines, numbered in their order. Do this only once."""
     person, fine = store.read(PERSON.name), store.read(FINE.name)
     bans = materialize(ledger.automatic_bans(person, fine, threshold))
-    numbered = assign_ids(bans, FINE.key, {BAN.key: last_id(store.read(BAN.name), BAN.key)})
+    numbered = assign_ids(bans, FINE.key, {BAN.key: store.last_id(BAN.name)})
     return {table.name: Append(numbered.select(table.columns)) for table in (BAN, BAN_CAUSE)}
 
 
@@ -60,7 +60,7 @@ def admit_penalties(
         assign_ids(
             materialize(_applied(standing, sound, threshold)),
             "seq",
-            after={table.key: last_id(store.read(table.name), table.key) for table in (FINE, BAN)},
+            after={table.key: store.last_id(table.name) for table in (FINE, BAN)},
             only={FINE.key: F.col("is_fine"), BAN.key: F.col("is_ban")},
         )
     )

@@ -7,7 +7,6 @@ them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import reduce
@@ -43,11 +42,34 @@ class Fault(StrEnum):
 
 @dataclass(frozen=True)
 class Rule:
-    """`broken` is true for a received row in which `field` has the `fault`."""
+    """A field of a feed must not have the fault."""
 
+    feed: Feed
     field: Field
     fault: Fault
-    broken: Column
+
+    def broken(self) -> Column:
+        """True for a received row that has the fault. Otherwise false or null."""
+        field, text = self.field, received(self.field)
+        match self.fault:
+            case Fault.MISSING:
+                return _where_applicable(field, F.isnull(text))
+            case Fault.NOT_A_DATE:
+                return conversion_failed(field)
+            case Fault.NOT_A_NUMBER:
+                return ~is_number(_or_default(field))
+            case Fault.TOO_MANY_DIGITS:
+                return is_number(text) & F.isnull(converted(field))
+            case Fault.NEGATIVE:
+                return converted(field) < 0
+            case Fault.TOO_LONG:
+                return F.octet_length(text) > field.max_bytes
+            case Fault.NOT_ALLOWED:
+                return ~text.isin(*field.allowed)
+            case Fault.MALFORMED:
+                return ~matches(text, field.pattern)
+            case Fault.WRONG_SUBTYPE:
+                return breaks_subtype(self.feed.subtype)
 
 
 def received(field: Field) -> Column:
@@ -85,11 +107,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 def rules(feed: Feed) -> list[Rule]:
     """Every rule that a row of the feed can break on its own."""
-    found = [Rule(field, *fault) for field in feed.fields for fault in _faults(field)]
-    if feed.subtype:
-        type_field = feed.field(feed.subtype.type_column)
-        found.append(Rule(type_field, Fault.WRONG_SUBTYPE, breaks_subtype(feed.subtype)))
-    return found
+    return [Rule(feed, field, fault) for field in feed.fields for fault in _faults_of(feed, field)]
 
 
 def is_present(column: str) -> Column:
@@ -124,17 +142,18 @@ def without_parent(values: DataFrame, parents: TableSource, parent: str) -> Data
 def screen(rows: DataFrame, feed: Feed, parents: TableSource) -> DataFrame:
     """One row per `seq`, as received, with `deliveries`, `outcome` and `reasons` added.
 
-    A reason reads `column:fault`. Only the foreign keys travel to the parent tables, so the whole
-    rows are shuffled once, however many parents they name.
+    `reasons` is a comma list of `column:fault`. Only the foreign keys travel to the parent tables,
+    so the whole rows are shuffled once, however many parents they name.
     """
-    faults = names_where({f"{rule.field.name}:{rule.fault}": rule.broken for rule in rules(feed)})
+    faults = names_where({f"{rule.field.name}:{rule.fault}": rule.broken() for rule in rules(feed)})
     one_copy = [F.first(name).alias(name) for name in feed.schema.names if name != "seq"]
     distinct = rows.groupBy("seq").agg(*one_copy, F.count("*").alias("deliveries"))
     checked = _with_orphans(distinct.withColumn("_faults", faults), rows, feed, parents)
-    outcome = (
-        F.when(F.size("_faults") > 0, INVALID).when(F.size("_orphans") > 0, ORPHAN).otherwise(SOUND)
-    )
-    judged = checked.withColumns({"outcome": outcome, "reasons": F.concat("_faults", "_orphans")})
+
+    own_faults = empty_to_null(F.col("_faults"))
+    outcome = F.when(F.isnotnull(own_faults), INVALID).when(F.isnotnull("_orphans"), ORPHAN)
+    reasons = F.concat_ws(",", own_faults, "_orphans")
+    judged = checked.withColumns({"outcome": outcome.otherwise(SOUND), "reasons": reasons})
     return judged.drop("_faults", "_orphans")
 
 
@@ -144,36 +163,30 @@ def sound_rows(screened: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _with_orphans(rows: DataFrame, raw: DataFrame, feed: Feed, parents: TableSource) -> DataFrame:
-    none = F.array().cast("array<string>")
     if not parents_of(feed):
-        return rows.withColumn("_orphans", none)
+        return rows.withColumn("_orphans", F.lit(None).cast("string"))
     unknown = union_all(
         without_parent(foreign_keys(raw, feed, parent), parents, parent)
         for parent in parents_of(feed)
     )
     reasons = F.sort_array(F.collect_set(F.concat("column_name", F.lit(":unknown_parent"))))
-    orphans = unknown.groupBy("seq").agg(reasons.alias("_orphans"))
-    return rows.join(orphans, "seq", "left").withColumn("_orphans", F.coalesce("_orphans", none))
-
-
-def _faults(field: Field) -> Iterator[tuple[Fault, Column]]:
-    text = received(field)
-    if field.required:
-        yield Fault.MISSING, _where_applicable(field, F.isnull(text))
-    if field.type == DATE:
-        yield Fault.NOT_A_DATE, conversion_failed(field)
-    if field.digits is not None:
-        numeric, value = is_number(_or_default(field)), converted(field)
-        yield Fault.NOT_A_NUMBER, ~numeric
-        yield Fault.TOO_MANY_DIGITS, numeric & F.isnull(value)
-        if field.non_negative:
-            yield Fault.NEGATIVE, value < 0
-    if field.max_bytes is not None:
-        yield Fault.TOO_LONG, F.octet_length(text) > field.max_bytes
-    if field.allowed:
-        yield Fault.NOT_ALLOWED, ~text.isin(*field.allowed)
-    if field.pattern:
-        yield Fault.MALFORMED, ~matches(text, field.pattern)
+    orphans = unknown.groupBy("seq").agg(F.concat_ws(",", reasons).alias("_orphans"))
+    return rows.join(orphans, "seq", "left")
+
+
+def _faults_of(feed: Feed, field: Field) -> list[Fault]:
+    possible = {
+        Fault.MISSING: field.required,
+        Fault.NOT_A_DATE: field.type == DATE,
+        Fault.NOT_A_NUMBER: field.digits,
+        Fault.TOO_MANY_DIGITS: field.digits,
+        Fault.NEGATIVE: field.non_negative,
+        Fault.TOO_LONG: field.max_bytes,
+        Fault.NOT_ALLOWED: field.allowed,
+        Fault.MALFORMED: field.pattern,
+        Fault.WRONG_SUBTYPE: feed.subtype and feed.subtype.type_column == field.name,
+    }
+    return [fault for fault, declared in possible.items() if declared]
 
 
 def _or_default(field: Field) -> Column:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators.skew import PARTS, hot_keys, salt, with_parts
+from roadledger.operators.skew import SALT, Salting
 
 
 @dataclass(frozen=True)
@@ -27,17 +27,13 @@ class BucketedTable:
     @classmethod
     def write(cls, rows: DataFrame, name: str, path: str, key: str, buckets: int) -> BucketedTable:
         """Store the rows in a new folder and register them under a new table name."""
-        hot = hot_keys(rows, [key])
-        if hot is None:
-            placed = rows.withColumn("busy", F.lit(0)).repartition(buckets, key)
+        salting = Salting.of(rows, key)
+        if salting.hot is None:
+            placed = rows.repartition(buckets, key).withColumn("busy", F.lit(0))
         else:
             bucket = F.pmod(F.hash(key), F.lit(buckets))
-            placed = (
-                with_parts(rows, hot, [key])
-                .withColumns({"busy": (F.col(PARTS) > 1).cast("int"), "_salt": salt(rows.columns)})
-                .repartition(buckets, bucket, "busy", "_salt")
-                .drop(PARTS, "_salt")
-            )
+            spread = salting.spread(rows).repartition(buckets, bucket, SALT)
+            placed = spread.withColumn("busy", (F.col(SALT) > 0).cast("int")).drop(SALT)
         writer = placed.write.format("parquet").option("path", path).partitionBy("busy")
         writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
         return cls(rows.sparkSession, name, path, key)

@@ -18,14 +18,14 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadledger.operators.concurrency import side_by_side
 from roadledger.operators.frames import no_rows, union_all
 from roadledger.sources.filesystem import Folder
 from roadledger.sources.scratch import scratch_scope
@@ -34,7 +34,6 @@ from roadledger.sources.scratch import scratch_scope
 # reading it stays cheap.
 MAX_PENDING_UPSERTS = 8
 
-_PARALLEL_WRITES = 8
 _REMOVED = "_removed"
 
 
@@ -96,6 +95,7 @@ class Store:
         self._log = Folder(spark, f"{self.root}/_commits")
         self._tables: dict[str, _Listing] = {}
         self._progress: dict[str, int] = {}
+        self._last_ids: dict[str, tuple[set[str], int | None]] = {}
         self.version = self._latest_version()
         if self.version:
             state = json.loads(self._log.read_text(f"{self.version}.json"))
@@ -115,6 +115,22 @@ class Store:
         """The table, or no rows of that schema if nothing has been written to it yet."""
         return self.read(table) if table in self else no_rows(self.spark, schema)
 
+    def last_id(self, table: str) -> int:
+        """The highest value of the table's first column, or 0 if it is empty.
+
+        Folders never change, so a stream that asks after every batch reads only the new ones.
+        """
+        listing = self._tables[table]
+        parts = {*listing.parts, *listing.upserts}
+        seen, highest = self._last_ids.get(table, (set(), None))
+        if not seen <= parts:
+            seen, highest = set(), None
+        if parts - seen:
+            rows = self._scan(sorted(parts - seen), listing.schema)
+            highest = rows.agg(F.greatest(F.max(rows[0]), F.lit(highest))).first()[0]
+        self._last_ids[table] = parts, highest
+        return highest or 0
+
     def progress(self, job: str) -> int | None:
         """The last step that `job` committed, if any."""
         return self._progress.get(job)
@@ -123,15 +139,13 @@ class Store:
         self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None
     ) -> None:
         """Write the changes side by side, then make them and the progress visible at once."""
-        inherit = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            writes = {
-                table: pool.submit(inherit(self._apply), table, change)
-                for table, change in changes.items()
-                if not isinstance(change, Drop)
-            }
+        writes = {
+            table: partial(self._apply, table, change)
+            for table, change in changes.items()
+            if not isinstance(change, Drop)
+        }
+        written = dict(zip(writes, side_by_side(self.spark, writes.values())))
         untouched = {table: old for table, old in self._tables.items() if table not in changes}
-        written = {table: write.result() for table, write in writes.items()}
         self._publish(untouched | written, self._progress | dict(progress or {}))
 
     def commit_once(self, job: str, step: int, prepare: Callable[[], Changes]) -> bool:
