@@ -36,12 +36,11 @@ def winning_claims(
     winners = [materialize(_first_on_both(undecided, order, key, other_key))]
     while True:
         undecided, left = materialize_counted(_unblocked(undecided, winners[-1], key, other_key))
-        if not left:
-            return union_all(winners)
-        batches = _independent_batches(undecided, left, order, key, other_key)
-        winners.append(materialize(_replay(batches, order, key, other_key)))
+        if left:
+            batches = _independent_batches(undecided, left, order, key, other_key)
+            winners.append(materialize(_replay(batches, order, key, other_key)))
         if left <= min_slice_rows(claims.sparkSession):
-            return union_all(winners)
+            return union_all(winners).select(order, key, other_key)
 
 
 def _unblocked(claims: DataFrame, holders: DataFrame, key: str, other_key: str) -> DataFrame:

@@ -75,7 +75,8 @@ def assign_clusters(rows: DataFrame, vector: str, clusters: int, starts: int = 3
     if rows.isEmpty():
         return rows.withColumn("cluster", F.lit(0))
     points = rows.withColumn("features", array_to_vector(F.col(vector)))
-    learner = KMeans(k=clusters, predictionCol="cluster", tol=1e-3)
+    # The default solver fails where there are fewer distinct points than clusters.
+    learner = KMeans(k=clusters, predictionCol="cluster", tol=1e-3, solver="row")
     models = [learner.setSeed(seed).fit(points) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -193,14 +193,13 @@ class Store:
         old = self._tables.get(table)
         if old is None or isinstance(change, Replace):
             return self._write_whole(table, change.rows)
-        rows = _in_columns_of(change.rows, self._rows(old), table)
+        rows = _in_columns_of(change.rows, StructType.fromDDL(old.schema), table)
+        if old.upserts and (isinstance(change, Append) or list(old.key) != list(change.key)):
+            # Pending upserts would otherwise apply to rows that came after them.
+            old = self._write_whole(table, self._rows(old))
         if isinstance(change, Append):
-            if old.upserts:
-                raise ValueError(f"{table} is kept by key; upsert into it instead of appending")
             return _Listing(old.schema, [*old.parts, self._write(table, rows)])
 
-        if old.upserts and list(old.key) != list(change.key):
-            raise ValueError(f"{table} is kept by {list(old.key)}, not by {list(change.key)}")
         if change.remove is not None:
             removed = change.remove.select(*change.key, F.lit(True).alias(_REMOVED))
             rows = rows.unionByName(removed, allowMissingColumns=True)
@@ -235,7 +234,8 @@ class Store:
         return rows.join(upserts, key, "left_anti").select(rows.columns).unionByName(changed)
 
 
-def _in_columns_of(rows: DataFrame, stored: DataFrame, table: str) -> DataFrame:
-    if sorted(rows.dtypes) != sorted(stored.dtypes):
-        raise ValueError(f"{table} has the columns {stored.dtypes}, not {rows.dtypes}")
-    return rows.select(stored.columns)
+def _in_columns_of(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
+    declared = [(field.name, field.dataType.simpleString()) for field in schema]
+    if sorted(rows.dtypes) != sorted(declared):
+        raise ValueError(f"{table} has the columns {declared}, not {rows.dtypes}")
+    return rows.select(schema.names)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -61,6 +64,29 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         assert_rows(frame, result.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def groups_of(labelled: DataFrame) -> set[frozenset]:
+    """The sets of members that share a label, from rows of (member, label)."""
+    groups = defaultdict(set)
+    for member, label in rows_of(labelled):
+        groups[label].add(member)
+    return set(map(frozenset, groups.values()))
+
+
+def merged_sets(links: Iterable[Iterable]) -> set[frozenset]:
+    """Merge sets for as long as any two of them overlap."""
+    merged: set[frozenset] = set()
+    for link in map(frozenset, links):
+        touched = {group for group in merged if group & link}
+        merged = merged - touched | {link.union(*touched)}
+    return merged
+
+
 def _order(row: tuple) -> list[str]:
     return [repr(value) for value in row if not isinstance(value, float)]
 
