@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(nulls).limit(0)
 
 
+def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
+    """One row for each day from `first` to `last`, both inclusive, in the column `name`."""
+    offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name. Absent columns are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

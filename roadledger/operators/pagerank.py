@@ -1,8 +1,8 @@
 """Weighted PageRank for a fixed number of iterations.
 
 A node's score is what it receives along edges plus a base that all nodes share, and the base is
-whatever makes the scores sum to 1. The base is kept as one more node, with a null id. An iteration
-is then a single join and sum, with no total to fetch and hand out in between.
+whatever makes the scores sum to 1. The base is kept as one more node. An iteration is then a single
+join and sum, with no total to fetch and hand out in between.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.skew import Salting, salted_join
+from roadledger.operators.skew import repeated_joins
 from roadledger.sources.scratch import materialize, materialize_counted
 
-# The iterations between two cuts of the lineage share one shuffle of the edges.
+_BASE = -1
 _ITERATIONS_PER_CUT = 5
 
 
@@ -24,27 +24,27 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     node without outgoing edges gives its score to all nodes.
     """
     weights = materialize(edges.groupBy("source", "target").agg(F.count("*").alias("weight")))
-    nodes, node_count = materialize_counted(_degrees(weights))
+    # The iterations shuffle numbers instead of names. Once written, the numbers can't change.
+    numbered = _degrees(weights).withColumn("id", F.monotonically_increasing_id())
+    nodes, node_count = materialize_counted(numbered)
+    described = ["node", "incoming", "outgoing"]
     if not node_count:
-        return nodes.withColumn("score", F.lit(0.0))
-    factors = materialize(_factors(weights, damping, node_count))
-    salting = Salting.of(factors, "node")
+        return nodes.select(*described, F.lit(0.0).alias("score"))
 
-    is_base = F.isnull("node.id")
+    is_base = F.col("id") == _BASE
     equal_share = F.when(is_base, 1 / node_count).otherwise(0.0)
-    base_to_itself = factors.where(is_base & F.isnull("to.id"))
-    values = base_to_itself.select("node", equal_share.alias("value"))
-    for done in range(1, iterations + 1):
-        flows = salting.join(factors, values).groupBy(F.col("to").alias("node"))
-        sums = flows.agg(F.sum(F.col("factor") * F.col("value")).alias("value"))
-        values = sums.withColumn("value", F.col("value") + equal_share)
-        if done % _ITERATIONS_PER_CUT == 0 or done == iterations:
-            values = materialize(values)
+    values = edges.sparkSession.range(_BASE, 0, numPartitions=1).withColumn("value", equal_share)
+    factors = materialize(_factors(weights, nodes, damping, node_count))
+    with repeated_joins(factors, "id") as with_factors:
+        for done in range(1, iterations + 1):
+            flows = with_factors(values).groupBy(F.col("to").alias("id"))
+            sums = flows.agg(F.sum(F.col("factor") * F.col("value")).alias("value"))
+            values = sums.withColumn("value", F.col("value") + equal_share)
+            if done % _ITERATIONS_PER_CUT == 0 or done == iterations:
+                values = materialize(values)
 
-    base = values.where(is_base).select("value").scalar()
-    received = values.select(F.col("node.id").alias("node"), "value")
-    score = (base + F.zeroifnull("value")).alias("score")
-    return nodes.join(received, "node", "left").select(*nodes.columns, score)
+    score = values.where(is_base).select("value").scalar() + F.zeroifnull("value")
+    return nodes.join(values, "id", "left").select(*described, score.alias("score"))
 
 
 def _degrees(weights: DataFrame) -> DataFrame:
@@ -57,22 +57,21 @@ def _degrees(weights: DataFrame) -> DataFrame:
     )
 
 
-def _factors(weights: DataFrame, damping: float, node_count: int) -> DataFrame:
-    """How much of the value of `node` goes `to` another in one iteration.
+def _factors(weights: DataFrame, nodes: DataFrame, damping: float, node_count: int) -> DataFrame:
+    """The `factor` of the value of node `id` that goes `to` another in one iteration.
 
     The cube's subtotals are the rows of the base: it flows along every edge, and it shrinks by an
-    equal share of all that flows. Ids are wrapped in structs so that the null id joins with itself.
+    equal share of all that flows.
     """
-    outgoing = weights.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    flow = F.sum(damping * F.col("weight") / F.col("outgoing")).alias("flow")
-    factor = F.when(F.isnull("target"), -F.col("flow") / node_count).otherwise(F.col("flow"))
+    senders = nodes.select(F.col("node").alias("source"), "id", "outgoing")
+    receivers = nodes.select(F.col("node").alias("target"), F.col("id").alias("to"))
+    flow = F.col("flow")
     return (
-        salted_join(weights, outgoing, "source")
-        .cube("source", "target")
-        .agg(flow)
-        .select(
-            F.struct(F.col("source").alias("id")).alias("node"),
-            F.struct(F.col("target").alias("id")).alias("to"),
-            factor.alias("factor"),
-        )
+        weights.join(senders, "source")
+        .join(receivers, "target")
+        .cube("id", "to")
+        .agg(F.sum(damping * F.col("weight") / F.col("outgoing")).alias("flow"))
+        .withColumn("factor", F.when(F.isnull("to"), -flow / node_count).otherwise(flow))
+        .fillna(_BASE, ["id", "to"])
+        .drop("flow")
     )

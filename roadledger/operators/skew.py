@@ -109,11 +109,6 @@ class Salting:
         parts = F.sequence(F.isnotnull(_PARTS).cast("long"), F.zeroifnull(_PARTS))
         return self._with_salt(rows, F.explode(parts))
 
-    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a {how} join would repeat the copied rows")
-        return self.spread(left).join(self.copy(right), self.columns, how).drop(SALT)
-
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.hot is None:
             return rows
@@ -134,7 +129,10 @@ def salted_join(
         like: Rows with about the same keys as `left` that are cheaper to sample, such as the
             table that `left` is computed from.
     """
-    return Salting.of(left if like is None else like, on).join(left, right, how)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the copied rows")
+    salting = Salting.of(left if like is None else like, on)
+    return salting.spread(left).join(salting.copy(right), salting.columns, how).drop(SALT)
 
 
 @contextmanager

@@ -60,14 +60,13 @@ def chronology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("registration_date").alias("limit")
     )
     thefts = salted_join(_events(theft, "theft", "registration", "vin"), registered, "subject")
-    registrations = _events(registration, "registration", "production", "vin").join(built, "subject")
+    registrations = _events(registration, "registration", "production", "vin")
 
     by_date = union_all([about_people.join(born, "subject"), thefts])
     too_early = by_date.where(F.col("event_date") < F.col("limit"))
-    unbuilt = registrations.where(F.year("event_date") < F.col("production_year"))
-    return union_all(
-        [_findings(too_early, F.year("limit")), _findings(unbuilt, F.col("production_year"))]
-    )
+    built_in = F.col("production_year")
+    unbuilt = registrations.join(built, "subject").where(F.year("event_date") < built_in)
+    return union_all([_findings(too_early, F.year("limit")), _findings(unbuilt, built_in)])
 
 
 def _events(rows: DataFrame, table: str, limit: str, subject: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.dates import date_of, day_number
-from roadledger.operators.frames import union_all
+from roadledger.operators.frames import calendar, union_all
 from roadledger.operators.intervals import count_covering, merge_intervals
 from roadledger.operators.ordered import OrderedGroups, running_total
 from roadledger.registry.ledger import all_bans
@@ -62,9 +62,8 @@ def banned_drivers_daily(
         ends = F.struct((F.col("last") + 1).alias("day"), F.lit(-1).alias(name))
         return intervals.select(F.inline(F.array(begins, ends)))
 
-    days = spark.range(0, (end - start).days + 1, numPartitions=1)
     entries = [
-        days.select((first_day + F.col("id")).alias("day")),
+        calendar(spark, start, end, "date").select(day_number(F.col("date")).alias("day")),
         changes(_periods(covered), "drivers"),
         changes(covered, "bans"),
         covered.select(F.col("first").alias("day"), F.lit(1).alias("new")),
@@ -72,13 +71,17 @@ def banned_drivers_daily(
     daily = materialize(
         union_all(entries)
         .groupBy(date_of(F.col("day")).alias("report_date"))
-        .agg(F.sum("drivers").alias("drivers"), F.sum("bans").alias("bans"), F.count("new").alias("new_bans"))
+        .agg(
+            F.sum("drivers").alias("drivers"),
+            F.sum("bans").alias("bans"),
+            F.count("new").alias("new_bans"),
+        )
         .where(F.col("report_date").between(start, end))
     )
-    calendar = OrderedGroups.of(daily, [], ["report_date"]).annotate(
+    days = OrderedGroups.of(daily, [], ["report_date"]).annotate(
         banned_drivers=running_total(F.col("drivers")), active_bans=running_total(F.col("bans"))
     )
-    return calendar.rows.select("report_date", "banned_drivers", "active_bans", "new_bans")
+    return days.rows.select("report_date", "banned_drivers", "active_bans", "new_bans")
 
 
 def _covered_days(bans: DataFrame, until: date) -> DataFrame:

@@ -18,7 +18,9 @@ _MONTHLY_SKETCH_BITS = 14
 _MERGE_GROUPS = 1024
 
 
-def approx_drivers_per_officer(spark: SparkSession, data_dir: str, error: float = 0.025) -> DataFrame:
+def approx_drivers_per_officer(
+    spark: SparkSession, data_dir: str, error: float = 0.025
+) -> DataFrame:
     """Estimate how many different drivers each officer has fined, with a standard `error`."""
     fines = F.count("*")
     drivers = F.least(F.approx_count_distinct("driver_id", error), fines)

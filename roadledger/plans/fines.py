@@ -16,7 +16,7 @@ NO_LICENCE = "none"
 
 
 def licence_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the holders of each licence class and their fines, in full under each of their classes."""
+    """Count the holders of each licence class and all of their fines."""
     person, fine = read_tables(spark, data_dir, "person", "fine")
     pieces = F.transform(F.split(ascii_upper(F.col("licence_classes")), ","), lambda p: F.trim(p))
     classes = F.array_distinct(F.array_remove(pieces, ""))

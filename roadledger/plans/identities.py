@@ -34,9 +34,9 @@ def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     marked = person.select("person_id", F.explode(marks).alias("mark"))
     clusters = clusters_of_shared_keys(marked, "person_id", "mark")
-    points = fine.groupBy(F.col("driver_id").alias("person_id")).agg(F.sum("points").alias("points"))
+    drivers = fine.groupBy(F.col("driver_id").alias("person_id"))
     totals = (
-        clusters.join(points, "person_id", "left")
+        clusters.join(drivers.agg(F.sum("points").alias("points")), "person_id", "left")
         .groupBy("component")
         .agg(
             F.min("person_id").alias("cluster_id"),
@@ -52,9 +52,9 @@ def fuzzy_person_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two records are linked if their names are a slip apart and they agree on the birth number, the
     birth date, the email or the address; or, whatever the name, on both birth date and email. Case,
-    accents and punctuation are ignored. Names are a slip apart if leaving out at most one letter
-    of each makes them equal, which covers a wrong, missing, extra or swapped letter. So a link is
-    a shared key, and no two records are ever compared to find it.
+    accents and punctuation are ignored. Names are a slip apart if one part is the same and the
+    other becomes so by leaving out at most one letter on each side, which covers a wrong, missing,
+    extra or swapped letter. So a link is a shared key, and no two records are compared to find it.
 
     Returns one row per linked record. `entity_id` is the `record_id` of the group's main record,
     a stored one if there is any. `agrees_on` and `similarity`, from 0 to 1, compare the record with
@@ -62,7 +62,8 @@ def fuzzy_person_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = _comparable_records(*read_tables(spark, data_dir, "person", "person_feed"))
     groups = clusters_of_shared_keys(_match_keys(records), "record_id", "key")
-    members = materialize(records.join(groups, "record_id"))
+    name = empty_to_null(F.concat_ws(" ", "given", "family"))
+    members = materialize(records.join(groups, "record_id").withColumn("name", name))
     stored_first = F.struct(F.isnotnull("seq"), "seq", "record_id")
     entities = members.groupBy("component").agg(
         F.min_by(F.struct("record_id", "name", *_ANCHORS), stored_first).alias("main"),
@@ -96,7 +97,8 @@ def _comparable_records(person: DataFrame, feed: DataFrame) -> DataFrame:
             "person_id",
             "first_name",
             "last_name",
-            empty_to_null(fold(F.concat_ws("", "first_name", "last_name"))).alias("name"),
+            empty_to_null(fold(F.col("first_name"))).alias("given"),
+            empty_to_null(fold(F.col("last_name"))).alias("family"),
             empty_to_null(F.regexp_replace("person_id", "[^0-9]", "")).alias("birth_number"),
             born.cast("string").alias("birth_date"),
             empty_to_null(ascii_lower(F.trim("email"))).alias("email"),
@@ -110,20 +112,33 @@ def _comparable_records(person: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _match_keys(records: DataFrame) -> DataFrame:
-    """The keys that link records. Names are varied only for the facts that are shared at all."""
-    known = ["record_id", "name", F.col("birth_date").alias("born")]
-    facts = records.unpivot(known, _ANCHORS, "fact", "value").dropna(subset="value")
-    telling = (
-        facts.groupBy(F.struct("fact", "value").alias("claim"))
-        .agg(F.count("*").alias("records"), F.count_distinct("born").alias("sharers"))
-        .where((F.col("records") > 1) & (F.col("sharers") <= MOST_SHARERS))
+    """The keys that link records: a `block` of values that must be equal, and a spelling.
+
+    Spellings are made only in the few blocks that hold more than one record.
+    """
+    known = ["record_id", "given", "family", F.col("birth_date").alias("born")]
+    facts = (
+        records.unpivot(known, _ANCHORS, "kind", "value")
+        .dropna(subset="value")
+        .withColumn("fact", F.concat_ws(" ", "kind", "value"))
+    )
+    sharers = facts.groupBy("fact").agg(F.count_distinct("born").alias("sharers"))
+    commonplace = sharers.where(F.col("sharers") > MOST_SHARERS)
+
+    def block(equal: str, similar: Column) -> Column:
+        name = F.concat(F.lit(f"{equal} "), equal, F.lit(" "), "fact")
+        return F.struct(name.alias("block"), similar.alias("similar"))
+
+    ways = F.array(
+        block("given", F.col("family")),
+        block("family", F.col("given")),
+        block("born", F.when(F.col("kind") == "email", "")),
     )
-    claims = facts.withColumn("claim", F.struct("fact", "value"))
-    shared = materialize(salted_join(claims, telling, "claim", "left_semi"))
-
-    spellings = shared.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.length("name"))))
-    spelling = without_character(F.col("name"), F.col("left_out"))
-    by_name = spellings.select("record_id", F.concat_ws(" ", spelling, "fact", "value"))
-    emails = shared.where((F.col("fact") == "email") & F.isnotnull("born"))
-    by_email = emails.select("record_id", F.concat_ws(" ", "born", "fact", "value"))
-    return by_name.union(by_email).toDF("record_id", "key")
+    blocked = facts.select("record_id", "fact", F.inline(ways)).dropna()
+    crowded = blocked.groupBy("block").count().where(F.col("count") > 1)
+    in_company = materialize(salted_join(blocked, crowded, "block", "left_semi"))
+    telling = materialize(salted_join(in_company, commonplace, "fact", "left_anti"))
+
+    spellings = telling.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.length("similar"))))
+    spelling = without_character(F.col("similar"), F.col("left_out"))
+    return spellings.select("record_id", F.concat_ws(" ", spelling, "block").alias("key"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators import learning
+from roadledger.operators.frames import calendar
 from roadledger.operators.learning import ESTIMATE
 from roadledger.schema import FOUND
 from roadledger.sources.scratch import materialize
@@ -82,7 +83,6 @@ def forecast_daily_fines(
     """Forecast the fines of each day of `year` from their trend and weekly and yearly patterns."""
     first, last, day = date(year, 1, 1), date(year, 12, 31), F.col("fine_date")
     fines = read_table(spark, data_dir, "fine").where(day.between(since, last))
-    calendar = spark.range(1).select(F.explode(F.sequence(F.lit(since), F.lit(last))).alias("fine_date"))
 
     years = F.datediff(day, F.lit(first)) / 365.25
     features = {"trend": years / 10}
@@ -93,7 +93,8 @@ def forecast_daily_fines(
         features[f"cosine_{cycles}"] = F.cos(years * math.tau * cycles)
 
     counts = fines.groupBy(day).agg(F.count("*").alias("actual_fines"))
-    days = materialize(calendar.join(counts, "fine_date", "left").fillna(0).withColumns(features))
+    every_day = calendar(spark, since, last, "fine_date").join(counts, "fine_date", "left")
+    days = materialize(every_day.fillna(0).withColumns(features))
     past, future = days.where(day < first), days.where(day >= first)
     scored = learning.estimate_count(past, future, list(features), "actual_fines")
     return scored.select(day, F.col(ESTIMATE).alias("forecast_fines"), "actual_fines")
@@ -109,7 +110,7 @@ def driver_segments(
     own = F.nullifzero(F.array_position(F.lit(reasons).cast("array<string>"), F.col("reason")))
     shared = len(reasons) + 1 + F.pmod(F.xxhash64("reason"), _SHARED_PLACES)
     places = F.sequence(F.lit(1), F.lit(len(reasons) + _SHARED_PLACES))
-    profile = F.transform(places, lambda place: F.zeroifnull(F.col("counts")[place]) / F.col("fines"))
+    profile = F.transform(places, lambda at: F.zeroifnull(F.col("counts")[at]) / F.col("fines"))
     profiles = materialize(
         fine.groupBy("driver_id", F.coalesce(own, shared).alias("place"))
         .count()

@@ -16,7 +16,8 @@ from roadledger.operators.frames import union_all
 from roadledger.operators.skew import salted_join
 from roadledger.registry import validation
 from roadledger.registry.validation import INVALID, ORPHAN, SOUND, Fault, Rule
-from roadledger.schema import FEEDS, PERSON, PERSON_FEED, RELATIONS, VEHICLE, Table
+from roadledger.schema import FEEDS, PERSON, PERSON_FEED, VEHICLE, Feed, Table
+from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import DataFolder, read_table
 
 _WHERE = ("feed", "seq", "column_name")
@@ -92,8 +93,8 @@ def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wrong_subtypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report officers who lack a badge, rank or department, and citizens who have one."""
-    flags = {"has_badge": "badge_number", "has_rank": "officer_rank", "has_department": "department"}
-    present = [validation.is_present(column).alias(flag) for flag, column in flags.items()]
+    flags = zip(PERSON_FEED.subtype.columns, ["has_badge", "has_rank", "has_department"])
+    present = [validation.is_present(column).alias(flag) for column, flag in flags]
     feed = read_table(spark, data_dir, "person_feed")
     wrong = feed.where(validation.breaks_subtype(PERSON_FEED.subtype))
     return wrong.select("seq", "person_id", "person_type", *present).distinct()
@@ -121,7 +122,7 @@ def unknown_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     `pending` says that the parent is waiting in a feed of its own.
     """
     source = DataFolder(spark, data_dir)
-    return union_all(_unknown_in(source, parent) for parent in (PERSON.name, VEHICLE.name))
+    return union_all(_unknown_in(source, parent) for parent in (PERSON, VEHICLE))
 
 
 def screen_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,9 @@ def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("deliveries").alias("delivered"),
             (F.sum("deliveries") - inserts).alias("repeats"),
-            *(F.count_if(outcome == kind).alias(f"{kind}_rows") for kind in (INVALID, ORPHAN, SOUND)),
+            F.count_if(outcome == INVALID).alias("invalid_rows"),
+            F.count_if(outcome == ORPHAN).alias("orphan_rows"),
+            F.count_if(outcome == SOUND).alias("sound_rows"),
             percentage(F.count_if(outcome != SOUND), inserts).alias("fault_percentage"),
         )
     )
@@ -180,32 +183,39 @@ def _clashes(source: DataFolder, table: Table, column: str) -> DataFrame:
     value = validation.converted(feed.field(column)).alias("value")
     sent = source.read(feed.name).select("seq", value).dropna()
     stored = source.read(table.name).select(F.col(column).alias("value")).dropna()
-    uses = union_all([sent, stored]).groupBy("value")
-    contested = uses.agg(
-        F.bool_or(F.isnull("seq")).alias("in_stored"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-    ).where(F.isnotnull("first_seq") & (F.col("in_stored") | (F.col("first_seq") < F.col("last_seq"))))
+    clashes = F.col("in_stored") | (F.col("first_seq") < F.col("seq"))
+    # Only the values that are sent, and whose last use clashes, are joined back to the feed.
+    contested = (
+        union_all([sent, stored])
+        .groupBy("value")
+        .agg(
+            F.bool_or(F.isnull("seq")).alias("in_stored"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("seq"),
+        )
+        .where(F.isnotnull("seq") & clashes)
+        .drop("seq")
+    )
     return (
         salted_join(sent.distinct(), contested, "value", like=sent)
-        .where(F.col("in_stored") | (F.col("first_seq") < F.col("seq")))
+        .where(clashes)
         .withColumns({"feed": F.lit(feed.name), "column_name": F.lit(column)})
         .select(*_WHERE, "in_stored", "first_seq")
     )
 
 
-def _unknown_in(source: DataFolder, parent: str) -> DataFrame:
-    named = union_all(
-        validation.foreign_keys(source.read(feed.name), feed, parent).withColumn(
-            "feed", F.lit(feed.name)
-        )
-        for feed in FEEDS
-        if parent in validation.parents_of(feed)
+def _unknown_in(source: DataFolder, parent: Table) -> DataFrame:
+    def named_by(feed: Feed) -> DataFrame:
+        values = validation.foreign_keys(source.read(feed.name), feed, parent.name)
+        return values.withColumn("feed", F.lit(feed.name))
+
+    children = [feed for feed in FEEDS if parent.name in validation.parents_of(feed)]
+    named = union_all(map(named_by, children))
+    unknown = materialize(validation.without_parent(named, source, parent.name))
+    waiting = source.read(parent.feed().name).select(
+        F.col(parent.key).alias("value"), F.lit(True).alias("pending")
     )
-    unknown = validation.without_parent(named, source, parent).distinct()
-    table = RELATIONS[parent]
-    waiting = source.read(table.feed().name).select(F.col(table.key).alias("value")).distinct()
-    flagged = salted_join(unknown, waiting.withColumn("pending", F.lit(True)), "value", "left", named)
+    flagged = salted_join(unknown, waiting.distinct(), "value", "left")
     return flagged.fillna({"pending": False}).select(*_WHERE, "value", "pending")
 
 

@@ -69,7 +69,9 @@ def rebuild_and_publish(
 
 def run_stages(store: Store, source: DataFolder, stages: Sequence[Stage]) -> None:
     """Run the stages that the store's current rebuild hasn't committed yet."""
-    done = store.progress(_PROGRESS) or 0
+    if store.root == source.path:
+        raise ValueError("a rebuild starts from its input every time, so it must write elsewhere")
+    done = (store.progress(_PROGRESS) or 0) % len(stages)
     for number, stage in enumerate(stages[done:], start=done + 1):
         with scratch_scope():
             changes = side_by_side(store.spark, [partial(step, store, source) for step in stage])

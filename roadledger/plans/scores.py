@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.dates import date_of, day_number
@@ -91,12 +91,15 @@ def points_in_force(
     """Show each driver's points now and at their peak, had points expired after their validity."""
     fine = read_table(spark, data_dir, "fine").where(F.col("fine_date") <= as_of)
     points, validity = F.col("points"), F.col("points_validity")
-    given, today = day_number(F.col("fine_date")), day_number(F.lit(as_of))
-    counted = F.when(validity > 0, points).otherwise(0)
-    starts = F.struct(given.alias("day"), counted.alias("change"), points.alias("given"))
-    ends = F.struct((given + validity).alias("day"), (-points).alias("change"), F.lit(0).alias("given"))
+    fined_on, today = day_number(F.col("fine_date")), day_number(F.lit(as_of))
+
+    def event(day: Column, change: Column, given: Column) -> Column:
+        return F.struct(day.alias("day"), change.alias("change"), given.alias("given"))
+
+    starts = event(fined_on, F.when(validity > 0, points).otherwise(0), points)
+    expires = F.when(validity > 0, event(fined_on + validity, -points, F.lit(0)))
     daily = (
-        fine.select("driver_id", F.inline(F.array(starts, F.when(validity > 0, ends))))
+        fine.select("driver_id", F.inline(F.array(starts, expires)))
         .where(F.col("day") <= today)
         .groupBy("driver_id", "day")
         .agg(F.sum("change").alias("change"), F.sum("given").alias("given"))
@@ -151,7 +154,7 @@ def backdated_fine_effect(
         F.col("score_after").alias("score_by_arrival"),
         (F.col("opening_score") + F.col("points_by_date")).alias("score_by_date"),
     )
-    return both.where((F.col("score_by_arrival") > threshold) != (F.col("score_by_date") > threshold))
+    return both.where((both.score_by_arrival > threshold) != (both.score_by_date > threshold))
 
 
 def double_entered_fines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,4 +117,5 @@ def _lay_out_thefts(
     name = f"theft_by_officer_{uuid.uuid4().hex}"
     path = f"{output_dir or scratch_folder(spark, 'layout')}/{name}"
     theft = read_table(spark, data_dir, "theft")
-    return BucketedTable.write(theft, name, path, "officer_id", buckets or shuffle_partitions(spark))
+    buckets = buckets or shuffle_partitions(spark)
+    return BucketedTable.write(theft, name, path, "officer_id", buckets)

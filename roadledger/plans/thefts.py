@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.ratios import percentage, ratio
-from roadledger.operators.asof import asof_join
 from roadledger.operators.ranking import rank_descending
-from roadledger.registry.plates import REGISTRATION_ORDER
+from roadledger.registry.plates import registration_at_theft
 from roadledger.registry.reports import recovery_counts
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import read_table, read_tables
@@ -17,14 +16,8 @@ from roadledger.sources.tables import read_table, read_tables
 def owner_at_theft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each stolen vehicle's registered owner and plate on the day of the theft."""
     theft, registration = read_tables(spark, data_dir, "theft", "registration")
-    return asof_join(
-        theft.select("theft_id", "vin", "theft_date"),
-        registration,
-        on="vin",
-        left_order=("theft_date", "theft_id"),
-        right_order=REGISTRATION_ORDER,
-        columns=["registration_id", "owner_id", "plate"],
-    )
+    stolen = theft.select("theft_id", "vin", "theft_date")
+    return registration_at_theft(stolen, registration, "registration_id", "owner_id", "plate")
 
 
 def theft_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +73,5 @@ def theft_hotspots(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
     # Spark applies the limit before the shuffle too, so a year gets only `top` rows from each task.
     worst_first = [F.desc("thefts"), F.desc("total_damage"), "place"]
     rank = F.row_number().over(Window.partitionBy("theft_year").orderBy(*worst_first))
-    ranked = places.select("theft_year", rank.alias("place_rank"), "place", "thefts", "total_damage")
-    return ranked.where(F.col("place_rank") <= top)
+    worst = places.withColumn("place_rank", rank).where(F.col("place_rank") <= top)
+    return worst.select("theft_year", "place_rank", "place", "thefts", "total_damage")

@@ -33,7 +33,7 @@ def quarantine_table(feed: Feed) -> str:
 
 
 def take_in(store: Store, rows: DataFrame, feed: Feed, parents: TableSource | None) -> DataFrame:
-    """Screen the rows that have no receipt yet. Parents are in the store unless others are given."""
+    """Screen the rows that have no receipt yet. The parents are by default the store's."""
     screened = screen(rows, feed, parents or store)
     if receipt_table(feed) in store:
         # Receipts outside the batch's range of `seq` are skipped by their file statistics.
@@ -51,7 +51,9 @@ def decide(screened: DataFrame, refusal: Column | None = None) -> DataFrame:
     return screened.withColumns({"outcome": outcome, "reasons": F.coalesce(refused, "reasons")})
 
 
-def receipts(decided: DataFrame, feed: Feed, echo: Sequence[str], typed: Sequence[str]) -> DataFrame:
+def receipts(
+    decided: DataFrame, feed: Feed, echo: Sequence[str], typed: Sequence[str]
+) -> DataFrame:
     """`seq`, the columns `echo` as received, `outcome` and, if accepted, `typed` as converted."""
     accepted = F.col("outcome") == ACCEPTED
     values = [F.when(accepted, converted(feed.field(name))).alias(name) for name in typed]

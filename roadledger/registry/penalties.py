@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.frames import union_all
 from roadledger.operators.identity import assign_ids
 from roadledger.registry import intake, ledger
 from roadledger.registry.reports import people_in

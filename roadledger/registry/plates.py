@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.operators.asof import asof_join
 from roadledger.operators.skew import salted_join
 
 # The registry's answer about a plate that it doesn't know.
@@ -21,8 +22,14 @@ def of_latest_registration(value: Column | str) -> Column:
 
 def latest_registrations(registration: DataFrame, *columns: str) -> DataFrame:
     """One row per VIN, with these columns of its latest registration."""
-    latest = registration.groupBy("vin").agg(of_latest_registration(F.struct(*columns)).alias("row"))
-    return latest.select("vin", "row.*")
+    latest = of_latest_registration(F.struct(*columns)).alias("latest")
+    return registration.groupBy("vin").agg(latest).select("vin", "latest.*")
+
+
+def registration_at_theft(theft: DataFrame, registration: DataFrame, *columns: str) -> DataFrame:
+    """Give each theft these columns of its vehicle's latest registration by that day, or nulls."""
+    when_stolen = ("theft_date", "theft_id")
+    return asof_join(theft, registration, "vin", when_stolen, REGISTRATION_ORDER, columns)
 
 
 def vehicle_caption() -> Column:

@@ -121,9 +121,10 @@ def breaks_subtype(subtype: Subtype) -> Column:
 
 
 def foreign_keys(rows: DataFrame, feed: Feed, parent: str) -> DataFrame:
-    """The values that must be keys of `parent`, as (`seq`, `column_name`, `value`)."""
+    """The values that must be keys of `parent`, as (`seq`, `column_name`, `value`), once each."""
     columns = [field.name for field in feed.fields if field.parent == parent]
-    return rows.unpivot("seq", columns, "column_name", "value").where(F.col("value") != "")
+    inserts = rows.select("seq", *columns).distinct()
+    return inserts.unpivot("seq", columns, "column_name", "value").where(F.col("value") != "")
 
 
 def parents_of(feed: Feed) -> list[str]:
@@ -133,7 +134,7 @@ def parents_of(feed: Feed) -> list[str]:
 def without_parent(values: DataFrame, parents: TableSource, parent: str) -> DataFrame:
     """The rows whose `value` is no key of the parent table.
 
-    Both sides go straight from their scans into the join, so Spark splits a hot value itself.
+    Both sides are shuffled afresh for this join, so Spark divides a hot value by itself.
     """
     keys = parents.read(parent).select(F.col(RELATIONS[parent].key).alias("value"))
     return values.join(keys, "value", "left_anti")

@@ -9,7 +9,6 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadledger.sources.filesystem import TemporaryFolder
 

@@ -25,7 +25,9 @@ ANSWERS_TABLE = "plate_answer"
 HOURLY_TABLE = "hourly_lookups"
 SESSIONS_TABLE = "lookup_session"
 
-_SESSION_SCHEMA = "officer_id string, started_at timestamp_ntz, ended_at timestamp_ntz, requests long"
+_SESSION_SCHEMA = (
+    "officer_id string, started_at timestamp_ntz, ended_at timestamp_ntz, requests long"
+)
 
 
 def answer_plates(
@@ -46,13 +48,14 @@ def count_hourly(
     """Keep each hour's number of requests current, and how many named no registered plate."""
     plates = registration.where(F.col("plate") != "").select("plate").distinct()
     registered = materialize(plates.withColumn("known", F.lit(True)))
+    unknown = F.isnull("known")
     timed = _once(requests.dropna(subset="requested_at"), "requested_at", "plate")
 
     def changes_of(batch: DataFrame) -> Changes:
         new = materialize(
             batch.join(registered, "plate", "left")
             .groupBy(hour_start(F.col("requested_at")).alias("hour_start"))
-            .agg(F.count("*").alias("requests"), F.count_if(F.isnull("known")).alias("unknown_plates"))
+            .agg(F.count("*").alias("requests"), F.count_if(unknown).alias("unknown_plates"))
         )
         old = store.read_or_empty(HOURLY_TABLE, new.schema)
         hours = union_all([new, old.join(new, "hour_start", "left_semi")]).groupBy("hour_start")

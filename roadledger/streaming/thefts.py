@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.functions.ratios import percentage, ratio, wide_sum
-from roadledger.operators.asof import asof_join
 from roadledger.operators.frames import union_all
-from roadledger.registry.plates import REGISTRATION_ORDER
+from roadledger.registry.plates import registration_at_theft
 from roadledger.registry.reports import recovery_counts, still_missing
 from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Append, Changes, Store, Upsert
@@ -87,7 +86,7 @@ def alert_stolen_plates(
 
 def _with_plate(thefts: DataFrame, registration: DataFrame) -> DataFrame:
     theirs = registration.join(thefts.select("vin").distinct(), "vin", "left_semi")
-    return asof_join(thefts, theirs, "vin", ("theft_date", "theft_id"), REGISTRATION_ORDER, ["plate"])
+    return registration_at_theft(thefts, theirs, "plate")
 
 
 def _alerts(sightings: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def vehicle(number: int, owner: int = 0, **changes: object) -> dict:
 
 
 def fine(number: int, driver: int, points: int, **changes: object) -> dict:
-    values = (number, person_id(driver), person_id(0), "rýchlosť", points, 30, date(2024, 1, 1), "D1")
+    values = (number, person_id(driver), person_id(0), "pás", points, 30, date(2024, 1, 1), "D1")
     return dict(zip(RELATIONS["fine"].columns, values)) | changes
 
 
@@ -119,6 +119,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 class _Awkward(random.Random):
     PEOPLE, VEHICLES = 60, 90
+    PLACES = ["Žilina", " žilina ", "ŽILINA", "Zilina", "\tZ", "ｚ", "🚗", *"abcdefghi"]
     PLATES = ["BA1", *(f"BA{n}X{m}" for n in range(9) for m in "ABCDEFHI"), "ŽA1XA", "1", "A", ""]
 
     def hot(self, values: Sequence) -> object:
@@ -167,7 +168,7 @@ class _Awkward(random.Random):
             badge_number=number if number % 3 == 0 else None,
             score=self.choice([0, 0, 5, 10, 11, -30, None]) if number else -150,
             birth_date=self.choice([date(1980, 1, 1), date(2023, 7, 1)]),
-            email=self.choice(["nikto@posta.example", "Nikto@Posta.Example", f"a{number}@b.example"]),
+            email=self.choice(["nikto@b.example", "Nikto@B.Example", f"a{number}@b.example"]),
             licence_classes=self.choice([None, "", "B", "b, B ,a", " , ", "ž,none", "B,\tT"]),
         )
         departments = ["dopravné oddelenie", "dopravné oddelenie ", None]
@@ -186,8 +187,9 @@ class _Awkward(random.Random):
         )
 
     def registration(self, number: int) -> dict:
-        values = (self.some_vin(), self.someone(), self.someone(), self.day(), self.hot(self.PLATES))
-        return dict(zip(RELATIONS["registration"].columns, (number, *values)))
+        parents = (self.some_vin(), self.someone(), self.someone())
+        values = (number, *parents, self.day(), self.hot(self.PLATES))
+        return dict(zip(RELATIONS["registration"].columns, values))
 
     def chain_of_sales(self) -> list[dict]:
         """A chain of owners that hangs on the main network, and a longer one that doesn't."""
@@ -206,7 +208,7 @@ class _Awkward(random.Random):
             vin=self.some_vin(),
             officer_id=self.someone(),
             theft_date=self.day(),
-            place=self.hot(["Žilina", " žilina ", "ŽILINA", "Zilina", "\tZ", "ｚ", "🚗", *"abcdefghi"]),
+            place=self.hot(self.PLACES),
             damage=self.choice([0, 1, 500, 500, 70_000, 9_999_999_999, -4]),
             status=self.choice(["nájdené", "nenájdené", "nenájdené", "Nájdené"]),
         )

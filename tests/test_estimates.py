@@ -38,7 +38,8 @@ def test_drivers_per_officer(spark, data_dir):
 def test_fined_drivers_rollup(spark, data_dir, tmp_path):
     sql = """
         SELECT period, count(*), count(DISTINCT driver_id)
-        FROM fine, unnest([strftime(fine_date, '%Y-%m'), strftime(fine_date, '%Y'), 'all']) t(period)
+        FROM fine,
+            unnest([strftime(fine_date, '%Y-%m'), strftime(fine_date, '%Y'), 'all']) t(period)
         GROUP BY 1"""
     exact = by_first(sql_rows(data_dir, sql))
     rollup = estimates.approx_fined_drivers_rollup(spark, data_dir, str(tmp_path))

@@ -71,7 +71,8 @@ def test_percentage_text_equals_decimal_rounding(spark):
     pairs = [(part, total) for total in totals for part in (0, 1, total // 3, total - 1, total)]
     part, total = F.col("part"), F.col("total")
     counts = frame(spark, [*pairs, (0, 0)], "part long, total long")
-    *results, nothing = rows_of(counts.select(percentage_text(part, total), percentage(part, total)))
+    shares = counts.select(percentage_text(part, total), percentage(part, total))
+    *results, nothing = rows_of(shares)
 
     for (some, every), (text, _) in zip(pairs, results, strict=True):
         exact = (Decimal(100 * some) / every).quantize(Decimal("0.000001"), ROUND_HALF_UP)

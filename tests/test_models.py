@@ -24,6 +24,7 @@ MODELS = [
     models.driver_segments,
 ]
 
+NEW_YEAR = date(2024, 1, 1)
 KNOWN_THEFTS = "FROM theft JOIN vehicle USING (vin)"
 
 
@@ -93,7 +94,7 @@ def test_segments_explain_the_profiles(spark, large_dir):
         (models.predict_theft_recovery, "recovery_probability", "theft", 2023, "status", "nájdené"),
         (models.predict_theft_damage, "predicted_damage", "theft", 2023, "damage", 1),
         (models.predict_reoffence, "probability", "fine", 2024, "driver_id", "nobody"),
-        (models.forecast_daily_fines, "forecast_fines", "fine", 2024, "fine_date", date(2024, 1, 1)),
+        (models.forecast_daily_fines, "forecast_fines", "fine", 2024, "fine_date", NEW_YEAR),
     ],
 )
 def test_estimates_do_not_depend_on_the_outcomes(

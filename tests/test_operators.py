@@ -120,7 +120,8 @@ def test_frequent_itemsets_include_those_exactly_at_the_threshold(spark, draw):
 def test_components_of_a_long_chain_a_star_and_random_edges(spark, draw):
     chain = [(node, node + 1) for node in range(1000, 1400)]
     star = [(2000, leaf) for leaf in range(2001, 2300)]
-    edges = chain + star + [(draw.randrange(200), draw.randrange(200)) for _ in range(90)] + [(-1, -1)]
+    scattered = [(draw.randrange(200), draw.randrange(200)) for _ in range(90)]
+    edges = [*chain, *star, *scattered, (-1, -1)]
     labels = connected_components(frame(spark, edges, "a long, b long"))
     assert groups_of(labels) == merged_sets(edges)
 
@@ -181,7 +182,8 @@ def test_claims_with_hot_keys_and_a_chain_longer_than_a_slice(spark, draw):
     keys = [(f"chain{(step + 1) // 2}", 500 + step // 2) for step in range(21)]
     for _ in range(150):
         badge = draw.choice([None, 0, draw.randrange(60), draw.randrange(60)])
-        keys.insert(draw.randrange(len(keys)), (draw.choice(["hot", f"p{draw.randrange(50)}"]), badge))
+        key = draw.choice(["hot", f"p{draw.randrange(50)}"])
+        keys.insert(draw.randrange(len(keys)), (key, badge))
     claims = [(seq, *pair) for seq, pair in enumerate(keys)]
     held = [(0, "p1", 2), (0, "p3", None)]
     frames = (frame(spark, rows, CLAIMS) for rows in (claims, held))
@@ -191,6 +193,7 @@ def test_claims_with_hot_keys_and_a_chain_longer_than_a_slice(spark, draw):
 def test_side_by_side_keeps_the_order_and_the_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
-    results = side_by_side(spark, [lambda: context.getLocalProperty("spark.jobGroup.id"), lambda: 2])
+    tasks = [lambda: context.getLocalProperty("spark.jobGroup.id"), lambda: 2]
+    results = side_by_side(spark, tasks)
     context.setLocalProperty("spark.jobGroup.id", None)
     assert results == ["nightly", 2]

@@ -11,7 +11,10 @@ from tests.compare import plan_of
 @pytest.fixture
 def plan(spark, awkward_dir, tiny_slices):
     """A job's plan as it would be if no table were small and some keys were hot."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.maxMetadataStringLength": 999,
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield lambda job: re.sub(r"#\d+L?", "", plan_of(job(spark, awkward_dir)))

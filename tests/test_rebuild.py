@@ -59,7 +59,7 @@ def expected(awkward_dir):
 
 @pytest.fixture(scope="module")
 def rebuilt(spark, awkward_dir, tmp_path_factory):
-    """The store and summary of a rebuild whose process died after each of its stages but the last."""
+    """The store and summary of a rebuild whose process died after every loading stage."""
     output = str(tmp_path_factory.mktemp("rebuilt"))
     commit = Store.commit
 
@@ -90,7 +90,8 @@ def test_tables(rebuilt, expected, table):
 
 def test_scores_agree_with_the_fines(rebuilt, expected):
     store, _ = rebuilt
-    assert_rows(store.read("score").select("person_id", "score"), expected(scores_sql.DRIVER_SCORES))
+    scores = store.read("score").select("person_id", "score")
+    assert_rows(scores, expected(scores_sql.DRIVER_SCORES))
 
 
 @pytest.mark.parametrize("output", [*rebuild.REPORTS, rebuild.PLATE_ANSWERS_TABLE])
@@ -109,7 +110,7 @@ def test_snapshot(rebuilt, expected):
     assert summary["snapshot_create"] == len(rows)
 
 
-def test_jobs_run_on_a_rebuilt_store_without_counting_automatic_bans_twice(spark, rebuilt, expected):
+def test_jobs_on_a_rebuilt_store_count_automatic_bans_once(spark, rebuilt, expected):
     store, _ = rebuilt
     manual = expected("FROM ban WHERE reason <> 'príliš vysoké skóre vodiča'")
     assert_rows(DataFolder(spark, store.root).read("ban"), manual)

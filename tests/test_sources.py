@@ -48,8 +48,8 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
 
 def test_any_text_survives_delimited_files(spark, tmp_path):
     # Corrupted text, made up for this test.
-    more = ['"', '""', '\\"', "end\\", "\r", "a\n\nb", "#hash", " pad ", "\x00", "\ufeffx", "x" * 10**5]
-    texts = ODD_TEXTS + more
+    more = ['"', '""', '\\"', "end\\", "\r", "a\n\nb", "#hash", " pad ", "\x00", "\ufeffx"]
+    texts = [*ODD_TEXTS, *more, "x" * 10**5]
     sent = as_feed([theft(0, vin=text, place=text, status=text) for text in texts])
     write_delimited(frame(spark, sent, "theft_feed"), str(tmp_path / "csv"), rows_per_file=2)
     expected = [{name: value or None for name, value in row.items()} for row in sent]

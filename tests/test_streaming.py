@@ -70,8 +70,13 @@ def people(spark):
 @pytest.fixture
 def registration(spark):
     """Vehicle 0 wore OLD1, then A1, then NEW1. Plate T1 has been on vehicles 1 and 2."""
-    issued = [(0, 2020, "OLD1"), (0, 2023, "A1"), (0, 2025, "NEW1"), (1, 2020, "T1"), (2, 2021, "T1")]
-    rows = [(n, vin(v), "o", "p", date(year, 1, 1), plate) for n, (v, year, plate) in enumerate(issued)]
+    rows = [
+        (1, vin(0), "o", "p", date(2020, 1, 1), "OLD1"),
+        (2, vin(0), "o", "p", date(2023, 1, 1), "A1"),
+        (3, vin(0), "o", "p", date(2025, 1, 1), "NEW1"),
+        (4, vin(1), "o", "p", date(2020, 1, 1), "T1"),
+        (5, vin(2), "o", "p", date(2021, 1, 1), "T1"),
+    ]
     return frame(spark, rows, "registration")
 
 
@@ -86,7 +91,8 @@ def test_scores_count_the_opening_score_once(store, people):
 
 def test_bans_continue_from_earlier_batches_and_a_late_fine_stops_the_query(store, people):
     inbox = Inbox(store, "fine")
-    for batch in ([fine(10, 1, 10), fine(11, 3, 50)], [fine(21, 1, 0), fine(20, 1, 1), fine(5, 2, 7)]):
+    batches = [[fine(10, 1, 10), fine(11, 3, 50)], [fine(21, 1, 0), fine(20, 1, 1), fine(5, 2, 7)]]
+    for batch in batches:
         inbox.deliver(batch)
         catch_up(penalties.issue_bans, inbox.stream, people, store=store)
 
@@ -131,7 +137,8 @@ def test_penalty_intake_drops_repeats_and_quarantines_once(spark, store, people)
 
 
 def test_a_straggler_replaces_a_streamed_vehicle_but_never_a_stored_one(spark, store, people):
-    store.commit({"person": Replace(people), "vehicle": Replace(frame(spark, [vehicle(0)], "vehicle"))})
+    stored = frame(spark, [vehicle(0)], "vehicle")
+    store.commit({"person": Replace(people), "vehicle": Replace(stored)})
     orphan, early, middle, late, rival = as_feed(
         [vehicle(1, 9), vehicle(1, 1), vehicle(1, 2), vehicle(1, 3), vehicle(0, 3)]
     )
@@ -166,7 +173,8 @@ def test_a_late_request_joins_two_sessions(store):
     first = [request(1), request(2, minutes=60), request(3, minutes=91), request(4, officer="p")]
     late = [request(5, minutes=30), request(1), request(6, minutes=-5, officer="p")]
     ignored = [request(7, minutes=None), request(8, officer=None)]
-    store = run_batches(lookups.group_sessions, "plate_request", [first, late + ignored], store=store)
+    batches = [first, late + ignored]
+    store = run_batches(lookups.group_sessions, "plate_request", batches, store=store)
     assert_rows(
         store.read(lookups.SESSIONS_TABLE),
         [("o", at(0), at(60), 3), ("o", at(91), at(91), 1), ("p", at(-5), at(0), 2)],
@@ -174,7 +182,8 @@ def test_a_late_request_joins_two_sessions(store):
 
 
 def test_theft_statistics_accumulate(store, people):
-    batches = [[theft(2, damage=1), theft(3, officer_id="?")], [theft(1, damage=4, status="nájdené")]]
+    found = theft(1, damage=4, status="nájdené")
+    batches = [[theft(2, damage=1), theft(3, officer_id="?")], [found]]
     store = run_batches(thefts.keep_theft_stats, "theft", batches, people, store=store)
     assert_rows(store.read(thefts.THEFT_STATS_TABLE), [(person_id(0), 2, 1, 2.5, 50.0)])
 
