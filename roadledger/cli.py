@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or query the tables in SQL."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from roadledger import plans
 from roadledger.session import get_session
+from roadledger.sources.tables import register_views
 
 Job = Callable[..., DataFrame]
 
@@ -53,13 +54,21 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = known[options.job]
-    try:
-        arguments = parse_settings(job, options.settings)
-    except ValueError as error:
-        parser.error(str(error))
-    result = job(get_session(f"roadledger {options.job}"), options.data_dir, **arguments)
-    if options.save:
+    if options.command == "sql":
+        spark = get_session()
+        register_views(spark, options.data_dir)
+        result = spark.sql(options.query)
+    else:
+        job = known[options.job]
+        try:
+            arguments = parse_settings(job, options.settings)
+        except ValueError as error:
+            parser.error(str(error))
+        result = job(get_session(f"roadledger {options.job}"), options.data_dir, **arguments)
+
+    if options.explain:
+        result.explain("formatted")
+    elif options.save:
         result.write.parquet(options.save)
     else:
         result.show(truncate=False)
@@ -70,8 +79,14 @@ def _parser(known: dict[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run a job and show its first rows")
+    sql = commands.add_parser("sql", help="run Spark SQL over the six tables")
+
     run.add_argument("job", choices=known, metavar="job")
-    run.add_argument("data_dir", help="a folder of Parquet tables, or a store")
+    for command in (run, sql):
+        command.add_argument("data_dir", help="a folder of Parquet tables, or a store")
+        instead = command.add_mutually_exclusive_group()
+        instead.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder")
+        instead.add_argument("--explain", action="store_true", help="show the result's plan")
     run.add_argument("settings", nargs="*", metavar="name=value", help="e.g. output_dir=/registry")
-    run.add_argument("--save", metavar="FOLDER", help="write all rows to this new Parquet folder")
+    sql.add_argument("query")
     return parser

@@ -19,6 +19,9 @@ from roadledger.operators.ordered import OrderedGroups, position
 from roadledger.operators.skew import min_slice_rows
 from roadledger.sources.scratch import materialize, materialize_counted
 
+# A pass has paid if less than this share of its rows is still undecided.
+_WORTHWHILE_SHARE = 0.8
+
 
 def winning_claims(
     claims: DataFrame, held: DataFrame, order: str, key: str, other_key: str
@@ -28,19 +31,28 @@ def winning_claims(
     `order` is unique and `key` is never null. A null `other_key` clashes with nothing. The keys in
     `held` are taken from the start.
 
-    Rows that are the first on both keys win outright and knock out their rivals, which settles
-    nearly everything, hot keys included. What is left are chains. These are spread over tasks and
-    replayed in order, at most one slice of rows per task at a time, until none is left.
+    Rows that are the first on both keys win outright and knock out their rivals. That settles
+    nearly everything, hot keys included, and is repeated for as long as it pays. What is left are
+    chains. These are spread over tasks and replayed in order, at most one slice of rows per task at
+    a time, until none is left.
     """
-    undecided = materialize(_unblocked(claims.select(order, key, other_key), held, key, other_key))
-    winners = [materialize(_first_on_both(undecided, order, key, other_key))]
-    while True:
+    columns = (order, key, other_key)
+    slice_rows = min_slice_rows(claims.sparkSession)
+    undecided, left = materialize_counted(_unblocked(claims.select(*columns), held, key, other_key))
+    winners = [materialize(_first_on_both(undecided, *columns))]
+    while left:
+        before = left
         undecided, left = materialize_counted(_unblocked(undecided, winners[-1], key, other_key))
-        if left:
-            batches = _independent_batches(undecided, left, order, key, other_key)
-            winners.append(materialize(_replay(batches, order, key, other_key)))
-        if left <= min_slice_rows(claims.sparkSession):
-            return union_all(winners).select(order, key, other_key)
+        if left <= slice_rows:
+            break
+        if left < _WORTHWHILE_SHARE * before:
+            settled = _first_on_both(undecided, *columns)
+        else:
+            settled = _replay(_independent_batches(undecided, left, *columns), *columns)
+        winners.append(materialize(settled))
+    if left:
+        winners.append(materialize(_replay(undecided.withColumn("_batch", F.lit(0)), *columns)))
+    return union_all(winners).select(*columns)
 
 
 def _unblocked(claims: DataFrame, holders: DataFrame, key: str, other_key: str) -> DataFrame:
@@ -66,8 +78,6 @@ def _independent_batches(
     The earliest rows depend on no later one, so they can be decided while the rest wait.
     """
     slice_rows = min_slice_rows(claims.sparkSession)
-    if size <= slice_rows:
-        return claims.withColumn("_batch", F.lit(0))
     rivals = clusters_of_shared_keys(claims.where(F.isnotnull(other_key)), key, other_key)
     batch = F.pmod(F.xxhash64(F.coalesce("component", key)), math.ceil(2 * size / slice_rows))
     batched = materialize(claims.join(rivals, key, "left").withColumn("_batch", batch))

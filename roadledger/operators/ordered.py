@@ -19,9 +19,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadledger.operators.skew import attach, describe_hot_keys, min_slice_rows, slice_count
+from roadledger.operators.skew import (
+    HOT_KEY,
+    attach,
+    describe_hot_keys,
+    min_slice_rows,
+    slice_count,
+)
 
-_HOT = "_hot"
 _SLICE = "_slice"
 _CUTS = "_cuts"
 
@@ -140,50 +145,52 @@ class OrderedGroups:
         hot = describe_hot_keys(rows.select(*keys, *order), keys, cuts, smallest_slice)
         if hot is None:
             return cls(rows, keys, order)
-        with_cuts = attach(rows, hot, keys) if keys else rows.withColumn(_CUTS, hot.scalar())
+        if keys:
+            with_cuts = attach(rows, hot, keys)
+        else:
+            with_cuts = rows.withColumns({name: hot.select(name).scalar() for name in hot.columns})
         return cls(_with_slice(with_cuts, order), keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_HOT, _SLICE)
+        return self.frame.drop(HOT_KEY, _SLICE)
 
     def where(self, condition: Column) -> OrderedGroups:
         return replace(self, frame=self.frame.where(condition))
 
     def annotate(self, **measures: Measure) -> OrderedGroups:
         """Add one new column for each measure."""
-        sliced = _SLICE in self.frame.columns
-        unit = [*self.keys, _HOT, _SLICE] if sliced else list(self.keys)
-        window = Window.partitionBy(*unit).orderBy(*self.order)
+        place = [HOT_KEY, _SLICE] if _SLICE in self.frame.columns else []
+        window = Window.partitionBy(*self.keys, *place).orderBy(*self.order)
         frame = self.frame.withColumns({name: m.within(window) for name, m in measures.items()})
-        if sliced:
-            frame = attach(frame, self._carries(measures), [*self.keys, _SLICE]).withColumns(
-                {
-                    name: measure.combine(F.col(name), F.col("_across")[name])
-                    for name, measure in measures.items()
-                }
-            )
-        return replace(self, frame=frame.drop("_across"))
+        if place:
+            across = F.col("_across")
+            combined = {name: m.combine(F.col(name), across[name]) for name, m in measures.items()}
+            carried = frame.join(F.broadcast(self._carries(measures)), place, "left")
+            frame = carried.withColumns(combined).drop("_across")
+        return replace(self, frame=frame)
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
-        """For each slice of a hot group, what the group's other slices contribute."""
+        """One row per slice of a hot group: what the group's other slices contribute."""
         order = F.struct(*self.order)
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        slices = Window.partitionBy(HOT_KEY).orderBy(_SLICE)
         across = [m.across(F.col(name), slices).alias(name) for name, m in measures.items()]
         return (
-            self.frame.where(_HOT)
-            .groupBy(*self.keys, _SLICE)
+            self.frame.where(F.isnotnull(HOT_KEY))
+            .groupBy(HOT_KEY, _SLICE)
             .agg(*(measure.summary(order).alias(name) for name, measure in measures.items()))
-            .select(*self.keys, _SLICE, F.struct(*across).alias("_across"))
+            .select(HOT_KEY, _SLICE, F.struct(*across).alias("_across"))
         )
 
 
 def _with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Count the cuts at or before each row, by a binary search that stays in generated code."""
     key, count = F.struct(*order), F.col(_SLICE)
-    rows = rows.withColumns({_HOT: F.isnotnull(_CUTS), _SLICE: F.lit(0)})
+    rows = rows.withColumn(_SLICE, F.lit(0))
     for bit in reversed(range(slice_count(rows.sparkSession).bit_length())):
         step = 1 << bit
         passed = F.get(_CUTS, count + (step - 1)) <= key
         rows = rows.withColumn(_SLICE, count + F.when(passed, step).otherwise(0))
-    return rows.drop(_CUTS)
+    # The optimizer traces a join key back through every step, doubling it each time. It stops at a
+    # generator, so the result is passed through one.
+    return rows.drop(_CUTS).withColumn(_SLICE, F.explode(F.array(count)))

@@ -1,39 +1,95 @@
-"""Distances in a graph whose members are linked by the keys they share."""
+"""Distances in a graph whose members are linked by the keys they share.
+
+The search is breadth-first. Each step goes from members to their keys and on to the members of
+those keys, so the members of a key are never paired with each other. A dozen steps cover the bulk
+of most graphs. Beyond that lie thin chains, for which a pass over the whole graph per step would be
+a waste, so the graph is then cut down to the part that the search can still reach.
+"""
 
 from __future__ import annotations
 
-from itertools import count
+from collections import defaultdict, deque
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.operators.components import clusters_of_shared_keys
 from roadledger.operators.frames import union_all
-from roadledger.operators.skew import repeated_joins, salted_join
-from roadledger.sources.scratch import materialize
+from roadledger.operators.skew import min_slice_rows, repeated_joins, salted_join
+from roadledger.sources.scratch import materialize, materialize_counted
+
+STEPS_PER_PRUNING = 12
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame, member: str, key: str) -> DataFrame:
-    """Search breadth-first from all sources at once, giving (`member`, `hops`, `source`).
+    """Find each member's nearest source, giving (`member`, `hops`, `source`).
 
-    Among equally near sources the lowest wins, and members that no source reaches are absent.
-    Each step goes from members to their keys and on to the members of those keys, so the members
-    of a key are never paired with each other. The search takes one step per unit of distance.
+    Among equally near sources the lowest wins. Members that no source reaches are absent.
     """
-    shared = memberships.groupBy(key).agg((F.min(member) != F.max(member)).alias("shared"))
-    links = salted_join(memberships, shared.where("shared"), key, "left_semi")
-    links = materialize(links.select(member, key))
+    links = memberships.select(member, key).toDF("member", "key")
+    shared = links.groupBy("key").agg((F.min("member") != F.max("member")).alias("shared"))
+    links = materialize(salted_join(links, shared.where("shared"), "key", "left_semi"))
 
-    start = sources.select(member, F.lit(0).alias("hops"), F.col(member).alias("source"))
+    start = sources.select(member, F.lit(0), member).toDF("member", "hops", "source")
     levels = [materialize(start.distinct())]
-    nearest = F.min("source").alias("source")
-    with repeated_joins(links, member) as keys_of, repeated_joins(links, key) as members_of:
-        for hops in count(1):
-            keys = keys_of(levels[-1]).groupBy(key).agg(nearest)
-            reached = members_of(keys).groupBy(member).agg(nearest)
+    while True:
+        further = _next_levels(links, levels[-1])
+        levels += further
+        if len(further) < STEPS_PER_PRUNING:
+            break
+        links, remaining = materialize_counted(_still_reachable(links, levels))
+        if remaining <= min_slice_rows(links.sparkSession):
+            levels.append(_search_remainder(links, levels[-1]))
+            break
+    return union_all(levels).withColumnRenamed("member", member)
+
+
+def _next_levels(links: DataFrame, frontier: DataFrame) -> list[DataFrame]:
+    """Up to `STEPS_PER_PRUNING` levels beyond the frontier. No link leads behind the frontier."""
+    nearest = [F.min("hops").alias("hops"), F.min("source").alias("source")]
+    levels = [frontier]
+    with repeated_joins(links, "member") as keys_of, repeated_joins(links, "key") as members_of:
+        for _ in range(STEPS_PER_PRUNING):
+            keys = keys_of(levels[-1]).groupBy("key").agg(*nearest)
+            reached = members_of(keys).groupBy("member").agg(*nearest)
             # Links have no direction, so a member seen before is in one of the last two levels.
-            unseen = reached.join(union_all(levels[-2:]), member, "left_anti")
-            level = materialize(unseen.withColumn("hops", F.lit(hops)))
+            unseen = reached.join(union_all(levels[-2:]), "member", "left_anti")
+            level = materialize(unseen.withColumn("hops", F.col("hops") + 1))
             if level.isEmpty():
                 break
             levels.append(level)
-    return union_all(levels)
+    return levels[1:]
+
+
+def _still_reachable(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The links of the frontier, and of the unvisited members that are connected to it."""
+    ahead = materialize(links.join(union_all(levels[:-1]), "member", "left_anti"))
+    clusters = clusters_of_shared_keys(ahead, "member", "key")
+    entered = clusters.join(levels[-1], "member").select("component").distinct()
+    return ahead.join(salted_join(clusters, entered, "component"), "member", "left_semi")
+
+
+def _search_remainder(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """All further levels at once, when at most one slice of links is left."""
+
+    def search(table: pa.Table) -> pa.Table:
+        keys_of, members_of, starts = defaultdict(list), defaultdict(list), {}
+        for link in table.to_pylist():
+            keys_of[link["member"]].append(link["key"])
+            members_of[link["key"]].append(link["member"])
+            if link["source"] is not None:
+                starts[link["member"]] = link
+        # A queue that starts in order of source stays so within each level.
+        queue = deque(sorted(starts.values(), key=lambda start: start["source"]))
+        seen, found = set(starts), []
+        while queue:
+            at = queue.popleft()
+            for key in keys_of[at["member"]]:
+                for other in set(members_of.pop(key, ())) - seen:
+                    seen.add(other)
+                    found.append({"member": other, "hops": at["hops"] + 1, "source": at["source"]})
+                    queue.append(found[-1])
+        return pa.Table.from_pylist(found, table.select(["member", "hops", "source"]).schema)
+
+    return links.join(frontier, "member", "left").groupBy().applyInArrow(search, frontier.schema)

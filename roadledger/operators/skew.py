@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
+HOT_KEY = "_hot"
 SALT = "_salt"
 _PARTS = "_parts"
 
@@ -45,7 +47,7 @@ def slice_count(spark: SparkSession) -> int:
 def describe_hot_keys(
     rows: DataFrame, keys: Sequence[str], describe: Callable[[int], Column], smallest_slice: int
 ) -> DataFrame | None:
-    """One row per hot key, or None if there is no such key.
+    """One row per hot key, numbered in `HOT_KEY`, or None if there is no such key.
 
     `describe` is given the number of sampled rows that stand for one slice, and returns an
     aggregate over a key's sampled rows. The result has at most `MAX_SLICES` rows. It is returned
@@ -66,7 +68,10 @@ def describe_hot_keys(
         .drop("_sampled")
     )
     found = hot.limit(slices).toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
+    if not found.num_rows:
+        return None
+    numbered = found.append_column(HOT_KEY, pa.array(range(found.num_rows), pa.int32()))
+    return spark.createDataFrame(numbered, hot.withColumn(HOT_KEY, F.lit(0)).schema)
 
 
 def attach(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -112,7 +117,7 @@ class Salting:
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.hot is None:
             return rows
-        return attach(rows, self.hot, [self.key]).withColumn(SALT, salt).drop(_PARTS)
+        return attach(rows, self.hot, [self.key]).withColumn(SALT, salt).drop(_PARTS, HOT_KEY)
 
 
 def salted_join(

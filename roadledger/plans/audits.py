@@ -1,4 +1,4 @@
-"""Stored records that the insert rules allow but an auditor would question."""
+"""Audits of the stored tables: broken rules, and records that are allowed but doubtful."""
 
 from __future__ import annotations
 
@@ -7,12 +7,32 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.frames import union_all
 from roadledger.operators.skew import salted_join
-from roadledger.schema import OFFICER
-from roadledger.sources.tables import read_tables
+from roadledger.registry.integrity import count_violations
+from roadledger.schema import OFFICER, TABLES
+from roadledger.sources.tables import DataFolder, read_table, read_tables
 
 _ALL_TABLES = ("person", "vehicle", "registration", "theft", "fine", "ban")
 
 
+def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each declared rule, key and foreign key of each table."""
+    source = DataFolder(spark, data_dir)
+    return union_all(
+        count_violations(source, table).select(F.lit(table.name).alias("table_name"), "*")
+        for table in TABLES
+    )
+
+
+def birth_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the people whose birth number doesn't begin with their birth date as YYMMDD."""
+    expected = F.replace(F.substr(F.col("birth_date").cast("string"), F.lit(-8)), F.lit("-"))
+    return (
+        read_table(spark, data_dir, "person")
+        .select("person_id", "birth_date", expected.alias("expected_start"))
+        .where(~F.col("person_id").startswith(F.col("expected_start")))
+    )
+
+
 def officer_role_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records made by someone who isn't an officer, or by the person they concern."""
     person, vehicle, registration, theft, fine, ban = read_tables(spark, data_dir, *_ALL_TABLES)

@@ -1,5 +1,9 @@
 """The audits in DuckDB SQL."""
 
+BIRTH_NUMBER_AUDIT = """
+SELECT person_id, birth_date, strftime(birth_date, '%y%m%d') AS expected_start
+FROM person WHERE person_id[:6] <> expected_start"""
+
 OFFICER_ROLE_AUDIT = """
 WITH record(source_table, record_id, officer_id, concerned) AS (
     SELECT 'registration', registration_id, officer_id, owner_id FROM registration

@@ -121,14 +121,17 @@ def points_in_force(
 def ban_threshold_sweep(spark: SparkSession, data_dir: str, highest: int = 30) -> DataFrame:
     """Count the bans and banned drivers that each threshold from 0 to `highest` would give."""
     scored = ledger.with_running_score(*read_tables(spark, data_dir, "person", "fine"))
-    # All scores beyond the last threshold are alike, which leaves a driver only a few levels.
-    level = F.least("score_after", F.lit(highest + 1)).alias("level")
-    levels = scored.where(F.col("score_after") > 0).groupBy("driver_id", level).count()
-    is_top = F.col("level") == F.max("level").over(Window.partitionBy("driver_id"))
-    histogram = (
-        levels.withColumn("is_top", is_top)
-        .groupBy("level")
-        .agg(F.sum("count").alias("bans"), F.count_if("is_top").alias("drivers"))
+    score = F.col("score_after")
+    # One pass counts the fines at each score and finds each driver's highest score.
+    tallies = (
+        scored.where(score > 0)
+        .withColumn("capped", F.least(score, F.lit(highest + 1)))
+        .groupingSets([["capped"], ["driver_id"]], "capped", "driver_id")
+        .agg(F.count("*").alias("fines"), F.least(F.max(score), F.lit(highest + 1)).alias("level"))
+    )
+    histogram = tallies.groupBy("level").agg(
+        F.sum(F.when(F.isnotnull("capped"), F.col("fines"))).alias("bans"),
+        F.count("driver_id").alias("drivers"),
     )
     passed = histogram.withColumn("threshold", F.explode(F.sequence(F.lit(0), F.col("level") - 1)))
     return (

@@ -46,6 +46,15 @@ def rebuild_snapshot(
     return store.read(SNAPSHOT_TABLE)
 
 
+def refresh_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load new thefts, then add the unrecovered ones to the snapshot without rewriting it."""
+    store = _load_past_snapshot(DataFolder(spark, data_dir), output_dir)
+    store.commit(summaries.extend_snapshot(store, store.read("theft")))
+    return store.read(SNAPSHOT_TABLE)
+
+
 def update_officer_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

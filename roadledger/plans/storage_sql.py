@@ -11,6 +11,8 @@ FROM ({THEFTS_AFTER_LOAD}) WHERE status = 'nenájdené'"""
 
 REBUILD_SNAPSHOT = f"SELECT * FROM ({THEFTS_AFTER_LOAD}) WHERE status = 'nenájdené'"
 
+REFRESH_SNAPSHOT = REBUILD_SNAPSHOT
+
 UPDATE_OFFICER_TOTALS = f"""
 WITH {NEW_THEFT}
 SELECT officer_id, count(*) AS theft_count, sum(damage)::BIGINT AS total_damage,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.ratios import percentage, ratio
+from roadledger.operators.asof import asof_join
 from roadledger.operators.ranking import rank_descending
 from roadledger.registry.plates import registration_at_theft
-from roadledger.registry.reports import recovery_counts
+from roadledger.registry.reports import recovery_counts, still_missing
 from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import read_table, read_tables
 
@@ -20,6 +21,24 @@ def owner_at_theft(spark: SparkSession, data_dir: str) -> DataFrame:
     return registration_at_theft(stolen, registration, "registration_id", "owner_id", "plate")
 
 
+def registered_while_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the registrations dated after an unsolved theft of their vehicle, with the latest one.
+
+    Either the vehicle was found and the report is out of date, or it was given a new identity.
+    """
+    theft, registration = read_tables(spark, data_dir, "theft", "registration")
+    day_before = F.date_sub("registration_date", 1)
+    matched = asof_join(
+        registration.withColumn("day_before", day_before),
+        still_missing(theft),
+        on="vin",
+        left_order=("day_before", "registration_id"),
+        right_order=("theft_date", "theft_id"),
+        columns=["theft_id", "theft_date"],
+    )
+    return matched.where(F.isnotnull("theft_id")).drop("day_before")
+
+
 def theft_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models by the share of their vehicles that have been stolen."""
     vehicle, theft = read_tables(spark, data_dir, "vehicle", "theft")

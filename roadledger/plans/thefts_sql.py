@@ -6,6 +6,13 @@ FROM theft t LEFT JOIN registration r ON r.vin = t.vin AND registration_date <=
 QUALIFY row_number() OVER (
     PARTITION BY theft_id ORDER BY registration_date DESC, registration_id DESC) = 1"""
 
+REGISTERED_WHILE_MISSING = """
+SELECT r.*, theft_id, theft_date
+FROM registration r JOIN theft t ON t.vin = r.vin AND theft_date < registration_date
+WHERE status = 'nenájdené'
+QUALIFY row_number() OVER (
+    PARTITION BY registration_id ORDER BY theft_date DESC, theft_id DESC) = 1"""
+
 THEFT_RATE_BY_MODEL = """
 SELECT *, (rank() OVER (ORDER BY stolen_per_1000 DESC))::INT AS risk_rank
 FROM (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.frames import increment, union_all
-from roadledger.operators.ordered import OrderedGroups, latest, running_total
+from roadledger.operators.ordered import OrderedGroups, highest_before, running_total
 from roadledger.schema import AUTOMATIC_BAN_REASON, BAN_THRESHOLD
 
 
@@ -31,15 +31,14 @@ def with_running_score(person: DataFrame, fine: DataFrame, arrival: str = "fine_
         person: The scores to start from, as `person_id` and `score`.
         arrival: The column of `fine` that orders it. It is unique and never null.
     """
-    opening = person.select(F.col("person_id").alias("driver_id"), F.struct("score").alias("_open"))
+    opening = person.select("person_id", "score", F.lit(True)).toDF("driver_id", "_score", "_opens")
     lines = OrderedGroups.of(union_all([fine, opening]), ["driver_id"], [arrival]).annotate(
-        _driver=latest(F.col("_open")), _points=running_total(F.col("points"))
-    )
-    return lines.rows.where(F.isnull("_open") & F.isnotnull("_driver")).select(
-        *fine.columns,
-        F.col("_driver.score").alias("opening_score"),
-        (F.col("_driver.score") + F.col("_points")).alias("score_after"),
+        _opened=highest_before(F.col("_opens")),
+        opening_score=highest_before(F.col("_score")),
+        _points=running_total(F.col("points")),
     )
+    score_after = (F.col("opening_score") + F.col("_points")).alias("score_after")
+    return lines.rows.where("_opened").select(*fine.columns, "opening_score", score_after)
 
 
 def causes_ban(threshold: int = BAN_THRESHOLD) -> Column:

@@ -86,11 +86,12 @@ def update_scores(
     and is skipped, so a batch that is delivered again changes nothing.
     """
     parents = parents or store
-    sound = materialize(sound_rows(screen(rows, PENALTY_FEED, parents), PENALTY_FEED))
+    checked = sound_rows(screen(rows, PENALTY_FEED, parents), PENALTY_FEED)
+    sound = materialize(checked.select("seq", "kind", "driver_id", "points"))
     standing = _standing(store, parents, sound)
     counted_to = standing.select(F.col("person_id").alias("driver_id"), "last_seq")
     is_new = F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))
-    new = sound.join(counted_to, "driver_id").where(is_new)
+    new = materialize(sound.join(counted_to, "driver_id").where(is_new))
     return {SCORE_TABLE: _new_scores(standing, _applied(standing, new, threshold))}
 
 

@@ -11,7 +11,7 @@ from roadledger.registry.intake import account_for, decide, take_in
 from roadledger.registry.reports import still_missing
 from roadledger.registry.validation import sound_rows
 from roadledger.schema import THEFT, THEFT_FEED, Feed
-from roadledger.sources.store import Changes, Replace, Store, Upsert
+from roadledger.sources.store import Append, Changes, Replace, Store, Upsert
 from roadledger.sources.tables import TableSource
 
 SNAPSHOT_TABLE = "unrecovered_snapshot"
@@ -26,6 +26,17 @@ def take_snapshot(theft: DataFrame) -> Changes:
     return {SNAPSHOT_TABLE: Replace(still_missing(theft).select(THEFT.columns))}
 
 
+def extend_snapshot(store: Store, theft: DataFrame) -> Changes:
+    """Add the unrecovered thefts that arrived after the snapshot's newest one.
+
+    Ids rise with arrival, so the files of older thefts are skipped by their statistics. A changed
+    status of an older theft goes unnoticed, and needs `take_snapshot`.
+    """
+    newer = theft.where(F.col(THEFT.key) > store.last_id(SNAPSHOT_TABLE))
+    arrived = theft if store.read(SNAPSHOT_TABLE).isEmpty() else newer
+    return {SNAPSHOT_TABLE: Append(still_missing(arrived))}
+
+
 def open_officer_totals(theft: DataFrame) -> Changes:
     """Start each officer's totals from the stored thefts."""
     return {OFFICER_TOTALS_TABLE: Replace(_totals(_contributions(theft, merged=False)))}

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from roadledger.functions.conversion import empty_to_null, is_number, to_iso_date, to_whole_number
 from roadledger.functions.text import matches
 from roadledger.operators.frames import names_where, union_all
-from roadledger.schema import DATE, OMITTED, RELATIONS, Feed, Field, Subtype, Table
+from roadledger.schema import DATE, OMITTED, RELATIONS, Feed, Field, Relation, Subtype, Table
 from roadledger.sources.tables import TableSource
 
 INVALID = "invalid"
 ORPHAN = "orphan"
 SOUND = "sound"
 
+UNKNOWN_PARENT = "unknown_parent"
+
 
 class Fault(StrEnum):
     """The ways in which a row can be invalid."""
@@ -42,9 +44,9 @@ class Fault(StrEnum):
 
 @dataclass(frozen=True)
 class Rule:
-    """A field of a feed must not have the fault."""
+    """A field of a feed or table must not have the fault."""
 
-    feed: Feed
+    relation: Relation
     field: Field
     fault: Fault
 
@@ -69,7 +71,7 @@ class Rule:
             case Fault.MALFORMED:
                 return ~matches(text, field.pattern)
             case Fault.WRONG_SUBTYPE:
-                return breaks_subtype(self.feed.subtype)
+                return breaks_subtype(self.relation.subtype)
 
 
 def received(field: Field) -> Column:
@@ -105,13 +107,17 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return filled.select(*(F.col(field.name).cast(field.type) for field in table.fields))
 
 
-def rules(feed: Feed) -> list[Rule]:
-    """Every rule that a row of the feed can break on its own."""
-    return [Rule(feed, field, fault) for field in feed.fields for fault in _faults_of(feed, field)]
+def rules(relation: Relation) -> list[Rule]:
+    """Every rule that a row can break on its own."""
+    return [
+        Rule(relation, field, fault)
+        for field in relation.fields
+        for fault in _faults_of(field, relation.subtype)
+    ]
 
 
 def is_present(column: str) -> Column:
-    return F.isnotnull(empty_to_null(F.col(column)))
+    return F.isnotnull(empty_to_null(F.col(column).cast("string")))
 
 
 def breaks_subtype(subtype: Subtype) -> Column:
@@ -147,8 +153,9 @@ def screen(rows: DataFrame, feed: Feed, parents: TableSource) -> DataFrame:
     so the whole rows are shuffled once, however many parents they name.
     """
     faults = names_where({f"{rule.field.name}:{rule.fault}": rule.broken() for rule in rules(feed)})
-    one_copy = [F.first(name).alias(name) for name in feed.schema.names if name != "seq"]
-    distinct = rows.groupBy("seq").agg(*one_copy, F.count("*").alias("deliveries"))
+    one_copy = F.first(F.struct("received_at", *feed.columns)).alias("copy")
+    inserts = rows.groupBy("seq").agg(one_copy, F.count("*").alias("deliveries"))
+    distinct = inserts.select("seq", "copy.*", "deliveries")
     checked = _with_orphans(distinct.withColumn("_faults", faults), rows, feed, parents)
 
     own_faults = empty_to_null(F.col("_faults"))
@@ -170,12 +177,12 @@ def _with_orphans(rows: DataFrame, raw: DataFrame, feed: Feed, parents: TableSou
         without_parent(foreign_keys(raw, feed, parent), parents, parent)
         for parent in parents_of(feed)
     )
-    reasons = F.sort_array(F.collect_set(F.concat("column_name", F.lit(":unknown_parent"))))
+    reasons = F.sort_array(F.collect_set(F.concat("column_name", F.lit(f":{UNKNOWN_PARENT}"))))
     orphans = unknown.groupBy("seq").agg(F.concat_ws(",", reasons).alias("_orphans"))
     return rows.join(orphans, "seq", "left")
 
 
-def _faults_of(feed: Feed, field: Field) -> list[Fault]:
+def _faults_of(field: Field, subtype: Subtype | None) -> list[Fault]:
     possible = {
         Fault.MISSING: field.required,
         Fault.NOT_A_DATE: field.type == DATE,
@@ -185,7 +192,7 @@ def _faults_of(feed: Feed, field: Field) -> list[Fault]:
         Fault.TOO_LONG: field.max_bytes,
         Fault.NOT_ALLOWED: field.allowed,
         Fault.MALFORMED: field.pattern,
-        Fault.WRONG_SUBTYPE: feed.subtype and feed.subtype.type_column == field.name,
+        Fault.WRONG_SUBTYPE: subtype and subtype.type_column == field.name,
     }
     return [fault for fault, declared in possible.items() if declared]
 

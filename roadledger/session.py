@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on."""
+"""Spark sessions with the settings that suit the jobs."""
 
 from __future__ import annotations
 
@@ -13,7 +13,28 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Streams forget nothing, so their state is kept on disk and only its changes are checkpointed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def get_session(app_name: str = "roadledger") -> SparkSession:
     """The active session, or a new one. Master and resources are left to `spark-submit`."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+
+
+def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A second session of the same application, to read streams with. `spark` stays as it is.
+
+    A stream keeps for good the number of state partitions that it first starts with, and each one
+    costs a commit per micro-batch. The default is one per core that the application has now.
+    """
+    session = spark.newSession()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    for name, value in (STATE_SETTINGS | {"spark.sql.shuffle.partitions": partitions}).items():
+        session.conf.set(name, value)
+    return session

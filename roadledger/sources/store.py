@@ -15,6 +15,7 @@ job has come, which is how a restart knows what to skip. A store has one writer
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
@@ -36,6 +37,8 @@ MAX_PENDING_UPSERTS = 8
 
 _REMOVED = "_removed"
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -147,6 +150,7 @@ class Store:
         written = dict(zip(writes, side_by_side(self.spark, writes.values())))
         untouched = {table: old for table, old in self._tables.items() if table not in changes}
         self._publish(untouched | written, self._progress | dict(progress or {}))
+        _logger.info("commit %d of %s changed %s", self.version, self.root, ", ".join(changes))
 
     def commit_once(self, job: str, step: int, prepare: Callable[[], Changes]) -> bool:
         """Prepare and commit a numbered step of a job, unless the job is already past it."""

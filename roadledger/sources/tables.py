@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.schema import BAN, BAN_CAUSE, RELATIONS, Relation
+from roadledger.schema import BAN, BAN_CAUSE, RELATIONS, TABLES, Relation
 from roadledger.sources.scratch import scratch_folder
 from roadledger.sources.store import Replace, Store
 
@@ -61,6 +61,13 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [folder.read(table) for table in tables]
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the six tables available to `spark.sql` under their names, without the passwords."""
+    folder = DataFolder(spark, data_dir)
+    for table in TABLES:
+        folder.read(table.name).drop("password").createOrReplaceTempView(table.name)
+
+
 def read_stream(spark: SparkSession, relation: Relation, inbox: str, **options: str) -> DataFrame:
     """The Parquet files that arrive anywhere under `inbox`, as a stream.
 

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.registry import ledger
-from roadledger.registry.penalties import SCORE_TABLE, admit_penalties, open_scores
 from roadledger.schema import BAN_THRESHOLD
 from roadledger.sources.scratch import materialize_measured
 from roadledger.sources.store import Append, Changes, Store, Upsert
-from roadledger.sources.tables import TableSource
 from roadledger.streaming.sink import run_into_store
 
 FINED_DRIVERS_TABLE = "fined_driver_score"
@@ -83,19 +81,3 @@ def issue_bans(
         return {ISSUED_BANS_TABLE: Append(bans), _APPLIED_TABLE: Upsert(applied, ["person_id"])}
 
     return run_into_store(fines, store, ISSUED_BANS_TABLE, changes_of, trigger)
-
-
-def ingest_penalties(
-    feed: DataFrame, store: Store, parents: TableSource | None = None, **trigger: Any
-) -> StreamingQuery:
-    """Run the penalty intake continuously, into the store's `fine`, `ban` and score tables.
-
-    First deliveries must rise in `seq` from batch to batch. Repeats may come at any time.
-    """
-    if SCORE_TABLE not in store:
-        store.commit(open_scores((parents or store).read("person"), store.read("fine")))
-
-    def changes_of(batch: DataFrame) -> Changes:
-        return admit_penalties(store, batch, parents)
-
-    return run_into_store(feed, store, "penalty_intake", changes_of, trigger)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.functions.ratios import percentage, ratio, wide_sum
 from roadledger.operators.frames import union_all
+from roadledger.operators.skew import salted_join
 from roadledger.registry.plates import registration_at_theft
 from roadledger.registry.reports import recovery_counts, still_missing
 from roadledger.sources.scratch import materialize
@@ -64,7 +65,7 @@ def alert_stolen_plates(
     stolen = still_missing(thefts).select("theft_id", "vin", "theft_date")
 
     def changes_of(batch: DataFrame) -> Changes:
-        arrived = batch.select(seen.columns).join(sure_plates, "plate").distinct()
+        arrived = batch.select(seen.columns).distinct().join(sure_plates, "plate")
         old_sightings = store.read_or_empty(_SIGHTINGS_TABLE, arrived.schema)
         sightings = materialize(arrived.join(old_sightings, "request_id", "left_anti"))
 
@@ -85,8 +86,8 @@ def alert_stolen_plates(
 
 
 def _with_plate(thefts: DataFrame, registration: DataFrame) -> DataFrame:
-    theirs = registration.join(thefts.select("vin").distinct(), "vin", "left_semi")
-    return registration_at_theft(thefts, theirs, "plate")
+    theirs = salted_join(registration, thefts.select("vin").distinct(), "vin", "left_semi")
+    return registration_at_theft(thefts, materialize(theirs), "plate")
 
 
 def _alerts(sightings: DataFrame, wanted: DataFrame) -> DataFrame:

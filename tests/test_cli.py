@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from roadledger import cli
+from roadledger.plans.reports import never_fined
 from roadledger.plans.scores import automatic_bans, points_in_force
 from roadledger.sources.store import Store
 from tests.compare import assert_rows
@@ -10,7 +11,7 @@ from tests.compare import assert_rows
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "get_session", lambda name: spark)
+    monkeypatch.setattr(cli, "get_session", lambda *name: spark)
 
 
 def test_list_describes_every_job(capsys):
@@ -33,6 +34,19 @@ def test_run_passes_settings_and_saves_the_result(spark, small_dir, tmp_path):
     assert_rows(Store(spark, f"{tmp_path}/store").read("automatic_ban"), expected)
 
 
+def test_sql_sees_the_tables_but_no_passwords(spark, small_dir, tmp_path):
+    query = "SELECT * FROM person WHERE NOT EXISTS (SELECT 1 FROM fine WHERE driver_id = person_id)"
+    cli.main(["sql", small_dir, query, "--save", f"{tmp_path}/saved"])
+    saved, expected = spark.read.parquet(f"{tmp_path}/saved"), never_fined(spark, small_dir)
+    assert "password" not in saved.columns
+    assert_rows(saved.select(expected.columns), expected)
+
+
+def test_explain_shows_the_plan(small_dir, capsys):
+    cli.main(["run", "never_fined", small_dir, "--explain"])
+    assert "LeftAnti" in capsys.readouterr().out
+
+
 def test_settings_take_the_declared_types():
     assert cli.parse_settings(points_in_force, ["as_of=2020-02-29"]) == {"as_of": date(2020, 2, 29)}
 

@@ -49,6 +49,7 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
         "load_registry",
         "rebuild_and_publish",
         "screen_feeds",
+        "integrity_audit",
         "fine_audit_sample",
         "fuzzy_person_linkage",
         "approx_drivers_per_officer",

@@ -24,6 +24,7 @@ WRITERS = {
     scores.driver_scores: ["driver_score"],
     scores.automatic_bans: ["automatic_ban"],
     storage.rebuild_snapshot: ["theft", "theft_feed_quarantine", "unrecovered_snapshot"],
+    storage.refresh_snapshot: ["unrecovered_snapshot"],
     storage.update_officer_totals: ["officer_theft_totals"],
     storage.merge_vehicle_owners: ["vehicle"],
 }

@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 from math import prod
 
 import pytest
 from pyspark.sql import functions as F
 
+from roadledger.operators import paths
 from roadledger.operators.asof import asof_join
 from roadledger.operators.claims import winning_claims
 from roadledger.operators.components import clusters_of_shared_keys, connected_components
@@ -17,8 +18,8 @@ from roadledger.operators.frames import increment
 from roadledger.operators.intervals import count_covering, merge_intervals
 from roadledger.operators.itemsets import frequent_itemsets
 from roadledger.operators.pagerank import pagerank
-from roadledger.operators.paths import nearest_sources
 from roadledger.operators.similarity import one_substitution_join
+from roadledger.operators.skew import SLICE_ROWS_SETTING
 from tests.compare import assert_rows, groups_of, merged_sets
 from tests.datasets import frame
 
@@ -132,21 +133,38 @@ def test_members_that_share_no_key_are_in_no_cluster(spark):
     assert groups_of(clusters) == {frozenset("abc")}
 
 
-def test_nearest_sources(spark, draw):
-    rows = [(draw.randrange(60), draw.randrange(50)) for _ in range(120)]
-    rows += [(member, 0) for member in range(100, 160)] + [(1, key) for key in range(100, 160)]
-    sources = [3, 7, 100, 999]
-    expected = {source: (0, source) for source in sources}
-    for _ in range(60):
-        for one, other in ((a, b) for a, key in rows for b, same in rows if key == same):
+def assert_nearest_sources(spark, rows, sources):
+    neighbours = [(a, b) for a, key in rows for b, same in rows if key == same]
+    expected, earlier = {source: (0, source) for source in sources}, None
+    while expected != earlier:
+        earlier = dict(expected)
+        for one, other in neighbours:
             if one in expected:
                 offer = (expected[one][0] + 1, expected[one][1])
                 expected[other] = min(offer, expected.get(other, offer))
     memberships = frame(spark, rows, "who int, key int")
-    found = nearest_sources(memberships, frame(spark, zip(sources), "who int"), "who", "key")
+    found = paths.nearest_sources(memberships, frame(spark, zip(sources), "who int"), "who", "key")
     assert_rows(found, [(member, *nearest) for member, nearest in expected.items()])
 
 
+def chain_of(members):
+    return [(member, 5000 + pair[0]) for pair in pairwise(members) for member in pair]
+
+
+def test_nearest_sources_around_a_hot_key_and_a_hot_member(spark, draw):
+    rows = [(draw.randrange(60), draw.randrange(50)) for _ in range(120)]
+    rows += [(member, 0) for member in range(100, 160)] + [(1, key) for key in range(100, 160)]
+    assert_nearest_sources(spark, rows, [3, 7, 100, 999])
+
+
+@pytest.mark.parametrize(("length", "slice_rows"), [(13, 8), (401, 1000)])
+def test_nearest_sources_from_both_ends_of_a_chain(spark, monkeypatch, length, slice_rows):
+    monkeypatch.setattr(paths, "STEPS_PER_PRUNING", 2)
+    spark.conf.set(SLICE_ROWS_SETTING, slice_rows)
+    unreachable = chain_of(range(1000, 1000 + length))
+    assert_nearest_sources(spark, chain_of(range(length)) + unreachable, [length - 1, 0])
+
+
 @pytest.mark.parametrize("iterations", [0, 7])
 def test_pagerank(spark, draw, iterations):
     edges = [(draw.choice([0, draw.randrange(30)]), draw.randrange(60)) for _ in range(200)]

@@ -116,6 +116,13 @@ def test_measures_carry_across_slices_that_a_filter_has_emptied(skewed):
     )
 
 
+def test_slices_stay_right_with_the_partitions_of_a_large_cluster(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 8192)
+    numbered = assign_ids(wide.range(40_000, numPartitions=1), "id", {"number": -1})
+    assert numbered.where("id = number").count() == 40_000
+
+
 def test_slicing_divides_hot_groups(skewed):
     groups = OrderedGroups.of(skewed, ["key"], ["day", "id"])
     assert largest_share(groups.frame, "key", "_slice") < 0.08

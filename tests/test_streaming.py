@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadledger.plans import loading_sql
 from roadledger.registry.penalties import bans_from_feed
 from roadledger.schema import RELATIONS
+from roadledger.session import streaming_session
 from roadledger.sources.store import Replace, Store
-from roadledger.sources.tables import read_stream
-from roadledger.streaming import lookups, penalties, thefts, vehicles
-from tests.compare import assert_rows
+from roadledger.sources.tables import DataFolder, read_stream, working_copy
+from roadledger.streaming import intake, lookups, penalties, thefts, vehicles
+from tests.compare import assert_matches_sql, assert_rows, sql_rows
 from tests.datasets import (
     arrow_table,
     as_feed,
@@ -37,7 +39,7 @@ class Inbox:
         self._relation, self._numbers = RELATIONS[table], count()
         self._folder = Path(store.root).with_name(table)
         self._folder.mkdir()
-        self.stream = read_stream(store.spark, self._relation, str(self._folder))
+        self.stream = read_stream(streaming_session(store.spark), self._relation, str(self._folder))
 
     def deliver(self, rows):
         file = self._folder / f"{next(self._numbers)}.parquet"
@@ -128,7 +130,7 @@ def test_penalty_intake_drops_repeats_and_quarantines_once(spark, store, people)
     stored = {"fine": frame(spark, [fine(1, 2, 6)], "fine"), "ban": frame(spark, [], "ban")}
     store.commit({name: Replace(rows) for name, rows in (stored | {"person": people}).items()})
     sent = as_feed([penalty(2, 0), penalty(2, -1), penalty(2, 1), penalty(3, None, "ban")])
-    store = run_batches(penalties.ingest_penalties, "penalty_feed", [sent[:3], sent], store=store)
+    store = run_batches(intake.ingest_penalties, "penalty_feed", [sent[:3], sent], store=store)
 
     bans = bans_from_feed(store).select("seq", "origin", "score_after")
     assert_rows(bans, [(3, "automatic", 11), (4, "manual", None)])
@@ -136,6 +138,23 @@ def test_penalty_intake_drops_repeats_and_quarantines_once(spark, store, people)
     assert_rows(store.read("penalty_feed_quarantine").select("reasons"), [("points:negative",)])
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "sql"),
+    [
+        (intake.ingest_people, "person_feed", loading_sql.LOAD_PEOPLE),
+        (intake.ingest_registrations, "registration_feed", loading_sql.LOAD_REGISTRATIONS),
+        (intake.ingest_thefts, "theft_feed", loading_sql.LOAD_THEFTS),
+    ],
+    ids=["people", "registrations", "thefts"],
+)
+def test_overlapping_batches_end_like_a_single_load(spark, awkward_dir, tmp_path, job, feed, sql):
+    tables = ("person", "vehicle", "registration", "theft")
+    store = working_copy(DataFolder(spark, awkward_dir), str(tmp_path / "store"), *tables)
+    sent = sql_rows(awkward_dir, f"SELECT DISTINCT * FROM {feed} ORDER BY seq")
+    store = run_batches(job, feed, [sent[:-25], sent[50:]], store=store)
+    assert_matches_sql(store.read(f"{feed}_receipt"), awkward_dir, sql)
+
+
 def test_a_straggler_replaces_a_streamed_vehicle_but_never_a_stored_one(spark, store, people):
     stored = frame(spark, [vehicle(0)], "vehicle")
     store.commit({"person": Replace(people), "vehicle": Replace(stored)})

@@ -1,10 +1,23 @@
 """The insert rules at their edges. All values here are made up, many of them wrong on purpose."""
 
+from collections import Counter
+
 import pytest
 
+from roadledger.plans.audits import integrity_audit
 from roadledger.plans.quality import screen_feeds
 from tests.compare import rows_of
-from tests.datasets import as_feed, penalty, person, person_id, theft, vehicle, vin, write_tables
+from tests.datasets import (
+    as_feed,
+    fine,
+    penalty,
+    person,
+    person_id,
+    theft,
+    vehicle,
+    vin,
+    write_tables,
+)
 
 
 def registration(**changes):
@@ -92,3 +105,34 @@ def test_each_row_is_judged_once_with_all_its_reasons(verdicts, feed, seq, reaso
     only_parents = all(reason.endswith("unknown_parent") for reason in reasons.split(","))
     outcome = "sound" if not reasons else "orphan" if only_parents else "invalid"
     assert [row[2:] for row in verdicts if row[:2] == (feed, seq)] == [(outcome, reasons)]
+
+
+def test_stored_tables_are_audited_against_every_rule(spark, tmp_path):
+    people = [person(0, badge_number=1), person(1, badge_number=1), person(1, email="nowhere")]
+    data_dir = write_tables(
+        tmp_path,
+        person=[*people, person(1, score=-(10**10), department="hliadka")],
+        vehicle=[vehicle(0, production_year=9999), vehicle(1, 7, colour="ž" * 11)],
+        theft=[theft(1, damage=0), theft(1, damage=-1, status="?"), theft(None, theft_date=None)],
+        fine=[fine(1, 8, 9_999_999_999), fine(2, 8, 1, driver_id=None), fine(3, 8, 1)],
+    )
+    audit = rows_of(integrity_audit(spark, data_dir))
+    assert {":".join(line[:3]): line[3] for line in audit if line[3]} == {
+        "person:person_id:repeated": 2,
+        "person:badge_number:repeated": 1,
+        "person:email:malformed": 1,
+        "person:score:too_many_digits": 1,
+        "person:person_type:wrong_subtype": 1,
+        "vehicle:owner_id:unknown_parent": 1,
+        "vehicle:colour:too_long": 1,
+        "theft:theft_id:repeated": 1,
+        "theft:theft_id:missing": 1,
+        "theft:theft_date:missing": 1,
+        "theft:damage:negative": 1,
+        "theft:status:not_allowed": 1,
+        "fine:driver_id:missing": 1,
+        "fine:driver_id:unknown_parent": 2,
+    }
+    checked = Counter(rule for _, _, rule, _ in audit)
+    kinds = ("missing", "repeated", "unknown_parent", "too_long", "too_many_digits", "negative")
+    assert [checked[kind] for kind in kinds] == [43, 7, 10, 22, 7, 4]
