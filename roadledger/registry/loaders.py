@@ -73,14 +73,16 @@ def admit_people(store: Store, rows: DataFrame) -> Changes:
 
 def first_per_vin(vehicles: DataFrame) -> DataFrame:
     """Of the rows that share a VIN, the one with the lowest `seq`."""
-    return vehicles.groupBy("vin").agg(F.min_by(F.struct("*"), "seq").alias("row")).select("row.*")
+    first = F.min_by(F.struct(*vehicles.drop("vin").columns), "seq").alias("first")
+    return vehicles.groupBy("vin").agg(first).select("vin", "first.*")
 
 
 def admit_vehicles(store: Store, rows: DataFrame, parents: TableSource | None = None) -> Changes:
     """Add the first sound row of each VIN that isn't stored yet."""
     screened = take_in(store, rows, VEHICLE_FEED, parents)
     first = first_per_vin(sound_rows(screened, VEHICLE_FEED))
-    winners = materialize(first.join(store.read(VEHICLE.name), "vin", "left_anti"))
+    stored = store.read(VEHICLE.name, matching=first.select("vin"))
+    winners = materialize(first.join(stored, "vin", "left_anti"))
 
     marked = screened.join(winners.select("seq", F.lit(True).alias("_won")), "seq", "left")
     decided = decide(marked, F.when(F.isnull("_won"), DUPLICATE))

@@ -110,7 +110,8 @@ def _opening(person: DataFrame, fine: DataFrame) -> DataFrame:
 
 def _standing(store: Store, tables: TableSource, sound: DataFrame) -> DataFrame:
     """The score rows of the batch's drivers. People who are newer than that table get one now."""
-    drivers = people_in(sound, "driver_id").join(store.read(SCORE_TABLE), "person_id", "left")
+    named = people_in(sound, "driver_id")
+    drivers = named.join(store.read(SCORE_TABLE, matching=named), "person_id", "left")
     unlisted = F.isnull("new_fines")
     found, newcomers = materialize_measured(drivers, F.count_if(unlisted))
     if not newcomers:

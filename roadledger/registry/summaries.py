@@ -48,7 +48,7 @@ def merge_officer_totals(
     """Add the sound rows of a theft feed to the totals, without reading the stored thefts."""
     screened = take_in(store, rows, _TOTALS_FEED, parents)
     new = _totals(_contributions(sound_rows(screened, _TOTALS_FEED), merged=True))
-    old = store.read(OFFICER_TOTALS_TABLE).join(new, "officer_id", "left_semi")
+    old = store.read(OFFICER_TOTALS_TABLE, matching=new.select("officer_id"))
     decided = decide(screened)
     changes = account_for(_TOTALS_FEED, decided, decided.select("seq", "outcome"))
     return changes | {OFFICER_TOTALS_TABLE: Upsert(_totals(union_all([old, new])), ["officer_id"])}

@@ -108,15 +108,22 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows now. Later commits don't change a DataFrame that was already read."""
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows now. Later commits don't change a DataFrame that was already read.
+
+        Args:
+            matching: Read only the rows that equal one of these in its columns. Spark broadcasts
+                the keys of a small batch, which spares a large table a shuffle per batch.
+        """
         if table not in self:
             raise KeyError(f"the store at {self.root} has no table {table}")
-        return self._rows(self._tables[table])
+        return self._rows(self._tables[table], matching)
 
-    def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
-        """The table, or no rows of that schema if nothing has been written to it yet."""
-        return self.read(table) if table in self else no_rows(self.spark, schema)
+    def read_or_empty(
+        self, table: str, schema: StructType | str, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """As `read`, but no rows of that schema if nothing has been written to the table yet."""
+        return self.read(table, matching) if table in self else no_rows(self.spark, schema)
 
     def last_id(self, table: str) -> int:
         """The highest value of the table's first column, or 0 if it is empty.
@@ -223,8 +230,8 @@ class Store:
     def _scan(self, parts: Sequence[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part}" for part in parts))
 
-    def _rows(self, listing: _Listing) -> DataFrame:
-        rows = self._scan(listing.parts, listing.schema)
+    def _rows(self, listing: _Listing, matching: DataFrame | None = None) -> DataFrame:
+        rows = _only(self._scan(listing.parts, listing.schema), matching)
         if not listing.upserts:
             return rows
         schema = f"{listing.schema}, {_REMOVED} boolean"
@@ -235,7 +242,14 @@ class Store:
         key = list(listing.key)
         newest = upserts.groupBy(key).agg(F.max_by(F.struct("*"), "_order").alias("row"))
         changed = newest.select("row.*").where(F.isnull(_REMOVED)).select(rows.columns)
-        return rows.join(upserts, key, "left_anti").select(rows.columns).unionByName(changed)
+        unchanged = rows.join(upserts, key, "left_anti").select(rows.columns)
+        return unchanged.unionByName(_only(changed, matching))
+
+
+def _only(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    if matching is None:
+        return rows
+    return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
 
 
 def _in_columns_of(rows: DataFrame, schema: StructType, table: str) -> DataFrame:

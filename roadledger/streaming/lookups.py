@@ -57,8 +57,8 @@ def count_hourly(
             .groupBy(hour_start(F.col("requested_at")).alias("hour_start"))
             .agg(F.count("*").alias("requests"), F.count_if(unknown).alias("unknown_plates"))
         )
-        old = store.read_or_empty(HOURLY_TABLE, new.schema)
-        hours = union_all([new, old.join(new, "hour_start", "left_semi")]).groupBy("hour_start")
+        old = store.read_or_empty(HOURLY_TABLE, new.schema, matching=new.select("hour_start"))
+        hours = union_all([new, old]).groupBy("hour_start")
         totals = hours.agg(*(F.sum(name).alias(name) for name in ("requests", "unknown_plates")))
         return {HOURLY_TABLE: Upsert(totals, ["hour_start"])}
 
@@ -97,4 +97,11 @@ def group_sessions(
 
 
 def _once(requests: DataFrame, *columns: str) -> DataFrame:
-    return requests.select("request_id", *columns).dropDuplicates(["request_id"])
+    """Each request, in the micro-batch that first delivers it.
+
+    A stream's `dropDuplicates` would send all copies of a request to one task, whereas an aggregate
+    merges them before the shuffle. In a stream, the current time is that of the micro-batch.
+    """
+    stamped = requests.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy("request_id", *columns).agg(is_new).where("is_new").drop("is_new")

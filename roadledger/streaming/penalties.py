@@ -61,10 +61,10 @@ def issue_bans(
             F.min("fine_id").alias("first_id"),
             F.max("fine_id").alias("last_id"),
         )
+        so_far = store.read_or_empty(_APPLIED_TABLE, _APPLIED_SCHEMA, arrived.select("person_id"))
+        known = arrived.join(person.select("person_id", "score"), "person_id")
         drivers, late = materialize_measured(
-            arrived.join(person.select("person_id", "score"), "person_id")
-            .join(store.read_or_empty(_APPLIED_TABLE, _APPLIED_SCHEMA), "person_id", "left")
-            .fillna({"points": 0}),
+            known.join(so_far, "person_id", "left").fillna({"points": 0}),
             F.min(F.when(F.col("first_id") <= F.col("last_fine_id"), F.col("first_id"))),
         )
         if late is not None:

@@ -33,11 +33,12 @@ def merge_vehicles(
 
     def changes_of(batch: DataFrame) -> Changes:
         screened = take_in(store, batch, VEHICLE_FEED, parents)
-        stored = store.read(VEHICLE.name).select("vin", F.lit(True).alias("_stored"))
-        origins = store.read_or_empty(ORIGIN_TABLE, _ORIGIN_SCHEMA).toDF("vin", "_held_by")
+        first = first_per_vin(sound_rows(screened, VEHICLE_FEED))
+        vins = first.select("vin")
+        stored = store.read(VEHICLE.name, vins).select("vin", F.lit(True).alias("_stored"))
+        origins = store.read_or_empty(ORIGIN_TABLE, _ORIGIN_SCHEMA, vins).toDF("vin", "_held_by")
         winners = materialize(
-            first_per_vin(sound_rows(screened, VEHICLE_FEED))
-            .join(stored, "vin", "left")
+            first.join(stored, "vin", "left")
             .join(origins, "vin", "left")
             .where(F.isnull("_stored") | (F.col("seq") < F.col("_held_by")))
         )

@@ -53,6 +53,12 @@ def test_upserts_update_insert_remove_and_are_compacted(store, rows, monkeypatch
     assert len(store.folders("t")) == 1
 
 
+def test_matching_sees_only_the_current_rows(store, rows):
+    store.commit({"t": Replace(rows((1, "a"), (2, "b"), (3, "a")))})
+    store.commit({"t": Upsert(rows((1, "b"), (2, "a")), ["id"])})
+    assert_rows(store.read("t", matching=rows((0, "a")).select("name")), [(2, "a"), (3, "a")])
+
+
 def test_appends_and_upserts_apply_in_order(store, rows):
     store.commit({"t": Append(rows((1, "a"), (2, "b")))})
     store.commit({"t": Upsert(rows((1, "changed")), ["id"], remove=rows((2, "b")))})

@@ -1,137 +1,129 @@
-"""A small registry loaded from nothing, with every result worked out by hand.
-
-The people, their birth numbers and their password are made up for the example.
-"""
+"""A small registry loaded from nothing, with every result worked out by hand."""
 
 from datetime import date
 
 import pytest
 
 from roadledger.plans.rebuild import rebuild_and_publish
+from roadledger.plans.scores import running_score
 from roadledger.registry.loaders import admit_thefts
 from roadledger.registry.summaries import SNAPSHOT_TABLE, take_snapshot
-from roadledger.schema import AUTOMATIC_BAN_REASON, FEEDS, RELATIONS
+from roadledger.schema import FEEDS, RELATIONS
 from roadledger.sources.store import Store
 from tests.compare import assert_rows
-from tests.datasets import as_feed, frame, person, write_tables
-
-IGOR = ("9510101572", "Igor", "Horný")
-ALFONS = ("8503243325", "Alfons", "Dolný")
-MARTIN = ("0107177562", "Martin", "Lavý")
-ADAM = ("0002092658", "Adam", "Pravý")
-SASA = ("9904171158", "Alexandra Saša", "Stredná")
-MICHAL = ("9510101555", "Michal", "Predný")
-
-# Person, badge and department.
-PEOPLE = [
-    (IGOR, None, None),
-    (ALFONS, "0000000000", "dopravné oddelenie"),
-    (MARTIN, "0000000001", "dialničná polícia"),
-    (ADAM, "0000000002", "oddelenie odcudzenia majetka"),
-    (SASA, "0000000003", "dopravné oddelenie"),
-    (MICHAL, None, None),
-]
-
-# Model, VIN and production year.
-FABIA = ("Škoda Fábia", "3TMCZ5AN5GM015742", 2003)
-FELICIA = ("Škoda Felicia", "7SKCZ5AN5GM864566", 1995)
-TATRA = ("Tatra 813", "1TTCZ5FG5GM869876", 1985)
-ALFA = ("Alfa Romeo 166", "9ARCZ5TR5FT985871", 2003)
-AGERA = ("Koenigsegg Agera RS", "9KGSW5TR5KG867461", 2014)
-OWNERS = {FABIA: SASA, FELICIA: SASA, TATRA: ADAM, ALFA: MARTIN, AGERA: MICHAL}
-
-# Vehicle, owner, date and plate.
-REGISTRATIONS = [
-    (FABIA, SASA, "2011-06-11", "ABC896HF"),
-    (FELICIA, SASA, "2016-09-12", "ABC216HA"),
-    (TATRA, ADAM, "2015-04-25", "TAT813RA"),
-    (ALFA, MARTIN, "2021-03-18", "SHB924AZ"),
-    (AGERA, ADAM, "2018-10-10", "ASD666FD"),
-    (AGERA, MARTIN, "2020-09-17", "ASD876FD"),
-]
-
-# Vehicle, officer, date, place, damage and status.
-THEFTS = [
-    (AGERA, SASA, "2019-10-10", "dvor", 1_000_000, "nájdené"),
-    (AGERA, MARTIN, "2021-04-01", "stanica", 900_000, "nenájdené"),
-    (ALFA, SASA, "2021-02-11", "internát", 10, "nenájdené"),
-    (TATRA, ADAM, "2017-07-04", "základňa", 25_000, "nenájdené"),
-]
-LATER_THEFT = (FELICIA, ADAM, "2022-04-28", "škola", 200, "nenájdené")
-
-# Kind, driver, points and date.
-PENALTIES = [
-    ("fine", MICHAL, 10, "2020-01-22"),
-    ("fine", MICHAL, 10, "2020-01-22"),
-    ("fine", MARTIN, 10, "2000-07-08"),
-    ("ban", MICHAL, None, "2020-02-23"),
-    ("ban", MARTIN, None, "2000-07-10"),
-]
+from tests.datasets import as_feed, frame, write_tables
+
+# The example's 26 inserts, in order of arrival and with the columns of their feeds. The people,
+# their birth numbers, emails and passwords are made up.
+INSERTS = {
+    "person_feed": """
+        9510101572 | Igor | Horný | 1995-10-10 | Purkyňova 93 | igor@azet.sk | 123456
+            | B1 | DEFAULT | | | | občan;
+        8503243325 | Alfons | Dolný | 1985-03-24 | Purkyňova 93 | alfons@azet.sk | 123456
+            | A1,B1,B2 | DEFAULT | 0000000000 | poručík | dopravné oddelenie | policajt;
+        0107177562 | Martin | Lavý | 2001-07-17 | Purkyňova 93 | martin@azet.sk | 123456
+            | A1,B1,B2 | DEFAULT | 0000000001 | kapitán | dialničná polícia | policajt;
+        0002092658 | Adam | Pravý | 2000-02-09 | Purkyňova 93 | adam@azet.cz | 123456
+            | A1,B1,B2 | DEFAULT | 0000000002 | poručík | oddelenie odcudzenia majetka | policajt;
+        9904171158 | Alexandra Saša | Stredná | 1999-04-17 | Purkyňova 93 | alexandra.sasa@azet.sk
+            | 123456 | | DEFAULT | 0000000003 | poručík | dopravné oddelenie | policajt;
+        9510101555 | Michal | Predný | 1995-10-10 | Purkyňova 93 | misko@azet.sk | 123456
+            | B1 | DEFAULT | | | | občan""",
+    "vehicle_feed": """
+        3TMCZ5AN5GM015742 | 9904171158 | Škoda Fábia | hatchback | biela | 2003 | vhodný | euro2;
+        7SKCZ5AN5GM864566 | 9904171158 | Škoda Felicia | supersport | červena | 1995 | vhodný
+            | euro1;
+        1TTCZ5FG5GM869876 | 0002092658 | Tatra 813 | nákladné | hnedá | 1985 | vhodný | euro0;
+        9ARCZ5TR5FT985871 | 0107177562 | Alfa Romeo 166 | sedan | modrá metalíza | 2003 | nevhodný
+            | euro4;
+        9KGSW5TR5KG867461 | 9510101555 | Koenigsegg Agera RS | supersport | biela | 2014 | vhodný
+            | euro6""",
+    "registration_feed": """
+        3TMCZ5AN5GM015742 | 9904171158 | 9904171158 | 2011-06-11 | ABC896HF;
+        7SKCZ5AN5GM864566 | 9904171158 | 9904171158 | 2016-09-12 | ABC216HA;
+        1TTCZ5FG5GM869876 | 9904171158 | 0002092658 | 2015-04-25 | TAT813RA;
+        9ARCZ5TR5FT985871 | 9904171158 | 0107177562 | 2021-03-18 | SHB924AZ;
+        9KGSW5TR5KG867461 | 9904171158 | 0002092658 | 2018-10-10 | ASD666FD;
+        9KGSW5TR5KG867461 | 9904171158 | 0107177562 | 2020-09-17 | ASD876FD""",
+    "theft_feed": """
+        9KGSW5TR5KG867461 | 9904171158 | 2019-10-10 | Purkyňova 93 | 1000000 | nájdené;
+        9KGSW5TR5KG867461 | 0107177562 | 2021-04-01 | pred policajnou stanicou | 900000 | nenájdené;
+        9ARCZ5TR5FT985871 | 9904171158 | 2021-02-11 | pri internáte v Brne | 10 | nenájdené;
+        1TTCZ5FG5GM869876 | 0002092658 | 2017-07-04 | vojenská základňa | 25000 | nenájdené""",
+    "penalty_feed": """
+        fine | 9510101555 | 9904171158 | nabural | 10 | 9999 | 2020-01-22 | za policajnou stanicou;
+        fine | 9510101555 | 9904171158 | nabural | 10 | 9999 | 2020-01-22
+            | pred policajnou stanicou;
+        fine | 0107177562 | 9904171158 | prekročenie rýchlosti | 10 | 9999 | 2000-07-08
+            | za policajnou stanicou;
+        ban | 9510101555 | 9904171158 | nabúral vela krat | | 9999 | 2020-02-23 | ;
+        ban | 0107177562 | 9904171158 | vysoká rýchlosť | | 9999 | 2000-07-10 | """,
+}
+
+# One more theft, reported after the snapshot was taken.
+LATER_THEFT = """
+    7SKCZ5AN5GM864566 | 0002092658 | 2022-04-28 | základná škola v piešťanoch | 200 | nenájdené"""
 
 OUTPUTS = {
     "registrations_after_year": [
-        (*FABIA, date(2011, 6, 11), "ABC896HF"),
-        (*ALFA, date(2021, 3, 18), "SHB924AZ"),
-        (*AGERA, date(2018, 10, 10), "ASD666FD"),
-        (*AGERA, date(2020, 9, 17), "ASD876FD"),
+        ("Škoda Fábia", "3TMCZ5AN5GM015742", 2003, date(2011, 6, 11), "ABC896HF"),
+        ("Alfa Romeo 166", "9ARCZ5TR5FT985871", 2003, date(2021, 3, 18), "SHB924AZ"),
+        ("Koenigsegg Agera RS", "9KGSW5TR5KG867461", 2014, date(2018, 10, 10), "ASD666FD"),
+        ("Koenigsegg Agera RS", "9KGSW5TR5KG867461", 2014, date(2020, 9, 17), "ASD876FD"),
     ],
     "unrecovered_thefts": [
-        (2, AGERA[0], "stanica", date(2021, 4, 1)),
-        (3, ALFA[0], "internát", date(2021, 2, 11)),
-        (4, TATRA[0], "základňa", date(2017, 7, 4)),
+        (2, "Koenigsegg Agera RS", "pred policajnou stanicou", date(2021, 4, 1)),
+        (3, "Alfa Romeo 166", "pri internáte v Brne", date(2021, 2, 11)),
+        (4, "Tatra 813", "vojenská základňa", date(2017, 7, 4)),
+    ],
+    "banned_owners": [
+        ("9510101555", "Michal", "Predný", 9999),
+        ("0107177562", "Martin", "Lavý", 9999),
+    ],
+    "vehicles_per_owner": [
+        ("9904171158", "Alexandra Saša", "Stredná", 2),
+        ("0002092658", "Adam", "Pravý", 1),
+        ("0107177562", "Martin", "Lavý", 1),
+        ("9510101555", "Michal", "Predný", 1),
     ],
-    "banned_owners": [(*MICHAL, 9999), (*MARTIN, 9999)],
-    "vehicles_per_owner": [(*SASA, 2), (*ADAM, 1), (*MARTIN, 1), (*MICHAL, 1)],
-    "officer_theft_stats": [(*SASA, 2, 500_005.0), (*MARTIN, 1, 900_000.0), (*ADAM, 1, 25_000.0)],
-    "never_fined": [IGOR, ALFONS, ADAM, SASA],
-    "department_vehicle_owners": [SASA],
+    "officer_theft_stats": [
+        ("9904171158", "Alexandra Saša", "Stredná", 2, 500_005.0),
+        ("0107177562", "Martin", "Lavý", 1, 900_000.0),
+        ("0002092658", "Adam", "Pravý", 1, 25_000.0),
+    ],
+    "never_fined": [
+        ("9510101572", "Igor", "Horný"),
+        ("8503243325", "Alfons", "Dolný"),
+        ("0002092658", "Adam", "Pravý"),
+        ("9904171158", "Alexandra Saša", "Stredná"),
+    ],
+    "department_vehicle_owners": [("9904171158", "Alexandra Saša", "Stredná")],
     "recovered_percentage": [(4, 1, 25.0, "25% ukradnutých vozidiel bolo nájdených.")],
     "find_vehicle_by_plate": [
         (1, "TAT813RA", "found", 1985, "Tatra 813", "1985 Tatra 813"),
         (2, "BMW46M3E", "not_found", None, None, "Vozidlo s špz BMW46M3E neexistuje v databázi."),
     ],
     "ban": [
-        (1, MICHAL[0], SASA[0], AUTOMATIC_BAN_REASON, 9999, date(2020, 1, 22)),
-        (2, MICHAL[0], SASA[0], "nehoda", 9999, date(2020, 2, 23)),
-        (3, MARTIN[0], SASA[0], "nehoda", 9999, date(2000, 7, 10)),
+        (1, "9510101555", "9904171158", "príliš vysoké skóre vodiča", 9999, date(2020, 1, 22)),
+        (2, "9510101555", "9904171158", "nabúral vela krat", 9999, date(2020, 2, 23)),
+        (3, "0107177562", "9904171158", "vysoká rýchlosť", 9999, date(2000, 7, 10)),
     ],
     "ban_cause": [(1, 2)],
 }
 
 
-def feed_of(name, rows, first_seq=1):
-    return as_feed([dict(zip(RELATIONS[name].columns, row)) for row in rows], first_seq)
-
-
-def theft_feed(thefts, first_seq=1):
-    rows = [(car[1], officer[0], *details) for car, officer, *details in thefts]
-    return feed_of("theft_feed", rows, first_seq)
+def feed_of(name, text, first_seq=1):
+    rows = (map(str.strip, row.split("|")) for row in text.split(";"))
+    named = [dict(zip(RELATIONS[name].columns, row, strict=True)) for row in rows]
+    return as_feed(named, first_seq)
 
 
 @pytest.fixture(scope="module")
 def registry(spark, tmp_path_factory):
-    people = [
-        person(0, badge_number=badge, department=department, score="DEFAULT", password=123456)
-        | dict(zip(["person_id", "first_name", "last_name"], who))
-        for who, badge, department in PEOPLE
-    ]
-    vehicles = [
-        (vin, owner[0], model, "auto", "biela", year, "vhodný", "euro2")
-        for (model, vin, year), owner in OWNERS.items()
-    ]
-    plates = [(car[1], SASA[0], owner[0], day, plate) for car, owner, day, plate in REGISTRATIONS]
-    penalties = [
-        (kind, driver[0], SASA[0], "nehoda", points, 9999, day, "stanica")
-        for kind, driver, points, day in PENALTIES
-    ]
     data_dir = write_tables(
         tmp_path_factory.mktemp("example"),
-        person_feed=as_feed(people),
-        vehicle_feed=feed_of("vehicle_feed", vehicles),
-        registration_feed=feed_of("registration_feed", plates),
-        theft_feed=theft_feed(THEFTS),
-        penalty_feed=feed_of("penalty_feed", penalties),
         plate_request=[(1, None, None, "TAT813RA"), (2, None, None, "BMW46M3E")],
+        **{name: feed_of(name, text) for name, text in INSERTS.items()},
     )
     output = str(tmp_path_factory.mktemp("registry"))
     rebuild_and_publish(spark, data_dir, output)
@@ -148,14 +140,18 @@ def test_output(registry, table):
     assert_rows(registry.read(table), OUTPUTS[table])
 
 
-def test_scores(registry):
-    points = {MICHAL: 20, MARTIN: 10}
-    expected = [(who[0], points.get(who, 0)) for who, _, _ in PEOPLE]
-    assert_rows(registry.read("score").select("person_id", "score"), expected)
+def test_scores(spark, registry):
+    scores = registry.read("score").select("person_id", "score")
+    assert scores.where("score = 0").count() == 4
+    assert_rows(scores.where("score <> 0"), [("9510101555", 20), ("0107177562", 10)])
+    assert_rows(
+        running_score(spark, registry.root),
+        [(1, "9510101555", 10), (2, "9510101555", 20), (3, "0107177562", 10)],
+    )
 
 
 def test_the_snapshot_changes_only_when_it_is_taken_again(spark, registry):
-    later = frame(spark, theft_feed([LATER_THEFT], first_seq=5), "theft_feed")
+    later = frame(spark, feed_of("theft_feed", LATER_THEFT, first_seq=5), "theft_feed")
     registry.commit(admit_thefts(registry, later))
     assert_rows(registry.read(SNAPSHOT_TABLE).select("theft_id"), [(2,), (3,), (4,)])
     registry.commit(take_snapshot(registry.read("theft")))
