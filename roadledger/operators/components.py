@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.skew import min_slice_rows, salted_join
-from roadledger.sources.scratch import materialize, materialize_counted
+from roadledger.sources.scratch import materialize, materialize_counted, materialize_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,23 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. The edges are read twice, so materialize them if
     they are costly.
     """
-    levels = []
-    for seed in count():
-        merged_into = materialize(_lowest_neighbours(edges, seed))
-        levels.append(merged_into)
-        edges, remaining = materialize_counted(_contract(edges, merged_into))
-        if remaining <= min_slice_rows(edges.sparkSession):
-            break
-    if remaining:
-        levels.append(_label_remainder(edges))
-
-    labels = levels.pop()
-    for level in reversed(levels):
-        later = labels.toDF("component", "_final")
-        labels = level.join(later, "component", "left").select(
-            "node", F.coalesce("_final", "component").alias("component")
-        )
-    return materialize(labels)
+    return materialize_result(edges.sparkSession, lambda: _contract_and_label(edges))
 
 
 def clusters_of_shared_keys(memberships: DataFrame, member: str, key: str) -> DataFrame:
@@ -60,6 +44,26 @@ def clusters_of_shared_keys(memberships: DataFrame, member: str, key: str) -> Da
     return connected_components(edges).withColumnRenamed("node", member)
 
 
+def _contract_and_label(edges: DataFrame) -> DataFrame:
+    levels = []
+    for seed in count():
+        merged_into = materialize(_lowest_neighbours(edges, seed))
+        levels.append(merged_into)
+        edges, remaining = materialize_counted(_contract(edges, merged_into))
+        if remaining <= min_slice_rows(edges.sparkSession):
+            break
+    if remaining:
+        levels.append(_label_remainder(edges))
+
+    labels = levels.pop()
+    for level in reversed(levels):
+        later = labels.toDF("component", "_final")
+        labels = level.join(later, "component", "left").select(
+            "node", F.coalesce("_final", "component").alias("component")
+        )
+    return labels
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))

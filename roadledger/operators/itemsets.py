@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.skew import shuffle_partitions
+from roadledger.session import shuffle_partitions
 from roadledger.sources.scratch import materialize, materialize_counted
 
 

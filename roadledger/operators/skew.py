@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.session import shuffle_partitions
+
 # Groups of fewer rows than this aren't worth dividing among tasks.
 SLICE_ROWS_SETTING = "spark.roadledger.minSliceRows"
 DEFAULT_SLICE_ROWS = 20_000
@@ -34,12 +36,6 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def slice_count(spark: SparkSession) -> int:
     return min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
 

@@ -19,53 +19,48 @@ from roadledger.registry.validation import conversion_failed, converted, screen,
 from roadledger.schema import (
     OMITTED,
     PENALTY_FEED,
+    PERSON,
     PERSON_FEED,
+    REGISTRATION,
     REGISTRATION_FEED,
+    THEFT,
     THEFT_FEED,
     VEHICLE,
     VEHICLE_FEED,
+    Table,
 )
+from roadledger.sources.scratch import scratch_scope
 from roadledger.sources.store import Replace, Store
 from roadledger.sources.tables import DataFolder, Overlay, read_table, working_copy
 
 
 def load_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load new people, each of whom needs a free birth number and a free badge."""
-    source = DataFolder(spark, data_dir)
-    store = working_copy(source, output_dir, "person")
-    store.commit(loaders.admit_people(store, source.read("person_feed")))
-    return store.read(receipt_table(PERSON_FEED))
+    return _loaded(spark, data_dir, output_dir, PERSON).read(receipt_table(PERSON_FEED))
 
 
 def load_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load new vehicles of known owners. The first sound row wins each VIN."""
-    source = DataFolder(spark, data_dir)
-    store = working_copy(source, output_dir, "vehicle")
-    store.commit(loaders.admit_vehicles(store, source.read("vehicle_feed"), Overlay(store, source)))
-    return store.read(receipt_table(VEHICLE_FEED))
+    return _loaded(spark, data_dir, output_dir, VEHICLE).read(receipt_table(VEHICLE_FEED))
 
 
 def load_registrations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load new registrations, numbered in order of arrival after the stored ones."""
-    source = DataFolder(spark, data_dir)
-    store = working_copy(source, output_dir, "registration")
-    feed = source.read("registration_feed")
-    store.commit(loaders.admit_registrations(store, feed, Overlay(store, source)))
-    return store.read(receipt_table(REGISTRATION_FEED))
+    return _loaded(spark, data_dir, output_dir, REGISTRATION).read(receipt_table(REGISTRATION_FEED))
 
 
 def load_thefts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load new theft reports, numbered in order of arrival after the stored ones."""
-    return _with_thefts_loaded(spark, data_dir, output_dir).read(receipt_table(THEFT_FEED))
+    return _loaded(spark, data_dir, output_dir, THEFT).read(receipt_table(THEFT_FEED))
 
 
 def thefts_after_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load new theft reports and return the whole table, which only sound rows have entered."""
-    return _with_thefts_loaded(spark, data_dir, output_dir).read("theft")
+    return _loaded(spark, data_dir, output_dir, THEFT).read("theft")
 
 
 def ingest_fines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +70,8 @@ def ingest_fines(spark: SparkSession, data_dir: str, output_dir: str | None = No
     tables = Overlay(store, source)
     if SCORE_TABLE not in store:
         store.commit(open_scores(tables.read("person"), tables.read("fine")))
-    store.commit(admit_penalties(store, source.read("penalty_feed"), tables))
+    with scratch_scope():
+        store.commit(admit_penalties(store, source.read("penalty_feed"), tables))
     return store.read(receipt_table(PENALTY_FEED))
 
 
@@ -114,8 +110,8 @@ def fine_serial_numbers(spark: SparkSession, data_dir: str, after: int = 0) -> D
     return assign_ids(fine, "fine_id", {"serial_number": after})
 
 
-def _with_thefts_loaded(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+def _loaded(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> Store:
     source = DataFolder(spark, data_dir)
-    store = working_copy(source, output_dir, "theft")
-    store.commit(loaders.admit_thefts(store, source.read("theft_feed"), Overlay(store, source)))
+    store = working_copy(source, output_dir, table.name)
+    loaders.load_feed(store, source, table)
     return store

@@ -7,13 +7,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators.skew import shuffle_partitions
 from roadledger.registry import summaries
-from roadledger.registry.loaders import admit_thefts
+from roadledger.registry.loaders import load_feed
 from roadledger.registry.plates import latest_registrations
 from roadledger.registry.reports import still_missing, theft_measures, with_officer_names
 from roadledger.registry.summaries import OFFICER_TOTALS_TABLE, SNAPSHOT_TABLE, take_snapshot
-from roadledger.schema import VEHICLE
+from roadledger.schema import THEFT, VEHICLE
+from roadledger.session import shuffle_partitions
 from roadledger.sources.bucketed import BucketedTable
 from roadledger.sources.scratch import materialize, scratch_folder
 from roadledger.sources.store import Store, Upsert
@@ -116,7 +116,7 @@ def _load_past_snapshot(source: DataFolder, output_dir: str | None) -> Store:
     store = working_copy(source, output_dir, "theft")
     if SNAPSHOT_TABLE not in store:
         store.commit(take_snapshot(store.read("theft")))
-    store.commit(admit_thefts(store, source.read("theft_feed"), Overlay(store, source)))
+    load_feed(store, source, THEFT)
     return store
 
 

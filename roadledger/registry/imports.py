@@ -25,14 +25,15 @@ def append_batches(store: Store, table: Table, batches: Iterable[DataFrame]) ->
         store.commit({table.name: Append(conform(batch, table))})
 
 
-def import_delimited(store: Store, feed: Feed, path: str) -> DataFrame:
+def import_delimited(store: Store, feed: Feed, path: str, line_end: str = "\n") -> DataFrame:
     """Convert a folder of delimited feed files into the table `<feed>_import`, and read it back.
 
     Every row is kept. A value that doesn't convert becomes null and marks its row as `malformed`,
     and that row's text goes to `<feed>_import_quarantine` with the columns that failed.
     """
-    failed = names_where({f.name: conversion_failed(f) for f in feed.fields if f.type != TEXT})
-    rows = read_delimited(store.spark, feed, path).withColumn("failed_columns", failed)
+    failures = {field.name: conversion_failed(field) for field in feed.fields if field.type != TEXT}
+    failed = names_where({"seq": F.isnull("seq")} | failures)
+    rows = read_delimited(store.spark, feed, path, line_end).withColumn("failed_columns", failed)
     malformed = F.col("failed_columns") != ""
     typed = convert(rows, feed).select("seq", *feed.columns, malformed.alias("malformed"))
     name = f"{feed.name}_import"

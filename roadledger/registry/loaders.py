@@ -9,6 +9,7 @@ its own progress in the same commit:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +37,28 @@ from roadledger.schema import (
     VEHICLE_FEED,
     Table,
 )
-from roadledger.sources.scratch import materialize
+from roadledger.sources.scratch import materialize, scratch_scope
 from roadledger.sources.store import Append, Changes, Store
-from roadledger.sources.tables import TableSource
+from roadledger.sources.tables import Overlay, TableSource
 
 DUPLICATE = "duplicate"
 DUPLICATE_ID = "duplicate_id"
 DUPLICATE_BADGE = "duplicate_badge"
 
 
+def load_feed(store: Store, source: TableSource, table: Table) -> None:
+    """Admit and commit the table's feed. Parents that the store lacks are read from `source`."""
+    parents = Overlay(store, source)
+    admit = {
+        PERSON: admit_people,
+        VEHICLE: partial(admit_vehicles, parents=parents),
+        REGISTRATION: partial(admit_registrations, parents=parents),
+        THEFT: partial(admit_thefts, parents=parents),
+    }[table]
+    with scratch_scope():
+        store.commit(admit(store, source.read(table.feed().name)))
+
+
 def admit_people(store: Store, rows: DataFrame) -> Changes:
     """Add the valid people whose birth number and badge no stored or earlier accepted row holds."""
     screened = take_in(store, rows, PERSON_FEED, store)

@@ -1,7 +1,11 @@
-"""Spark sessions with the settings that suit the jobs."""
+"""The Spark session and its settings."""
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # No job needs these to be right. The last one lets Spark split a skewed join even where that
@@ -13,13 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Streams forget nothing, so their state is kept on disk and only its changes are checkpointed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_settings_lock = threading.RLock()
 
 
 def get_session(app_name: str = "roadledger") -> SparkSession:
@@ -27,14 +25,29 @@ def get_session(app_name: str = "roadledger") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
-def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
-    """A second session of the same application, to read streams with. `spark` stays as it is.
-
-    A stream keeps for good the number of state partitions that it first starts with, and each one
-    costs a commit per micro-batch. The default is one per core that the application has now.
-    """
-    session = spark.newSession()
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    for name, value in (STATE_SETTINGS | {"spark.sql.shuffle.partitions": partitions}).items():
-        session.conf.set(name, value)
-    return session
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings for the length of a block, for one thread at a time."""
+    with _settings_lock:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -14,7 +14,6 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
@@ -25,11 +24,12 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_delimited(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write the rows to a new folder."""
-    rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(path)
+    """Write the rows to a new folder, with lines that end in a line feed."""
+    writer = rows.write.options(**_DIALECT, lineSep="\n", quoteAll=True)
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
-def read_delimited(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+def read_delimited(spark: SparkSession, feed: Feed, path: str, line_end: str = "\n") -> DataFrame:
     """Read a folder of feed files. A file whose header names other columns fails the job."""
     reader = spark.read.schema(feed.schema).options(**_DIALECT)
-    return reader.options(multiLine=True, enforceSchema=False).csv(path)
+    return reader.options(lineSep=line_end, multiLine=True, enforceSchema=False).csv(path)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from roadledger.session import is_local
 from roadledger.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="roadledger-"))
     return context.getCheckpointDir()
@@ -57,9 +58,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     decides whether to broadcast. The copy is read by `spark`, or else by the rows' own session.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy(spark, rows, scratch_folder(spark, "rows"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the working copies that it made on the way."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope():
+        return _copy(spark, compute(), folder)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -75,3 +81,8 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     stored = materialize(rows)
     return stored, stored.count()
+
+
+def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/data")

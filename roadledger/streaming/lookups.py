@@ -1,7 +1,7 @@
 """Answering and monitoring plate requests as they arrive.
 
 A request may be delivered again at any time, so every job here remembers the ids that it has seen.
-That state grows with the stream. `roadledger.session.streaming_session` keeps it on disk.
+That state grows with the stream and is kept on disk.
 """
 
 from __future__ import annotations

@@ -5,12 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadledger.session import is_local, shuffle_partitions, temporary_settings
 from roadledger.sources.scratch import materialize, scratch_scope
 from roadledger.sources.store import Changes, Store
 
+# The streams forget nothing, so unless the session says otherwise their state is kept in RocksDB.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_into_store(
     stream: DataFrame,
@@ -37,4 +46,15 @@ def run_into_store(
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.root}/_streams/{job}").start()
+    # A query copies its session's settings as it starts.
+    with temporary_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+        return writer.option("checkpointLocation", f"{store.root}/_streams/{job}").start()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str | int]:
+    settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
+    if is_local(spark):
+        # Each partition of state costs a commit per batch, and one machine won't gain cores.
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = min(cores, shuffle_partitions(spark))
+    return settings

@@ -8,15 +8,15 @@ from roadledger.functions.conversion import empty_to_null, to_iso_date, to_whole
 from roadledger.functions.dates import hour_start
 from roadledger.functions.ratios import exact_mean, percentage, percentage_text
 from roadledger.functions.text import ascii_lower, ascii_upper, fold, without_character
+from roadledger.session import temporary_settings
 from tests.compare import rows_of
 from tests.datasets import frame
 
 
 @pytest.fixture(params=["true", "false"])
 def either_ansi_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
 
 
 def assert_maps(spark, function, expected, kind="string"):

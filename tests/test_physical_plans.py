@@ -5,6 +5,7 @@ import re
 import pytest
 
 from roadledger.plans import bans, plates, quality, reports, scores, thefts, vehicles
+from roadledger.session import temporary_settings
 from tests.compare import plan_of
 
 
@@ -15,11 +16,8 @@ def plan(spark, awkward_dir, tiny_slices):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.maxMetadataStringLength": 999,
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield lambda job: re.sub(r"#\d+L?", "", plan_of(job(spark, awkward_dir)))
-    for name in settings:
-        spark.conf.unset(name)
+    with temporary_settings(spark, settings):
+        yield lambda job: re.sub(r"#\d+L?", "", plan_of(job(spark, awkward_dir)))
 
 
 @pytest.mark.parametrize(

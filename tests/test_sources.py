@@ -3,13 +3,20 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from roadledger.registry.imports import append_batches, import_delimited, reset_table
 from roadledger.schema import PERSON, THEFT_FEED
 from roadledger.sources.bucketed import BucketedTable
 from roadledger.sources.delimited import read_delimited, write_delimited
-from roadledger.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
+from roadledger.sources.scratch import (
+    materialize,
+    materialize_result,
+    scratch_folder,
+    scratch_scope,
+    shared_root,
+)
 from tests.compare import assert_rows, plan_of
 from tests.datasets import ODD_TEXTS, as_feed, frame, person, theft
 
@@ -46,6 +53,10 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
     assert not inside.exists()
 
 
+def test_a_result_outlives_the_copies_that_it_was_made_from(spark):
+    assert materialize_result(spark, lambda: materialize(spark.range(3))).count() == 3
+
+
 def test_any_text_survives_delimited_files(spark, tmp_path):
     # Corrupted text, made up for this test.
     more = ['"', '""', '\\"', "end\\", "\r", "a\n\nb", "#hash", " pad ", "\x00", "\ufeffx"]
@@ -73,6 +84,21 @@ def test_import_flags_and_quarantines_what_does_not_convert(spark, store, tmp_pa
     )
 
 
+def test_import_reads_files_of_other_writers_but_not_of_other_columns(store, tmp_path):
+    header = ",".join(THEFT_FEED.schema.names)
+    line = ',2025-01-01T08:00:00,V,O,2025-01-01,"two\r\nlines",5,nájdené'
+    (tmp_path / "ours.csv").write_bytes(f"{header}\r\n1{line}\r\nx{line}\r\n".encode())
+    imported = import_delimited(store, THEFT_FEED, f"{tmp_path}/ours.csv", line_end="\r\n")
+    assert_rows(
+        imported.select("seq", "place", "status", "malformed"),
+        [(1, "two\r\nlines", "nájdené", False), (None, "two\r\nlines", "nájdené", True)],
+    )
+
+    (tmp_path / "other.csv").write_bytes(f"{header.replace('vin', 'plate')}\n1{line}\n".encode())
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        import_delimited(store, THEFT_FEED, f"{tmp_path}/other.csv")
+
+
 def test_an_omitted_column_takes_its_default_but_a_given_null_stays(spark, store):
     given = frame(spark, [person(1, score=None)], "person")
     reset_table(store, PERSON)

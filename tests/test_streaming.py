@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from roadledger.plans import loading_sql
 from roadledger.registry.penalties import bans_from_feed
 from roadledger.schema import RELATIONS
-from roadledger.session import streaming_session
 from roadledger.sources.store import Replace, Store
 from roadledger.sources.tables import DataFolder, read_stream, working_copy
 from roadledger.streaming import intake, lookups, penalties, thefts, vehicles
@@ -39,7 +38,7 @@ class Inbox:
         self._relation, self._numbers = RELATIONS[table], count()
         self._folder = Path(store.root).with_name(table)
         self._folder.mkdir()
-        self.stream = read_stream(streaming_session(store.spark), self._relation, str(self._folder))
+        self.stream = read_stream(store.spark, self._relation, str(self._folder))
 
     def deliver(self, rows):
         file = self._folder / f"{next(self._numbers)}.parquet"
@@ -91,6 +90,15 @@ def test_scores_count_the_opening_score_once(store, people):
     )
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, store, people):
+    inbox, settings = Inbox(store, "fine"), spark.conf.getAll
+    inbox.deliver([fine(1, 1, 1)])
+    query = penalties.keep_driver_scores(inbox.stream, people, store, availableNow=True)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == settings
+
+
 def test_bans_continue_from_earlier_batches_and_a_late_fine_stops_the_query(store, people):
     inbox = Inbox(store, "fine")
     batches = [[fine(10, 1, 10), fine(11, 3, 50)], [fine(21, 1, 0), fine(20, 1, 1), fine(5, 2, 7)]]
