@@ -22,6 +22,9 @@ from roadledger.sources.scratch import materialize, materialize_counted
 # A pass has paid if less than this share of its rows is still undecided.
 _WORTHWHILE_SHARE = 0.8
 
+# A task replays at most this many slices of rows at a time.
+_SLICES_PER_BATCH = 16
+
 
 def winning_claims(
     claims: DataFrame, held: DataFrame, order: str, key: str, other_key: str
@@ -33,7 +36,7 @@ def winning_claims(
 
     Rows that are the first on both keys win outright and knock out their rivals. That settles
     nearly everything, hot keys included, and is repeated for as long as it pays. What is left are
-    chains. These are spread over tasks and replayed in order, at most one slice of rows per task at
+    chains. These are spread over tasks and replayed in order, a bounded number of rows per task at
     a time, until none is left.
     """
     columns = (order, key, other_key)
@@ -73,16 +76,16 @@ def _first_on_both(claims: DataFrame, order: str, key: str, other_key: str) -> D
 def _independent_batches(
     claims: DataFrame, size: int, order: str, key: str, other_key: str
 ) -> DataFrame:
-    """Add `_batch`, such that batches share no key, and keep the earliest slice of each.
+    """Add `_batch`, such that batches share no key, and keep the earliest rows of each.
 
-    The earliest rows depend on no later one, so they can be decided while the rest wait.
+    Those depend on no later row, so they can be decided while the rest wait for the next pass.
     """
-    slice_rows = min_slice_rows(claims.sparkSession)
+    batch_rows = _SLICES_PER_BATCH * min_slice_rows(claims.sparkSession)
     rivals = clusters_of_shared_keys(claims.where(F.isnotnull(other_key)), key, other_key)
-    batch = F.pmod(F.xxhash64(F.coalesce("component", key)), math.ceil(2 * size / slice_rows))
+    batch = F.pmod(F.xxhash64(F.coalesce("component", key)), math.ceil(4 * size / batch_rows))
     batched = materialize(claims.join(rivals, key, "left").withColumn("_batch", batch))
     numbered = OrderedGroups.of(batched, ["_batch"], [order]).annotate(_place=position()).rows
-    return numbered.where(F.col("_place") <= slice_rows)
+    return numbered.where(F.col("_place") <= batch_rows)
 
 
 def _replay(batches: DataFrame, order: str, key: str, other_key: str) -> DataFrame:

@@ -196,8 +196,8 @@ def test_a_claim_that_lost_blocks_nothing(spark):
     assert_rows(winners, [(1, "A", 1), (3, "B", 2)])
 
 
-def test_claims_with_hot_keys_and_a_chain_longer_than_a_slice(spark, draw):
-    keys = [(f"chain{(step + 1) // 2}", 500 + step // 2) for step in range(21)]
+def test_claims_with_hot_keys_and_a_chain_longer_than_a_batch(spark, draw):
+    keys = [(f"chain{(step + 1) // 2}", 500 + step // 2) for step in range(201)]
     for _ in range(150):
         badge = draw.choice([None, 0, draw.randrange(60), draw.randrange(60)])
         key = draw.choice(["hot", f"p{draw.randrange(50)}"])
