@@ -13,7 +13,7 @@ from typing import Any, get_args, get_type_hints
 from pyspark.sql import DataFrame
 
 from roadledger import plans
-from roadledger.session import get_session
+from roadledger.runtime.session import get_session
 from roadledger.sources.tables import register_views
 
 Job = Callable[..., DataFrame]

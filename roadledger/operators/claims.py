@@ -17,7 +17,7 @@ from roadledger.operators.components import clusters_of_shared_keys
 from roadledger.operators.frames import union_all
 from roadledger.operators.ordered import OrderedGroups, position
 from roadledger.operators.skew import min_slice_rows
-from roadledger.sources.scratch import materialize, materialize_counted
+from roadledger.runtime.scratch import materialize, materialize_counted
 
 # A pass has paid if less than this share of its rows is still undecided.
 _WORTHWHILE_SHARE = 0.8

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.skew import min_slice_rows, salted_join
-from roadledger.sources.scratch import materialize, materialize_counted, materialize_result
+from roadledger.runtime.scratch import materialize, materialize_counted, materialize_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

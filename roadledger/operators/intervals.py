@@ -13,7 +13,7 @@ from roadledger.operators.ordered import (
     running_total,
     whole_group,
 )
-from roadledger.sources.scratch import materialize
+from roadledger.runtime.scratch import materialize
 
 
 def merge_intervals(intervals: DataFrame, key: str, max_gap: Column) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.session import shuffle_partitions
-from roadledger.sources.scratch import materialize, materialize_counted
+from roadledger.runtime.scratch import materialize, materialize_counted
+from roadledger.runtime.session import shuffle_partitions
 
 
 def frequent_itemsets(

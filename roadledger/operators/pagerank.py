@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.skew import repeated_joins
-from roadledger.sources.scratch import materialize, materialize_counted
+from roadledger.runtime.scratch import materialize, materialize_counted
 
 _BASE = -1
 _ITERATIONS_PER_CUT = 5

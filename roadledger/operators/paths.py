@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roadledger.operators.components import clusters_of_shared_keys
 from roadledger.operators.frames import union_all
 from roadledger.operators.skew import min_slice_rows, repeated_joins, salted_join
-from roadledger.sources.scratch import materialize, materialize_counted
+from roadledger.runtime.scratch import materialize, materialize_counted
 
 STEPS_PER_PRUNING = 12
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.session import shuffle_partitions
+from roadledger.runtime.session import shuffle_partitions
 
 # Groups of fewer rows than this aren't worth dividing among tasks.
 SLICE_ROWS_SETTING = "spark.roadledger.minSliceRows"

@@ -34,7 +34,11 @@ def birth_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def officer_role_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records made by someone who isn't an officer, or by the person they concern."""
+    """List the records made by someone who isn't an officer, or by the person they concern.
+
+    The person concerned is the owner in a registration, the one fined or banned, or the present
+    owner of a stolen vehicle. A record that has both findings is listed twice.
+    """
     person, vehicle, registration, theft, fine, ban = read_tables(spark, data_dir, *_ALL_TABLES)
 
     def record(table: str, rows: DataFrame, concerned: str) -> DataFrame:
@@ -65,7 +69,10 @@ def officer_role_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records dated before a birth, a vehicle's production or its first registration."""
+    """List the records dated before a birth, a vehicle's production or its first registration.
+
+    `years_early` is the difference in calendar years, so it is 0 for a slip within one year.
+    """
     person, vehicle, registration, theft, fine, ban = read_tables(spark, data_dir, *_ALL_TABLES)
     about_people = union_all(
         [

@@ -16,7 +16,7 @@ from roadledger.operators.frames import calendar, union_all
 from roadledger.operators.intervals import count_covering, merge_intervals
 from roadledger.operators.ordered import OrderedGroups, running_total
 from roadledger.registry.ledger import all_bans
-from roadledger.sources.scratch import materialize
+from roadledger.runtime.scratch import materialize
 from roadledger.sources.tables import read_tables
 
 
@@ -32,7 +32,10 @@ def ban_periods(spark: SparkSession, data_dir: str, until: date = date(2024, 12,
 
 
 def fines_during_ban(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fines given to a driver whom a ban from an earlier day still covered."""
+    """List the fines given to a driver whom a ban from an earlier day still covered.
+
+    A fine's own ban never counts, but an earlier-dated ban does even if it was entered later.
+    """
     person, fine, ban = read_tables(spark, data_dir, "person", "fine", "ban")
     covered = _covered_days(all_bans(person, fine, ban), date.max)
     after_first_day = materialize(covered.withColumn("first", F.col("first") + 1))

@@ -16,7 +16,11 @@ NO_LICENCE = "none"
 
 
 def licence_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the holders of each licence class and all of their fines."""
+    """Count the holders of each licence class and all of their fines.
+
+    Lists are tidied for spaces, case and repeats. A person counts in full under each of their
+    classes, or under `none`.
+    """
     person, fine = read_tables(spark, data_dir, "person", "fine")
     pieces = F.transform(F.split(ascii_upper(F.col("licence_classes")), ","), lambda p: F.trim(p))
     classes = F.array_distinct(F.array_remove(pieces, ""))

@@ -10,7 +10,7 @@ from roadledger.functions.text import ascii_lower, fold, without_character
 from roadledger.operators.components import clusters_of_shared_keys
 from roadledger.operators.frames import names_where
 from roadledger.operators.skew import salted_join
-from roadledger.sources.scratch import materialize
+from roadledger.runtime.scratch import materialize
 from roadledger.sources.tables import read_tables
 
 # The facts that can back up a similar name.

@@ -16,6 +16,7 @@ from roadledger.registry import loaders
 from roadledger.registry.intake import receipt_table
 from roadledger.registry.penalties import SCORE_TABLE, admit_penalties, open_scores
 from roadledger.registry.validation import conversion_failed, converted, screen, sound_rows
+from roadledger.runtime.scratch import scratch_scope
 from roadledger.schema import (
     OMITTED,
     PENALTY_FEED,
@@ -29,13 +30,16 @@ from roadledger.schema import (
     VEHICLE_FEED,
     Table,
 )
-from roadledger.sources.scratch import scratch_scope
 from roadledger.sources.store import Replace, Store
 from roadledger.sources.tables import DataFolder, Overlay, read_table, working_copy
 
 
 def load_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load new people, each of whom needs a free birth number and a free badge."""
+    """Load new people, each of whom needs a free birth number and a free badge.
+
+    The outcome is what inserting the rows one at a time would give: `invalid`, `duplicate_id`,
+    `duplicate_badge` or `accepted`.
+    """
     return _loaded(spark, data_dir, output_dir, PERSON).read(receipt_table(PERSON_FEED))
 
 
@@ -64,7 +68,11 @@ def thefts_after_load(
 
 
 def ingest_fines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply new fines and manual bans. Fines, scores and bans change in one commit."""
+    """Apply new fines and manual bans. Fines, scores and bans change in one commit.
+
+    A receipt gives the `fine_id` and `score_after` of an accepted fine, and the `ban_id` of a
+    manual ban or of the ban that the fine caused.
+    """
     source = DataFolder(spark, data_dir)
     store = working_copy(source, output_dir, "fine", "ban")
     tables = Overlay(store, source)

@@ -1,7 +1,7 @@
 """Models that learn from the registry's past.
 
 Each is trained on the rows before a cut-off and applied to the rows from then on, and returns the
-true outcome beside its estimate, so that it can be judged on rows that it has never seen.
+true outcome beside its estimate, so that it can be measured on rows that it has never seen.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from roadledger.operators import learning
 from roadledger.operators.frames import calendar
 from roadledger.operators.learning import ESTIMATE
+from roadledger.runtime.scratch import materialize
 from roadledger.schema import FOUND
-from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import read_table, read_tables
 
 # Production years such as 0 and 9999 occur. Such a vehicle is taken to be of a typical age.

@@ -13,12 +13,16 @@ from roadledger.operators.paths import nearest_sources
 from roadledger.operators.skew import salted_join
 from roadledger.registry.plates import REGISTRATION_ORDER
 from roadledger.registry.reports import still_missing
-from roadledger.sources.scratch import materialize
+from roadledger.runtime.scratch import materialize
 from roadledger.sources.tables import read_table, read_tables
 
 
 def ownership_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group owners into networks, connected by chains of vehicles that two of them have owned."""
+    """Group owners into networks, connected by chains of vehicles that two of them have owned.
+
+    A network is named after its lowest `owner_id`. An owner who shares no vehicle is a network of
+    one.
+    """
     owned = _ever_owned(*read_tables(spark, data_dir, "vehicle", "registration"))
     # Each vehicle is credited to one of its owners, so a network's vehicles are a plain sum.
     credited = owned.groupBy("vin").agg(F.min("owner_id").alias("owner_id"))

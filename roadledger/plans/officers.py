@@ -11,8 +11,8 @@ from roadledger.operators.ordered import whole_group
 from roadledger.operators.ranking import rank_descending
 from roadledger.operators.skew import salted_join
 from roadledger.registry.reports import recovery_counts, with_recovery_rate
+from roadledger.runtime.scratch import materialize, materialize_measured
 from roadledger.schema import OFFICER
-from roadledger.sources.scratch import materialize, materialize_measured
 from roadledger.sources.tables import DataFolder, read_table, read_tables
 
 # Each count of the workload, and the table that it counts.
@@ -37,7 +37,11 @@ def officer_recovery_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def officer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the records that each officer has made, with their rank and share in the department."""
+    """Total the records that each officer has made, with their rank and share in the department.
+
+    Automatic bans aren't anyone's work and don't count. Ties share a rank, and officers without a
+    department are ranked among themselves.
+    """
     source = DataFolder(spark, data_dir)
     records = union_all(
         source.read(table).select(F.col("officer_id").alias("person_id"), F.lit(1).alias(name))

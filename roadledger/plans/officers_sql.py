@@ -27,10 +27,10 @@ OFFICER_STRICTNESS = """
 WITH usual AS (
     SELECT reason, first(points ORDER BY times DESC, points) AS usual_points
     FROM (SELECT reason, points, count(*) AS times FROM fine GROUP BY ALL) GROUP BY reason),
-judged AS (
+rated AS (
     SELECT officer_id, points > usual_points AS is_strict, avg(is_strict::INT) OVER () AS p
     FROM fine JOIN usual USING (reason))
 SELECT officer_id, count(*) AS fines, count(*) FILTER (is_strict) AS strict_fines,
     (strict_fines - fines * p) / nullif(sqrt(fines * p * (1 - p)), 0) AS z_score,
     coalesce(z_score > 4, false) AS unusual
-FROM judged GROUP BY officer_id, p"""
+FROM rated GROUP BY officer_id, p"""

@@ -12,12 +12,15 @@ from roadledger.operators.similarity import one_substitution_join
 from roadledger.operators.skew import salted_join
 from roadledger.registry.plates import REGISTRATION_ORDER, latest_registrations
 from roadledger.registry.reports import still_missing
-from roadledger.sources.scratch import materialize
+from roadledger.runtime.scratch import materialize
 from roadledger.sources.tables import read_table, read_tables
 
 
 def stolen_plate_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, for each theft still unsolved, every plate that the vehicle was ever issued."""
+    """List, for each theft still unsolved, every plate that the vehicle was ever issued.
+
+    A thief may put an old plate back on. `is_current` marks that of the latest registration.
+    """
     theft, vehicle, registration = read_tables(spark, data_dir, "theft", "vehicle", "registration")
     worn = latest_registrations(registration, "plate").withColumnRenamed("plate", "worn")
     described = vehicle.select("vin", "model", "colour").join(worn, "vin")
@@ -30,7 +33,11 @@ def stolen_plate_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the plates with several registrations: kept, reissued, or now on several vehicles."""
+    """List the plates with several registrations: kept, reissued, or now on several vehicles.
+
+    These are the plates for which a lookup is ambiguous. One is `shared` if it is the latest plate
+    of two or more vehicles, else `reissued` if it was ever on two, else `same_vehicle`.
+    """
     registration = read_table(spark, data_dir, "registration")
     repeated = (
         registration.groupBy("plate")
@@ -75,7 +82,11 @@ def plate_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plate_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest registered plates for lookups that failed by case, separators or one character."""
+    """Suggest registered plates for lookups that failed by case, separators or one character.
+
+    `distance` counts the characters that still differ once spaces and hyphens are removed and a-z
+    are capitals. `requests` is how often the plate was asked for in that spelling.
+    """
     requests, registration = read_tables(spark, data_dir, "plate_request", "registration")
     registered = registration.select("plate").distinct()
     longest = registration.agg(F.max(F.length("plate"))).scalar()

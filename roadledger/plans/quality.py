@@ -16,8 +16,8 @@ from roadledger.operators.frames import union_all
 from roadledger.operators.skew import salted_join
 from roadledger.registry import validation
 from roadledger.registry.validation import INVALID, ORPHAN, SOUND, Fault, Rule
+from roadledger.runtime.scratch import materialize
 from roadledger.schema import FEEDS, PERSON, PERSON_FEED, VEHICLE, Feed, Table
-from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import DataFolder, read_table
 
 _WHERE = ("feed", "seq", "column_name")
@@ -101,7 +101,11 @@ def wrong_subtypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clashing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report birth numbers, badges and VINs that are already stored or were sent earlier."""
+    """Report birth numbers, badges and VINs that are already stored or were sent earlier.
+
+    `in_stored` says that a stored row has the value, and `first_seq` is the earliest row of the
+    feed that has it. Invalid rows count here too, so a load may well accept a row that is reported.
+    """
     return clashing_primary_keys(spark, data_dir).unionByName(clashing_badges(spark, data_dir))
 
 
@@ -126,7 +130,7 @@ def unknown_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every incoming row against the stored tables, with all its reasons, loading nothing."""
+    """Check every incoming row against the stored tables, with all its reasons, loading nothing."""
     return _screened(spark, data_dir).select("feed", "seq", "outcome", "reasons")
 
 

@@ -14,14 +14,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators.concurrency import side_by_side
 from roadledger.operators.frames import union_all
 from roadledger.registry import loaders, penalties, reports
 from roadledger.registry.intake import ACCEPTED, quarantine_table, receipt_table
 from roadledger.registry.plates import answer_requests, plate_directory
 from roadledger.registry.summaries import SNAPSHOT_TABLE, take_snapshot
+from roadledger.runtime.concurrency import side_by_side
+from roadledger.runtime.scratch import scratch_scope
 from roadledger.schema import BAN, BAN_CAUSE, BAN_KIND, FEEDS, FINE, PENALTY_FEED, TABLES
-from roadledger.sources.scratch import scratch_scope
 from roadledger.sources.store import Changes, Drop, Replace, Store
 from roadledger.sources.tables import DataFolder, output_store
 
@@ -45,7 +45,11 @@ PLATE_ANSWERS_TABLE = "find_vehicle_by_plate"
 
 
 def load_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reset the six tables, load every feed with parents first, and account for every row."""
+    """Reset the six tables, load every feed with parents first, and account for every row.
+
+    In each table's line, `final_rows` is the sum of the stored, accepted and automatic rows. A
+    rejected penalty counts under `ban` if that is its kind, and else under `fine`.
+    """
     source, store = DataFolder(spark, data_dir), output_store(spark, output_dir)
     run_stages(store, source, LOAD_STAGES)
     return _row_accounts(store, source)

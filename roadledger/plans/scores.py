@@ -12,8 +12,8 @@ from roadledger.operators.frames import union_all
 from roadledger.operators.ordered import OrderedGroups, running_total
 from roadledger.registry import ledger
 from roadledger.registry.validation import screen, sound_rows
+from roadledger.runtime.scratch import materialize
 from roadledger.schema import BAN_THRESHOLD, FINE, PENALTY_FEED
-from roadledger.sources.scratch import materialize
 from roadledger.sources.tables import DataFolder, publish, read_table, read_tables
 
 
@@ -49,7 +49,11 @@ def automatic_bans(
 
 
 def driver_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one record per person: vehicles, fines, current score and both kinds of ban."""
+    """Give one record per person: vehicles, fines, current score and both kinds of ban.
+
+    `crossing_fine_id` is the first fine that caused a ban, and `last_ban_date` the date of the
+    latest ban of either kind.
+    """
     person, vehicle, fine, ban = read_tables(spark, data_dir, "person", "vehicle", "fine", "ban")
     driver, banned = F.col("driver_id").alias("person_id"), ledger.causes_ban()
     fined = (
@@ -88,7 +92,11 @@ def driver_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_in_force(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 31)
 ) -> DataFrame:
-    """Show each driver's points now and at their peak, had points expired after their validity."""
+    """Show each driver's points now and at their peak, had points expired after their validity.
+
+    Points count from the day of their fine for `points_validity` days. Opening scores and fines
+    after `as_of` are left out. `peak_date` is the first day on which the peak was reached.
+    """
     fine = read_table(spark, data_dir, "fine").where(F.col("fine_date") <= as_of)
     points, validity = F.col("points"), F.col("points_validity")
     fined_on, today = day_number(F.col("fine_date")), day_number(F.lit(as_of))
@@ -161,7 +169,11 @@ def backdated_fine_effect(
 
 
 def double_entered_fines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how fines that were entered more than once raised each driver's score and bans."""
+    """Show how fines that were entered more than once raised each driver's score and bans.
+
+    A copy equals an earlier fine in everything but its id. For each driver with a copy, the ledger
+    is run twice: as recorded, and with the copies removed.
+    """
     person, fine = read_tables(spark, data_dir, "person", "fine")
     content = [name for name in FINE.columns if name != "fine_id"]
     originals = materialize(

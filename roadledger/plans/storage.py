@@ -12,10 +12,10 @@ from roadledger.registry.loaders import load_feed
 from roadledger.registry.plates import latest_registrations
 from roadledger.registry.reports import still_missing, theft_measures, with_officer_names
 from roadledger.registry.summaries import OFFICER_TOTALS_TABLE, SNAPSHOT_TABLE, take_snapshot
+from roadledger.runtime.scratch import materialize, scratch_folder
+from roadledger.runtime.session import shuffle_partitions
 from roadledger.schema import THEFT, VEHICLE
-from roadledger.session import shuffle_partitions
 from roadledger.sources.bucketed import BucketedTable
-from roadledger.sources.scratch import materialize, scratch_folder
 from roadledger.sources.store import Store, Upsert
 from roadledger.sources.tables import DataFolder, Overlay, output_store, read_table, working_copy
 
@@ -58,7 +58,11 @@ def refresh_snapshot(
 def update_officer_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge new theft reports into the stored totals per officer, instead of recomputing them."""
+    """Merge new theft reports into the stored totals per officer, instead of recomputing them.
+
+    `action` says what the merges so far have done to the officer's row: `inserted`, `updated` or
+    left it `unchanged`.
+    """
     source, store = DataFolder(spark, data_dir), output_store(spark, output_dir)
     if OFFICER_TOTALS_TABLE not in store:
         store.commit(summaries.open_officer_totals(source.read("theft")))
@@ -77,7 +81,11 @@ def update_officer_totals(
 def merge_vehicle_owners(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give each stored vehicle the owner of its latest registration, and report what changed."""
+    """Give each stored vehicle the owner of its latest registration, and report what changed.
+
+    Only the vehicles whose owner differs are written. One that was never registered keeps its
+    owner.
+    """
     source = DataFolder(spark, data_dir)
     store = working_copy(source, output_dir, "vehicle")
     vehicle = store.read("vehicle").withColumnRenamed("owner_id", "previous_owner_id")

@@ -10,7 +10,7 @@ from roadledger.operators.asof import asof_join
 from roadledger.operators.ranking import rank_descending
 from roadledger.registry.plates import registration_at_theft
 from roadledger.registry.reports import recovery_counts, still_missing
-from roadledger.sources.scratch import materialize
+from roadledger.runtime.scratch import materialize
 from roadledger.sources.tables import read_table, read_tables
 
 
@@ -60,7 +60,11 @@ def theft_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recovery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the recovery rate and the damage down by year and vehicle type, with all subtotals."""
+    """Break the recovery rate and the damage down by year and vehicle type, with all subtotals.
+
+    A subtotal shows `all` for what it isn't split by, and `grouping_level` says what it is split
+    by. A vehicle that isn't stored has the type `unknown`.
+    """
     theft, vehicle = read_tables(spark, data_dir, "theft", "vehicle")
     # The subtotals are built from the finest groups, so the cube multiplies those, not the thefts.
     finest = (

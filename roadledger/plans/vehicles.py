@@ -35,7 +35,11 @@ def ownership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one line per vehicle for a buyer or insurer: owners, current plate, thefts, damage."""
+    """Give one line per vehicle for a buyer or insurer: owners, current plate, thefts, damage.
+
+    `shortest_theft_gap` is the fewest days between two different theft dates, and `still_missing`
+    goes by the latest report alone.
+    """
     vehicle, registration, theft = read_tables(spark, data_dir, "vehicle", "registration", "theft")
     registered = registration.groupBy("vin").agg(
         F.count("*").alias("registrations"),

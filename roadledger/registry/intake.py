@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.frames import union_all
 from roadledger.registry.validation import SOUND, converted, screen
+from roadledger.runtime.scratch import materialize
 from roadledger.schema import Feed
-from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Append, Changes, Store
 from roadledger.sources.tables import TableSource
 

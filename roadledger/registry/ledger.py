@@ -22,9 +22,9 @@ def current_scores(person: DataFrame, fine: DataFrame) -> DataFrame:
 
 
 def with_running_score(person: DataFrame, fine: DataFrame, arrival: str = "fine_id") -> DataFrame:
-    """The fines of known drivers, with the driver's `opening_score` and `score_after` the fine.
+    """The fines of known drivers, each with its driver's `opening_score` and `score_after` it.
 
-    The opening score enters each driver's ledger as its first line, so that finding the driver and
+    The opening score enters each driver's ledger as its first line, so that looking it up and
     adding up the points take one shuffle together.
 
     Args:

@@ -27,6 +27,7 @@ from roadledger.registry.intake import (
 )
 from roadledger.registry.penalties import SCORE_TABLE, open_scores
 from roadledger.registry.validation import convert, sound_rows
+from roadledger.runtime.scratch import materialize, scratch_scope
 from roadledger.schema import (
     FINE,
     PERSON,
@@ -37,7 +38,6 @@ from roadledger.schema import (
     VEHICLE_FEED,
     Table,
 )
-from roadledger.sources.scratch import materialize, scratch_scope
 from roadledger.sources.store import Append, Changes, Store
 from roadledger.sources.tables import Overlay, TableSource
 

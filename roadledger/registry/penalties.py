@@ -9,6 +9,7 @@ from roadledger.operators.identity import assign_ids
 from roadledger.registry import intake, ledger
 from roadledger.registry.reports import people_in
 from roadledger.registry.validation import screen, sound_rows
+from roadledger.runtime.scratch import materialize, materialize_measured
 from roadledger.schema import (
     AUTOMATIC_BAN_REASON,
     BAN,
@@ -19,7 +20,6 @@ from roadledger.schema import (
     PENALTY_FEED,
     PERSON,
 )
-from roadledger.sources.scratch import materialize, materialize_measured
 from roadledger.sources.store import Append, Changes, Store, Upsert
 from roadledger.sources.tables import TableSource
 

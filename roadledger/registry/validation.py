@@ -161,8 +161,8 @@ def screen(rows: DataFrame, feed: Feed, parents: TableSource) -> DataFrame:
     own_faults = empty_to_null(F.col("_faults"))
     outcome = F.when(F.isnotnull(own_faults), INVALID).when(F.isnotnull("_orphans"), ORPHAN)
     reasons = F.concat_ws(",", own_faults, "_orphans")
-    judged = checked.withColumns({"outcome": outcome.otherwise(SOUND), "reasons": reasons})
-    return judged.drop("_faults", "_orphans")
+    marked = checked.withColumns({"outcome": outcome.otherwise(SOUND), "reasons": reasons})
+    return marked.drop("_faults", "_orphans")
 
 
 def sound_rows(screened: DataFrame, feed: Feed) -> DataFrame:

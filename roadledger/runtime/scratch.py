@@ -10,8 +10,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from roadledger.session import is_local
-from roadledger.sources.filesystem import TemporaryFolder
+from roadledger.runtime.filesystem import TemporaryFolder
+from roadledger.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -26,7 +26,7 @@ FOUND = "nájdené"
 NOT_FOUND = "nenájdené"
 TRAFFIC_DEPARTMENT = "dopravné oddelenie"
 
-# A fine that leaves a score above the threshold bans the driver, with this reason.
+# A fine that leaves a score above the threshold bans its driver, with this reason.
 BAN_THRESHOLD = 10
 AUTOMATIC_BAN_REASON = "príliš vysoké skóre vodiča"
 

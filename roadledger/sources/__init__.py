@@ -1 +1 @@
-"""Reading and writing: declared tables, stores, scratch space, delimited files and buckets."""
+"""Reading and writing: declared tables, stores, delimited files and bucketed tables."""

@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadledger.operators.concurrency import side_by_side
 from roadledger.operators.frames import no_rows, union_all
-from roadledger.sources.filesystem import Folder
-from roadledger.sources.scratch import scratch_scope
+from roadledger.runtime.concurrency import side_by_side
+from roadledger.runtime.filesystem import Folder
+from roadledger.runtime.scratch import scratch_scope
 
 # An upsert writes only the rows that change. After this many, the table is written anew, so that
 # reading it stays cheap.

@@ -7,8 +7,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.runtime.scratch import scratch_folder
 from roadledger.schema import BAN, BAN_CAUSE, RELATIONS, TABLES, Relation
-from roadledger.sources.scratch import scratch_folder
 from roadledger.sources.store import Replace, Store
 
 

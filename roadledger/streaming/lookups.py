@@ -17,7 +17,7 @@ from roadledger.operators.frames import union_all
 from roadledger.operators.intervals import merge_intervals
 from roadledger.operators.skew import salted_join
 from roadledger.registry.plates import answer_requests, plate_directory
-from roadledger.sources.scratch import materialize
+from roadledger.runtime.scratch import materialize
 from roadledger.sources.store import Append, Changes, Store, Upsert
 from roadledger.streaming.sink import run_into_store
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.registry import ledger
+from roadledger.runtime.scratch import materialize_measured
 from roadledger.schema import BAN_THRESHOLD
-from roadledger.sources.scratch import materialize_measured
 from roadledger.sources.store import Append, Changes, Store, Upsert
 from roadledger.streaming.sink import run_into_store
 

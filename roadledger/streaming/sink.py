@@ -8,8 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadledger.session import is_local, shuffle_partitions, temporary_settings
-from roadledger.sources.scratch import materialize, scratch_scope
+from roadledger.runtime.scratch import materialize, scratch_scope
+from roadledger.runtime.session import is_local, shuffle_partitions, temporary_settings
 from roadledger.sources.store import Changes, Store
 
 # The streams forget nothing, so unless the session says otherwise their state is kept in RocksDB.

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roadledger.registry.intake import account_for, decide, take_in
 from roadledger.registry.loaders import first_per_vin
 from roadledger.registry.validation import sound_rows
+from roadledger.runtime.scratch import materialize
 from roadledger.schema import VEHICLE, VEHICLE_FEED
-from roadledger.sources.scratch import materialize
 from roadledger.sources.store import Changes, Store, Upsert
 from roadledger.sources.tables import TableSource
 from roadledger.streaming.sink import run_into_store

@@ -8,7 +8,7 @@ from roadledger.functions.conversion import empty_to_null, to_iso_date, to_whole
 from roadledger.functions.dates import hour_start
 from roadledger.functions.ratios import exact_mean, percentage, percentage_text
 from roadledger.functions.text import ascii_lower, ascii_upper, fold, without_character
-from roadledger.session import temporary_settings
+from roadledger.runtime.session import temporary_settings
 from tests.compare import rows_of
 from tests.datasets import frame
 

@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
-from roadledger.operators.concurrency import side_by_side
 from roadledger.plans import loading, scores, storage
 from roadledger.registry.loaders import admit_people
 from roadledger.registry.penalties import admit_penalties, open_scores, update_scores
+from roadledger.runtime.concurrency import side_by_side
 from roadledger.schema import AUTOMATIC_BAN_REASON
 from roadledger.sources.store import Store
 from roadledger.sources.tables import DataFolder, Overlay, working_copy

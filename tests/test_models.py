@@ -1,4 +1,4 @@
-"""The models are judged on rows that they weren't trained on."""
+"""The models are measured on rows that they weren't trained on."""
 
 import math
 from datetime import date
@@ -10,8 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roadledger.operators.concurrency import side_by_side
 from roadledger.plans import models
+from roadledger.runtime.concurrency import side_by_side
 from roadledger.sources.tables import read_table
 from tests.compare import rows_of, sql_rows
 from tests.datasets import fine, theft, vehicle, write_tables

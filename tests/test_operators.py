@@ -13,13 +13,13 @@ from roadledger.operators import paths
 from roadledger.operators.asof import asof_join
 from roadledger.operators.claims import winning_claims
 from roadledger.operators.components import clusters_of_shared_keys, connected_components
-from roadledger.operators.concurrency import side_by_side
 from roadledger.operators.frames import increment
 from roadledger.operators.intervals import count_covering, merge_intervals
 from roadledger.operators.itemsets import frequent_itemsets
 from roadledger.operators.pagerank import pagerank
 from roadledger.operators.similarity import one_substitution_join
 from roadledger.operators.skew import SLICE_ROWS_SETTING
+from roadledger.runtime.concurrency import side_by_side
 from tests.compare import assert_rows, groups_of, merged_sets
 from tests.datasets import frame
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from roadledger.plans import bans, plates, quality, reports, scores, thefts, vehicles
-from roadledger.session import temporary_settings
+from roadledger.runtime.session import temporary_settings
 from tests.compare import plan_of
 
 

@@ -7,16 +7,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from roadledger.registry.imports import append_batches, import_delimited, reset_table
-from roadledger.schema import PERSON, THEFT_FEED
-from roadledger.sources.bucketed import BucketedTable
-from roadledger.sources.delimited import read_delimited, write_delimited
-from roadledger.sources.scratch import (
+from roadledger.runtime.scratch import (
     materialize,
     materialize_result,
     scratch_folder,
     scratch_scope,
     shared_root,
 )
+from roadledger.schema import PERSON, THEFT_FEED
+from roadledger.sources.bucketed import BucketedTable
+from roadledger.sources.delimited import read_delimited, write_delimited
 from tests.compare import assert_rows, plan_of
 from tests.datasets import ODD_TEXTS, as_feed, frame, person, theft
 

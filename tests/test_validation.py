@@ -101,7 +101,7 @@ def verdicts(spark, tmp_path_factory):
     ("feed", "seq", "reasons"),
     [(feed, seq, case[1]) for feed, cases in CASES.items() for seq, case in enumerate(cases, 1)],
 )
-def test_each_row_is_judged_once_with_all_its_reasons(verdicts, feed, seq, reasons):
+def test_each_row_is_screened_once_with_all_its_reasons(verdicts, feed, seq, reasons):
     only_parents = all(reason.endswith("unknown_parent") for reason in reasons.split(","))
     outcome = "sound" if not reasons else "orphan" if only_parents else "invalid"
     assert [row[2:] for row in verdicts if row[:2] == (feed, seq)] == [(outcome, reasons)]
