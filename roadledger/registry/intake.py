@@ -10,19 +10,38 @@ Next to its target table, a load writes two more:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.frames import union_all
-from roadledger.registry.validation import SOUND, converted, screen
+from roadledger.registry.validation import SOUND, converted, foreign_keys, screen
 from roadledger.runtime.scratch import materialize
-from roadledger.schema import Feed
+from roadledger.schema import RELATIONS, Feed
 from roadledger.sources.store import Append, Changes, Store
 from roadledger.sources.tables import TableSource
 
 ACCEPTED = "accepted"
 
+# The keys that a batch of this size names can be broadcast, as at most three hashes per row.
+_SMALL_BATCH_ROWS = 500_000
+
+
+@dataclass(frozen=True)
+class _NamedParents:
+    """Parent tables cut down, during their scan, to about the rows that a small batch names."""
+
+    parents: TableSource
+    batch: DataFrame
+    feed: Feed
+
+    def read(self, table: str) -> DataFrame:
+        values = foreign_keys(self.batch, self.feed, table)
+        named = F.broadcast(values.select(F.xxhash64("value").alias("_named")))
+        is_named = F.xxhash64(RELATIONS[table].key) == F.col("_named")
+        return self.parents.read(table).join(named, is_named, "left_semi")
+
 
 def receipt_table(feed: Feed) -> str:
     return f"{feed.name}_receipt"
@@ -34,13 +53,16 @@ def quarantine_table(feed: Feed) -> str:
 
 def take_in(store: Store, rows: DataFrame, feed: Feed, parents: TableSource | None) -> DataFrame:
     """Screen the rows that have no receipt yet. The parents are by default the store's."""
-    screened = screen(rows, feed, parents or store)
-    if receipt_table(feed) in store:
-        # Receipts outside the batch's range of `seq` are skipped by their file statistics.
-        lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
-        seen = store.read(receipt_table(feed)).where(F.col("seq").between(lowest, highest))
-        screened = screened.join(seen, "seq", "left_anti")
-    return materialize(screened)
+    parents = parents or store
+    if receipt_table(feed) not in store:
+        return materialize(screen(rows, feed, parents))
+
+    # A feed that continues comes in many batches, which shouldn't each shuffle all that is stored.
+    size, lowest, highest = rows.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
+    if size <= _SMALL_BATCH_ROWS:
+        parents = _NamedParents(parents, rows, feed)
+    seen = store.read(receipt_table(feed)).where(F.col("seq").between(lowest, highest))
+    return materialize(screen(rows, feed, parents).join(seen, "seq", "left_anti"))
 
 
 def decide(screened: DataFrame, refusal: Column | None = None) -> DataFrame:

@@ -62,13 +62,14 @@ def load_feed(store: Store, source: TableSource, table: Table) -> None:
 def admit_people(store: Store, rows: DataFrame) -> Changes:
     """Add the valid people whose birth number and badge no stored or earlier accepted row holds."""
     screened = take_in(store, rows, PERSON_FEED, store)
-    person = store.read(PERSON.name)
-    claims = sound_rows(screened, PERSON_FEED)
-    winners = winning_claims(claims, person, "seq", "person_id", "badge_number")
+    claims, keys = sound_rows(screened, PERSON_FEED), ["person_id", "badge_number"]
+    clashing = (store.read(PERSON.name, matching=claims.select(key).distinct()) for key in keys)
+    stored = materialize(union_all(clashing).select(keys).distinct())
+    winners = winning_claims(claims, stored, "seq", *keys)
 
     holders = union_all(
         [
-            person.select("person_id", F.lit(True).alias("_stored")),
+            stored.select("person_id", F.lit(True).alias("_stored")),
             winners.select("person_id", F.col("seq").alias("_won_at")),
         ]
     )

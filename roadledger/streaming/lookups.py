@@ -37,7 +37,7 @@ def answer_plates(
     directory = materialize(plate_directory(registration, vehicle))
 
     def changes_of(batch: DataFrame) -> Changes:
-        return {ANSWERS_TABLE: Append(answer_requests(batch, directory))}
+        return {ANSWERS_TABLE: Append(answer_requests(batch, _asked_for(directory, batch)))}
 
     return run_into_store(_once(requests, "plate"), store, ANSWERS_TABLE, changes_of, trigger)
 
@@ -53,7 +53,7 @@ def count_hourly(
 
     def changes_of(batch: DataFrame) -> Changes:
         new = materialize(
-            batch.join(registered, "plate", "left")
+            salted_join(batch, _asked_for(registered, batch), "plate", "left")
             .groupBy(hour_start(F.col("requested_at")).alias("hour_start"))
             .agg(F.count("*").alias("requests"), F.count_if(unknown).alias("unknown_plates"))
         )
@@ -96,6 +96,11 @@ def group_sessions(
     return run_into_store(timed, store, SESSIONS_TABLE, changes_of, trigger)
 
 
+def _asked_for(plates: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of the batch's plates. A left join alone would shuffle all plates for any batch."""
+    return plates.join(batch.select("plate").distinct(), "plate", "left_semi")
+
+
 def _once(requests: DataFrame, *columns: str) -> DataFrame:
     """Each request, in the micro-batch that first delivers it.
 

@@ -67,7 +67,9 @@ def alert_stolen_plates(
     def changes_of(batch: DataFrame) -> Changes:
         arrived = batch.select(seen.columns).distinct().join(sure_plates, "plate")
         old_sightings = store.read_or_empty(_SIGHTINGS_TABLE, arrived.schema)
-        sightings = materialize(arrived.join(old_sightings, "request_id", "left_anti"))
+        lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
+        repeatable = old_sightings.where(F.col("request_id").between(lowest, highest))
+        sightings = materialize(arrived.join(repeatable, "request_id", "left_anti"))
 
         reported = batch.where(F.isnotnull("theft_id")).select(stolen.columns)
         wanted = materialize(_with_plate(reported, registration).join(sure_plates, "plate"))
