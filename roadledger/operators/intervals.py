@@ -58,11 +58,14 @@ def count_covering(
     """
     opens = F.struct(F.col("first").alias("_at"), F.lit(1).alias("_change"))
     closes = F.struct((F.col("last") + 1).alias("_at"), F.lit(-1).alias("_change"))
-    changes = intervals.where(F.col("first") <= F.col("last")).select(
-        key, F.inline(F.array(opens, closes))
+    changes = materialize(
+        intervals.where(F.col("first") <= F.col("last"))
+        .select(key, F.inline(F.array(opens, closes)))
+        .groupBy(key, "_at")
+        .agg(F.sum("_change").alias("_change"))
     )
     timeline = union_all([points.withColumn("_at", at), changes])
-    # A change has a null id, so it comes before the points of the same place.
+    # A place has one change at most. Its id is null, so it comes before the points of that place.
     groups = OrderedGroups.of(timeline, [key], ["_at", point_id])
     counted = groups.annotate(**{name: running_total(F.col("_change"))}).rows
     return counted.where(F.isnull("_change")).select(*points.columns, name)

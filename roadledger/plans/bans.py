@@ -38,7 +38,7 @@ def fines_during_ban(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     person, fine, ban = read_tables(spark, data_dir, "person", "fine", "ban")
     covered = _covered_days(all_bans(person, fine, ban), date.max)
-    after_first_day = materialize(covered.withColumn("first", F.col("first") + 1))
+    after_first_day = covered.withColumn("first", F.col("first") + 1)
     fines = fine.select("fine_id", "driver_id", "fine_date")
     day = day_number(F.col("fine_date"))
     counted = count_covering(fines, after_first_day, "driver_id", day, "fine_id", "active_bans")

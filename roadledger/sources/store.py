@@ -19,7 +19,7 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,9 @@ from roadledger.runtime.scratch import scratch_scope
 # reading it stays cheap.
 MAX_PENDING_UPSERTS = 8
 
+# Likewise, this many appended folders are merged into one, so that a stream doesn't pile them up.
+APPENDS_PER_MERGE = 64
+
 _REMOVED = "_removed"
 
 _logger = logging.getLogger(__name__)
@@ -81,10 +84,11 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Listing:
-    """The folders of one table: `parts` hold rows, and `upserts` amend them in order."""
+    """The folders of one table: `parts` hold rows, and `upserts` amend them in order, by `key`."""
 
     schema: str
     parts: Sequence[str]
+    unmerged_parts: int = 0
     key: Sequence[str] = ()
     upserts: Sequence[str] = ()
 
@@ -133,7 +137,7 @@ class Store:
         listing = self._tables[table]
         parts = {*listing.parts, *listing.upserts}
         seen, highest = self._last_ids.get(table, (set(), None))
-        if not seen <= parts:
+        if listing.parts[0] not in seen:
             seen, highest = set(), None
         if parts - seen:
             rows = self._scan(sorted(parts - seen), listing.schema)
@@ -209,15 +213,24 @@ class Store:
             # Pending upserts would otherwise apply to rows that came after them.
             old = self._write_whole(table, self._rows(old))
         if isinstance(change, Append):
-            return _Listing(old.schema, [*old.parts, self._write(table, rows)])
-
+            return self._append(table, old, rows)
         if change.remove is not None:
             removed = change.remove.select(*change.key, F.lit(True).alias(_REMOVED))
-            rows = rows.unionByName(removed, allowMissingColumns=True)
-        new = _Listing(old.schema, old.parts, change.key, [*old.upserts, self._write(table, rows)])
-        if len(new.upserts) > MAX_PENDING_UPSERTS:
-            return self._write_whole(table, self._rows(new))
-        return new
+            rows = union_all([rows, removed])
+        return self._upsert(table, replace(old, key=change.key), rows)
+
+    def _append(self, table: str, old: _Listing, rows: DataFrame) -> _Listing:
+        parts, unmerged = [*old.parts, self._write(table, rows)], old.unmerged_parts + 1
+        if unmerged < APPENDS_PER_MERGE:
+            return _Listing(old.schema, parts, unmerged)
+        merged = self._write(table, self._scan(parts[-unmerged:], old.schema))
+        return _Listing(old.schema, [*parts[:-unmerged], merged])
+
+    def _upsert(self, table: str, old: _Listing, rows: DataFrame) -> _Listing:
+        new = replace(old, upserts=[*old.upserts, self._write(table, rows)])
+        if len(new.upserts) <= MAX_PENDING_UPSERTS:
+            return new
+        return self._write_whole(table, self._rows(new))
 
     def _write_whole(self, table: str, rows: DataFrame) -> _Listing:
         return _Listing(rows.schema.toNullable().toDDL(), [self._write(table, rows)])

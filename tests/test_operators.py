@@ -16,6 +16,7 @@ from roadledger.operators.components import clusters_of_shared_keys, connected_c
 from roadledger.operators.frames import increment
 from roadledger.operators.intervals import count_covering, merge_intervals
 from roadledger.operators.itemsets import frequent_itemsets
+from roadledger.operators.ordered import OrderedGroups
 from roadledger.operators.pagerank import pagerank
 from roadledger.operators.similarity import one_substitution_join
 from roadledger.operators.skew import SLICE_ROWS_SETTING
@@ -91,6 +92,25 @@ def test_count_covering(spark, draw):
     )
 
 
+def test_identical_intervals_do_not_pile_up_in_one_slice(spark, monkeypatch):
+    sliced, slice_rows = [], OrderedGroups.of
+
+    def recording(*arguments):
+        sliced.append(slice_rows(*arguments))
+        return sliced[-1]
+
+    monkeypatch.setattr(OrderedGroups, "of", recording)
+    points = spark.range(1000).withColumn("key", F.lit("hot"))
+    same = points.withColumns({"first": F.lit(1), "last": F.lit(5), "weight": F.lit(1)})
+    assert_rows(merge_intervals(same, "key", F.lit(0)), [("hot", 1, 5, 1000)])
+    counted = count_covering(points, same, "key", F.lit(3), "id", "covering")
+    assert_rows(counted.groupBy("covering").count(), [(1000, 1000)])
+
+    merging, counting = (groups.frame for groups in sliced)
+    assert merging.count() == 1
+    assert counting.groupBy("_slice").count().where("count > 100").isEmpty()
+
+
 def test_one_substitution_join(spark, draw):
     texts = {"".join(draw.choices("a🚗ž", k=draw.randrange(5))) for _ in range(80)}
     rows = frame(spark, [(text,) for text in [*texts, None]], "a string")

@@ -25,6 +25,18 @@ def test_append_matches_columns_by_name(store, rows):
     assert_rows(reopened(store).read("t"), [(1, "a"), (2, None)])
 
 
+def test_appended_folders_are_merged_but_the_first_is_left_alone(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 2)
+    listings = []
+    for number in range(5):
+        store.commit({"t": Append(rows((number, "a")))})
+        listings.append(store.folders("t"))
+        assert store.last_id("t") == number
+    assert [len(folders) for folders in listings] == [1, 2, 2, 3, 3]
+    assert listings[-1][:2] == listings[2]
+    assert_rows(reopened(store).read("t"), [(number, "a") for number in range(5)])
+
+
 def test_append_refuses_other_columns_and_types(store, rows):
     store.commit({"t": Append(rows((1, "a")))})
     for misfit in (rows((2, "b")).drop("name"), rows((2, "b")).withColumn("id", F.lit("2"))):
