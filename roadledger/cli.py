@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or query the tables in SQL."""
+"""The command line: list the jobs, run or stream one, or query the tables in SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_type_hints
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from roadledger import plans
 from roadledger.runtime.session import get_session
 from roadledger.sources.tables import register_views
+from roadledger.streaming.launch import STREAM_JOBS
 
 Job = Callable[..., DataFrame]
 
@@ -46,26 +47,36 @@ def parse_settings(job: Job, settings: Sequence[str]) -> dict[str, Any]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    known = jobs()
-    parser = _parser(known)
+    parser = _parser()
     options = parser.parse_args(argv)
-    if options.command == "list":
-        for name, job in known.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    if options.command == "sql":
-        spark = get_session()
-        register_views(spark, options.data_dir)
-        result = spark.sql(options.query)
-    else:
-        job = known[options.job]
-        try:
-            arguments = parse_settings(job, options.settings)
-        except ValueError as error:
-            parser.error(str(error))
-        result = job(get_session(f"roadledger {options.job}"), options.data_dir, **arguments)
-
+    match options.command:
+        case "list":
+            _describe("run", jobs())
+            _describe("stream", {name: job.function for name, job in STREAM_JOBS.items()})
+        case "run":
+            job = jobs()[options.job]
+            try:
+                arguments = parse_settings(job, options.settings)
+            except ValueError as error:
+                parser.error(str(error))
+            _deliver(job(get_session(options.job), options.data_dir, **arguments), options)
+        case "sql":
+            spark = get_session("sql")
+            register_views(spark, options.data_dir)
+            _deliver(spark.sql(options.query), options)
+        case "stream":
+            trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+            folders = (options.data_dir, options.inbox, options.output_dir)
+            query = STREAM_JOBS[options.job].start(get_session(options.job), *folders, **trigger)
+            query.awaitTermination()
+
+
+def _describe(command: str, functions: Mapping[str, Callable]) -> None:
+    for name, function in functions.items():
+        print(f"{command:8}{name:30}{inspect.getdoc(function).splitlines()[0]}")
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.explain:
         result.explain("formatted")
     elif options.save:
@@ -74,19 +85,25 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _parser(known: dict[str, Job]) -> argparse.ArgumentParser:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadledger", description="A traffic-police registry.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run a job and show its first rows")
+    run = commands.add_parser("run", help="run a batch job and show its first rows")
     sql = commands.add_parser("sql", help="run Spark SQL over the six tables")
+    stream = commands.add_parser("stream", help="start or resume a streaming job")
 
-    run.add_argument("job", choices=known, metavar="job")
-    for command in (run, sql):
+    run.add_argument("job", choices=jobs(), metavar="job")
+    stream.add_argument("job", choices=STREAM_JOBS, metavar="job")
+    for command in (run, sql, stream):
         command.add_argument("data_dir", help="a folder of Parquet tables, or a store")
+    for command in (run, sql):
         instead = command.add_mutually_exclusive_group()
         instead.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder")
         instead.add_argument("--explain", action="store_true", help="show the result's plan")
     run.add_argument("settings", nargs="*", metavar="name=value", help="e.g. output_dir=/registry")
     sql.add_argument("query")
+    stream.add_argument("inbox", help="Parquet files arrive here, in a subfolder per table")
+    stream.add_argument("output_dir", help="the store to keep current")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
     return parser

@@ -22,6 +22,7 @@ ESTIMATE = "estimate"
 _HASHED_WEIGHTS = 2**16
 _MAX_ITERATIONS = 50
 _TOLERANCE = 1e-4
+_MOST_GROWTH = 10.0
 
 
 def estimate_probability(
@@ -64,7 +65,9 @@ def estimate_count(
         family="poisson", labelCol=label, regParam=0.01 / rows, tol=_TOLERANCE
     )
     scored = learner.fit(assemble(train)).transform(assemble(score))
-    return scored.select(*score.columns, F.col("prediction").alias(ESTIMATE))
+    # A trend fitted to a sudden burst would otherwise grow beyond all measure.
+    expected = F.least("prediction", F.lit(_MOST_GROWTH * highest))
+    return scored.select(*score.columns, expected.alias(ESTIMATE))
 
 
 def assign_clusters(rows: DataFrame, vector: str, clusters: int, starts: int = 3) -> DataFrame:

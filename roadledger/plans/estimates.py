@@ -22,10 +22,9 @@ def approx_drivers_per_officer(
     spark: SparkSession, data_dir: str, error: float = 0.025
 ) -> DataFrame:
     """Estimate how many different drivers each officer has fined, with a standard `error`."""
-    fines = F.count("*")
-    drivers = F.least(F.approx_count_distinct("driver_id", error), fines)
+    drivers = F.approx_count_distinct("driver_id", error)
     officers = read_table(spark, data_dir, "fine").groupBy("officer_id")
-    return officers.agg(fines.alias("fines"), drivers.alias("approx_drivers"))
+    return officers.agg(F.count("*").alias("fines"), drivers.alias("approx_drivers"))
 
 
 def approx_fined_drivers_rollup(

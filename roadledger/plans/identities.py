@@ -141,4 +141,5 @@ def _match_keys(records: DataFrame) -> DataFrame:
 
     spellings = telling.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.length("similar"))))
     spelling = without_character(F.col("similar"), F.col("left_out"))
-    return spellings.select("record_id", F.concat_ws(" ", spelling, "block").alias("key"))
+    # A digest keeps the keys short, even for a name of thousands of letters.
+    return spellings.select("record_id", F.md5(F.concat_ws(" ", spelling, "block")).alias("key"))

@@ -20,9 +20,10 @@ RECOMMENDED_SETTINGS = {
 _settings_lock = threading.RLock()
 
 
-def get_session(app_name: str = "roadledger") -> SparkSession:
+def get_session(job: str) -> SparkSession:
     """The active session, or a new one. Master and resources are left to `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    builder = SparkSession.builder.appName(f"roadledger {job}")
+    return builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,23 +1,29 @@
+import shutil
 from datetime import date
+from functools import partial
 
 import pytest
 
 from roadledger import cli
+from roadledger.plans.loading_sql import INGEST_FINES
 from roadledger.plans.reports import never_fined
 from roadledger.plans.scores import automatic_bans, points_in_force
+from roadledger.runtime.concurrency import side_by_side
+from roadledger.schema import RELATIONS
 from roadledger.sources.store import Store
-from tests.compare import assert_rows
+from roadledger.streaming.launch import STREAM_JOBS
+from tests.compare import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "get_session", lambda *name: spark)
+    monkeypatch.setattr(cli, "get_session", lambda job: spark)
 
 
 def test_list_describes_every_job(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in lines] == list(cli.jobs())
+    assert [line.split()[1] for line in lines] == [*cli.jobs(), *STREAM_JOBS]
     assert all(line.endswith(".") for line in lines)
 
 
@@ -47,6 +53,19 @@ def test_explain_shows_the_plan(small_dir, capsys):
     assert "LeftAnti" in capsys.readouterr().out
 
 
+def test_every_stream_catches_up_with_its_inbox(spark, small_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    for table in RELATIONS:
+        (inbox / table).mkdir(parents=True)
+        shutil.copy(f"{small_dir}/{table}.parquet", inbox / table)
+    commands = [["stream", job, small_dir, str(inbox), f"{tmp_path}/{job}"] for job in STREAM_JOBS]
+    side_by_side(spark, [partial(cli.main, command) for command in commands])
+
+    assert all(list((tmp_path / job).glob("_streams/*/commits/0")) for job in STREAM_JOBS)
+    receipts = Store(spark, f"{tmp_path}/ingest_penalties").read("penalty_feed_receipt")
+    assert_matches_sql(receipts, small_dir, INGEST_FINES)
+
+
 def test_settings_take_the_declared_types():
     assert cli.parse_settings(points_in_force, ["as_of=2020-02-29"]) == {"as_of": date(2020, 2, 29)}
 

@@ -12,6 +12,7 @@ from roadledger.plans.fines import fine_audit_sample
 from roadledger.sources.store import Store
 from roadledger.sources.tables import read_table
 from tests.compare import assert_rows, rows_of, sql_rows
+from tests.datasets import fine, write_tables
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
@@ -35,6 +36,16 @@ def test_drivers_per_officer(spark, data_dir):
     assert outliers <= len(exact) / 100
 
 
+def test_fining_the_same_drivers_again_changes_no_estimate(spark, tmp_path):
+    once = [fine(number, number, 1, officer_id=str(number % 20)) for number in range(4000)]
+    again = [row | {"fine_id": -1 - row["fine_id"]} for row in once]
+    before, after = (
+        estimates.approx_drivers_per_officer(spark, write_tables(tmp_path / name, fine=fines))
+        for name, fines in (("once", once), ("twice", once + again))
+    )
+    assert_rows(after.drop("fines"), before.drop("fines"))
+
+
 def test_fined_drivers_rollup(spark, data_dir, tmp_path):
     sql = """
         SELECT period, count(*), count(DISTINCT driver_id)
