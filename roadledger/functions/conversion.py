@@ -16,9 +16,9 @@ _NUMBER = " *[+-]?[0-9]+([.][0-9]+)? *"
 _ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def empty_to_null(text: Column) -> Column:
+def empty_to_null(text: Column | str) -> Column:
     """Empty text is null. Anything else is a value, even a blank."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def is_number(text: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.functions.conversion import empty_to_null
 from roadledger.functions.text import ascii_upper
 from roadledger.operators.asof import asof_join
 from roadledger.operators.ordered import OrderedGroups, following
@@ -70,7 +71,7 @@ def plate_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = materialize(requests.select("request_id", "plate", day).distinct())
     matched = asof_join(
         asked,
-        issued.withColumn("plate", F.nullif("plate", F.lit(""))),
+        issued.withColumn("plate", empty_to_null("plate")),
         on="plate",
         left_order=("day", "request_id"),
         right_order=REGISTRATION_ORDER,

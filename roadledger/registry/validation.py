@@ -76,7 +76,7 @@ class Rule:
 
 def received(field: Field) -> Column:
     """The field's text, null if it is empty or doesn't apply to the row."""
-    return _where_applicable(field, empty_to_null(F.col(field.name)))
+    return _where_applicable(field, empty_to_null(field.name))
 
 
 def converted(field: Field) -> Column:
@@ -158,7 +158,7 @@ def screen(rows: DataFrame, feed: Feed, parents: TableSource) -> DataFrame:
     distinct = inserts.select("seq", "copy.*", "deliveries")
     checked = _with_orphans(distinct.withColumn("_faults", faults), rows, feed, parents)
 
-    own_faults = empty_to_null(F.col("_faults"))
+    own_faults = empty_to_null("_faults")
     outcome = F.when(F.isnotnull(own_faults), INVALID).when(F.isnotnull("_orphans"), ORPHAN)
     reasons = F.concat_ws(",", own_faults, "_orphans")
     marked = checked.withColumns({"outcome": outcome.otherwise(SOUND), "reasons": reasons})
