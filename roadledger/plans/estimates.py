@@ -76,6 +76,8 @@ def approx_frequent_plates(
 
     Every estimated share is within `error` of the true one.
     """
+    if not 0 < error <= min_share / 2:
+        raise ValueError("the error must be positive and at most half of min_share")
     # A frequent-items sketch errs by at most 3.5 times the rows, divided by its size.
     size = math.ceil(3.5 / error)
     most_plates = math.ceil(1 / (min_share - error))

@@ -13,7 +13,7 @@ from roadledger.operators.skew import salted_join
 from roadledger.registry.reports import recovery_counts, with_recovery_rate
 from roadledger.runtime.scratch import materialize, materialize_measured
 from roadledger.schema import OFFICER
-from roadledger.sources.tables import DataFolder, read_table, read_tables
+from roadledger.sources.tables import read_table, read_tables
 
 # Each count of the workload, and the table that it counts.
 _WORKLOAD = {
@@ -42,15 +42,15 @@ def officer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     Automatic bans aren't anyone's work and don't count. Ties share a rank, and officers without a
     department are ranked among themselves.
     """
-    source = DataFolder(spark, data_dir)
+    person, *tables = read_tables(spark, data_dir, "person", *_WORKLOAD.values())
     records = union_all(
-        source.read(table).select(F.col("officer_id").alias("person_id"), F.lit(1).alias(name))
-        for name, table in _WORKLOAD.items()
+        rows.select(F.col("officer_id").alias("person_id"), F.lit(1).alias(name))
+        for name, rows in zip(_WORKLOAD, tables)
     )
     counts = records.groupBy("person_id").agg(
         *(F.count(name).alias(name) for name in _WORKLOAD), F.count("*").alias("records")
     )
-    officers = source.read("person").where(F.col("person_type") == OFFICER)
+    officers = person.where(F.col("person_type") == OFFICER)
     workload = materialize(
         officers.select("person_id", "department").join(counts, "person_id", "left").fillna(0)
     )

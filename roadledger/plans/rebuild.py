@@ -85,7 +85,7 @@ def run_stages(store: Store, source: DataFolder, stages: Sequence[Stage]) -> Non
 def _reset(store: Store, source: DataFolder) -> Changes:
     journals = [name(feed) for feed in FEEDS for name in (receipt_table, quarantine_table)]
     dropped = {table: Drop() for table in (*journals, penalties.SCORE_TABLE, BAN_CAUSE.name)}
-    return dropped | {table.name: Replace(source.read(table.name)) for table in TABLES}
+    return dropped | {table.name: Replace(source.read_entered(table.name)) for table in TABLES}
 
 
 def _load_people(store: Store, source: DataFolder) -> Changes:
@@ -143,7 +143,7 @@ def _row_accounts(store: Store, source: DataFolder) -> DataFrame:
         (BAN.name, "automatic_rows"): store.read(BAN_CAUSE.name),
     }
     for table in TABLES:
-        counted[table.name, "stored_rows"] = source.read(table.name)
+        counted[table.name, "stored_rows"] = source.read_entered(table.name)
         counted[table.name, "final_rows"] = store.read(table.name)
         if table not in (FINE, BAN):
             receipts = store.read(receipt_table(table.feed()))

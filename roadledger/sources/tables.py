@@ -19,26 +19,32 @@ class TableSource(Protocol):
 
 
 class DataFolder:
-    """The input of a job: a folder with each table as `<name>.parquet`, or a loaded store.
-
-    Jobs take `ban` to be the bans entered by hand, and derive the automatic ones from the fines.
-    A store keeps both kinds in `ban`, so its automatic bans are left out here.
-    """
+    """The input of a job: a folder with each table as `<name>.parquet`, or a loaded store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._store = Store(spark, self.path)
 
+    @property
+    def has_automatic_bans(self) -> bool:
+        return BAN_CAUSE.name in self._store
+
     def read(self, table: str) -> DataFrame:
-        if table == BAN.name and BAN_CAUSE.name in self._store:
-            automatic = self._store.read(BAN_CAUSE.name)
-            return self._store.read(table).join(automatic, BAN.key, "left_anti")
         if table in self._store:
             return self._store.read(table)
         reader = self.spark.read.schema(RELATIONS[table].schema)
         return reader.parquet(f"{self.path}/{table}.parquet")
 
+    def read_entered(self, table: str) -> DataFrame:
+        """The rows that someone entered, which leaves out the automatic bans of a store.
+
+        Jobs that derive those bans from the fines would otherwise count them twice.
+        """
+        if table == BAN.name and self.has_automatic_bans:
+            return self.read(table).join(self.read(BAN_CAUSE.name), BAN.key, "left_anti")
+        return self.read(table)
+
 
 @dataclass(frozen=True)
 class Overlay:
@@ -52,13 +58,14 @@ class Overlay:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return DataFolder(spark, data_dir).read(table)
+    """The entered rows of one table."""
+    return DataFolder(spark, data_dir).read_entered(table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Several tables of one folder. From a store, they all show the same commit."""
+    """The entered rows of several tables. From a store, they all show the same commit."""
     folder = DataFolder(spark, data_dir)
-    return [folder.read(table) for table in tables]
+    return [folder.read_entered(table) for table in tables]
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
@@ -93,6 +100,8 @@ def working_copy(source: DataFolder, output_dir: str | None, *tables: str) -> St
     """The output store, given its own copy of each of `tables` that it doesn't hold yet."""
     store = output_store(source.spark, output_dir)
     missing = {table: Replace(source.read(table)) for table in tables if table not in store}
+    if BAN.name in missing and source.has_automatic_bans:
+        missing[BAN_CAUSE.name] = Replace(source.read(BAN_CAUSE.name))
     if missing:
         store.commit(missing)
     return store

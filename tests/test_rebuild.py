@@ -6,7 +6,7 @@ from roadledger.plans import loading_sql, rebuild, reports, reports_sql, scores_
 from roadledger.registry import validation_sql
 from roadledger.schema import TABLES
 from roadledger.sources.store import Store
-from roadledger.sources.tables import DataFolder
+from roadledger.sources.tables import DataFolder, read_table, working_copy
 from tests.compare import assert_rows, connect, rows_of
 
 NEW_ROWS = {
@@ -113,10 +113,17 @@ def test_snapshot(rebuilt, expected):
 def test_jobs_on_a_rebuilt_store_count_automatic_bans_once(spark, rebuilt, expected):
     store, _ = rebuilt
     manual = expected("FROM ban WHERE reason <> 'príliš vysoké skóre vodiča'")
-    assert_rows(DataFolder(spark, store.root).read("ban"), manual)
+    copy = working_copy(DataFolder(spark, store.root), None, "ban")
+    assert_rows(copy.read("ban"), store.read("ban"))
+    assert_rows(read_table(spark, copy.root, "ban"), manual)
     assert_rows(reports.banned_owners(spark, store.root), store.read("banned_owners"))
 
 
+def test_a_rebuild_does_not_write_over_its_input(spark, empty_dir):
+    with pytest.raises(ValueError, match="must write elsewhere"):
+        rebuild.load_registry(spark, empty_dir, f"{empty_dir}/")
+
+
 def test_loading_again_gives_the_same_tables_and_accounts_for_every_row(
     spark, awkward_dir, rebuilt, expected
 ):

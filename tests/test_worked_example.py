@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from roadledger.plans.audits import integrity_audit
 from roadledger.plans.rebuild import rebuild_and_publish
 from roadledger.plans.scores import running_score
 from roadledger.registry.loaders import admit_thefts
@@ -135,6 +136,10 @@ def test_every_row_is_accepted(registry):
     assert all(registry.read(f"{feed.name}_quarantine").isEmpty() for feed in FEEDS)
 
 
+def test_the_loaded_tables_break_no_rule(spark, registry):
+    assert integrity_audit(spark, registry.root).where("violations > 0").isEmpty()
+
+
 @pytest.mark.parametrize("table", OUTPUTS)
 def test_output(registry, table):
     assert_rows(registry.read(table), OUTPUTS[table])
