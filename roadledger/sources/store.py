@@ -9,13 +9,15 @@ then names the folders that make up each table:
     _commits/2.json
 
 A job that fails before that file appears has changed nothing. The same file records how far each
-job has come, which is how a restart knows what to skip. A store has one writer at a time.
+job has come, which is how a restart knows what to skip. Only one `Store` object may write to a
+folder at a time, but the streams of one application can share that object.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
@@ -103,6 +105,7 @@ class Store:
         self._tables: dict[str, _Listing] = {}
         self._progress: dict[str, int] = {}
         self._last_ids: dict[str, tuple[set[str], int | None]] = {}
+        self._turn = threading.RLock()
         self.version = self._latest_version()
         if self.version:
             state = json.loads(self._log.read_text(f"{self.version}.json"))
@@ -158,23 +161,28 @@ class Store:
             for table, change in changes.items()
             if not isinstance(change, Drop)
         }
-        written = dict(zip(writes, side_by_side(self.spark, writes.values())))
-        untouched = {table: old for table, old in self._tables.items() if table not in changes}
-        self._publish(untouched | written, self._progress | dict(progress or {}))
-        _logger.info("commit %d of %s changed %s", self.version, self.root, ", ".join(changes))
+        with self._turn:
+            written = dict(zip(writes, side_by_side(self.spark, writes.values())))
+            untouched = {table: old for table, old in self._tables.items() if table not in changes}
+            self._publish(untouched | written, self._progress | dict(progress or {}))
+            _logger.info("commit %d of %s changed %s", self.version, self.root, ", ".join(changes))
 
     def commit_once(self, job: str, step: int, prepare: Callable[[], Changes]) -> bool:
-        """Prepare and commit a numbered step of a job, unless the job is already past it."""
-        done = self.progress(job)
-        if done is not None and step <= done:
-            return False
-        with scratch_scope():
-            self.commit(prepare(), {job: step})
-        return True
+        """Prepare and commit a numbered step of a job, unless the job is already past it.
+
+        Jobs that share this object take turns, so nothing changes between preparing and committing.
+        """
+        with self._turn, scratch_scope():
+            done = self.progress(job)
+            is_new = done is None or step > done
+            if is_new:
+                self.commit(prepare(), {job: step})
+        return is_new
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small commits have scattered over folders."""
-        self.commit({table: Replace(self.read(table).hint("rebalance"))})
+        with self._turn:
+            self.commit({table: Replace(self.read(table).hint("rebalance"))})
 
     def folders(self, table: str) -> list[str]:
         """The folders that the table now uses. Its others are superseded or were never committed.

@@ -41,8 +41,9 @@ class Inbox:
         self.stream = read_stream(store.spark, self._relation, str(self._folder))
 
     def deliver(self, rows):
-        file = self._folder / f"{next(self._numbers)}.parquet"
-        pq.write_table(arrow_table(rows, self._relation.schema), file)
+        draft = self._folder.with_suffix(".draft")
+        pq.write_table(arrow_table(rows, self._relation.schema), draft)
+        draft.rename(self._folder / f"{next(self._numbers)}.parquet")
 
 
 def catch_up(job, *inputs, store):
@@ -163,6 +164,27 @@ def test_overlapping_batches_end_like_a_single_load(spark, awkward_dir, tmp_path
     assert_matches_sql(store.read(f"{feed}_receipt"), awkward_dir, sql)
 
 
+def test_streams_share_a_store_and_see_each_others_rows(spark, empty_dir, store):
+    store = working_copy(DataFolder(spark, empty_dir), store.root, "person", "fine", "ban")
+    newcomers, fines = Inbox(store, "person_feed"), Inbox(store, "penalty_feed")
+    running = [
+        intake.ingest_people(newcomers.stream, store),
+        intake.ingest_penalties(fines.stream, store),
+    ]
+    try:
+        newcomers.deliver(as_feed([person(0, score=9)]))
+        running[0].processAllAvailable()
+        newcomers.deliver(as_feed([person(1)], first_seq=2))
+        fines.deliver(as_feed([penalty(0, 2)]))
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    scores = Store(spark, store.root).read("score")
+    assert_rows(scores, [(person_id(0), 11, 1, 1, 1), (person_id(1), 0, 0, 0, None)])
+
+
 def test_a_straggler_replaces_a_streamed_vehicle_but_never_a_stored_one(spark, store, people):
     stored = frame(spark, [vehicle(0)], "vehicle")
     store.commit({"person": Replace(people), "vehicle": Replace(stored)})
