@@ -34,7 +34,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, member: str, key
     start = sources.select(member, F.lit(0), member).toDF("member", "hops", "source")
     levels = [materialize(start.distinct())]
     while True:
-        further = _next_levels(links, levels[-1])
+        further = _next_levels(links, levels[-1], len(levels))
         levels += further
         if len(further) < STEPS_PER_PRUNING:
             break
@@ -45,17 +45,17 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, member: str, key
     return union_all(levels).withColumnRenamed("member", member)
 
 
-def _next_levels(links: DataFrame, frontier: DataFrame) -> list[DataFrame]:
+def _next_levels(links: DataFrame, frontier: DataFrame, first_hops: int) -> list[DataFrame]:
     """Up to `STEPS_PER_PRUNING` levels beyond the frontier. No link leads behind the frontier."""
-    nearest = [F.min("hops").alias("hops"), F.min("source").alias("source")]
+    fewest, lowest = F.min("hops").alias("hops"), F.min("source").alias("source")
     levels = [frontier]
     with repeated_joins(links, "member") as keys_of, repeated_joins(links, "key") as members_of:
-        for _ in range(STEPS_PER_PRUNING):
-            keys = keys_of(levels[-1]).groupBy("key").agg(*nearest)
-            reached = members_of(keys).groupBy("member").agg(*nearest)
+        for hops in range(first_hops, first_hops + STEPS_PER_PRUNING):
+            keys = keys_of(levels[-1]).groupBy("key").agg(lowest)
+            reached = members_of(keys).withColumn("hops", F.lit(hops))
             # Links have no direction, so a member seen before is in one of the last two levels.
-            unseen = reached.join(union_all(levels[-2:]), "member", "left_anti")
-            level = materialize(unseen.withColumn("hops", F.col("hops") + 1))
+            nearest = union_all([reached, *levels[-2:]]).groupBy("member").agg(fewest, lowest)
+            level = materialize(nearest.where(F.col("hops") == hops))
             if level.isEmpty():
                 break
             levels.append(level)
