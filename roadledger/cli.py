@@ -47,6 +47,7 @@ def parse_settings(job: Job, settings: Sequence[str]) -> dict[str, Any]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. The arguments default to those of the process."""
     parser = _parser()
     options = parser.parse_args(argv)
     match options.command:

@@ -33,10 +33,12 @@ _PARTS = "_parts"
 
 
 def min_slice_rows(spark: SparkSession) -> int:
+    """The fewest rows that a slice has in this session."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
 def slice_count(spark: SparkSession) -> int:
+    """The most slices that an input is divided into in this session."""
     return min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
 
 

@@ -68,6 +68,7 @@ def theft_measures() -> list[Column]:
 
 
 def with_officer_names(person: DataFrame, per_officer: DataFrame) -> DataFrame:
+    """Put each known officer's `person_id` and names in place of `officer_id`."""
     return names(person).join(per_officer.withColumnRenamed("officer_id", "person_id"), "person_id")
 
 

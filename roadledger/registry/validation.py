@@ -87,6 +87,7 @@ def converted(field: Field) -> Column:
 
 
 def conversion_failed(field: Field) -> Column:
+    """Whether the field has text that doesn't convert."""
     return F.isnotnull(received(field)) & F.isnull(converted(field))
 
 
@@ -117,10 +118,12 @@ def rules(relation: Relation) -> list[Rule]:
 
 
 def is_present(column: str) -> Column:
+    """Whether the column is neither null nor empty. It needn't convert."""
     return F.isnotnull(empty_to_null(F.col(column).cast("string")))
 
 
 def breaks_subtype(subtype: Subtype) -> Column:
+    """Whether a row lacks a column that its type must have, or has one that it mustn't."""
     kind, present = F.col(subtype.type_column), [is_present(name) for name in subtype.columns]
     lacks_some = (kind == subtype.having) & ~reduce(and_, present)
     return lacks_some | ((kind == subtype.lacking) & reduce(or_, present))
@@ -134,6 +137,7 @@ def foreign_keys(rows: DataFrame, feed: Feed, parent: str) -> DataFrame:
 
 
 def parents_of(feed: Feed) -> list[str]:
+    """The tables that the feed's foreign keys name."""
     return sorted({field.parent for field in feed.fields if field.parent})
 
 

@@ -15,6 +15,7 @@ def number(text: str) -> str:
 
 
 def date(text: str) -> str:
+    """The date, if the text is exactly YYYY-MM-DD and that day exists."""
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
         AND {text} >= '0001' THEN TRY_CAST({text} AS DATE) END"""
 

@@ -79,6 +79,7 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize the rows and count them, which reads none of the copy's columns."""
     stored = materialize(rows)
     return stored, stored.count()
 
