@@ -3,19 +3,25 @@
 In each pass, every node merges into the node of its neighbourhood that has the lowest hash. With a
 new hash for each pass, any graph loses a constant share of its nodes, so even a long chain needs
 only a logarithmic number of passes, each over fewer edges than the last (Bögeholz, Brand and
-Todor, "In-database connected component analysis", ICDE 2020).
+Todor, "In-database connected component analysis", ICDE 2020). Passes go on until no edge is left.
+
+As in a partial aggregation, a task first combines the edges that it happens to read together: the
+neighbourhood is everything that those edges connect.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.skew import min_slice_rows, salted_join
-from roadledger.runtime.scratch import materialize, materialize_counted, materialize_result
+from roadledger.operators.skew import salted_join, task_rows
+from roadledger.runtime.scratch import materialize, materialize_result
+from roadledger.runtime.workers import regrouped, ship_library
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,11 +55,9 @@ def _contract_and_label(edges: DataFrame) -> DataFrame:
     for seed in count():
         merged_into = materialize(_lowest_neighbours(edges, seed))
         levels.append(merged_into)
-        edges, remaining = materialize_counted(_contract(edges, merged_into))
-        if remaining <= min_slice_rows(edges.sparkSession):
+        edges = materialize(_contract(edges, merged_into))
+        if edges.isEmpty():
             break
-    if remaining:
-        levels.append(_label_remainder(edges))
 
     labels = levels.pop()
     for level in reversed(levels):
@@ -65,9 +69,36 @@ def _contract_and_label(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
-    return ends.groupBy("node").agg(F.min("lower")["id"].alias("component"))
+    ship_library(edges.sparkSession)
+    most_edges = task_rows(edges.sparkSession)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_lowest_connected, regrouped(batches, most_edges))
+
+    hashed = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in "ab"))
+    kind = edges.schema["a"].dataType.simpleString()
+    offers = hashed.mapInArrow(combine, f"node {kind}, lower {kind}, hash long")
+    return offers.groupBy("node").agg(F.min(F.struct("hash", "lower"))["lower"].alias("component"))
+
+
+def _lowest_connected(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """For each node of (a, b, hash of a, hash of b), the connected node with the lowest hash."""
+    ends = pa.concat_arrays(edges.columns[:2]).dictionary_encode()
+    places = ends.indices.to_numpy()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[places] = np.concatenate(edges.columns[2:])
+    by_hash = np.argsort(hashes)
+    a, b = np.argsort(by_hash)[places].reshape(2, -1)
+
+    lowest = np.arange(len(hashes))
+    while (lowest[a] != lowest[b]).any():
+        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    nodes = ends.dictionary.take(by_hash)
+    return pa.record_batch(
+        {"node": nodes, "lower": nodes.take(lowest), "hash": hashes[by_hash][lowest]}
+    )
 
 
 def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
@@ -78,24 +109,3 @@ def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish once at most one slice of edges is left, where more passes would only add latency."""
-
-    def union_find(table: pa.Table) -> pa.Table:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for a, b in zip(table["a"].to_pylist(), table["b"].to_pylist()):
-            parent[root(a)] = root(b)
-        nodes, kind = list(parent), table["a"].type
-        labels = [root(node) for node in nodes]
-        return pa.table({"node": pa.array(nodes, kind), "component": pa.array(labels, kind)})
-
-    return edges.groupBy().applyInArrow(union_find, edges.toDF("node", "component").schema)

@@ -26,6 +26,7 @@ DEFAULT_SLICE_ROWS = 20_000
 MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
+SLICES_IN_MEMORY = 16
 
 HOT_KEY = "_hot"
 SALT = "_salt"
@@ -37,6 +38,11 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The most narrow rows that Python code in a task holds at a time in this session."""
+    return SLICES_IN_MEMORY * min_slice_rows(spark)
+
+
 def slice_count(spark: SparkSession) -> int:
     """The most slices that an input is divided into in this session."""
     return min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))

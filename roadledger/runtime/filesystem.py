@@ -19,26 +19,37 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._at("")).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
 
+    def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free. Nothing is ever overwritten."""
         if self.exists(target):
