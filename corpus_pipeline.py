@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
-return the columns of `documents`. `run` stores each result in the shared scratch space and reads it
-again, so a lost executor repeats no more than its own tasks of one stage.
+Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
+last return the columns of `documents`. `run` stores each result in the shared scratch space and
+reads it again, so a lost executor repeats no more than its own tasks of one stage.
 """
 
 from __future__ import annotations

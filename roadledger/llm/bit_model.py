@@ -58,7 +58,8 @@ class Mixer:
     Attributes:
         weights: By predictor and gate. The gate tells how far the word has come, and how often the
             two longest contexts have been seen.
-        corrections: The adaptive map: log-odds to add, by the byte's bits so far and the mixed odds.
+        corrections: The adaptive map: log-odds to add, by the byte's bits so far and the mixed
+            odds.
     """
 
     weights: np.ndarray

@@ -88,12 +88,16 @@ def dearest_configuration(
     return taken
 
 
-def round_solution(solution: Counter[Configuration], histogram: np.ndarray) -> Counter[Configuration]:
+def round_solution(
+    solution: Counter[Configuration], histogram: np.ndarray
+) -> Counter[Configuration]:
     """Round every amount down, and give the pieces that this leaves over their best fit."""
     capacity, left = len(histogram) - 1, histogram.copy()
     groups = []
     for configuration, amount in solution.items():
-        sequences = min(int(amount + 1e-6), *(int(left[n]) // pieces for n, pieces in configuration))
+        sequences = min(
+            int(amount + 1e-6), *(int(left[n]) // pieces for n, pieces in configuration)
+        )
         for length, pieces in configuration:
             left[length] -= sequences * pieces
         if sequences:
@@ -133,9 +137,10 @@ def _sweep(histogram: np.ndarray, opening_prices: np.ndarray) -> Counter[Configu
 def _offer(
     lengths: np.ndarray, token_prices: np.ndarray, capacity: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Partial pricing: the dearest lengths, random ones, and those that fill up beside the dearest."""
-    dearest = np.argpartition(-token_prices, min(_PRICED_LENGTHS, len(lengths) - 1))[:_PRICED_LENGTHS]
-    others = random.choice(len(lengths), min(_PRICED_LENGTHS, len(lengths)), replace=False)
+    """Partial pricing: the dearest lengths, random ones, and those that complete them."""
+    count = min(_PRICED_LENGTHS, len(lengths))
+    dearest = np.argpartition(-token_prices, count - 1)[:count]
+    others = random.choice(len(lengths), count, replace=False)
     room = capacity - lengths[token_prices.argmax()]
     gaps = np.concatenate([capacity - lengths[dearest], room - lengths[others]])
     fillers = np.searchsorted(lengths, gaps, side="right") - 1
@@ -143,10 +148,10 @@ def _offer(
 
 
 def _fit_best(groups: list[tuple], length: int, count: int, capacity: int) -> None:
-    """Add pieces of one length to the fullest sequences with room, a group of equal ones at a time."""
+    """Add pieces of one length to the fullest sequences with room, equal ones together."""
     while count:
-        at = bisect_left(groups, (length,))
-        room, configuration, sequences = groups.pop(at) if at < len(groups) else (capacity, (), count)
+        at, new = bisect_left(groups, (length,)), (capacity, (), count)
+        room, configuration, sequences = groups.pop(at) if at < len(groups) else new
         each = min(room // length, count)
         filled = min(sequences, count // each)
         grown = Counter(dict(configuration)) + Counter({length: each})

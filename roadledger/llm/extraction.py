@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import groupby, islice
+from itertools import groupby, islice, starmap
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -41,8 +41,8 @@ def infer_wrappers(pages: DataFrame, max_patterns: int = 1000) -> DataFrame:
     Pages with a null or malformed `url` share the empty host, and null `html` is an empty page.
 
     Args:
-        max_patterns: The size of a wrapper. Beyond it the rarest parts are forgotten, and their text
-            is then judged as that of a slot.
+        max_patterns: The size of a wrapper. Beyond it the rarest parts are forgotten, and their
+            text is then judged as that of a slot.
     """
     ship_library(pages.sparkSession)
     hosted = pages.select(host_of(F.col("url")), "html")
@@ -56,8 +56,8 @@ def infer_wrappers(pages: DataFrame, max_patterns: int = 1000) -> DataFrame:
 def extract_text(pages: DataFrame, site_wrappers: DataFrame) -> DataFrame:
     """Add `text`, the page's article, and `n_chars`, its length in code points.
 
-    Every row is extracted from its whole `html`. Without an article, as for null `html`, the text is
-    empty. A page whose host has no wrapper is judged by its own markup.
+    Every row is extracted from its whole `html`. Without an article, as for null `html`, the text
+    is empty. A page whose host has no wrapper is judged by its own markup.
     """
     ship_library(pages.sparkSession)
     host, wrapper = unused_name(pages, "_host"), unused_name(pages, "_wrapper")
@@ -78,7 +78,8 @@ def _infer(batches: Iterator[pa.RecordBatch], max_patterns: int) -> Iterator[pa.
         for hosts, pages in (batch.columns for batch in batches):
             for host, html in zip(_strings(hosts), _strings(pages)):
                 page = wrappers.pattern_of(parse(html))
-                recent[host] = _absorb(recent.pop(host), page, max_patterns) if host in recent else page
+                known = recent.pop(host, None)
+                recent[host] = _absorb(known, page, max_patterns) if known else page
                 if len(recent) > _HOSTS_IN_MEMORY:
                     oldest = next(iter(recent))
                     yield oldest, part, recent.pop(oldest)
@@ -109,10 +110,11 @@ def _absorb(wrapper: Pattern, page: Pattern, max_patterns: int) -> Pattern:
 def _as_batches(
     found: Iterable[tuple[str, int, Pattern]], max_patterns: int
 ) -> Iterator[pa.RecordBatch]:
-    rows = (
-        {"host": host, "part": part, "wrapper": wrappers.dumps(wrappers.prune(wrapper, max_patterns))}
-        for host, part, wrapper in found
-    )
+    def row(host: str, part: int, wrapper: Pattern) -> dict:
+        text = wrappers.dumps(wrappers.prune(wrapper, max_patterns))
+        return {"host": host, "part": part, "wrapper": text}
+
+    rows = starmap(row, found)
     while some := list(islice(rows, _HOSTS_IN_MEMORY)):
         yield pa.RecordBatch.from_pylist(some)
 
@@ -120,7 +122,9 @@ def _as_batches(
 def _main_texts(pages: pa.Array, site_wrappers: pa.Array) -> pa.Array:
     load = lru_cache(_HOSTS_IN_MEMORY)(wrappers.loads)
     pairs = zip(_strings(pages), _strings(site_wrappers))
-    return pa.array([main_text(html, load(text) if text else None) for html, text in pairs], pa.string())
+    return pa.array(
+        [main_text(html, load(text) if text else None) for html, text in pairs], pa.string()
+    )
 
 
 def _strings(values: pa.Array) -> Iterator[str]:

@@ -111,7 +111,7 @@ def _examples(texts: pa.Array, min_examples: int) -> tuple[np.ndarray, list[np.n
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every feature of every text, with the text's number. Case and outer punctuation are ignored."""
+    """Every text's number with each of its features, ignoring case and outer punctuation."""
     words = Words.of(texts)
     words = words.respelt(pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION))
     hashes, owners, features = words.hashes(), [], []

@@ -82,7 +82,9 @@ def find_components(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A null or wordless text is linked with nothing. Every row is a document of its own, also if its
     id is repeated. A null id takes part but names no component, unless that has no other id.
     """
-    return _labelled(docs, similarity).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    return _labelled(docs, similarity).select(
+        "doc_id", F.col("n").alias("n_shingles"), "component_id"
+    )
 
 
 def find_links(
@@ -90,8 +92,9 @@ def find_links(
 ) -> tuple[DataFrame, DataFrame]:
     """The whole join, as members and links.
 
-    Members give each row's `doc_id`, `n_shingles`, `set_id`, and `n_links` to other documents. Links
-    are the pairs (`a`, `b`) of different linked sets, each once. Wordless texts have no `set_id`.
+    Members give each row's `doc_id`, `n_shingles`, `set_id`, and `n_links` to other documents.
+    Links are the pairs (`a`, `b`) of different linked sets, each once. Wordless texts have no
+    `set_id`.
     """
     members = _describe(docs, similarity)
     links = materialize_result(docs.sparkSession, lambda: _links(docs, members, similarity, False))
@@ -143,7 +146,9 @@ def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(described.drop("text"))
 
 
-def _links(docs: DataFrame, members: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+def _links(
+    docs: DataFrame, members: DataFrame, similarity: Similarity, spanning: bool
+) -> DataFrame:
     """All links (`a`, `b`) between sets, or with `spanning` enough to give the same components."""
     contenders = _with_ids(docs.select("doc_id", "text"), _contender_ids(docs, members, similarity))
     sets = materialize_result(docs.sparkSession, lambda: _with_prefixes(contenders, similarity))
@@ -299,7 +304,9 @@ def _with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _size_bounds() -> list[Column]:
-    return [F.min("n").alias("min_n"), F.max("reach").alias("max_reach"), F.count("*").alias("members")]
+    return [
+        F.min("n").alias("min_n"), F.max("reach").alias("max_reach"), F.count("*").alias("members")
+    ]
 
 
 def _within_bounds() -> Column:

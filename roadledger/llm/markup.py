@@ -36,8 +36,8 @@ _FURNITURE_NAMES = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
     disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply search share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    pagination popup promo recommended related replies reply search share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 # Class names that begin so describe a state or a subject, and not what the element is.

@@ -127,7 +127,7 @@ def _rounded_up(rated: DataFrame, most_members: int, seed: int) -> DataFrame:
 
 
 def _duels(queue: Column) -> Column:
-    """Let each unit duel with the one still undecided. Gives that `holder`, and the ids that `won`."""
+    """Let each unit duel with the undecided one. Gives that `holder` and the ids that `won`."""
 
     def duel(state: Column, entry: Column) -> Column:
         holder, rival = state["holder"], entry["unit"]

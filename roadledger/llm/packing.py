@@ -41,7 +41,9 @@ def cut_pieces(
 
     def encode(texts: pa.Array) -> Columns:
         encoded = encoder_for(tokenizer.value).encode(texts, end_id)
-        return {"cut": [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]}
+        return {
+            "cut": [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
+        }
 
     encoded = docs.select("doc_id", text_struct(docs.sparkSession, encode, "cut array<binary>"))
     pieces = encoded.toDF("doc_id", "ids").select("doc_id", F.posexplode("ids.cut"))
@@ -65,17 +67,21 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     runs = pieces.sparkSession.createDataFrame(_runs(plan_sequences(_histogram(stored, capacity))))
     ranked = OrderedGroups.of(stored, keys[:1], keys[1:]).annotate(rank=position()).rows
     # The number of runs is bounded by the solver's steps, a few for each token of capacity.
-    slotted = ranked.join(F.broadcast(runs), "length").where("rank BETWEEN first_rank AND last_rank")
+    slotted = ranked.join(F.broadcast(runs), "length").where(
+        "rank BETWEEN first_rank AND last_rank"
+    )
     slot = F.struct(
         F.expr("first_sequence + (rank - first_rank) DIV each").alias("sequence_id"),
         F.expr("first_offset + (rank - first_rank) % each * length").alias("offset"),
     )
     own = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return slotted.withColumn("slot", slot).select(*(F.col("row")[n].alias(n) for n in own), "slot.*")
+    return slotted.withColumn("slot", slot).select(
+        *(F.col("row")[n].alias(n) for n in own), "slot.*"
+    )
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `ids`, and the `doc_ids` and `offsets` of its pieces in order."""
+    """One row per `sequence_id`: its `ids`, and the `doc_ids` and `offsets` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         placed.groupBy("sequence_id")

@@ -13,7 +13,9 @@ _RANGE, _CARRIED = "_range", "_carried"
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def with_sums_before(rows: DataFrame, order: Sequence[str | Column], **amounts: Column) -> DataFrame:
+def with_sums_before(
+    rows: DataFrame, order: Sequence[str | Column], **amounts: Column
+) -> DataFrame:
     """Add, for each amount, its sum over the rows that come earlier in the unique `order`.
 
     The rows are cut into ranges, and stored so that every later task sees the same cuts. What is
@@ -21,7 +23,9 @@ def with_sums_before(rows: DataFrame, order: Sequence[str | Column], **amounts:
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
     earlier_ranges = Window.orderBy(_RANGE).rowsBetween(*_BEFORE)
-    carried = [F.sum(F.sum(value)).over(earlier_ranges).alias(name) for name, value in amounts.items()]
+    carried = [
+        F.sum(F.sum(value)).over(earlier_ranges).alias(name) for name, value in amounts.items()
+    ]
     carries = ranged.groupBy(_RANGE).agg(F.struct(*carried).alias(_CARRIED))
     earlier_rows = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(*_BEFORE)
     sums = {

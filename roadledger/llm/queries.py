@@ -99,13 +99,15 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ftrl.SparseModel:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mixture of the corpus's own size takes from every document."""
-    planned = mixing.plan_mix(read_documents(spark, data_dir), mixing.cyclic_weights(SOURCE_WEIGHTS))
+    planned = mixing.plan_mix(
+        read_documents(spark, data_dir), mixing.cyclic_weights(SOURCE_WEIGHTS)
+    )
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict. The list's verdicts are the labels from which the other rules are mined."""
+    """Every page's verdict. The list's verdicts are the labels from which rules are mined."""
     pages = read_pages(spark, data_dir).select("page_id", "url")
     mined = url_rules.mine_rules(url_rules.apply_list(pages, URL_LIST))
     return url_rules.judge_urls(pages, URL_LIST, mined).drop("url")

@@ -19,7 +19,8 @@ lines AS (
     SELECT *, list_filter(string_split(text, chr(10)),
         lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS worded
     FROM split)
-SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
+SELECT doc_id, len(words) AS n_words,
+    length(coalesce(array_to_string(words, ''), '')) AS word_chars,
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
     len(worded) - len(list_distinct(worded)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed

@@ -50,7 +50,9 @@ def with_sketches(docs: DataFrame, scale: int = 8, shingle_words: int = 5) -> Da
 
 def as_text(sketch: Column) -> Column:
     """The sketch as a string, with 16 hexadecimal digits per hash."""
-    return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    return F.lower(
+        F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), "")
+    )
 
 
 def merged(first: Column, second: Column) -> Column:

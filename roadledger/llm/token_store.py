@@ -128,8 +128,8 @@ def read_tokens(spark: SparkSession, folder: str, where: Column | None = None) -
     """The stored documents: `doc_id`, `start` (the ids before it) and `ids`.
 
     `ids` holds little-endian unsigned 32-bit integers. `where` is a condition on the index, and
-    only the frames of the documents that meet it are read. A dictionary or shard that doesn't belong
-    to the store, or a damaged frame, fails the read.
+    only the frames of the documents that meet it are read. A dictionary or shard that doesn't
+    belong to the store, or a damaged frame, fails the read.
     """
     ship_library(spark)
     source = Folder(spark, folder)

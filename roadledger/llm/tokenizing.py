@@ -75,7 +75,7 @@ class Encoder:
     def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
         ids = []
         for start in range(0, len(texts), _PIECES_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _PIECES_PER_CALL]]
+            some = [t.decode(errors="replace") for t in texts[start : start + _PIECES_PER_CALL]]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
         return ids
@@ -102,7 +102,7 @@ class Encoder:
 
 
 def _cut(texts: list[bytes], starts_word: np.ndarray) -> tuple[pa.Array, list[int]]:
-    """The pieces of all texts, and the number of each text's first piece followed by their count."""
+    """The pieces of all texts, and where each text's pieces begin and end among them."""
     joined = b"".join(texts)
     data = np.frombuffer(joined, np.uint8)
     text_starts = offsets_of(np.fromiter(map(len, texts), np.int64))

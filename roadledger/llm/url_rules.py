@@ -44,7 +44,7 @@ class ListedRule:
 
 
 def host_of(url: Column) -> Column:
-    """From the first `://` to the next `/`, `?` or `#`, A-Z in lower case. Empty if there is none."""
+    """From the first `://` to the next `/`, `?` or `#`, A-Z in lower case. Else empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -121,7 +121,9 @@ def mine_rules(
     itemsets = miner.fit(rows.where(is_blocked)).freqItemsets
     frequent = materialize(itemsets.select(F.sort_array("items"), "freq").toDF("tokens", "support"))
     allowed = rows.where(~is_blocked).groupBy("basket").count()
-    against = _matches(allowed, frequent).groupBy("rule.tokens").agg(F.sum("count").alias("against"))
+    against = _matches(allowed, frequent).groupBy("rule.tokens").agg(
+        F.sum("count").alias("against")
+    )
     confidence = F.col("support") / (F.col("support") + F.zeroifnull("against"))
     rated = frequent.join(against, "tokens", "left").withColumn("confidence", confidence)
     confident = materialize(rated.where(F.col("confidence") >= min_confidence).drop("against"))

@@ -35,7 +35,8 @@ class Words:
         lists = pc.ascii_split_whitespace(texts)
         encoded = lists.flatten().dictionary_encode()
         owners = pc.list_parent_indices(lists).to_numpy()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), owners).respelt(encoded.dictionary)
+        with_empty = cls(encoded.dictionary, encoded.indices.to_numpy(), owners)
+        return with_empty.respelt(encoded.dictionary)
 
     def respelt(self, vocabulary: pa.Array) -> Words:
         """The same words with a new spelling for each entry. Those that become empty go."""

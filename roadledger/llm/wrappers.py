@@ -96,7 +96,9 @@ def generalize(wrapper: Pattern, other: Pattern) -> Pattern:
     return wrapper
 
 
-def align(ours: list[Pattern], theirs: list[Pattern]) -> list[tuple[Pattern | None, Pattern | None]]:
+def align(
+    ours: list[Pattern], theirs: list[Pattern]
+) -> list[tuple[Pattern | None, Pattern | None]]:
     """Pair up two sequences in order. What only one of them has is paired with None."""
     if [item.lead for item in ours] == [item.lead for item in theirs]:
         return list(zip(ours, theirs))

@@ -77,7 +77,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def write_corpus(folder: Path, documents=(), pages=(), labels=()) -> str:
-    tables = {"documents": (documents, DOCUMENTS), "pages": (pages, PAGES), "labels": (labels, LABELS)}
+    tables = {
+        "documents": (documents, DOCUMENTS), "pages": (pages, PAGES), "labels": (labels, LABELS)
+    }
     for name, (rows, schema) in tables.items():
         pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
     return str(folder)

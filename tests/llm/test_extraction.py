@@ -15,22 +15,30 @@ from tests.compare import assert_rows, rows_of, sql_rows
 from tests.llm.samples import frame, prose, with_clashing_columns
 
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1>{menu}</header><main><article><header><h1>{title}</h1></header>
+    "semantic": """
+        <header><h1>Site</h1>{menu}</header><main><article><header><h1>{title}</h1></header>
         {first}<div class="ad">{noise}</div><aside>{noise}</aside>{rest}<footer>{noise}</footer>
         <section id="comments">{comments}</section></article></main><footer>{noise}</footer>""",
-    "named": """<div id="header">{menu}</div>{notice}<div class="layout has-sidebar"><div class="post">
-        <h1>{title}</h1><div class="entry">{first}{rest}</div></div><div class="sidebar"><p>{noise}</p>
-        </div></div><div class="comment-list">{comments}</div>""",
-    "meaningless": """<div class="q1">{menu}</div>{notice}<div class="zx"><h1>{title}</h1>{first}
+    "named": """
+        <div id="header">{menu}</div>{notice}<div class="layout has-sidebar"><div class="post">
+        <h1>{title}</h1><div class="entry">{first}{rest}</div></div>
+        <div class="sidebar"><p>{noise}</p></div></div>
+        <div class="comment-list">{comments}</div>""",
+    "meaningless": """
+        <div class="q1">{menu}</div>{notice}<div class="zx"><h1>{title}</h1>{first}
         <div class="k">Join our club today and never miss a story.</div>{rest}{menu}</div>
         <div class="w">{comments}</div><div class="e">{noise}</div>""",
-    "bare": """<div>{menu}</div><div><div><h1>{title}</h1>{first}{rest}</div><div><p>{noise}</p></div>
+    "bare": """
+        <div>{menu}</div><div><div><h1>{title}</h1>{first}{rest}</div><div><p>{noise}</p></div>
         </div><div>{comments}</div><div><p>{legal}</p></div>""",
-    "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{noise}<tr><td>{legal}
+    "table": """
+        <form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{noise}<tr><td>{legal}
         </table></form>""",
-    "sections": """{menu}<div><h1>{title}</h1><section>{first}</section><section>{rest}</section></div>
+    "sections": """
+        {menu}<div><h1>{title}</h1><section>{first}</section><section>{rest}</section></div>
         <div>{legal}</div>""",
-    "subtitled": """<div><h1>Site</h1>{menu}</div><div class="c"><h2>{title}</h2>{first}{rest}</div>
+    "subtitled": """
+        <div><h1>Site</h1>{menu}</div><div class="c"><h2>{title}</h2>{first}{rest}</div>
         <div class="d">{comments}</div><div><p>{legal}</p></div>""",
 }
 
@@ -47,10 +55,14 @@ def page_in(layout, seed):
         title=title,
         first=f"<p>{paragraphs[0]}</p>",
         rest="".join(f"<p>{paragraph}" for paragraph in paragraphs[1:]),
-        menu="<ul>" + "".join(f"<li><a href='/'>{text(2)}</a>" for _ in range(seed % 4 + 1)) + "</ul>",
+        menu="<ul>" + "".join(
+            f"<li><a href='/'>{text(2)}</a>" for _ in range(seed % 4 + 1)
+        ) + "</ul>",
         notice="<div class='n'>We are closed on Sunday.</div>" * (seed % 2),
         noise=text(40),
-        comments="".join(f"<div><h4>{text(2)}</h4><p>{text(24)}</p></div>" for _ in range(seed % 7)),
+        comments="".join(
+            f"<div><h4>{text(2)}</h4><p>{text(24)}</p></div>" for _ in range(seed % 7)
+        ),
         legal="Nothing here is advice. " * 40,
     )
     return page, " ".join([title, *paragraphs])
@@ -97,7 +109,7 @@ def test_a_site_of_one_page_or_its_copies(copies):
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<P>a&amp;b &lt;i&gt;\n\t&#x1F600;<br>un<b>bro</b>ken<P>1 < 2", "a&b <i> 😀 unbroken 1 < 2"),
+        ("<P>a&amp;b &lt;i&gt;\n\t&#x1F600;<br>un<b>bro</b>ken<P>1<2", "a&b <i> 😀 unbroken 1<2"),
         ("<title>t</title><script>x='</p><p>'</script><p title='a>b'>kept<!-- <p>no -->", "kept"),
         ("<p>see <a href=x>this page</a> for more</p><p hidden>no</p>", "see this page for more"),
         ("<p>one <span class=ad>no <span>no</span> no</span> two", "one two"),
@@ -115,7 +127,9 @@ def test_markup(page, text):
 
 def test_random_tag_soup_never_fails_and_wrappers_stay_bounded():
     random_ = random.Random(0)
-    parts = [f"<{end}{tag}>" for end in ("", "/") for tag in "div p li ul td a nav h1 article".split()]
+    parts = [
+        f"<{end}{tag}>" for end in ("", "/") for tag in "div p li ul td a nav h1 article".split()
+    ]
     pages = ["".join(random_.choices([*parts, *"abc<>&"], k=150)) for _ in range(200)]
     wrapper = wrappers.loads(wrappers.dumps(wrappers.prune(wrapper_of(*pages), 100)))
     assert len(list(wrapper.walk())) <= 100

@@ -19,7 +19,9 @@ def all_pairs(rows, similarity):
     sets = []
     for _, text in rows:
         own = words(text, lower=True)
-        sets.append({" ".join(own[at : at + width]) for at in range(max(len(own) - width, 0) + 1) if own})
+        sets.append(
+            {" ".join(own[at : at + width]) for at in range(max(len(own) - width, 0) + 1) if own}
+        )
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
@@ -43,7 +45,9 @@ def families(seed):
         text = list(random_.choice(texts[: random_.choice([6, len(texts)])]))
         for _ in range(random_.randrange(4)):
             at = random_.randrange(len(text))
-            text[at : at + random_.randrange(3)] = random_.choices(VOCABULARY[:3], k=random_.randrange(3))
+            text[at : at + random_.randrange(3)] = random_.choices(
+                VOCABULARY[:3], k=random_.randrange(3)
+            )
         texts.append(text)
     return list(zip(random_.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
 
@@ -64,22 +68,26 @@ def test_every_link_is_found_once(spark, monkeypatch):
     members, links = map(rows_of, jaccard.find_links(frame(spark, rows), similarity))
     pairs = [(rows[i][0], rows[j][0]) for i, j in all_pairs(rows, similarity)[1]]
     set_of = {doc_id: set_id for doc_id, _, set_id, _ in members}
-    between_sets = {tuple(sorted((set_of[a], set_of[b]))) for a, b in pairs if set_of[a] != set_of[b]}
+    between_sets = {
+        tuple(sorted((set_of[a], set_of[b]))) for a, b in pairs if set_of[a] != set_of[b]
+    }
     assert sorted(links) == sorted(between_sets)
     degrees = Counter(doc_id for pair in pairs for doc_id in pair)
     assert_rows([(row[0], row[3]) for row in members], [(i, degrees[i]) for i, _ in rows])
 
 
 def test_the_threshold_itself_links(spark):
-    rows = [(1, VOCABULARY[:23]), (2, VOCABULARY[:20]), (3, VOCABULARY[100:122]), (4, VOCABULARY[100:119])]
-    docs = frame(spark, [(doc_id, " ".join(own)) for doc_id, own in rows])
+    spans = {1: slice(23), 2: slice(20), 3: slice(100, 122), 4: slice(100, 119)}
+    docs = frame(spark, [(doc_id, " ".join(VOCABULARY[span])) for doc_id, span in spans.items()])
     found = jaccard.find_components(docs, Similarity(4, 0.85))
     assert_rows(found, [(1, 20, 1), (2, 17, 1), (3, 19, 3), (4, 16, 4)])
 
 
 def test_sample_corpus(spark, medium_dir):
     rows = sql_rows(medium_dir, "SELECT doc_id, text FROM documents")
-    assert_rows(queries.duplicate_groups(spark, medium_dir), expected_components(rows, Similarity(4, 0.85)))
+    assert_rows(
+        queries.duplicate_groups(spark, medium_dir), expected_components(rows, Similarity(4, 0.85))
+    )
 
 
 def test_unruly_rows(unruly, unruly_rows):

@@ -62,7 +62,9 @@ def test_counts_cover_every_partition_of_a_deep_tree(training, model, monkeypatc
 def test_a_model_of_nothing_gives_every_byte_eight_bits(spark, unruly, unruly_rows):
     blank = context_mixing.train_model(frame(spark, []), table_bits=10)
     scored = context_mixing.score_documents(unruly, blank)
-    assert [r[0] for r in rows_of(scored.select("bits_per_byte"))] == pytest.approx([8] * len(unruly_rows))
+    assert [
+        r[0] for r in rows_of(scored.select("bits_per_byte"))
+    ] == pytest.approx([8] * len(unruly_rows))
 
 
 def test_unruly_rows_get_finite_scores(unruly, unruly_rows):
@@ -77,10 +79,11 @@ def test_unigram_scores_are_the_same_however_much_is_broadcast(unruly, unruly_ro
     tokens = [(doc_id, [*words(text, lower=True), ""]) for doc_id, text in unruly_rows]
     counts = Counter(token for doc_id, own in tokens if doc_id in (3, 11, 14) for token in own)
     scale = counts.total() + len(counts) + 1
-    expected = [
-        (i, len(own), sum(t in counts for t in own), sum(math.log10((counts[t] + 1) / scale) for t in own))
-        for i, own in tokens
-    ]
+
+    def score(own):
+        return sum(math.log10((counts[token] + 1) / scale) for token in own)
+
+    expected = [(i, len(own), sum(t in counts for t in own), score(own)) for i, own in tokens]
     trained = unigram.count_tokens(unruly.where("doc_id IN (3, 11, 14)"))
     scored = unigram.score_documents(unruly, trained, max_frequent)
     assert_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score"), expected)

@@ -60,10 +60,14 @@ def test_a_deep_tree_gives_short_and_long_documents_the_same_chance(spark):
 
 
 def test_named_weights_and_the_rows_of_the_mixture(spark):
-    rows = [(i, "two words", "en", source, 9) for i, source in enumerate(["a", None, "b", "b", "b"])]
+    rows = [
+        (i, "two words", "en", source, 9) for i, source in enumerate(["a", None, "b", "b", "b"])
+    ]
     mixed = mix_sources(frame(spark, rows), named_weights({"a": 9, None: 1}))
     assert_rows(mixed, [rows[0]] * 3 + [rows[1]] * 2)
 
 
 def test_unruly_rows_of_one_source_are_taken_once_if_they_have_words(unruly):
-    assert_rows(mix_sources(unruly, cyclic_weights([1])), [r for r in rows_of(unruly) if words(r[1])])
+    assert_rows(
+        mix_sources(unruly, cyclic_weights([1])), [r for r in rows_of(unruly) if words(r[1])]
+    )

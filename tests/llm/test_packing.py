@@ -29,7 +29,9 @@ def expected_pieces(rows, capacity):
 
 def count_gapless_sequences(placed, capacity):
     sequences = defaultdict(list)
-    for sequence_id, offset, length in sorted(rows_of(placed.select("sequence_id", "offset", "length"))):
+    for sequence_id, offset, length in sorted(
+        rows_of(placed.select("sequence_id", "offset", "length"))
+    ):
         sequences[sequence_id].append((offset, length))
     for slots in sequences.values():
         offsets, lengths = zip(*slots)
@@ -41,7 +43,9 @@ def count_gapless_sequences(placed, capacity):
 def test_the_knapsack_is_exact():
     random = np.random.default_rng(0)
     for _ in range(100):
-        lengths, prices, most = random.integers(1, 31, 4), random.random(4), random.integers(1, 6, 4)
+        lengths, prices, most = random.integers(
+            1, 31, 4
+        ), random.random(4), random.integers(1, 6, 4)
         choices = [c for c in product(*(range(n + 1) for n in most)) if lengths @ c <= 30]
         taken = dearest_configuration(lengths, prices, most, 30)
         assert tuple(taken) in choices
@@ -75,7 +79,9 @@ def test_sample_corpus_needs_hardly_any_padding(spark, medium_dir):
 
 
 def test_unruly_rows_come_back_out_of_their_sequences(unruly, unruly_rows, tiny_slices):
-    placed = packing.place_pieces(packing.cut_pieces(unruly, tokenizer_file(WORD_LEVEL), 1, 256), 256)
+    placed = packing.place_pieces(
+        packing.cut_pieces(unruly, tokenizer_file(WORD_LEVEL), 1, 256), 256
+    )
     pieces = list(expected_pieces(unruly_rows, 256))
     assert_rows(placed.drop("sequence_id", "offset"), pieces)
     count_gapless_sequences(placed, 256)

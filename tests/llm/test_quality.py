@@ -13,7 +13,9 @@ GOOD = prose(random.Random(0), 96)
 
 FAILING = {
     "n_punctuation_lines": ["a fragment with no end", "BUY!! NOW!! CHEAP!!", "win$$$ big### now."],
-    "n_navigation_lines": ["Home | News | Local sport | Weather.", "Shop > Shoes > Red", "Read more…"],
+    "n_navigation_lines": [
+        "Home | News | Local sport | Weather.", "Shop > Shoes > Red", "Read more…"
+    ],
     "n_boilerplate_lines": ["All Rights Reserved.", "This site uses cookies.", GOOD.split("\n")[0]],
 }
 

@@ -60,7 +60,9 @@ def test_listed_url_rules(spark, request, folder):
 
 @pytest.mark.parametrize("job", [queries.source_mix, queries.fingerprints])
 def test_native_jobs_run_no_python(spark, small_dir, job):
-    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian", plan_of(job(spark, small_dir)))
+    assert not re.search(
+        "Python|Pandas|Arrow|ExistingRDD|Cartesian", plan_of(job(spark, small_dir))
+    )
 
 
 @pytest.mark.parametrize("job", [queries.quality_report, queries.toxicity_scores])

@@ -23,7 +23,9 @@ def evaluate(spark, compute, *texts):
 
 def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
     own = words(OTHER.lower())
-    windows = frame(spark, zip(*(own[i:] for i in range(5))), ", ".join(f"w{i} string" for i in range(5)))
+    windows = frame(
+        spark, zip(*(own[i:] for i in range(5))), ", ".join(f"w{i} string" for i in range(5))
+    )
     hashes = rows_of(windows.select(F.xxhash64(*map(F.xxhash64, windows.columns))))
     expected = sorted({value for (value,) in hashes if 0 <= value < 2**64 // 8})
     assert evaluate(spark, lambda sketch: sketch, OTHER) == expected

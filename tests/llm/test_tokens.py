@@ -38,7 +38,8 @@ def load(name=BYTE_LEVEL):
 def test_remembered_pieces_give_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", 50)
     random_ = random.Random(0)
-    parts = [*"   \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301..,,'!1Σé中😀", "'s", "the", "A", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301..,,'!1Σé中😀"]
+    parts += ["'s", "the", "A", "<|endoftext|>"]
     texts = ["".join(random_.choices(parts, k=random_.randrange(20))) for _ in range(5000)]
     encoder = Encoder(load(name))
     assert encoder.by_pieces
@@ -74,7 +75,9 @@ def test_unruly_rows_are_all_stored_without_gaps(spark, unruly, unruly_rows, tmp
     assert [row[1] for row in stored[1:]] == list(accumulate(len(r[2]) // 4 for r in stored[:-1]))
 
 
-def test_one_document_can_be_read_without_spark_and_the_dictionary_pays(spark, medium_dir, tmp_path):
+def test_one_document_can_be_read_without_spark_and_the_dictionary_pays(
+    spark, medium_dir, tmp_path
+):
     docs = read_documents(spark, medium_dir)
     write_tokens(docs, str(tmp_path), tokenizer_file(BYTE_LEVEL), end_id=2, shard_bytes=1)
     assert len(list(tmp_path.glob("shards/*.bin"))) > 1

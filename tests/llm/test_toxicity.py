@@ -14,16 +14,22 @@ from tests.llm.samples import VOCABULARY, frame, prose
 def model(spark):
     """One word is toxic, and so are two others if they stand in order with one word between."""
     random_ = random.Random(0)
-    endings = [("blarg", 1), ("snorf {} you", 1), ("you {} snorf", 0), ("snorf", 0), ("you", 0), ("", 0)]
+    endings = [
+        ("blarg", 1), ("snorf {} you", 1), ("you {} snorf", 0), ("snorf", 0), ("you", 0), ("", 0)
+    ]
     rows = [(i, *endings[i % 6]) for i in range(900)]
-    docs = [(i, f"{prose(random_, 40)} {end.format(random_.choice(VOCABULARY))}") for i, end, _ in rows]
+    docs = [
+        (i, f"{prose(random_, 40)} {end.format(random_.choice(VOCABULARY))}") for i, end, _ in rows
+    ]
     labels = frame(spark, [(i, None, toxic) for i, _, toxic in rows], LABELS)
     return toxicity.train_classifier(frame(spark, docs), labels, shard_bytes=100_000)
 
 
 def test_words_and_skip_grams_count_anywhere_in_a_text(spark, model):
     long = prose(random.Random(5), 300)
-    texts = {f"{long} BLARG!": 1, f"snorf unseen you {long}": 1, f"you unseen snorf {long}": 0, long: 0}
+    texts = {
+        f"{long} BLARG!": 1, f"snorf unseen you {long}": 1, f"you unseen snorf {long}": 0, long: 0
+    }
     scored = toxicity.score_documents(frame(spark, enumerate(texts)), model)
     assert_rows(scored.select("text", "predicted"), texts.items())
 
@@ -34,7 +40,9 @@ def test_the_model_is_sparse(model):
 
 def test_held_out_accuracy(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
-    pairs = rows_of(scored.join(read_labels(spark, large_dir), "doc_id").select("toxic", "predicted"))
+    pairs = rows_of(
+        scored.join(read_labels(spark, large_dir), "doc_id").select("toxic", "predicted")
+    )
     caught = pairs.count((1, 1))
     assert caught >= 0.8 * (caught + pairs.count((1, 0)))
     assert caught >= 0.95 * (caught + pairs.count((0, 1)))

@@ -18,7 +18,9 @@ def labelled_urls(spark):
         host = random_.choice(["news", "shop", "blog", "pills"])
         path = random_.sample(["free", "spins", "books", "sport"], 2)
         blocked = host == "pills" or set(path) == {"free", "spins"}
-        rows.append((f"http://{host}.test/{'-'.join(path)}/{number}", "block" if blocked else "allow"))
+        rows.append(
+            (f"http://{host}.test/{'-'.join(path)}/{number}", "block" if blocked else "allow")
+        )
     return frame(spark, rows, "url string, verdict string")
 
 
