@@ -12,17 +12,18 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ESTIMATE = "estimate"
 
 _HASHED_WEIGHTS = 2**16
 _MAX_ITERATIONS = 50
 _TOLERANCE = 1e-4
-_MOST_GROWTH = 10.0
 
 
 def estimate_probability(
@@ -54,9 +55,13 @@ def estimate_value(
 
 
 def estimate_count(
-    train: DataFrame, score: DataFrame, features: Sequence[str], label: str
+    train: DataFrame, score: DataFrame, features: Sequence[str], label: str, max_growth: float
 ) -> DataFrame:
-    """Add to `score` the expected count `label`, by Poisson regression on numeric features."""
+    """Add to `score` the expected count `label`, by Poisson regression on numeric features.
+
+    An estimate stops at `max_growth` times the highest count in `train`, since a trend that was
+    fitted to a sudden burst would grow beyond all measure.
+    """
     rows, highest = train.agg(F.count("*"), F.max(label)).first()
     if not highest:
         return score.withColumn(ESTIMATE, F.lit(0.0))
@@ -65,24 +70,34 @@ def estimate_count(
         family="poisson", labelCol=label, regParam=0.01 / rows, tol=_TOLERANCE
     )
     scored = learner.fit(assemble(train)).transform(assemble(score))
-    # A trend fitted to a sudden burst would otherwise grow beyond all measure.
-    expected = F.least("prediction", F.lit(_MOST_GROWTH * highest))
+    expected = F.least("prediction", F.lit(max_growth * highest))
     return scored.select(*score.columns, expected.alias(ESTIMATE))
 
 
+def sparse_vector(size: int, places: Column, values: Column) -> Column:
+    """An MLlib vector with these values at these ascending places.
+
+    Spark has no function that builds one, but it reads one from JSON without leaving the JVM.
+    """
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": places, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in parts.items())).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored)), schema)["vector"]
+
+
 def assign_clusters(rows: DataFrame, vector: str, clusters: int, starts: int = 3) -> DataFrame:
-    """Add the `cluster` of each row's array `vector`, from the best of a few runs of k-means.
+    """Add the `cluster` of each row's `vector`, from the best of a few runs of k-means.
 
-    The rows are read many times, so materialize them first.
+    The rows are read many times, so materialize them first. The centres are dense vectors.
     """
     if rows.isEmpty():
         return rows.withColumn("cluster", F.lit(0))
-    points = rows.withColumn("features", array_to_vector(F.col(vector)))
     # The default solver fails where there are fewer distinct points than clusters.
-    learner = KMeans(k=clusters, predictionCol="cluster", tol=1e-3, solver="row")
-    models = [learner.setSeed(seed).fit(points) for seed in range(starts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    learner = KMeans(
+        k=clusters, featuresCol=vector, predictionCol="cluster", tol=1e-3, solver="row"
+    )
+    models = [learner.setSeed(seed).fit(rows) for seed in range(starts)]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(rows)
 
 
 def _iterative_settings() -> dict[str, object]:

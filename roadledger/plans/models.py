@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from roadledger.operators import learning
 from roadledger.operators.frames import calendar
+from roadledger.operators.identity import assign_ids
 from roadledger.operators.learning import ESTIMATE
-from roadledger.runtime.scratch import materialize
+from roadledger.runtime.scratch import materialize, materialize_counted
 from roadledger.schema import FOUND
 from roadledger.sources.tables import read_table, read_tables
 
@@ -23,10 +24,6 @@ from roadledger.sources.tables import read_table, read_tables
 _OLDEST_AGE = 100
 _TYPICAL_AGE = 10
 
-# The commonest reasons each have a place in a driver's profile. All rarer ones share a few more.
-_OWN_PLACES = 112
-_SHARED_PLACES = 16
-
 
 def predict_theft_recovery(
     spark: SparkSession, data_dir: str, cutoff: date = date(2023, 1, 1)
@@ -78,9 +75,16 @@ def predict_reoffence(spark: SparkSession, data_dir: str, year: int = 2024) -> D
 
 
 def forecast_daily_fines(
-    spark: SparkSession, data_dir: str, year: int = 2024, since: date = date(2015, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2024,
+    since: date = date(2015, 1, 1),
+    max_growth: float = 10.0,
 ) -> DataFrame:
-    """Forecast the fines of each day of `year` from their trend and weekly and yearly patterns."""
+    """Forecast the fines of each day of `year` from their trend and weekly and yearly patterns.
+
+    No forecast exceeds `max_growth` times the busiest day so far. Give `inf` to lift that limit.
+    """
     first, last, day = date(year, 1, 1), date(year, 12, 31), F.col("fine_date")
     fines = read_table(spark, data_dir, "fine").where(day.between(since, last))
 
@@ -96,29 +100,27 @@ def forecast_daily_fines(
     every_day = calendar(spark, since, last, "fine_date").join(counts, "fine_date", "left")
     days = materialize(every_day.fillna(0).withColumns(features))
     past, future = days.where(day < first), days.where(day >= first)
-    scored = learning.estimate_count(past, future, list(features), "actual_fines")
+    scored = learning.estimate_count(past, future, list(features), "actual_fines", max_growth)
     return scored.select(day, F.col(ESTIMATE).alias("forecast_fines"), "actual_fines")
 
 
 def driver_segments(
     spark: SparkSession, data_dir: str, segments: int = 4, min_fines: int = 5
 ) -> DataFrame:
-    """Cluster repeat offenders by the share that each offence has among their fines."""
-    fine = read_table(spark, data_dir, "fine")
-    commonest = fine.groupBy("reason").count().orderBy(F.desc("count"), "reason")
-    reasons = [row.reason for row in commonest.take(_OWN_PLACES)]
-    own = F.nullifzero(F.array_position(F.lit(reasons).cast("array<string>"), F.col("reason")))
-    shared = len(reasons) + 1 + F.pmod(F.xxhash64("reason"), _SHARED_PLACES)
-    places = F.sequence(F.lit(1), F.lit(len(reasons) + _SHARED_PLACES))
-    profile = F.transform(places, lambda at: F.zeroifnull(F.col("counts")[at]) / F.col("fines"))
+    """Cluster repeat offenders by the share that each offence has among their fines.
+
+    Every distinct reason has its own place in the profiles, which are sparse vectors.
+    """
+    counts = materialize(read_table(spark, data_dir, "fine").groupBy("driver_id", "reason").count())
+    reasons, places = materialize_counted(counts.select("reason").distinct())
+    numbered = materialize(assign_ids(reasons, "reason", {"place": -1}))
+    entries = F.sort_array(F.collect_list(F.struct("place", "count"))).alias("entries")
+    shares = F.transform("entries.count", lambda count: count / F.col("fines"))
+    profile = learning.sparse_vector(places, F.col("entries.place"), shares)
     profiles = materialize(
-        fine.groupBy("driver_id", F.coalesce(own, shared).alias("place"))
-        .count()
+        counts.join(numbered, "reason")
         .groupBy("driver_id")
-        .agg(
-            F.sum("count").alias("fines"),
-            F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("counts"),
-        )
+        .agg(F.sum("count").alias("fines"), entries)
         .where(F.col("fines") >= min_fines)
         .select("driver_id", "fines", profile.alias("profile"))
     )

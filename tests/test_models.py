@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from roadledger.plans import models
 from roadledger.runtime.concurrency import side_by_side
 from roadledger.sources.tables import read_table
-from tests.compare import rows_of, sql_rows
-from tests.datasets import fine, theft, vehicle, write_tables
+from tests.compare import groups_of, rows_of, sql_rows
+from tests.datasets import fine, person_id, theft, vehicle, write_tables
 
 MODELS = [
     models.predict_theft_recovery,
@@ -88,6 +88,17 @@ def test_segments_explain_the_profiles(spark, large_dir):
     assert within <= 0.65 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_segments_tell_apart_groups_that_differ_only_in_rare_reasons(spark, tmp_path):
+    fined = [(99, f"common {number}") for number in range(400)] * 60
+    fined += [(driver, f"rare {driver % 4}") for driver in range(40)] * 5
+    fines = [
+        fine(number, driver, 1, reason=reason) for number, (driver, reason) in enumerate(fined)
+    ]
+    segments = models.driver_segments(spark, write_tables(tmp_path, fine=fines)).where("fines = 5")
+    expected = {frozenset(map(person_id, range(group, 40, 4))) for group in range(4)}
+    assert groups_of(segments.drop("fines")) == expected
+
+
 @pytest.mark.parametrize(
     ("model", "estimate", "table", "since", "column", "value"),
     [
