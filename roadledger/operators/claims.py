@@ -7,23 +7,15 @@ length, which no window over either key can decide.
 
 from __future__ import annotations
 
-import math
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.components import clusters_of_shared_keys
+from roadledger.operators.components import connected_components
 from roadledger.operators.frames import union_all
 from roadledger.operators.ordered import OrderedGroups, position
-from roadledger.operators.skew import min_slice_rows
-from roadledger.runtime.scratch import materialize, materialize_counted
-
-# A pass has paid if less than this share of its rows is still undecided.
-_WORTHWHILE_SHARE = 0.8
-
-# A task replays at most this many slices of rows at a time.
-_SLICES_PER_BATCH = 16
+from roadledger.operators.skew import slice_count, task_rows
+from roadledger.runtime.scratch import materialize
 
 
 def winning_claims(
@@ -34,28 +26,18 @@ def winning_claims(
     `order` is unique and `key` is never null. A null `other_key` clashes with nothing. The keys in
     `held` are taken from the start.
 
-    Rows that are the first on both keys win outright and knock out their rivals. That settles
-    nearly everything, hot keys included, and is repeated for as long as it pays. What is left are
-    chains. These are spread over tasks and replayed in order, a bounded number of rows per task at
-    a time, until none is left.
+    Rows that are the first on both keys, such as all that clash with nobody, win outright and knock
+    out their rivals. Only the contested rest is carried further. Its chains are spread over tasks
+    and replayed in order, a bounded number of rows per task at a time, until none is left.
     """
     columns = (order, key, other_key)
-    slice_rows = min_slice_rows(claims.sparkSession)
-    undecided, left = materialize_counted(_unblocked(claims.select(*columns), held, key, other_key))
+    undecided = materialize(_unblocked(claims.select(*columns), held, key, other_key))
     winners = [materialize(_first_on_both(undecided, *columns))]
-    while left:
-        before = left
-        undecided, left = materialize_counted(_unblocked(undecided, winners[-1], key, other_key))
-        if left <= slice_rows:
-            break
-        if left < _WORTHWHILE_SHARE * before:
-            settled = _first_on_both(undecided, *columns)
-        else:
-            settled = _replay(_independent_batches(undecided, left, *columns), *columns)
-        winners.append(materialize(settled))
-    if left:
-        winners.append(materialize(_replay(undecided.withColumn("_batch", F.lit(0)), *columns)))
-    return union_all(winners).select(*columns)
+    while True:
+        undecided = materialize(_unblocked(undecided, winners[-1], key, other_key))
+        if undecided.isEmpty():
+            return union_all(winners).select(*columns)
+        winners.append(materialize(_replay(_independent_batches(undecided, *columns), *columns)))
 
 
 def _unblocked(claims: DataFrame, holders: DataFrame, key: str, other_key: str) -> DataFrame:
@@ -73,19 +55,20 @@ def _first_on_both(claims: DataFrame, order: str, key: str, other_key: str) -> D
     return first.where(F.isnull(other_key)).unionByName(double)
 
 
-def _independent_batches(
-    claims: DataFrame, size: int, order: str, key: str, other_key: str
-) -> DataFrame:
+def _independent_batches(claims: DataFrame, order: str, key: str, other_key: str) -> DataFrame:
     """Add `_batch`, such that batches share no key, and keep the earliest rows of each.
 
     Those depend on no later row, so they can be decided while the rest wait for the next pass.
     """
-    batch_rows = _SLICES_PER_BATCH * min_slice_rows(claims.sparkSession)
-    rivals = clusters_of_shared_keys(claims.where(F.isnotnull(other_key)), key, other_key)
-    batch = F.pmod(F.xxhash64(F.coalesce("component", key)), math.ceil(4 * size / batch_rows))
-    batched = materialize(claims.join(rivals, key, "left").withColumn("_batch", batch))
+    spark = claims.sparkSession
+    # A claim is an edge between its keys. Keys with the same hash merely share a batch.
+    node = F.xxhash64(key)
+    other_node = F.xxhash64(other_key, F.when(F.isnull(other_key), F.col(key)))
+    chains = connected_components(claims.select(node.alias("a"), other_node.alias("b")))
+    batches = chains.select("node", F.pmod("component", F.lit(slice_count(spark))).alias("_batch"))
+    batched = materialize(claims.join(batches, node == F.col("node")))
     numbered = OrderedGroups.of(batched, ["_batch"], [order]).annotate(_place=position()).rows
-    return numbered.where(F.col("_place") <= batch_rows)
+    return numbered.where(F.col("_place") <= task_rows(spark))
 
 
 def _replay(batches: DataFrame, order: str, key: str, other_key: str) -> DataFrame:

@@ -1,95 +1,113 @@
 """Distances in a graph whose members are linked by the keys they share.
 
-The search is breadth-first. Each step goes from members to their keys and on to the members of
-those keys, so the members of a key are never paired with each other. A dozen steps cover the bulk
-of most graphs. Beyond that lie thin chains, for which a pass over the whole graph per step would be
-a waste, so the graph is then cut down to the part that the search can still reach.
+A key of two members is an edge between them. A key of more is a node of its own, half a hop from
+each, so its members are never paired with each other. The search spreads from the sources in rounds
+and keeps one table of the best distance so far.
+
+A long chain would cost a round per hop, so chains are shortcut first. Every node along one learns
+where the chain ends and how far away that is, by pointer jumping, in a number of rounds that grows
+with the logarithm of its length. The search then covers the whole chain in one step.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.components import clusters_of_shared_keys
 from roadledger.operators.frames import union_all
-from roadledger.operators.skew import min_slice_rows, repeated_joins, salted_join
-from roadledger.runtime.scratch import materialize, materialize_counted
+from roadledger.operators.skew import repeated_joins, salted_join
+from roadledger.runtime.scratch import materialize, materialize_measured, materialize_result
 
-STEPS_PER_PRUNING = 12
+# Lengths count half hops.
+_HOP = 2
+
+# How often a pointer jumps, or the search steps on, between two stored copies.
+_STEPS_PER_ROUND = 2
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame, member: str, key: str) -> DataFrame:
     """Find each member's nearest source, giving (`member`, `hops`, `source`).
 
-    Among equally near sources the lowest wins. Members that no source reaches are absent.
+    Among equally near sources the lowest wins. Members that no source reaches are absent. The
+    memberships are read several times, so materialize them if they are costly.
     """
     links = memberships.select(member, key).toDF("member", "key")
-    shared = links.groupBy("key").agg((F.min("member") != F.max("member")).alias("shared"))
-    links = materialize(salted_join(links, shared.where("shared"), "key", "left_semi"))
-
-    start = sources.select(member, F.lit(0), member).toDF("member", "hops", "source")
-    levels = [materialize(start.distinct())]
-    while True:
-        further = _next_levels(links, levels[-1], len(levels))
-        levels += further
-        if len(further) < STEPS_PER_PRUNING:
-            break
-        links, remaining = materialize_counted(_still_reachable(links, levels))
-        if remaining <= min_slice_rows(links.sparkSession):
-            levels.append(_search_remainder(links, levels[-1]))
-            break
-    return union_all(levels).withColumnRenamed("member", member)
-
-
-def _next_levels(links: DataFrame, frontier: DataFrame, first_hops: int) -> list[DataFrame]:
-    """Up to `STEPS_PER_PRUNING` levels beyond the frontier. No link leads behind the frontier."""
-    fewest, lowest = F.min("hops").alias("hops"), F.min("source").alias("source")
-    levels = [frontier]
-    with repeated_joins(links, "member") as keys_of, repeated_joins(links, "key") as members_of:
-        for hops in range(first_hops, first_hops + STEPS_PER_PRUNING):
-            keys = keys_of(levels[-1]).groupBy("key").agg(lowest)
-            reached = members_of(keys).withColumn("hops", F.lit(hops))
-            # Links have no direction, so a member seen before is in one of the last two levels.
-            nearest = union_all([reached, *levels[-2:]]).groupBy("member").agg(fewest, lowest)
-            level = materialize(nearest.where(F.col("hops") == hops))
-            if level.isEmpty():
-                break
-            levels.append(level)
-    return levels[1:]
-
-
-def _still_reachable(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The links of the frontier, and of the unvisited members that are connected to it."""
-    ahead = materialize(links.join(union_all(levels[:-1]), "member", "left_anti"))
-    clusters = clusters_of_shared_keys(ahead, "member", "key")
-    entered = clusters.join(levels[-1], "member").select("component").distinct()
-    return ahead.join(salted_join(clusters, entered, "component"), "member", "left_semi")
-
-
-def _search_remainder(links: DataFrame, frontier: DataFrame) -> DataFrame:
-    """All further levels at once, when at most one slice of links is left."""
-
-    def search(table: pa.Table) -> pa.Table:
-        keys_of, members_of, starts = defaultdict(list), defaultdict(list), {}
-        for link in table.to_pylist():
-            keys_of[link["member"]].append(link["key"])
-            members_of[link["key"]].append(link["member"])
-            if link["source"] is not None:
-                starts[link["member"]] = link
-        # A queue that starts in order of source stays so within each level.
-        queue = deque(sorted(starts.values(), key=lambda start: start["source"]))
-        seen, found = set(starts), []
-        while queue:
-            at = queue.popleft()
-            for key in keys_of[at["member"]]:
-                for other in set(members_of.pop(key, ())) - seen:
-                    seen.add(other)
-                    found.append({"member": other, "hops": at["hops"] + 1, "source": at["source"]})
-                    queue.append(found[-1])
-        return pa.Table.from_pylist(found, table.select(["member", "hops", "source"]).schema)
-
-    return links.join(frontier, "member", "left").groupBy().applyInArrow(search, frontier.schema)
+
+    def node(member: str | None, key: str | None = None) -> Column:
+        values = (F.col(name) if name else F.lit(None) for name in (member, key))
+        return F.struct(*values).cast(links.schema.toNullable())
+
+    def compute() -> DataFrame:
+        starts = materialize(sources.select(node(member), member).toDF("node", "source").distinct())
+        keys = links.groupBy("key").agg(F.min("member"), F.max("member"), F.count("*"))
+        shared = materialize(keys.toDF("key", "low", "high", "size").dropna().where("low <> high"))
+        pairs = shared.where("size = 2").select(node("low"), node("high"), F.lit(_HOP))
+        spokes = salted_join(links, shared.where("size > 2"), "key", "left_semi")
+        edges = pairs.union(spokes.select(node("member"), node(None, "key"), F.lit(1))).distinct()
+        arcs = _with_shortcuts(materialize(edges.toDF("node", "end", "length")), starts)
+        reached = _search(arcs, starts).where(F.isnotnull("node.member"))
+        hops = (F.col("distance") / _HOP).cast("int").alias("hops")
+        return reached.select(F.col("node.member").alias(member), hops, "source")
+
+    return materialize_result(memberships.sparkSession, compute)
+
+
+def _with_shortcuts(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Arcs (`node`, `end`, `length`) from every node outside a chain to all that it leads to."""
+    arcs = edges.union(edges.select("end", "node", "length"))
+    passed = arcs.groupBy("node").count().where("count = 2").join(starts, "node", "left_anti")
+    inner = materialize(passed.select("node", F.lit(True).alias("open")))
+    marked = materialize(
+        arcs.join(inner.toDF("node", "in_chain"), "node", "left")
+        .join(inner.toDF("end", "open"), "end", "left")
+        .fillna(False)
+    )
+    # A pointer leaves `node` by way of `first` and arrives at `end` from `last`.
+    pointers = marked.where("in_chain").select("node", "end", "node", "end", "length", "open")
+    pointers = pointers.toDF("node", "first", "last", "end", "length", "open")
+    # Pointers in a ring without any exit stay open, and nothing can reach them.
+    earlier, still_open = None, pointers.where("open").count()
+    while still_open not in (0, earlier):
+        for _ in range(_STEPS_PER_ROUND):
+            pointers = _jump(pointers)
+        earlier = still_open
+        pointers, still_open = materialize_measured(pointers, F.count_if("open"))
+
+    closed = pointers.where("NOT open")
+    exits = closed.where("first = end").selectExpr("node", "first AS exit", "length AS step")
+    through = closed.join(exits, "node").where("first <> exit")
+    shortcuts = [
+        marked.where("NOT in_chain AND NOT open").select("node", "end", "length"),
+        closed.select("end", "node", "length"),
+        through.select("end", "exit", F.col("length") + F.col("step")),
+    ]
+    return materialize(union_all(part.toDF("node", "end", "length") for part in shortcuts))
+
+
+def _jump(pointers: DataFrame) -> DataFrame:
+    """Extend each open pointer by the one that goes on from its end."""
+    onward = pointers.select(F.col("node").alias("end"), F.struct("*").alias("next"))
+    joined = pointers.where("open").join(onward, "end").where("next.first <> last")
+    length = F.col("length") + F.col("next.length")
+    extended = joined.select("node", "first", "next.last", "next.end", length, "next.open")
+    return pointers.where("NOT open").union(extended)
+
+
+def _search(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Pass on every improved distance until none improves."""
+
+    def best(offers: DataFrame) -> DataFrame:
+        lowest = F.min(F.struct("distance", "source", "fresh")).alias("best")
+        return offers.groupBy("node").agg(lowest).select("node", "best.*")
+
+    known = starts.select("node", F.lit(0).alias("distance"), "source", F.lit(True).alias("fresh"))
+    with repeated_joins(arcs, "node") as along_arcs:
+        while not (frontier := known.where("fresh")).isEmpty():
+            passed_on = [known]
+            for _ in range(_STEPS_PER_ROUND):
+                further = (F.col("distance") + F.col("length")).alias("distance")
+                offers = along_arcs(frontier).select("end", further, "source", "fresh")
+                passed_on.append(frontier := best(offers.withColumnRenamed("end", "node")))
+            settled = union_all(passed_on[:-1]).withColumn("fresh", F.lit(False))
+            known = materialize(best(settled.unionByName(frontier)))
+    return known

@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 from math import prod
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from roadledger.operators.ordered import OrderedGroups
 from roadledger.operators.pagerank import pagerank
 from roadledger.operators.similarity import one_substitution_join
 from roadledger.operators.skew import SLICE_ROWS_SETTING
+from roadledger.runtime import scratch
 from roadledger.runtime.concurrency import side_by_side
 from tests.compare import assert_rows, groups_of, merged_sets
 from tests.datasets import frame
@@ -178,11 +180,21 @@ def test_nearest_sources_around_a_hot_key_and_a_hot_member(spark, draw):
 
 
 @pytest.mark.parametrize(("length", "slice_rows"), [(13, 8), (401, 1000)])
-def test_nearest_sources_from_both_ends_of_a_chain(spark, monkeypatch, length, slice_rows):
-    monkeypatch.setattr(paths, "STEPS_PER_PRUNING", 2)
+def test_nearest_sources_from_both_ends_of_a_chain(spark, length, slice_rows):
     spark.conf.set(SLICE_ROWS_SETTING, slice_rows)
-    unreachable = chain_of(range(1000, 1000 + length))
-    assert_nearest_sources(spark, chain_of(range(length)) + unreachable, [length - 1, 0])
+    unreachable = chain_of(range(1000, 1000 + length)) + chain_of([*range(2000, 2007), 2000])
+    loop = [(5, 9000), (3000, 9000), *chain_of([*range(3000, 3009), 5])]
+    assert_nearest_sources(spark, chain_of(range(length)) + unreachable + loop, [length - 1, 0])
+
+
+def test_a_chain_of_thirty_thousand_takes_a_few_rounds(spark, monkeypatch):
+    spark.conf.unset(SLICE_ROWS_SETTING)
+    copies = Mock(wraps=scratch._copy)
+    monkeypatch.setattr(scratch, "_copy", copies)
+    chain = frame(spark, chain_of(range(30_000)), "who int, key int")
+    found = paths.nearest_sources(chain, frame(spark, [(0,)], "who int"), "who", "key")
+    assert_rows(found, [(member, member, 0) for member in range(30_000)])
+    assert copies.call_count <= 20
 
 
 @pytest.mark.parametrize("iterations", [0, 7])
