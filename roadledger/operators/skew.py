@@ -30,6 +30,7 @@ SLICES_IN_MEMORY = 16
 
 HOT_KEY = "_hot"
 SALT = "_salt"
+_LEFT_SALT = "_left_salt"
 _PARTS = "_parts"
 
 
@@ -93,11 +94,11 @@ class Salting:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> Salting:
+    def of(cls, rows: DataFrame, key: str, smallest_slice: int | None = None) -> Salting:
         def parts(samples: int) -> Column:
             return F.ceil(F.count("*") / samples).alias(_PARTS)
 
-        smallest_slice = min_slice_rows(rows.sparkSession)
+        smallest_slice = smallest_slice or min_slice_rows(rows.sparkSession)
         return cls(key, describe_hot_keys(rows.select(key), [key], parts, smallest_slice))
 
     @property
@@ -144,6 +145,19 @@ def salted_join(
     return salting.spread(left).join(salting.copy(right), salting.columns, how).drop(SALT)
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """A many-to-many inner join that divides the pairs of a key which is hot on either side.
+
+    Spark splits a join by the bytes of its inputs, and so overlooks one whose output is the burden.
+    """
+    side = math.isqrt(task_rows(left.sparkSession))
+    across, down = Salting.of(left, on, side), Salting.of(right, on, side)
+    left = across.spread(left).withColumnRenamed(SALT, _LEFT_SALT)
+    right = across.copy(right).withColumnRenamed(SALT, _LEFT_SALT)
+    columns = down.columns if across.hot is None else [*down.columns, _LEFT_SALT]
+    return down.copy(left).join(down.spread(right), columns).drop(SALT, _LEFT_SALT)
+
+
 @contextmanager
 def repeated_joins(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that joins with `rows`, which are salted, shuffled and sorted only once.

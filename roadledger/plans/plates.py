@@ -10,7 +10,7 @@ from roadledger.functions.text import ascii_upper
 from roadledger.operators.asof import asof_join
 from roadledger.operators.ordered import OrderedGroups, following
 from roadledger.operators.similarity import one_substitution_join
-from roadledger.operators.skew import salted_join
+from roadledger.operators.skew import fan_out_join, salted_join
 from roadledger.registry.plates import REGISTRATION_ORDER, latest_registrations
 from roadledger.registry.reports import still_missing
 from roadledger.runtime.scratch import materialize
@@ -24,12 +24,13 @@ def stolen_plate_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     theft, vehicle, registration = read_tables(spark, data_dir, "theft", "vehicle", "registration")
     worn = latest_registrations(registration, "plate").withColumnRenamed("plate", "worn")
-    described = vehicle.select("vin", "model", "colour").join(worn, "vin")
+    missing = still_missing(theft).select("theft_id", "vin", "theft_date")
+    stolen = vehicle.join(missing.select("vin").distinct(), "vin", "left_semi")
+    described = stolen.select("vin", "model", "colour").join(worn, "vin")
     plates = registration.select("vin", "plate").distinct()
     issued = salted_join(plates, described, "vin", like=registration)
-    missing = still_missing(theft).select("theft_id", "vin", "theft_date")
     is_current = (F.col("plate") == F.col("worn")).alias("is_current")
-    watched = salted_join(missing, issued, "vin")
+    watched = fan_out_join(missing, materialize(issued), "vin")
     return watched.select("theft_id", "plate", "vin", "model", "colour", "theft_date", is_current)
 
 

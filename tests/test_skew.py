@@ -10,8 +10,15 @@ from roadledger.operators import ordered
 from roadledger.operators.identity import assign_ids
 from roadledger.operators.ordered import OrderedGroups
 from roadledger.operators.ranking import rank_descending
-from roadledger.operators.skew import SALT, Salting, repeated_joins, salted_join, slice_count
-from tests.compare import assert_rows
+from roadledger.operators.skew import (
+    SALT,
+    Salting,
+    fan_out_join,
+    repeated_joins,
+    salted_join,
+    slice_count,
+)
+from tests.compare import assert_rows, plan_of
 from tests.datasets import frame
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
@@ -68,6 +75,16 @@ def test_the_list_of_hot_keys_does_not_grow_with_the_data(spark):
     assert hot_keys(1000) is None
 
 
+def test_a_fan_out_join_is_salted_on_both_sides_and_equals_the_plain_join(spark):
+    left = spark.range(400).select(F.least("id", F.lit(50)).alias("key"), F.col("id").alias("a"))
+    right = spark.range(300).select(
+        F.expr("CASE id % 3 WHEN 0 THEN 50 WHEN 1 THEN 7 ELSE id END"), "id"
+    )
+    joined = fan_out_join(left, right.toDF("key", "b"), "key")
+    assert "_left_salt" in plan_of(joined)
+    assert_rows(joined, left.join(right.toDF("key", "b"), "key"))
+
+
 def test_repeated_joins_equal_the_plain_join(skewed, labels):
     with repeated_joins(skewed, "key") as join:
         for other in (labels, labels.where("label > 'a'")):
