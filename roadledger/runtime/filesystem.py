@@ -20,13 +20,25 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     @property
-    def uri(self) -> str:
+    def absolute(self) -> str:
         """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._at("")).toString()
+
+    @property
+    def uri(self) -> str:
+        """The absolute path, escaped as a URI."""
         return self._files.makeQualified(self._at("")).toUri().toString()
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def size(self, name: str = "") -> int:
+        """The bytes of a file, or of all files beneath a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def modified_at(self, name: str = "") -> int:
+        return self._files.getFileStatus(self._at(name)).getModificationTime()
+
     def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._at(name))
         try:

@@ -32,10 +32,13 @@ from roadledger.operators.frames import no_rows, union_all
 from roadledger.runtime.concurrency import side_by_side
 from roadledger.runtime.filesystem import Folder
 from roadledger.runtime.scratch import scratch_scope
+from roadledger.sources.keyed import sorted_writer
 
-# An upsert writes only the rows that change. After this many, the table is written anew, so that
-# reading it stays cheap.
+# An upsert writes only the rows that change. Beyond this many folders of them, the latest are
+# merged, so that reading stays cheap. The table is written anew only once they have this share of
+# its bytes.
 MAX_PENDING_UPSERTS = 8
+MAX_PENDING_SHARE = 0.25
 
 # Likewise, this many appended folders are merged into one, so that a stream doesn't pile them up.
 APPENDS_PER_MERGE = 64
@@ -50,13 +53,19 @@ class Replace:
     """The rows become the whole table."""
 
     rows: DataFrame
+    sorted_by: str | None = None
 
 
 @dataclass(frozen=True)
 class Append:
-    """The rows are added to the table, matched to its columns by name."""
+    """The rows are added to the table, matched to its columns by name.
+
+    With `sorted_by`, the files are kept in the order of that column, so a filter on it reads
+    little.
+    """
 
     rows: DataFrame
+    sorted_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -69,6 +78,7 @@ class Upsert:
     rows: DataFrame
     key: Sequence[str]
     remove: DataFrame | None = None
+    sorted_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -79,6 +89,9 @@ class Drop:
 Change = Replace | Append | Upsert | Drop
 Changes = dict[str, Change]
 
+# Writes rows to a new folder of one table, and names that folder.
+_Writer = Callable[[DataFrame], str]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer has committed since this store was opened."""
@@ -213,60 +226,77 @@ class Store:
         self.version, self._tables, self._progress = self.version + 1, tables, progress
 
     def _apply(self, table: str, change: Change) -> _Listing:
-        old = self._tables.get(table)
+        old, write = self._tables.get(table), partial(self._write, table, change.sorted_by)
         if old is None or isinstance(change, Replace):
-            return self._write_whole(table, change.rows)
+            return _whole(change.rows, write)
         rows = _in_columns_of(change.rows, StructType.fromDDL(old.schema), table)
         if old.upserts and (isinstance(change, Append) or list(old.key) != list(change.key)):
             # Pending upserts would otherwise apply to rows that came after them.
-            old = self._write_whole(table, self._rows(old))
+            old = _whole(self._rows(old), write)
         if isinstance(change, Append):
-            return self._append(table, old, rows)
+            return self._append(old, rows, write)
         if change.remove is not None:
             removed = change.remove.select(*change.key, F.lit(True).alias(_REMOVED))
             rows = union_all([rows, removed])
-        return self._upsert(table, replace(old, key=change.key), rows)
+        return self._upsert(replace(old, key=change.key), rows, write)
 
-    def _append(self, table: str, old: _Listing, rows: DataFrame) -> _Listing:
-        parts, unmerged = [*old.parts, self._write(table, rows)], old.unmerged_parts + 1
+    def _append(self, old: _Listing, rows: DataFrame, write: _Writer) -> _Listing:
+        parts, unmerged = [*old.parts, write(rows)], old.unmerged_parts + 1
         if unmerged < APPENDS_PER_MERGE:
             return _Listing(old.schema, parts, unmerged)
-        merged = self._write(table, self._scan(parts[-unmerged:], old.schema))
+        merged = write(self._scan(parts[-unmerged:], old.schema))
         return _Listing(old.schema, [*parts[:-unmerged], merged])
 
-    def _upsert(self, table: str, old: _Listing, rows: DataFrame) -> _Listing:
-        new = replace(old, upserts=[*old.upserts, self._write(table, rows)])
+    def _upsert(self, old: _Listing, rows: DataFrame, write: _Writer) -> _Listing:
+        new = replace(old, upserts=[*old.upserts, write(rows)])
         if len(new.upserts) <= MAX_PENDING_UPSERTS:
             return new
-        return self._write_whole(table, self._rows(new))
-
-    def _write_whole(self, table: str, rows: DataFrame) -> _Listing:
-        return _Listing(rows.schema.toNullable().toDDL(), [self._write(table, rows)])
-
-    def _write(self, table: str, rows: DataFrame) -> str:
+        size = Folder(self.spark, self.root).size
+        pending = list(map(size, new.upserts))
+        if sum(pending) >= MAX_PENDING_SHARE * sum(map(size, new.parts)):
+            return _whole(self._rows(new), write)
+        # A folder that outweighs all later ones is left alone, so each row is merged only a few
+        # times.
+        kept = 0
+        while kept < len(pending) - 2 and pending[kept] > sum(pending[kept + 1 :]):
+            kept += 1
+        merged = write(_newest(self._changes(new.upserts[kept:], new.schema), new.key))
+        return replace(new, upserts=[*new.upserts[:kept], merged])
+
+    def _write(self, table: str, sorted_by: str | None, rows: DataFrame) -> str:
         part = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{part}")
+        (sorted_writer(rows, sorted_by) if sorted_by else rows.write).parquet(f"{self.root}/{part}")
         return part
 
     def _scan(self, parts: Sequence[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part}" for part in parts))
 
+    def _changes(self, upserts: Sequence[str], schema: str) -> DataFrame:
+        return union_all(
+            self._scan([part], f"{schema}, {_REMOVED} boolean").withColumn("_order", F.lit(order))
+            for order, part in enumerate(upserts)
+        )
+
     def _rows(self, listing: _Listing, matching: DataFrame | None = None) -> DataFrame:
         rows = _only(self._scan(listing.parts, listing.schema), matching)
         if not listing.upserts:
             return rows
-        schema = f"{listing.schema}, {_REMOVED} boolean"
-        upserts = union_all(
-            self._scan([part], schema).withColumn("_order", F.lit(order))
-            for order, part in enumerate(listing.upserts)
-        )
-        key = list(listing.key)
-        newest = upserts.groupBy(key).agg(F.max_by(F.struct("*"), "_order").alias("row"))
-        changed = newest.select("row.*").where(F.isnull(_REMOVED)).select(rows.columns)
-        unchanged = rows.join(upserts, key, "left_anti").select(rows.columns)
+        changes = self._changes(listing.upserts, listing.schema)
+        changed = _newest(changes, listing.key).where(F.isnull(_REMOVED)).select(rows.columns)
+        unchanged = rows.join(changes, list(listing.key), "left_anti").select(rows.columns)
         return unchanged.unionByName(_only(changed, matching))
 
 
+def _whole(rows: DataFrame, write: _Writer) -> _Listing:
+    return _Listing(rows.schema.toNullable().toDDL(), [write(rows)])
+
+
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last change to each key. A filter on the key still reaches the files."""
+    row = F.max_by(F.struct(*changes.drop(*key, "_order").columns), "_order").alias("row")
+    return changes.groupBy(*key).agg(row).select(*key, "row.*")
+
+
 def _only(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
     if matching is None:
         return rows

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,7 @@ from roadledger.operators.intervals import merge_intervals
 from roadledger.operators.skew import salted_join
 from roadledger.registry.plates import answer_requests, plate_directory
 from roadledger.runtime.scratch import materialize
+from roadledger.sources.keyed import KeyedCopy
 from roadledger.sources.store import Append, Changes, Store, Upsert
 from roadledger.streaming.sink import run_into_store
 
@@ -25,19 +26,20 @@ ANSWERS_TABLE = "plate_answer"
 HOURLY_TABLE = "hourly_lookups"
 SESSIONS_TABLE = "lookup_session"
 
-_SESSION_SCHEMA = (
-    "officer_id string, started_at timestamp_ntz, ended_at timestamp_ntz, requests long"
-)
+_SESSION_COLUMNS = ["officer_id", "started_at", "ended_at", "requests"]
+_SESSION_SCHEMA = """
+    officer_id string, started_at timestamp_ntz, ended_at timestamp_ntz, requests long, last_day int
+"""
 
 
 def answer_plates(
     requests: DataFrame, registration: DataFrame, vehicle: DataFrame, store: Store, **trigger: Any
 ) -> StreamingQuery:
     """Append one answer per request, from the registrations as they are when the query starts."""
-    directory = materialize(plate_directory(registration, vehicle))
+    directory = KeyedCopy(plate_directory(registration, vehicle), "plate")
 
     def changes_of(batch: DataFrame) -> Changes:
-        return {ANSWERS_TABLE: Append(answer_requests(batch, _asked_for(directory, batch)))}
+        return {ANSWERS_TABLE: Append(answer_requests(batch, directory.matching(batch)))}
 
     return run_into_store(_once(requests, "plate"), store, ANSWERS_TABLE, changes_of, trigger)
 
@@ -47,13 +49,13 @@ def count_hourly(
 ) -> StreamingQuery:
     """Keep each hour's number of requests current, and how many named no registered plate."""
     plates = registration.where(F.col("plate") != "").select("plate").distinct()
-    registered = materialize(plates.withColumn("known", F.lit(True)))
+    registered = KeyedCopy(plates.withColumn("known", F.lit(True)), "plate")
     unknown = F.isnull("known")
     timed = _once(requests.dropna(subset="requested_at"), "requested_at", "plate")
 
     def changes_of(batch: DataFrame) -> Changes:
         new = materialize(
-            salted_join(batch, _asked_for(registered, batch), "plate", "left")
+            salted_join(batch, registered.matching(batch), "plate", "left")
             .groupBy(hour_start(F.col("requested_at")).alias("hour_start"))
             .agg(F.count("*").alias("requests"), F.count_if(unknown).alias("unknown_plates"))
         )
@@ -71,34 +73,41 @@ def group_sessions(
     """Keep each officer's lookups grouped into roadside checks, which a longer gap separates.
 
     A late request may extend a session or join two. Each batch is therefore merged again with the
-    stored sessions within its reach, and sessions that were absorbed are removed.
+    stored sessions within its reach, and sessions that were absorbed are removed. Sessions are
+    keyed and stored by their `last_day`, so those that ended before a batch's days aren't read.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    key = ["officer_id", "started_at"]
+    since, until = F.min("requested_at") - gap, F.max("requested_at") + gap
+    key = ["last_day", "officer_id", "started_at"]
     timed = _once(requests, "officer_id", "requested_at").dropna()
 
     def changes_of(batch: DataFrame) -> Changes:
-        reach = batch.groupBy("officer_id").agg(
-            (F.min("requested_at") - gap).alias("since"),
-            (F.max("requested_at") + gap).alias("until"),
-        )
+        first_day = batch.agg(_day(since)).first()[0]
         stored = store.read_or_empty(SESSIONS_TABLE, _SESSION_SCHEMA)
+        reach = batch.groupBy("officer_id").agg(since.alias("since"), until.alias("until"))
         nearby = materialize(
-            salted_join(stored, reach, "officer_id")
+            salted_join(stored.where(F.col("last_day") >= first_day), reach, "officer_id")
             .where((F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until")))
             .select(stored.columns)
         )
         single = batch.select("officer_id", "requested_at", "requested_at", F.lit(1))
-        pieces = nearby.union(single).toDF("officer_id", "first", "last", "weight")
-        merged = materialize(merge_intervals(pieces, "officer_id", gap).toDF(*stored.columns))
-        return {SESSIONS_TABLE: Upsert(merged, key, remove=nearby.join(merged, key, "left_anti"))}
+        pieces = nearby.drop("last_day").union(single).toDF("officer_id", "first", "last", "weight")
+        sessions = merge_intervals(pieces, "officer_id", gap).toDF(*_SESSION_COLUMNS)
+        merged = materialize(sessions.withColumn("last_day", _day(F.col("ended_at"))))
+        absorbed = nearby.join(merged, key, "left_anti")
+        return {SESSIONS_TABLE: Upsert(merged, key, absorbed, sorted_by="last_day")}
 
     return run_into_store(timed, store, SESSIONS_TABLE, changes_of, trigger)
 
 
-def _asked_for(plates: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of the batch's plates. A left join alone would shuffle all plates for any batch."""
-    return plates.join(batch.select("plate").distinct(), "plate", "left_semi")
+def stored_sessions(store: Store) -> DataFrame:
+    """The sessions so far, those that are still open included."""
+    return store.read_or_empty(SESSIONS_TABLE, _SESSION_SCHEMA).select(_SESSION_COLUMNS)
+
+
+def _day(time: Column) -> Column:
+    """The day as a number. Spark doesn't pass a filter on a time without a zone on to Parquet."""
+    return F.unix_date(time.cast("date"))
 
 
 def _once(requests: DataFrame, *columns: str) -> DataFrame:

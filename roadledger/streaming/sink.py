@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.runtime.scratch import materialize, scratch_scope
-from roadledger.runtime.session import is_local, shuffle_partitions, temporary_settings
+from roadledger.runtime.session import temporary_settings
 from roadledger.sources.store import Changes, Store
 
 # The streams forget nothing, so unless the session says otherwise their state is kept in RocksDB.
@@ -51,10 +51,5 @@ def run_into_store(
         return writer.option("checkpointLocation", f"{store.root}/_streams/{job}").start()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str | int]:
-    settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
-    if is_local(spark):
-        # Each partition of state costs a commit per batch, and one machine won't gain cores.
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = min(cores, shuffle_partitions(spark))
-    return settings
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    return {name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.functions.ratios import percentage, ratio, wide_sum
 from roadledger.operators.frames import union_all
-from roadledger.operators.skew import salted_join
-from roadledger.registry.plates import registration_at_theft
+from roadledger.operators.skew import fan_out_join
+from roadledger.registry.plates import REGISTRATION_ORDER, registration_at_theft
 from roadledger.registry.reports import recovery_counts, still_missing
 from roadledger.runtime.scratch import materialize
+from roadledger.sources.keyed import BUCKET, KeyedCopy, in_buckets_of, with_bucket
 from roadledger.sources.store import Append, Changes, Store, Upsert
 from roadledger.streaming.sink import run_into_store
 
@@ -54,45 +55,47 @@ def alert_stolen_plates(
     A theft that is still unsolved is known by the plate that its vehicle had on that day. A plate
     that was ever on two vehicles raises no alert. Either row may arrive first, however long before
     the other, so both sides are remembered. They are kept in tables, where Spark can divide a
-    much-seen plate among tasks, as it can't in the state of a stream-stream join.
+    much-seen plate among tasks, as it can't in the state of a stream-stream join. Those tables and
+    the plate history are laid out by key, so a batch reads only what lies near its own keys.
     """
     vehicles = registration.where(F.col("plate") != "").groupBy("plate")
     one_vehicle = vehicles.agg((F.min("vin") == F.max("vin")).alias("sure"))
-    sure_plates = materialize(one_vehicle.where("sure").select("plate"))
+    sure_plates = KeyedCopy(one_vehicle.where("sure").select("plate"), "plate")
+    history = KeyedCopy(registration.select("vin", "plate", *REGISTRATION_ORDER), "vin")
 
     day = F.col("requested_at").cast("date").alias("seen_on")
     seen = requests.select("request_id", "officer_id", "plate", day).dropna(subset="seen_on")
     stolen = still_missing(thefts).select("theft_id", "vin", "theft_date")
 
     def changes_of(batch: DataFrame) -> Changes:
-        arrived = batch.select(seen.columns).distinct().join(sure_plates, "plate")
-        old_sightings = store.read_or_empty(_SIGHTINGS_TABLE, arrived.schema)
-        lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-        repeatable = old_sightings.where(F.col("request_id").between(lowest, highest))
-        sightings = materialize(arrived.join(repeatable, "request_id", "left_anti"))
-
         reported = batch.where(F.isnotnull("theft_id")).select(stolen.columns)
-        wanted = materialize(_with_plate(reported, registration).join(sure_plates, "plate"))
-        old_wanted = store.read_or_empty(_WANTED_TABLE, wanted.schema)
+        plated = registration_at_theft(reported, materialize(history.matching(reported)), "plate")
+        asked = batch.where(F.isnull("theft_id")).select(seen.columns).distinct()
+        arrived = materialize(
+            with_bucket(union_all([asked, plated]).dropna(subset="plate"), "plate")
+        )
+        nearby = in_buckets_of(arrived, "plate")
+        sure = arrived.join(sure_plates.where(nearby), "plate", "left_semi")
+
+        wanted = materialize(sure.where(F.isnotnull("theft_id")).select(*plated.columns, BUCKET))
+        old_wanted = store.read_or_empty(_WANTED_TABLE, wanted.schema).where(nearby)
+        delivered = sure.where(F.isnull("theft_id")).select(*seen.columns, BUCKET)
+        old_sightings = store.read_or_empty(_SIGHTINGS_TABLE, delivered.schema).where(nearby)
+        sightings = materialize(delivered.join(old_sightings, "request_id", "left_anti"))
 
         alerts = union_all(
             [_alerts(sightings, union_all([old_wanted, wanted])), _alerts(old_sightings, wanted)]
         )
         return {
             ALERTS_TABLE: Append(alerts),
-            _SIGHTINGS_TABLE: Append(sightings),
-            _WANTED_TABLE: Append(wanted),
+            _SIGHTINGS_TABLE: Append(sightings, sorted_by=BUCKET),
+            _WANTED_TABLE: Append(wanted, sorted_by=BUCKET),
         }
 
     return run_into_store(union_all([seen, stolen]), store, ALERTS_TABLE, changes_of, trigger)
 
 
-def _with_plate(thefts: DataFrame, registration: DataFrame) -> DataFrame:
-    theirs = salted_join(registration, thefts.select("vin").distinct(), "vin", "left_semi")
-    return registration_at_theft(thefts, materialize(theirs), "plate")
-
-
 def _alerts(sightings: DataFrame, wanted: DataFrame) -> DataFrame:
     days = F.datediff("seen_on", "theft_date").alias("days_since_theft")
-    pairs = sightings.join(wanted, "plate").where(F.col("seen_on") >= F.col("theft_date"))
+    pairs = fan_out_join(sightings, wanted, "plate").where(F.col("seen_on") >= F.col("theft_date"))
     return pairs.select("request_id", "theft_id", "plate", "vin", "officer_id", days)

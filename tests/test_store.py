@@ -65,6 +65,16 @@ def test_upserts_update_insert_remove_and_are_compacted(store, rows, monkeypatch
     assert len(store.folders("t")) == 1
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, store, rows):
+    large = spark.range(50_000).withColumn("name", F.md5(F.col("id").cast("string")))
+    store.commit({"t": Replace(large)})
+    base = store.folders("t")[0]
+    for number in range(10):
+        store.commit({"t": Upsert(rows((number + 1, "new")), ["id"], remove=rows((number, "")))})
+    assert store.folders("t")[0] == base and len(store.folders("t")) == 3
+    assert_rows(reopened(store).read("t").where("id <= 10"), [(10, "new")])
+
+
 def test_matching_sees_only_the_current_rows(store, rows):
     store.commit({"t": Replace(rows((1, "a"), (2, "b"), (3, "a")))})
     store.commit({"t": Upsert(rows((1, "b"), (2, "a")), ["id"])})
