@@ -8,10 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.frames import names_where, no_rows
+from roadledger.registry.intake import quarantine_table, receipt_table
+from roadledger.registry.loaders import VEHICLE_ORIGIN_TABLE
+from roadledger.registry.penalties import SCORE_TABLE
 from roadledger.registry.validation import conform, conversion_failed, convert
-from roadledger.schema import TEXT, Feed, Table
+from roadledger.schema import BAN, BAN_CAUSE, FEEDS, TABLES, TEXT, Feed, Table
 from roadledger.sources.delimited import read_delimited
-from roadledger.sources.store import Append, Replace, Store
+from roadledger.sources.store import Append, Changes, Drop, Replace, Store
+
+
+def forget_loads() -> Changes:
+    """Drop all that the loaders keep beside the six tables, as is due when those are reset."""
+    feeds = (*FEEDS, BAN.feed())
+    journals = [name(feed) for feed in feeds for name in (receipt_table, quarantine_table)]
+    return dict.fromkeys((*journals, SCORE_TABLE, BAN_CAUSE.name, VEHICLE_ORIGIN_TABLE), Drop())
+
+
+def create_tables(store: Store) -> None:
+    """Create all six tables, or empty them, in one commit."""
+    empty = {table.name: Replace(no_rows(store.spark, table.schema)) for table in TABLES}
+    store.commit(forget_loads() | empty)
 
 
 def reset_table(store: Store, table: Table) -> None:

@@ -59,10 +59,19 @@ def take_in(store: Store, rows: DataFrame, feed: Feed, parents: TableSource | No
 
     # A feed that continues comes in many batches, which shouldn't each shuffle all that is stored.
     size, lowest, highest = rows.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
-    if size <= _SMALL_BATCH_ROWS:
-        parents = _NamedParents(parents, rows, feed)
-    seen = store.read(receipt_table(feed)).where(F.col("seq").between(lowest, highest))
-    return materialize(screen(rows, feed, parents).join(seen, "seq", "left_anti"))
+    screened = screen(rows, feed, narrowed(parents, rows, feed, size))
+    return materialize(screened.join(_receipts(store, feed, lowest, highest), "seq", "left_anti"))
+
+
+def narrowed(parents: TableSource, batch: DataFrame, feed: Feed, size: int) -> TableSource:
+    """The parents, cut down to about those that the batch names if its `size` in rows is small."""
+    return _NamedParents(parents, batch, feed) if size <= _SMALL_BATCH_ROWS else parents
+
+
+def without_receipt(store: Store, rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that the store hasn't taken yet, once each."""
+    lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
+    return rows.distinct().join(_receipts(store, feed, lowest, highest), "seq", "left_anti")
 
 
 def decide(screened: DataFrame, refusal: Column | None = None) -> DataFrame:
@@ -96,5 +105,10 @@ def account_for(feed: Feed, decided: DataFrame, issued: DataFrame) -> Changes:
     return {receipt_table(feed): Append(issued), quarantine_table(feed): Append(quarantined)}
 
 
+def _receipts(store: Store, feed: Feed, lowest: int | None, highest: int | None) -> DataFrame:
+    issued = store.read_or_empty(receipt_table(feed), "seq long")
+    return issued.where(F.col("seq").between(lowest, highest))
+
+
 def _rejected(decided: DataFrame) -> DataFrame:
     return decided.where(F.col("outcome") != ACCEPTED)

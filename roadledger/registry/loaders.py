@@ -8,10 +8,9 @@ its own progress in the same commit:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.claims import winning_claims
@@ -29,6 +28,7 @@ from roadledger.registry.penalties import SCORE_TABLE, open_scores
 from roadledger.registry.validation import convert, sound_rows
 from roadledger.runtime.scratch import materialize, scratch_scope
 from roadledger.schema import (
+    BAN,
     FINE,
     PERSON,
     PERSON_FEED,
@@ -45,6 +45,22 @@ DUPLICATE = "duplicate"
 DUPLICATE_ID = "duplicate_id"
 DUPLICATE_BADGE = "duplicate_badge"
 
+# For each vehicle that a stream has added and may yet replace, the feed row that holds its VIN.
+VEHICLE_ORIGIN_TABLE = "vehicle_origin"
+
+# The columns that a receipt repeats as they were received, and those that it gives converted.
+_ON_RECEIPT = {
+    REGISTRATION: (["plate"], ["registration_date"]),
+    THEFT: ([], ["theft_date", "damage"]),
+    BAN: ([], []),
+}
+
+
+def plain_outcome() -> Column:
+    """A receipt's `outcome`, with `duplicate` whichever key was taken."""
+    outcome = F.col("outcome")
+    return F.when(outcome.startswith(DUPLICATE), DUPLICATE).otherwise(outcome).alias("outcome")
+
 
 def load_feed(store: Store, source: TableSource, table: Table) -> None:
     """Admit and commit the table's feed. Parents that the store lacks are read from `source`."""
@@ -61,7 +77,11 @@ def load_feed(store: Store, source: TableSource, table: Table) -> None:
 
 def admit_people(store: Store, rows: DataFrame) -> Changes:
     """Add the valid people whose birth number and badge no stored or earlier accepted row holds."""
-    screened = take_in(store, rows, PERSON_FEED, store)
+    return accept_people(store, take_in(store, rows, PERSON_FEED, store))
+
+
+def accept_people(store: Store, screened: DataFrame) -> Changes:
+    """As `admit_people`, for rows that are screened and materialized already."""
     claims, keys = sound_rows(screened, PERSON_FEED), ["person_id", "badge_number"]
     clashing = (store.read(PERSON.name, matching=claims.select(key).distinct()) for key in keys)
     stored = materialize(union_all(clashing).select(keys).distinct())
@@ -94,41 +114,44 @@ def first_per_vin(vehicles: DataFrame) -> DataFrame:
 
 def admit_vehicles(store: Store, rows: DataFrame, parents: TableSource | None = None) -> Changes:
     """Add the first sound row of each VIN that isn't stored yet."""
-    screened = take_in(store, rows, VEHICLE_FEED, parents)
+    return accept_vehicles(store, take_in(store, rows, VEHICLE_FEED, parents))
+
+
+def accept_vehicles(store: Store, screened: DataFrame) -> Changes:
+    """As `admit_vehicles`, for rows that are screened and materialized already."""
     first = first_per_vin(sound_rows(screened, VEHICLE_FEED))
     stored = store.read(VEHICLE.name, matching=first.select("vin"))
     winners = materialize(first.join(stored, "vin", "left_anti"))
 
     marked = screened.join(winners.select("seq", F.lit(True).alias("_won")), "seq", "left")
     decided = decide(marked, F.when(F.isnull("_won"), DUPLICATE))
-    issued = receipts(decided, VEHICLE_FEED, ["vin", "owner_id"], ["production_year"])
-    changes = account_for(VEHICLE_FEED, decided, issued)
+    changes = account_for(VEHICLE_FEED, decided, vehicle_receipts(decided))
     return changes | {VEHICLE.name: Append(winners.select(VEHICLE.columns))}
 
 
+def vehicle_receipts(decided: DataFrame) -> DataFrame:
+    """The receipts of decided vehicle rows, the same for batch loads and streams."""
+    return receipts(decided, VEHICLE_FEED, ["vin", "owner_id"], ["production_year"])
+
+
 def admit_registrations(
     store: Store, rows: DataFrame, parents: TableSource | None = None
 ) -> Changes:
     """Add every sound registration, numbered in order of arrival after the stored ones."""
-    return _admit_numbered(store, rows, REGISTRATION, parents, ["plate"], ["registration_date"])
+    screened = take_in(store, rows, REGISTRATION.feed(), parents)
+    return accept_events(screened, REGISTRATION, store.last_id(REGISTRATION.name))
 
 
 def admit_thefts(store: Store, rows: DataFrame, parents: TableSource | None = None) -> Changes:
     """Add every sound theft report, numbered in order of arrival after the stored ones."""
-    return _admit_numbered(store, rows, THEFT, parents, [], ["theft_date", "damage"])
+    screened = take_in(store, rows, THEFT.feed(), parents)
+    return accept_events(screened, THEFT, store.last_id(THEFT.name))
 
 
-def _admit_numbered(
-    store: Store,
-    rows: DataFrame,
-    table: Table,
-    parents: TableSource | None,
-    echo: Sequence[str],
-    typed: Sequence[str],
-) -> Changes:
-    feed = table.feed()
-    screened = take_in(store, rows, feed, parents)
-    accepted = assign_ids(sound_rows(screened, feed), "seq", {table.key: store.last_id(table.name)})
+def accept_events(screened: DataFrame, table: Table, last_id: int) -> Changes:
+    """Number and add the sound rows among screened registrations, thefts or manual bans."""
+    feed, (echo, typed) = table.feed(), _ON_RECEIPT[table]
+    accepted = assign_ids(sound_rows(screened, feed), "seq", {table.key: last_id})
 
     decided = decide(screened)
     issued = numbered_receipts(decided, accepted, [table.key, *typed], echo)

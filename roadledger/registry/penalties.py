@@ -30,7 +30,7 @@ SCORE_TABLE = "score"
 
 def open_scores(person: DataFrame, fine: DataFrame) -> Changes:
     """Enter people in the score table, starting from the fines that are already stored."""
-    return {SCORE_TABLE: Upsert(_opening(person, fine), ["person_id"])}
+    return {SCORE_TABLE: Upsert(opening_standing(person, fine), ["person_id"])}
 
 
 def ban_for_stored_fines(store: Store, threshold: int = BAN_THRESHOLD) -> Changes:
@@ -53,16 +53,25 @@ def admit_penalties(
     bans are numbered in one sequence. The store needs the score table, see `open_scores`.
     """
     screened = intake.take_in(store, rows, PENALTY_FEED, parents)
-    sound = sound_rows(screened, PENALTY_FEED)
-    standing = _standing(store, parents or store, sound)
-    accepted = materialize(
-        assign_ids(
-            materialize(_applied(standing, sound, threshold)),
-            "seq",
-            after={table.key: store.last_id(table.name) for table in (FINE, BAN)},
-            only={FINE.key: F.col("is_fine"), BAN.key: F.col("is_ban")},
-        )
+    return accept_penalties(store, screened, parents or store, threshold)
+
+
+def accept_penalties(
+    store: Store, screened: DataFrame, parents: TableSource, threshold: int = BAN_THRESHOLD
+) -> Changes:
+    """As `admit_penalties`, for rows that are screened and materialized already.
+
+    Scores and ids are worked out on four narrow columns, and the texts are attached afterwards.
+    """
+    sound, narrow = sound_rows(screened, PENALTY_FEED), ["kind", "driver_id", "points"]
+    standing = _standing(store, parents, sound)
+    numbered = assign_ids(
+        materialize(_applied(standing, sound.select("seq", *narrow), threshold).drop(*narrow)),
+        "seq",
+        after={table.key: store.last_id(table.name) for table in (FINE, BAN)},
+        only={FINE.key: F.col("is_fine"), BAN.key: F.col("is_ban")},
     )
+    accepted = materialize(sound.join(numbered, "seq"))
 
     decided = intake.decide(screened)
     issued = intake.numbered_receipts(decided, accepted, ["fine_id", "score_after", "ban_id"])
@@ -102,7 +111,8 @@ def bans_from_feed(store: Store) -> DataFrame:
     return bans.select("seq", origin, *BAN.feed().columns, "score_after")
 
 
-def _opening(person: DataFrame, fine: DataFrame) -> DataFrame:
+def opening_standing(person: DataFrame, fine: DataFrame) -> DataFrame:
+    """The rows of the score table for people to whom the feed has brought nothing yet."""
     none = F.lit(0).cast("long")
     counters = {"new_fines": none, "new_bans": none, "last_seq": F.lit(None).cast("long")}
     return ledger.current_scores(person, fine).withColumns(counters)
@@ -117,7 +127,7 @@ def _standing(store: Store, tables: TableSource, sound: DataFrame) -> DataFrame:
     if not newcomers:
         return found
     person = tables.read(PERSON.name).join(found.where(unlisted), "person_id", "left_semi")
-    return found.where(~unlisted).unionByName(_opening(person, tables.read(FINE.name)))
+    return found.where(~unlisted).unionByName(opening_standing(person, tables.read(FINE.name)))
 
 
 def _applied(standing: DataFrame, sound: DataFrame, threshold: int) -> DataFrame:

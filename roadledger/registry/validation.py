@@ -27,6 +27,9 @@ SOUND = "sound"
 
 UNKNOWN_PARENT = "unknown_parent"
 
+# A parent row with a value in this column exists only for feed rows of a higher `seq`.
+ACCEPTED_AT = "_accepted_at"
+
 
 class Fault(StrEnum):
     """The ways in which a row can be invalid."""
@@ -146,20 +149,21 @@ def without_parent(values: DataFrame, parents: TableSource, parent: str) -> Data
 
     Both sides are shuffled afresh for this join, so Spark divides a hot value by itself.
     """
-    keys = parents.read(parent).select(F.col(RELATIONS[parent].key).alias("value"))
-    return values.join(keys, "value", "left_anti")
+    rows = parents.read(parent)
+    is_parent = F.col("value") == F.col(RELATIONS[parent].key)
+    if ACCEPTED_AT in rows.columns:
+        is_parent &= F.isnull(ACCEPTED_AT) | (F.col(ACCEPTED_AT) < F.col("seq"))
+    return values.join(rows, is_parent, "left_anti")
 
 
 def screen(rows: DataFrame, feed: Feed, parents: TableSource) -> DataFrame:
     """One row per `seq`, as received, with `deliveries`, `outcome` and `reasons` added.
 
     `reasons` is a comma list of `column:fault`. Only the foreign keys travel to the parent tables,
-    so the whole rows are shuffled once, however many parents they name.
+    so the whole rows aren't shuffled again for each parent that they name.
     """
     faults = names_where({f"{rule.field.name}:{rule.fault}": rule.broken() for rule in rules(feed)})
-    one_copy = F.first(F.struct("received_at", *feed.columns)).alias("copy")
-    inserts = rows.groupBy("seq").agg(one_copy, F.count("*").alias("deliveries"))
-    distinct = inserts.select("seq", "copy.*", "deliveries")
+    distinct = rows.groupBy(*feed.schema.names).agg(F.count("*").alias("deliveries"))
     checked = _with_orphans(distinct.withColumn("_faults", faults), rows, feed, parents)
 
     own_faults = empty_to_null("_faults")

@@ -8,43 +8,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadledger.registry.intake import account_for, decide, take_in
-from roadledger.registry.loaders import first_per_vin
-from roadledger.registry.validation import sound_rows
+from roadledger.operators.frames import union_all
+from roadledger.registry.intake import account_for, decide, receipt_table, take_in
+from roadledger.registry.loaders import (
+    DUPLICATE,
+    VEHICLE_ORIGIN_TABLE,
+    first_per_vin,
+    vehicle_receipts,
+)
+from roadledger.registry.validation import SOUND, convert
 from roadledger.runtime.scratch import materialize
 from roadledger.schema import VEHICLE, VEHICLE_FEED
 from roadledger.sources.store import Changes, Store, Upsert
 from roadledger.sources.tables import TableSource
 from roadledger.streaming.sink import run_into_store
 
-# For each vehicle that the stream has added, the `seq` of the row that now holds its VIN.
-ORIGIN_TABLE = "vehicle_origin"
-_ORIGIN_SCHEMA = "vin string, seq long"
-
 
 def merge_vehicles(
     feed: DataFrame, store: Store, parents: TableSource | None = None, **trigger: Any
 ) -> StreamingQuery:
     """Merge the sound rows of a vehicle feed, arriving in any order, into the store's `vehicle`.
 
-    The lowest `seq` wins each VIN, so a straggler replaces a row that the stream wrote before. A
-    vehicle that was stored by other means never changes.
+    The lowest `seq` wins each VIN, so a straggler replaces a row that the stream wrote before. That
+    row's receipt then changes to `duplicate`, and it is quarantined like any other loser. A vehicle
+    that was stored by other means, such as a batch load, never changes.
     """
+    received = VEHICLE_FEED.schema
 
     def changes_of(batch: DataFrame) -> Changes:
         screened = take_in(store, batch, VEHICLE_FEED, parents)
-        first = first_per_vin(sound_rows(screened, VEHICLE_FEED))
+        first = first_per_vin(screened.where(F.col("outcome") == SOUND).select(received.names))
         vins = first.select("vin")
         stored = store.read(VEHICLE.name, vins).select("vin", F.lit(True).alias("_stored"))
-        origins = store.read_or_empty(ORIGIN_TABLE, _ORIGIN_SCHEMA, vins).toDF("vin", "_held_by")
+        origins = store.read_or_empty(VEHICLE_ORIGIN_TABLE, received, vins)
         winners = materialize(
             first.join(stored, "vin", "left")
-            .join(origins, "vin", "left")
-            .where(F.isnull("_stored") | (F.col("seq") < F.col("_held_by")))
+            .join(origins.select("vin", F.struct("*").alias("_holder")), "vin", "left")
+            .where(F.isnull("_stored") | (F.col("seq") < F.col("_holder.seq")))
         )
-        return account_for(VEHICLE_FEED, decide(screened), screened.select("seq", "outcome")) | {
-            VEHICLE.name: Upsert(winners.select(VEHICLE.columns), ["vin"]),
-            ORIGIN_TABLE: Upsert(winners.select("vin", "seq"), ["vin"]),
+        displaced = winners.where("_stored").select("_holder.*", F.lit(SOUND).alias("outcome"))
+        won = winners.select("seq", F.lit(True).alias("_won"))
+        judged = union_all([screened.join(won, "seq", "left"), displaced])
+        decided = decide(judged, F.when(F.isnull("_won"), DUPLICATE))
+        issued = vehicle_receipts(decided)
+        return account_for(VEHICLE_FEED, decided, issued) | {
+            receipt_table(VEHICLE_FEED): Upsert(issued, ["seq"]),
+            VEHICLE.name: Upsert(convert(winners, VEHICLE_FEED).select(VEHICLE.columns), ["vin"]),
+            VEHICLE_ORIGIN_TABLE: Upsert(winners.select(received.names), ["vin"]),
         }
 
     return run_into_store(feed, store, "vehicle_intake", changes_of, trigger)
@@ -52,4 +62,5 @@ def merge_vehicles(
 
 def added_vehicles(store: Store) -> DataFrame:
     """The vehicles that the stream has added, each with its winning `seq`."""
-    return store.read_or_empty(ORIGIN_TABLE, _ORIGIN_SCHEMA).join(store.read(VEHICLE.name), "vin")
+    origins = store.read_or_empty(VEHICLE_ORIGIN_TABLE, VEHICLE_FEED.schema)
+    return origins.select("vin", "seq").join(store.read(VEHICLE.name), "vin")

@@ -196,7 +196,10 @@ def test_a_straggler_replaces_a_streamed_vehicle_but_never_a_stored_one(spark, s
 
     assert_rows(store.read("vehicle"), frame(spark, [vehicle(0), vehicle(1, 1)], "vehicle"))
     assert_rows(vehicles.added_vehicles(store).select("vin", "seq"), [(vin(1), 2)])
-    assert_rows(store.read("vehicle_feed_quarantine").select("seq", "outcome"), [(1, "orphan")])
+    rejected = [(1, "orphan"), (3, "duplicate"), (4, "duplicate"), (5, "duplicate")]
+    assert_rows(store.read("vehicle_feed_quarantine").select("seq", "outcome"), rejected)
+    receipts = store.read("vehicle_feed_receipt").select("seq", "outcome")
+    assert_rows(receipts, [*rejected, (2, "accepted")])
 
 
 def test_each_request_is_answered_once(spark, store, registration):
@@ -225,7 +228,7 @@ def test_a_late_request_joins_two_sessions(store):
     batches = [first, late + ignored]
     store = run_batches(lookups.group_sessions, "plate_request", batches, store=store)
     assert_rows(
-        store.read(lookups.SESSIONS_TABLE),
+        lookups.stored_sessions(store),
         [("o", at(0), at(60), 3), ("o", at(91), at(91), 1), ("p", at(-5), at(0), 2)],
     )
 
