@@ -1,8 +1,8 @@
 """Rebuilding the whole registry from the stored tables and all feeds, and publishing its reports.
 
 The work is a list of stages, and each commits its tables together with its number. A rebuild that
-was stopped resumes after the last committed stage. One that has finished starts over from the
-input, so running again always gives the same tables.
+was stopped resumes after the last committed stage, provided that its input is still the same. Any
+other starts over from the input, so running again always gives that input's tables.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators.frames import union_all
-from roadledger.registry import loaders, penalties, reports
+from roadledger.registry import imports, loaders, penalties, reports
 from roadledger.registry.intake import ACCEPTED, quarantine_table, receipt_table
 from roadledger.registry.plates import answer_requests, plate_directory
 from roadledger.registry.summaries import SNAPSHOT_TABLE, take_snapshot
 from roadledger.runtime.concurrency import side_by_side
 from roadledger.runtime.scratch import scratch_scope
-from roadledger.schema import BAN, BAN_CAUSE, BAN_KIND, FEEDS, FINE, PENALTY_FEED, TABLES
+from roadledger.schema import BAN, BAN_CAUSE, BAN_KIND, FINE, PENALTY_FEED, TABLES
 from roadledger.sources.store import Changes, Drop, Replace, Store
 from roadledger.sources.tables import DataFolder, output_store
 
@@ -29,6 +29,7 @@ from roadledger.sources.tables import DataFolder, output_store
 Stage = Sequence[Callable[[Store, DataFolder], Changes]]
 
 _PROGRESS = "rebuild"
+_INPUT = "rebuild_input"
 
 # Each published report, with the tables that it is made from.
 REPORTS = {
@@ -42,6 +43,7 @@ REPORTS = {
     "recovered_percentage": (reports.recovered_percentage, "theft"),
 }
 PLATE_ANSWERS_TABLE = "find_vehicle_by_plate"
+PUBLISHED_TABLES = (*REPORTS, PLATE_ANSWERS_TABLE, SNAPSHOT_TABLE)
 
 
 def load_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,16 +77,16 @@ def run_stages(store: Store, source: DataFolder, stages: Sequence[Stage]) -> Non
     """Run the stages that the store's current rebuild hasn't committed yet."""
     if store.root == source.path:
         raise ValueError("a rebuild starts from its input every time, so it must write elsewhere")
-    done = (store.progress(_PROGRESS) or 0) % len(stages)
+    fingerprint = source.fingerprint()
+    done = store.progress(_PROGRESS) % len(stages) if store.progress(_INPUT) == fingerprint else 0
     for number, stage in enumerate(stages[done:], start=done + 1):
         with scratch_scope():
             changes = side_by_side(store.spark, [partial(step, store, source) for step in stage])
-            store.commit(ChainMap(*changes), {_PROGRESS: number % len(stages)})
+            store.commit(ChainMap(*changes), {_PROGRESS: number % len(stages), _INPUT: fingerprint})
 
 
 def _reset(store: Store, source: DataFolder) -> Changes:
-    journals = [name(feed) for feed in FEEDS for name in (receipt_table, quarantine_table)]
-    dropped = {table: Drop() for table in (*journals, penalties.SCORE_TABLE, BAN_CAUSE.name)}
+    dropped = imports.forget_loads() | {table: Drop() for table in PUBLISHED_TABLES}
     return dropped | {table.name: Replace(source.read_entered(table.name)) for table in TABLES}
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.runtime.filesystem import Folder
 from roadledger.runtime.scratch import scratch_folder
 from roadledger.schema import BAN, BAN_CAUSE, RELATIONS, TABLES, Relation
 from roadledger.sources.store import Replace, Store
@@ -36,6 +38,14 @@ class DataFolder:
         reader = self.spark.read.schema(RELATIONS[table].schema)
         return reader.parquet(f"{self.path}/{table}.parquet")
 
+    def fingerprint(self) -> int:
+        """A number that changes with the folder's place, a store's commit or a table's files."""
+        folder = Folder(self.spark, self.path)
+        present = filter(folder.exists, (f"{table}.parquet" for table in RELATIONS))
+        files = [(name, folder.size(name), folder.modified_at(name)) for name in present]
+        state = repr((folder.uri, self._store.version, files))
+        return int.from_bytes(hashlib.sha256(state.encode()).digest()[:6])
+
     def read_entered(self, table: str) -> DataFrame:
         """The rows that someone entered, which leaves out the automatic bans of a store.
 

@@ -5,9 +5,10 @@ import pytest
 from roadledger.plans import loading_sql, rebuild, reports, reports_sql, scores_sql, storage_sql
 from roadledger.registry import validation_sql
 from roadledger.schema import TABLES
-from roadledger.sources.store import Store
+from roadledger.sources.store import Replace, Store
 from roadledger.sources.tables import DataFolder, read_table, working_copy
 from tests.compare import assert_rows, connect, rows_of
+from tests.datasets import person, write_tables
 
 NEW_ROWS = {
     "person": f"""
@@ -119,6 +120,20 @@ def test_jobs_on_a_rebuilt_store_count_automatic_bans_once(spark, rebuilt, expec
     assert_rows(reports.banned_owners(spark, store.root), store.read("banned_owners"))
 
 
+def test_a_stopped_rebuild_starts_over_if_its_input_has_changed(spark, store, tmp_path):
+    def stop(*arguments):
+        raise Stopped
+
+    store.commit({name: Replace(spark.range(1)) for name in rebuild.PUBLISHED_TABLES})
+    data_dir = write_tables(tmp_path / "data", person=[person(1)])
+    with pytest.raises(Stopped):
+        rebuild.run_stages(store, DataFolder(spark, data_dir), [rebuild.LOAD_STAGES[0], [stop]])
+
+    write_tables(tmp_path / "data", person=[person(2), person(3), person(4)])
+    assert ("person", 3, 0, 0, 0, 3) in rows_of(rebuild.load_registry(spark, data_dir, store.root))
+    assert not any(name in Store(spark, store.root) for name in rebuild.PUBLISHED_TABLES)
+
+
 def test_a_rebuild_does_not_write_over_its_input(spark, empty_dir):
     with pytest.raises(ValueError, match="must write elsewhere"):
         rebuild.load_registry(spark, empty_dir, f"{empty_dir}/")
