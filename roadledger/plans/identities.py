@@ -6,19 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.conversion import empty_to_null, to_iso_date
-from roadledger.functions.text import ascii_lower, fold, without_character
+from roadledger.functions.text import ascii_lower, fold
 from roadledger.operators.components import clusters_of_shared_keys
 from roadledger.operators.frames import names_where
 from roadledger.operators.skew import salted_join
-from roadledger.runtime.scratch import materialize
-from roadledger.sources.tables import read_tables
-
-# The facts that can back up a similar name.
-_ANCHORS = ("birth_number", "birth_date", "email", "address")
-
-# A fact that people of more birth dates than this have in common tells nothing about who someone
-# is. It is a placeholder, an office's email or the address of a hostel.
-MOST_SHARERS = 5
+from roadledger.registry import linkage, merging
+from roadledger.registry.linkage import FACTS
+from roadledger.runtime.scratch import materialize, scratch_scope
+from roadledger.sources.tables import DataFolder, output_store, read_tables
 
 
 def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +23,7 @@ def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     date and email.
     """
     person, fine = read_tables(spark, data_dir, "person", "fine")
-    marks = F.array(
-        F.concat(F.lit("id "), F.replace("person_id", F.lit("/"))),
-        F.concat_ws(" ", "birth_date", ascii_lower(F.col("email"))),
-    )
-    marked = person.select("person_id", F.explode(marks).alias("mark"))
-    clusters = clusters_of_shared_keys(marked, "person_id", "mark")
+    clusters = linkage.certain_doubles(person)
     drivers = fine.groupBy(F.col("driver_id").alias("person_id"))
     totals = (
         clusters.join(drivers.agg(F.sum("points").alias("points")), "person_id", "left")
@@ -47,30 +37,49 @@ def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return salted_join(clusters, totals, "component").drop("component")
 
 
-def fuzzy_person_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_duplicate_people(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge each identity cluster into its lowest id throughout the registry, in one commit.
+
+    Returns one row per survivor, with the references moved to them, their merged score, and their
+    automatic bans before and after. Every run starts from its input, so nothing is added twice.
+    """
+    source, store = DataFolder(spark, data_dir), output_store(spark, output_dir)
+    if store.root == source.path:
+        raise ValueError("a merge starts from its input every time, so it must write elsewhere")
+    with scratch_scope():
+        store.commit(merging.merge_people(source))
+    return store.read(merging.SUMMARY_TABLE)
+
+
+def fuzzy_person_linkage(
+    spark: SparkSession, data_dir: str, min_evidence: float = 7.0
+) -> DataFrame:
     """Group stored and incoming people who are probably one human, for a clerk to review.
 
-    Two records are linked if their names are a slip apart and they agree on the birth number, the
-    birth date, the email or the address; or, whatever the name, on both birth date and email. Case,
-    accents and punctuation are ignored. Names are a slip apart if one part is the same and the
-    other becomes so by leaving out at most one letter on each side, which covers a wrong, missing,
-    extra or swapped letter. So a link is a shared key, and no two records are compared to find it.
+    Two records are linked if their names are a slip apart and they agree on some of birth number,
+    birth date, email and address; or, whatever the name, on the email and on birth number or date.
+    What they agree on must be so rare that a record has such a match with a stranger only once in
+    2^`min_evidence` times. See `roadledger.registry.linkage`.
 
     Returns one row per linked record. `entity_id` is the `record_id` of the group's main record,
     a stored one if there is any. `agrees_on` and `similarity`, from 0 to 1, compare the record with
     that one.
     """
     records = _comparable_records(*read_tables(spark, data_dir, "person", "person_feed"))
-    groups = clusters_of_shared_keys(_match_keys(records), "record_id", "key")
+    groups = clusters_of_shared_keys(
+        linkage.telling_keys(records, min_evidence), "record_id", "key"
+    )
     name = empty_to_null(F.concat_ws(" ", "given", "family"))
     members = materialize(records.join(groups, "record_id").withColumn("name", name))
     stored_first = F.struct(F.isnotnull("seq"), "seq", "record_id")
     entities = members.groupBy("component").agg(
-        F.min_by(F.struct("record_id", "name", *_ANCHORS), stored_first).alias("main"),
+        F.min_by(F.struct("record_id", "name", *FACTS), stored_first).alias("main"),
         F.count("*").alias("records"),
     )
 
-    agrees = {fact: F.col(fact) == F.col("main")[fact] for fact in _ANCHORS}
+    agrees = {fact: F.col(fact) == F.col("main")[fact] for fact in FACTS}
     agreement = sum(F.zeroifnull(same.cast("int")) for same in agrees.values()) / len(agrees)
     longer = F.greatest(F.length("name"), F.length("main.name"))
     name_likeness = F.coalesce(1 - F.levenshtein("name", "main.name") / longer, F.lit(0.0))
@@ -109,37 +118,3 @@ def _comparable_records(person: DataFrame, feed: DataFrame) -> DataFrame:
     stored = comparable(without_seq, "person", "person_id", F.col("birth_date"))
     incoming = comparable(feed, "person_feed", "seq", to_iso_date(F.col("birth_date")))
     return materialize(stored.union(incoming.distinct()))
-
-
-def _match_keys(records: DataFrame) -> DataFrame:
-    """The keys that link records: a `block` of values that must be equal, and a spelling.
-
-    Spellings are made only in the few blocks that hold more than one record.
-    """
-    known = ["record_id", "given", "family", F.col("birth_date").alias("born")]
-    facts = (
-        records.unpivot(known, _ANCHORS, "kind", "value")
-        .dropna(subset="value")
-        .withColumn("fact", F.concat_ws(" ", "kind", "value"))
-    )
-    sharers = facts.groupBy("fact").agg(F.count_distinct("born").alias("sharers"))
-    commonplace = sharers.where(F.col("sharers") > MOST_SHARERS)
-
-    def block(equal: str, similar: Column) -> Column:
-        name = F.concat(F.lit(f"{equal} "), equal, F.lit(" "), "fact")
-        return F.struct(name.alias("block"), similar.alias("similar"))
-
-    ways = F.array(
-        block("given", F.col("family")),
-        block("family", F.col("given")),
-        block("born", F.when(F.col("kind") == "email", "")),
-    )
-    blocked = facts.select("record_id", "fact", F.inline(ways)).dropna()
-    crowded = blocked.groupBy("block").count().where(F.col("count") > 1)
-    in_company = materialize(salted_join(blocked, crowded, "block", "left_semi"))
-    telling = materialize(salted_join(in_company, commonplace, "fact", "left_anti"))
-
-    spellings = telling.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.length("similar"))))
-    spelling = without_character(F.col("similar"), F.col("left_out"))
-    # A digest keeps the keys short, even for a name of thousands of letters.
-    return spellings.select("record_id", F.md5(F.concat_ws(" ", spelling, "block")).alias("key"))

@@ -1,11 +1,17 @@
 """Linking records of one human. Everyone here is made up."""
 
+import random
 from datetime import date, timedelta
+from itertools import combinations
 
 import pytest
 
-from roadledger.plans.identities import MOST_SHARERS, fuzzy_person_linkage
-from tests.compare import assert_rows, groups_of, sql_rows
+from roadledger.plans.identities import fuzzy_person_linkage, merge_duplicate_people
+from roadledger.plans.scores import automatic_bans, driver_scores
+from roadledger.schema import TABLES
+from roadledger.sources.store import Store
+from roadledger.sources.tables import read_table
+from tests.compare import assert_rows, groups_of, rows_of, sql_rows
 from tests.datasets import as_feed, person, person_id, write_tables
 
 
@@ -29,7 +35,7 @@ def linked(spark, tmp_path_factory):
         someone(4, "Šťastná"),
         someone(5, "Suseda", address=anchor["address"], birth_date=anchor["birth_date"]),
         someone(6, "Kováč"),
-        *(someone(20 + n, "Častý", email="nema@posta.example") for n in range(MOST_SHARERS + 1)),
+        *(someone(20 + n, "Častý", email="nema@posta.example") for n in range(6)),
     ]
     incoming = [
         someone(7, "Vydattá", address="skusobna 3"),
@@ -73,3 +79,55 @@ def test_known_doubles_are_found_even_without_their_email(spark, medium_dir, tmp
     groups = groups_of(fuzzy_person_linkage(spark, str(tmp_path)).select("record_id", "entity_id"))
     found = sum(any(group.issuperset(pair) for group in groups) for pair in doubles)
     assert found >= 0.9 * len(doubles) > 0
+
+
+def test_precision_and_recall_in_a_town_with_a_tower_block_and_namesakes(spark, tmp_path):
+    draw = random.Random(0)
+    given, family = (
+        ["".join(draw.choices("aeiouklmnprstv", k=7)) for _ in range(n)] for n in (200, 800)
+    )
+
+    def resident(number, **changes):
+        born = date(draw.randrange(1940, 2000), draw.randint(1, 12), draw.randint(1, 12))
+        own = {
+            "first_name": draw.choice(given), "last_name": draw.choice(family), "birth_date": born
+        }
+        return person(number, **own | changes)
+
+    def double(number, original):
+        """The surname is a letter off, and day and month are swapped. Every other one has moved."""
+        born = original["birth_date"]
+        same = {name: original[name] for name in ("first_name", "address")[: 2 - number % 2]}
+        swapped = born.replace(month=born.day, day=born.month)
+        return person(
+            number, **same, last_name=original["last_name"][:-1] + "x", birth_date=swapped
+        )
+
+    tower = [resident(number, address="Vežová 1") for number in range(50)]
+    town = [resident(number) for number in range(50, 4000)]
+    placeholder = {"first_name": "Jan", "last_name": "Novak", "birth_date": date(1900, 1, 1)}
+    namesakes = [resident(number, **placeholder) for number in range(4000, 4040)]
+    doubles = [double(5000 + number, (tower + town)[number]) for number in range(40, 140)]
+    data_dir = write_tables(tmp_path, person=tower + town + namesakes + doubles)
+
+    groups = groups_of(fuzzy_person_linkage(spark, data_dir).select("record_id", "entity_id"))
+    found = {pair for group in groups for pair in combinations(sorted(group), 2)}
+    planted = {(stored(number), stored(5000 + number)) for number in range(40, 140)}
+    assert all((stored(number), stored(5000 + number)) in found for number in range(40, 50, 2))
+    assert len(found & planted) >= 0.95 * len(planted)
+    assert len(found & planted) >= 0.98 * len(found)
+
+
+def test_a_merged_registry_is_whole_and_names_no_removed_id(spark, awkward_dir, store):
+    merge_duplicate_people(spark, awkward_dir, store.root)
+    merged = Store(spark, store.root)
+    removed = {row.person_id for row in merged.read("merged_person").collect()}
+    assert removed
+    for table in TABLES:
+        rows = rows_of(read_table(spark, store.root, table.name))
+        assert not removed & {value for row in rows for value in row}
+        lost = len(sql_rows(awkward_dir, f"FROM {table.name}")) - len(rows)
+        assert lost == (len(removed) if table.name == "person" else 0)
+    assert_rows(merged.read("score").select("person_id", "score"), driver_scores(spark, store.root))
+    causes = merged.read("ban_cause").select("fine_id")
+    assert_rows(causes, automatic_bans(spark, store.root).select("fine_id"))
