@@ -9,9 +9,9 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadledger.schema import RELATIONS
+from roadledger.schema import FEEDS, RELATIONS, TABLES
 from roadledger.sources.tables import DataFolder, Overlay, read_stream, working_copy
-from roadledger.streaming import intake, lookups, penalties, thefts, vehicles
+from roadledger.streaming import intake, live, lookups, penalties, thefts, vehicles
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,11 @@ STREAM_JOBS = {
         StreamJob(
             intake.ingest_penalties, ["penalty_feed"], extends=["fine", "ban"], checks_parents=True
         ),
+        StreamJob(
+            live.keep_registry_current,
+            [feed.name for feed in FEEDS],
+            extends=[table.name for table in TABLES],
+        ),
         StreamJob(penalties.keep_driver_scores, ["fine"], static=["person"]),
         StreamJob(penalties.issue_bans, ["fine"], static=["person"]),
         StreamJob(thefts.keep_theft_stats, ["theft"], static=["person"]),
