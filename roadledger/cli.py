@@ -8,7 +8,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from typing import Any, get_args, get_type_hints
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -33,16 +33,24 @@ def jobs() -> dict[str, Job]:
 
 
 def parse_settings(job: Job, settings: Sequence[str]) -> dict[str, Any]:
-    """Turn `name=value` texts into arguments of the types that the job declares."""
-    hints = get_type_hints(job)
-    allowed = list(inspect.signature(job).parameters)[2:]
+    """Turn `name=value` texts into arguments of the types that the job declares.
+
+    A setting that takes several values is given once for each.
+    """
+    hints, parameters = get_type_hints(job), inspect.signature(job).parameters
+    allowed = list(parameters)[2:]
     arguments = {}
     for setting in settings:
         name, _, text = setting.partition("=")
         if name not in allowed:
             raise ValueError(f"{job.__name__} takes {allowed or 'no settings'}, not {name}")
         kind = (get_args(hints[name]) or [hints[name]])[0]
-        arguments[name] = date.fromisoformat(text) if kind is date else kind(text)
+        value = date.fromisoformat(text) if kind is date else kind(text)
+        several = get_origin(hints[name]) in (list, Sequence)
+        arguments[name] = [*arguments.get(name, []), value] if several else value
+    required = {name for name in allowed if parameters[name].default is inspect.Parameter.empty}
+    if missing := required - set(arguments):
+        raise ValueError(f"{job.__name__} needs {sorted(missing)}")
     return arguments
 
 

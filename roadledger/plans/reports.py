@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.registry import reports
 from roadledger.registry.ledger import all_bans
-from roadledger.registry.plates import answer_requests, plate_directory
+from roadledger.registry.plates import answer_inquiry, answer_requests, plate_directory
 from roadledger.schema import TRAFFIC_DEPARTMENT
 from roadledger.sources.tables import read_table, read_tables
 
@@ -64,3 +66,12 @@ def find_vehicle_by_plate(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "plate_request", "registration", "vehicle"
     )
     return answer_requests(requests, plate_directory(registration, vehicle))
+
+
+def plate_inquiry(
+    spark: SparkSession,
+    data_dir: str,
+    plates: Sequence[str] = ("TAT813RA", "BMW46M3E", "FLAA1", "FLAA3", "PREV0Z1"),
+) -> DataFrame:
+    """Answer for the given plates, showing every registration behind an ambiguous one."""
+    return answer_inquiry(plates, *read_tables(spark, data_dir, "registration", "vehicle"))

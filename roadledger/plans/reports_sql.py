@@ -61,3 +61,13 @@ SELECT request_id, plate,
     CASE matches WHEN 0 THEN concat('Vozidlo s špz ', plate, ' neexistuje v databázi.')
         WHEN 1 THEN built || ' ' || name END AS message
 FROM matched"""
+
+PLATE_INQUIRY = """
+SELECT plate, (count(vin) OVER (PARTITION BY plate ORDER BY registration_id))::INTEGER AS match_no,
+    CASE count(vin) OVER (PARTITION BY plate) WHEN 0 THEN 'not_found' WHEN 1 THEN 'found'
+        ELSE 'ambiguous' END AS status,
+    registration_id, registration_date, vin,
+    coalesce(production_year || ' ' || model,
+        'Vozidlo s špz ' || plate || ' neexistuje v databázi.') AS message
+FROM unnest(['TAT813RA', 'BMW46M3E', 'FLAA1', 'FLAA3', 'PREV0Z1']) AS asked(plate)
+LEFT JOIN (SELECT * FROM registration JOIN vehicle USING (vin)) USING (plate)"""

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.registry import summaries
+from roadledger.registry import layout, summaries
 from roadledger.registry.loaders import load_feed
 from roadledger.registry.plates import latest_registrations
 from roadledger.registry.reports import still_missing, theft_measures, with_officer_names
 from roadledger.registry.summaries import OFFICER_TOTALS_TABLE, SNAPSHOT_TABLE, take_snapshot
-from roadledger.runtime.scratch import materialize, scratch_folder
-from roadledger.runtime.session import shuffle_partitions
+from roadledger.runtime.scratch import materialize
 from roadledger.schema import THEFT, VEHICLE
-from roadledger.sources.bucketed import BucketedTable
 from roadledger.sources.store import Store, Upsert
 from roadledger.sources.tables import DataFolder, Overlay, output_store, read_table, working_copy
 
@@ -108,16 +104,37 @@ def merge_vehicle_owners(
 def thefts_by_officer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
-    """Store all thefts bucketed by their recording officer, and read that copy back."""
-    return _lay_out_thefts(spark, data_dir, output_dir, buckets).read()
+    """Read all thefts from the copy that is bucketed by officer, building it if there is none."""
+    store = output_store(spark, output_dir)
+    return layout.ensure_layout(store, DataFolder(spark, data_dir), buckets).read()
 
 
 def officer_stats_from_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
-    """Store the thefts by officer and answer the officer report without regrouping them."""
-    per_officer = _lay_out_thefts(spark, data_dir, output_dir, buckets).aggregate(*theft_measures())
-    return with_officer_names(read_table(spark, data_dir, "person"), per_officer)
+    """Answer the officer report from the thefts stored by officer, without regrouping them.
+
+    Only the first run on `output_dir` reads `theft` and writes that copy.
+    """
+    source = DataFolder(spark, data_dir)
+    thefts = layout.ensure_layout(output_store(spark, output_dir), source, buckets)
+    return with_officer_names(source.read("person"), thefts.aggregate(*theft_measures()))
+
+
+def current_officer_thefts(
+    spark: SparkSession,
+    data_dir: str,
+    officer_id: str = "7909264413",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Bring the thefts stored by officer up to date from the feed, and fetch one officer's reports.
+
+    The three steps share nothing but the folder, and each does only what is still to be done.
+    """
+    source, root = DataFolder(spark, data_dir), output_store(spark, output_dir).root
+    layout.ensure_layout(Store(spark, root), source)
+    layout.add_reports(Store(spark, root), source.read("theft_feed"), source)
+    return layout.open_layout(Store(spark, root)).rows_of(officer_id)
 
 
 def _load_past_snapshot(source: DataFolder, output_dir: str | None) -> Store:
@@ -126,13 +143,3 @@ def _load_past_snapshot(source: DataFolder, output_dir: str | None) -> Store:
         store.commit(take_snapshot(store.read("theft")))
     load_feed(store, source, THEFT)
     return store
-
-
-def _lay_out_thefts(
-    spark: SparkSession, data_dir: str, output_dir: str | None, buckets: int | None
-) -> BucketedTable:
-    name = f"theft_by_officer_{uuid.uuid4().hex}"
-    path = f"{output_dir or scratch_folder(spark, 'layout')}/{name}"
-    theft = read_table(spark, data_dir, "theft")
-    buckets = buckets or shuffle_partitions(spark)
-    return BucketedTable.write(theft, name, path, "officer_id", buckets)

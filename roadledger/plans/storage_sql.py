@@ -35,3 +35,5 @@ QUALIFY row_number() OVER (
 THEFTS_BY_OFFICER = "SELECT * FROM theft"
 
 OFFICER_STATS_FROM_LAYOUT = OFFICER_THEFT_STATS
+
+CURRENT_OFFICER_THEFTS = f"SELECT * FROM ({THEFTS_AFTER_LOAD}) WHERE officer_id = '7909264413'"

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.asof import asof_join
+from roadledger.operators.frames import union_all
+from roadledger.operators.ordered import OrderedGroups, position, whole_group
 from roadledger.operators.skew import salted_join
+from roadledger.runtime.scratch import materialize
 
 # The registry's answer about a plate that it doesn't know.
 UNKNOWN_PLATE_MESSAGE = "Vozidlo s špz %s neexistuje v databázi."
@@ -61,3 +66,27 @@ def answer_requests(requests: DataFrame, directory: DataFrame) -> DataFrame:
     message = F.when(unknown, no_vehicle).when(single, vehicle_caption())
     answers = matched.withColumns({"status": status, "message": message})
     return answers.select("request_id", "plate", "status", "production_year", "model", "message")
+
+
+def answer_inquiry(plates: Sequence[str], registration: DataFrame, vehicle: DataFrame) -> DataFrame:
+    """Every registration of a known vehicle behind each plate, numbered by `match_no` from 1.
+
+    A plate without any has one row, with `match_no` 0. The plates become a filter on the files.
+    """
+    wanted = sorted(set(plates))
+    issued = registration.where(F.col("plate").isin([plate for plate in wanted if plate]))
+    found = materialize(
+        issued.join(vehicle.select("vin", vehicle_caption().alias("message")), "vin")
+    )
+    numbered = OrderedGroups.of(found, ["plate"], ["registration_id"]).annotate(
+        match_no=position(), matches=whole_group(F.sum, F.lit(1))
+    )
+    status = F.when(F.col("matches") == 1, "found").otherwise("ambiguous")
+    asked = registration.sparkSession.range(1).select(F.explode(F.lit(wanted)).alias("plate"))
+    unknown = asked.join(found.select("plate").distinct(), "plate", "left_anti").withColumns(
+        {"status": F.lit("not_found"), "message": F.format_string(UNKNOWN_PLATE_MESSAGE, "plate")}
+    )
+    match_no = F.zeroifnull("match_no").cast("int").alias("match_no")
+    details = ["registration_id", "registration_date", "vin", "message"]
+    answers = union_all([numbered.rows.withColumn("status", status), unknown])
+    return answers.select("plate", match_no, "status", *details)

@@ -2,44 +2,85 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from roadledger.operators.frames import union_all
 from roadledger.operators.skew import SALT, Salting
+from roadledger.runtime.filesystem import Folder
+from roadledger.sources.store import Append, Changes, Store
 
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A catalog table that is bucketed and sorted by `key`.
+    """Rows in a store's folder, bucketed and sorted by `key`, that any later session can open.
 
     One key's rows are found by reading one bucket, and grouping by the key needs no shuffle.
     A bucket is read by a single task, however, so the rows of very frequent keys go to a partition
     of their own, `busy=1`, which many tasks write and read.
+
+    Each write adds a folder, a *part*. The store's table `<name>_parts` lists them with the key,
+    the number of buckets and the schema, so a part counts only once its changes are committed.
     """
 
-    spark: SparkSession
+    store: Store
     name: str
-    path: str
     key: str
+    buckets: int
+    schema: str
+    parts: tuple[str, ...] = ()
+
+    @classmethod
+    def exists(cls, store: Store, name: str) -> bool:
+        return f"{name}_parts" in store
 
     @classmethod
-    def write(cls, rows: DataFrame, name: str, path: str, key: str, buckets: int) -> BucketedTable:
-        """Store the rows in a new folder and register them under a new table name."""
-        salting = Salting.of(rows, key)
+    def create(cls, store: Store, name: str, rows: DataFrame, key: str, buckets: int) -> Changes:
+        """Write the first rows, and return the changes that make the table exist."""
+        if cls.exists(store, name):
+            raise FileExistsError(f"the store at {store.root} has {name} already")
+        return cls(store, name, key, buckets, rows.schema.toNullable().toDDL()).append(rows)
+
+    @classmethod
+    def open(cls, store: Store, name: str) -> BucketedTable:
+        """The table as of the store's commit. Nothing is written."""
+        listed = store.read(f"{name}_parts").groupBy("key", "buckets", "schema")
+        *layout, parts = listed.agg(F.sort_array(F.collect_list("part"))).first()
+        return cls(store, name, *layout, tuple(parts))
+
+    def append(self, rows: DataFrame) -> Changes:
+        """Write more rows in the same buckets, and return the changes that add them."""
+        spark, part = self.store.spark, uuid.uuid4().hex
+        rows = rows.to(StructType.fromDDL(self.schema))
+        salting = Salting.of(rows, self.key)
         if salting.hot is None:
-            placed = rows.repartition(buckets, key).withColumn("busy", F.lit(0))
+            placed = rows.repartition(self.buckets, self.key).withColumn("busy", F.lit(0))
         else:
-            bucket = F.pmod(F.hash(key), F.lit(buckets))
-            spread = salting.spread(rows).repartition(buckets, bucket, SALT)
+            bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
+            spread = salting.spread(rows).repartition(self.buckets, bucket, SALT)
             placed = spread.withColumn("busy", (F.col(SALT) > 0).cast("int")).drop(SALT)
-        writer = placed.write.format("parquet").option("path", path).partitionBy("busy")
-        writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
-        return cls(rows.sparkSession, name, path, key)
+        # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
+        writer = placed.write.option("path", self._folder(part).absolute).partitionBy("busy")
+        writer.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(
+            f"part_{part}", "parquet"
+        )
+        spark.sql(f"DROP TABLE part_{part}")
+        for busy in (0, 1):
+            self._folder(part).make(f"busy={busy}")
+
+        entry = {"part": part, "key": self.key, "buckets": self.buckets, "schema": self.schema}
+        line = spark.range(1, numPartitions=1).select(
+            *(F.lit(v).alias(k) for k, v in entry.items())
+        )
+        return {f"{self.name}_parts": Append(line)}
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).drop("busy")
+        return self._bucketed().drop("part", "busy")
 
     def rows_of(self, value: object) -> DataFrame:
         """The rows of one key. Only that key's bucket is opened."""
@@ -47,8 +88,41 @@ class BucketedTable:
 
     def aggregate(self, *measures: Column) -> DataFrame:
         """One row per key. Only the partial totals of the busy keys are shuffled."""
-        table = self.spark.table(self.name)
-        unbucketed = self.spark.read.schema(table.schema).parquet(self.path)
-        quiet = table.where(F.col("busy") == 0).groupBy(self.key).agg(*measures)
-        busy = unbucketed.where(F.col("busy") == 1).groupBy(self.key).agg(*measures)
-        return quiet.unionByName(busy)
+        quiet = self._bucketed().where(F.col("busy") == 0)
+        busy = self._files(1)
+        if not busy.inputFiles():
+            return quiet.groupBy(self.key).agg(*measures)
+        # A part has at most one busy key per slice.
+        keys = F.broadcast(busy.select(F.col(self.key).alias("_busy")).distinct())
+        is_busy = F.col(self.key).eqNullSafe(F.col("_busy"))
+        elsewhere = self._files(0).join(keys, is_busy, "left_semi")
+        totals = (quiet.join(keys, is_busy, "left_anti"), busy.union(elsewhere))
+        return union_all(rows.groupBy(self.key).agg(*measures) for rows in totals)
+
+    def _folder(self, part: str | None = None) -> Folder:
+        root = f"{self.store.root}/{self.name}"
+        return Folder(self.store.spark, f"{root}/part={part}" if part else root)
+
+    def _files(self, busy: int) -> DataFrame:
+        folders = (f"{self._folder(part).path}/busy={busy}" for part in self.parts)
+        return self.store.spark.read.schema(self.schema).parquet(*folders)
+
+    def _bucketed(self) -> DataFrame:
+        """Tell the session's catalog about these parts, since only there does Spark see buckets."""
+        spark, location = self.store.spark, self._folder().absolute
+        version = hashlib.sha256(repr((location, self.parts)).encode()).hexdigest()[:16]
+        table = f"{self.name}_{version}"
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {table} ({self.schema}, part string, busy int)
+            USING parquet PARTITIONED BY (part, busy) CLUSTERED BY ({self.key})
+            SORTED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION {_quoted(location)}"""
+        )
+        partitions = (
+            f"PARTITION (part='{part}', busy={busy})" for part in self.parts for busy in (0, 1)
+        )
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        return spark.table(table)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

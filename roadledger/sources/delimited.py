@@ -6,9 +6,13 @@ options here keep every text exactly as it was, except that empty text and null
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadledger.schema import Feed
+from roadledger.operators.frames import no_rows, union_all
+from roadledger.schema import OMITTED, Feed
 
 _DIALECT = {
     "header": "true",
@@ -33,3 +37,41 @@ def read_delimited(spark: SparkSession, feed: Feed, path: str, line_end: str = "
     """Read a folder of feed files. A file whose header names other columns fails the job."""
     reader = spark.read.schema(feed.schema).options(**_DIALECT)
     return reader.options(lineSep=line_end, multiLine=True, enforceSchema=False).csv(path)
+
+
+def read_by_name(
+    spark: SparkSession, feed: Feed, path: str, line_end: str = "\n", *ignored: str
+) -> DataFrame:
+    """Read a folder of files whose headers name `seq` and any of the feed's columns, in any order.
+
+    A column that a file lacks is omitted there: it has its default, or is null. A header that names
+    any other column fails the job, unless that column is `ignored`.
+    """
+
+    def read(files: list[str], names: list[str], header: bool) -> DataFrame:
+        reader = spark.read.schema(
+            ", ".join(f"`{name}` string" for name in names)
+        ).options(**_DIALECT)
+        return reader.csv(
+            files, header=header, lineSep=line_end, multiLine=True, recursiveFileLookup=True
+        )
+
+    known = {*feed.schema.names, *ignored}
+    cells = read([path], [f"cell_{place}" for place in range(len(known) + 1)], header=False)
+    lines = cells.select(
+        "_metadata.file_path", F.array(cells.columns), F.monotonically_increasing_id()
+    )
+    first_line = F.array_compact(F.min_by("cells", "line")).alias("names")
+    headers = lines.toDF("file", "cells", "line").groupBy("file").agg(first_line)
+
+    parts = [no_rows(spark, feed.schema)]
+    # This brings back no more than the names of the files, which Spark has listed here anyway.
+    for names, files in headers.groupBy("names").agg(F.collect_list("file")).collect():
+        if "seq" not in names or set(names) - known:
+            raise ValueError(f"{files[0]} must have seq and only columns of {feed.name}: {names}")
+        defaults = {f.name: F.lit(OMITTED) for f in feed.fields if f.default is not None}
+        given = read(list(map(unquote, files)), names, header=True)
+        filled = given.withColumns({name: v for name, v in defaults.items() if name not in names})
+        kept = [field for field in feed.schema if field.name in filled.columns]
+        parts.append(filled.select(*(F.col(field.name).cast(field.dataType) for field in kept)))
+    return union_all(parts)

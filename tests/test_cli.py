@@ -2,6 +2,7 @@ import shutil
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadledger import cli
@@ -9,10 +10,13 @@ from roadledger.plans.loading_sql import INGEST_FINES
 from roadledger.plans.reports import never_fined
 from roadledger.plans.scores import automatic_bans, points_in_force
 from roadledger.runtime.concurrency import side_by_side
-from roadledger.schema import RELATIONS
+from roadledger.schema import RELATIONS, TABLES, VEHICLE_FEED
+from roadledger.sources.delimited import write_delimited
 from roadledger.sources.store import Store
+from roadledger.sources.tables import read_tables
 from roadledger.streaming.launch import STREAM_JOBS
 from tests.compare import assert_matches_sql, assert_rows
+from tests.datasets import arrow_table, as_feed, vehicle
 
 
 @pytest.fixture(autouse=True)
@@ -53,11 +57,47 @@ def test_explain_shows_the_plan(small_dir, capsys):
     assert "LeftAnti" in capsys.readouterr().out
 
 
-def test_every_stream_catches_up_with_its_inbox(spark, small_dir, tmp_path):
-    inbox = tmp_path / "inbox"
+@pytest.fixture
+def inbox(small_dir, tmp_path):
     for table in RELATIONS:
-        (inbox / table).mkdir(parents=True)
-        shutil.copy(f"{small_dir}/{table}.parquet", inbox / table)
+        (tmp_path / "inbox" / table).mkdir(parents=True)
+        shutil.copy(f"{small_dir}/{table}.parquet", tmp_path / "inbox" / table)
+    return tmp_path / "inbox"
+
+
+def test_every_stream_runs_into_a_rebuilt_store(spark, small_dir, inbox, tmp_path):
+    root = str(tmp_path / "store")
+    cli.main(["run", "rebuild_and_publish", small_dir, f"output_dir={root}"])
+    rebuilt = Store(spark, root)
+    owner = rebuilt.read("person").first().person_id
+    rivals = as_feed([vehicle(1, owner_id=owner)] * 2, first_seq=2**60)
+    pq.write_table(arrow_table(rivals, VEHICLE_FEED.schema), inbox / "vehicle_feed" / "new.parquet")
+    for job in STREAM_JOBS:
+        cli.main(["stream", job, small_dir, str(inbox), root])
+
+    store = Store(spark, root)
+    receipts = store.read("vehicle_feed_receipt").where(f"seq >= {2**60}")
+    assert_rows(receipts.select("seq", "outcome"), [(2**60, "accepted"), (2**60 + 1, "duplicate")])
+    for name in (table.name for table in TABLES):
+        assert store.read(name).count() == rebuilt.read(name).count() + (name == "vehicle")
+
+
+def test_tables_are_created_appended_to_and_imported(spark, small_dir, tmp_path):
+    root, batch, files = (str(tmp_path / name) for name in ("store", "batch", "files"))
+    people, feed = read_tables(spark, small_dir, "person", "theft_feed")
+    people.select("last_name", "person_id").write.parquet(batch)
+    write_delimited(feed, files)
+    cli.main(["run", "create_tables", root])
+    cli.main(["run", "append_files", root, "table=person", f"paths={batch}", f"paths={batch}"])
+    cli.main(["run", "import_files", root, "feed=theft_feed", f"path={files}"])
+
+    store = Store(spark, root)
+    assert all(store.read(table.name).schema == table.schema for table in TABLES)
+    assert_rows(store.read("person").groupBy("score").count(), [(0, 2 * people.count())])
+    assert store.read("theft_feed_import").count() == feed.count()
+
+
+def test_every_stream_catches_up_with_its_inbox(spark, small_dir, inbox, tmp_path):
     commands = [["stream", job, small_dir, str(inbox), f"{tmp_path}/{job}"] for job in STREAM_JOBS]
     side_by_side(spark, [partial(cli.main, command) for command in commands])
 
@@ -74,3 +114,8 @@ def test_settings_take_the_declared_types():
 def test_a_bad_setting_is_a_usage_error(setting):
     with pytest.raises(SystemExit):
         cli.main(["run", "automatic_bans", "nowhere", setting])
+
+
+def test_a_missing_setting_is_a_usage_error():
+    with pytest.raises(SystemExit):
+        cli.main(["run", "officer_thefts", "nowhere"])

@@ -1,3 +1,5 @@
+import re
+import shutil
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -6,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from roadledger.plans import maintenance, storage
 from roadledger.registry.imports import append_batches, import_delimited, reset_table
 from roadledger.runtime.scratch import (
     materialize,
@@ -14,10 +17,11 @@ from roadledger.runtime.scratch import (
     scratch_scope,
     shared_root,
 )
-from roadledger.schema import PERSON, THEFT_FEED
+from roadledger.schema import PERSON, PERSON_FEED, THEFT_FEED
 from roadledger.sources.bucketed import BucketedTable
-from roadledger.sources.delimited import read_delimited, write_delimited
-from tests.compare import assert_rows, plan_of
+from roadledger.sources.delimited import read_by_name, read_delimited, write_delimited
+from roadledger.sources.store import Store
+from tests.compare import assert_rows, plan_of, rows_of, sql_rows
 from tests.datasets import ODD_TEXTS, as_feed, frame, person, theft
 
 
@@ -110,22 +114,57 @@ def test_an_omitted_column_takes_its_default_but_a_given_null_stays(spark, store
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_bucketed_table(spark, tmp_path):
+def test_bucketed_table(spark, store):
     key = F.when(F.col("id") < 1000, "busy").otherwise((F.col("id") % 200).cast("string"))
     rows = spark.range(3000).withColumn("key", key)
-    table = BucketedTable.write(rows, "bucketed_test", str(tmp_path / "t"), "key", buckets=8)
+    store.commit(BucketedTable.create(store, "t", rows.where("id > 0"), "key", buckets=8))
+    BucketedTable.open(store, "t").append(rows)
+    store.commit(BucketedTable.open(store, "t").append(rows.where("id = 0")))
+    table = BucketedTable.open(Store(spark, store.root), "t")
     totals = table.aggregate(F.sum("id"))
 
-    assert plan_of(totals).count("Exchange") == 1
-    assert len(list((tmp_path / "t" / "busy=1").glob("*.parquet"))) > 2
+    assert len(re.findall(r"Exchange hashpartitioning\(key", plan_of(totals))) == 1
+    assert len(list(Path(store.root).glob("t/*/busy=1/*.parquet"))) > 2
     assert_rows(table.read(), rows)
     assert_rows(totals, rows.groupBy("key").sum("id"))
     for value in ("7", "busy"):
         assert_rows(table.rows_of(value), rows.where(F.col("key") == value))
+    assert "SelectedBucketsCount: 1 out of 8" in plan_of(table.rows_of("7").groupBy("key").count())
 
     # With the other buckets made unreadable, one key's rows can still be found.
     needed = table.rows_of("7").select(F.input_file_name()).first()[0]
-    for file in (tmp_path / "t" / "busy=0").glob("*.parquet"):
+    for file in Path(store.root).glob("t/*/busy=0/*.parquet"):
         if file.name not in needed:
             file.write_bytes(b"not parquet")
     assert table.rows_of("7").count() == 10
+
+
+def test_a_later_session_uses_the_layout_without_the_thefts_and_writes_nothing(
+    spark, small_dir, tmp_path
+):
+    data, kept = Path(shutil.copytree(small_dir, tmp_path / "data")), tmp_path / "the layout"
+    officer = sql_rows(small_dir, "SELECT mode(officer_id) FROM theft")[0][0]
+    first = rows_of(storage.current_officer_thefts(spark, str(data), officer, str(kept)))
+    files = sorted(kept.rglob("*"))
+    data.chmod(0o700)
+    (data / "theft.parquet").unlink()
+    for table in spark.catalog.listTables(pattern="theft_by_officer*"):
+        spark.sql(f"DROP TABLE {table.name}")
+
+    later = spark.newSession()
+    assert_rows(maintenance.officer_thefts(later, str(kept), officer), first)
+    assert_rows(storage.current_officer_thefts(later, str(data), officer, str(kept)), first)
+    report = storage.officer_stats_from_layout(later, str(data), str(kept))
+    assert report.where(F.col("person_id") == officer).first().theft_count == len(first)
+    assert sorted(kept.rglob("*")) == files
+
+
+def test_files_are_matched_by_their_headers(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text('score,seq,email\n,1,"seq,\nemail"\n')
+    (tmp_path / "b.csv").write_text("email,seq\nNULL,2\n")
+    (tmp_path / "c.csv").write_text("seq\n")
+    read = read_by_name(spark, PERSON_FEED, str(tmp_path)).select("seq", "email", "score")
+    assert_rows(read, [(1, "seq,\nemail", None), (2, "NULL", "DEFAULT")])
+    (tmp_path / "d.csv").write_text("seq,points\n3,4\n")
+    with pytest.raises(ValueError, match="only columns of person_feed"):
+        read_by_name(spark, PERSON_FEED, str(tmp_path))

@@ -3,14 +3,19 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadledger import cli
 from roadledger.plans.audits import integrity_audit
+from roadledger.plans.maintenance import migrate_registry
 from roadledger.plans.rebuild import rebuild_and_publish
 from roadledger.plans.scores import running_score
 from roadledger.registry.loaders import admit_thefts
 from roadledger.registry.summaries import SNAPSHOT_TABLE, take_snapshot
-from roadledger.schema import FEEDS, RELATIONS
+from roadledger.schema import FEEDS, RELATIONS, TABLES
+from roadledger.sources.delimited import write_delimited
 from roadledger.sources.store import Store
+from roadledger.sources.tables import read_table
 from tests.compare import assert_rows
 from tests.datasets import as_feed, frame, write_tables
 
@@ -131,6 +136,24 @@ def registry(spark, tmp_path_factory):
     return Store(spark, output)
 
 
+def test_one_plate_is_looked_up_from_the_command_line(spark, registry, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "get_session", lambda job: spark)
+    cli.main(["run", "plate_inquiry", registry.root, "plates=TAT813RA"])
+    assert "1985 Tatra 813" in capsys.readouterr().out
+
+
+def test_migrating_the_entered_rows_gives_the_same_registry(spark, registry, store, tmp_path):
+    for table in TABLES:
+        rows = read_table(spark, registry.root, table.name).orderBy(table.key)
+        write_delimited(
+            rows.withColumn("seq", F.monotonically_increasing_id()), f"{tmp_path}/{table.name}"
+        )
+    outcomes = migrate_registry(spark, store.root, str(tmp_path))
+    assert_rows(outcomes.groupBy("outcome").count(), [("accepted", 26)])
+    for table in TABLES:
+        assert_rows(Store(spark, store.root).read(table.name), registry.read(table.name))
+
+
 def test_every_row_is_accepted(registry):
     assert sum(registry.read(f"{feed.name}_receipt").count() for feed in FEEDS) == 26
     assert all(registry.read(f"{feed.name}_quarantine").isEmpty() for feed in FEEDS)
