@@ -7,6 +7,7 @@ whatever inside it is constant, a list of links, or marked up as furniture.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -72,9 +73,8 @@ def main_text(html: str, wrapper: Pattern | None) -> str:
     region = _region_around(body)
     keep_constants = body.constant > 4 * body.prose
     texts = list(_content(region, keep_constants, False))
-    headline = next((part.headline for part in region.ancestry() if part.headline), None)
-    if headline and not region.headline and (keep_constants or not headline.constant):
-        texts += _content(headline, True, True)
+    if texts and not region.headline:
+        texts += _opening(region, texts[0].place, keep_constants)
     return " ".join(node.text for node in sorted(texts, key=lambda node: node.place))
 
 
@@ -119,7 +119,7 @@ def _candidates(part: _Part, factor: float) -> Iterator[tuple[float, _Part]]:
     if part.tag in ("article", "main"):
         factor *= _DECLARED_WEIGHT
     if part.tag not in _RUNNING:
-        running = [c for c in part.children if c.tag in _RUNNING and not c.is_furniture]
+        running = _running_text(part)
         headlined = len(running) > 1 and any(child.tag == "h1" and child.prose for child in running)
         weight = sum(child.weight for child in running) * (_HEADLINED_WEIGHT if headlined else 1)
         yield factor * weight, part
@@ -128,14 +128,37 @@ def _candidates(part: _Part, factor: float) -> Iterator[tuple[float, _Part]]:
             yield from _candidates(child, factor)
 
 
+def _running_text(part: _Part) -> list[_Part]:
+    """The children that are paragraphs or the like, or repeated divisions that serve as such."""
+    children = [child for child in part.children if not child.is_furniture]
+    plain = [c for c in children if c.tag == "div" and c.prose and c.children[0].prose == c.prose]
+    labels = Counter(child.node.label for child in plain if child.children[0].node.text)
+    divisions = [child for child in plain if labels[child.node.label] > 1]
+    return [child for child in children if child.tag in _RUNNING] + divisions
+
+
+def _opening(region: _Part, start: int, keep_constants: bool) -> list[Node]:
+    """The nearest headline above the region, and if they are siblings, the lead between them."""
+    above = next((part for part in region.ancestry() if part.headline), None)
+    if not above or above.headline.constant and not keep_constants:
+        return []
+    title = list(_content(above.headline, True, True))
+    if not title or above is not region.parent:
+        return title
+    siblings = _content(above, keep_constants, False)
+    return title + [node for node in siblings if title[-1].place < node.place < start]
+
+
 def _region_around(body: _Part) -> _Part:
-    """The enclosing article element, or else the body with the like sections beside it."""
+    """The element declared to hold the article, or else the body with like sections beside it."""
     for part in body.ancestry():
         if part.tag == "article":
             return part
         if part.is_furniture:
             break
     siblings = body.parent.children if body.parent else []
+    if body.parent and body.parent.tag == "main" and body.parent.headline in siblings:
+        return body.parent
     is_section = body.tag == "section" or not body.node.label.endswith(".")
     is_one_of_many = sum(sibling.node.label == body.node.label for sibling in siblings) > 1
     return body.parent if is_section and is_one_of_many and not body.headline else body

@@ -37,6 +37,11 @@ LAYOUTS = {
     "sections": """
         {menu}<div><h1>{title}</h1><section>{first}</section><section>{rest}</section></div>
         <div>{legal}</div>""",
+    "divisions": """
+        {menu}<div><h1>{title}</h1>{divisions}</div><div>{comments}</div><div>{legal}</div>""",
+    "lead": """
+        <main><h1>{title}</h1><div class="a">{first}</div><div class="b">{rest}</div></main>
+        <div>{noise}</div>""",
     "subtitled": """
         <div><h1>Site</h1>{menu}</div><div class="c"><h2>{title}</h2>{first}{rest}</div>
         <div class="d">{comments}</div><div><p>{legal}</p></div>""",
@@ -55,6 +60,7 @@ def page_in(layout, seed):
         title=title,
         first=f"<p>{paragraphs[0]}</p>",
         rest="".join(f"<p>{paragraph}" for paragraph in paragraphs[1:]),
+        divisions="".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
         menu="<ul>" + "".join(
             f"<li><a href='/'>{text(2)}</a>" for _ in range(seed % 4 + 1)
         ) + "</ul>",
