@@ -7,6 +7,7 @@ allowed become rules, and a URL that holds all tokens of a rule is blocked.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -95,7 +96,11 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.02, min_confidence: float = 0.95, min_urls: int = 3
+    labelled: DataFrame,
+    min_support: float = 0.02,
+    min_confidence: float = 0.95,
+    min_urls: int = 3,
+    combined_tokens: int = 12,
 ) -> DataFrame:
     """Blocking rules (`tokens`, `support`, `confidence`) from rows of `url` and `verdict`.
 
@@ -104,29 +109,37 @@ def mine_rules(
     the labelled rows that have them. A rule that merely narrows another is pruned.
 
     Rows with any other verdict, or none, are ignored. Repeated rows count each time.
+
+    Args:
+        combined_tokens: A URL with n frequent tokens has 2^n combinations, so FP-growth combines
+            only this many of each URL, those with the most confidence by themselves. Support and
+            confidence are still counted, and rules matched, on all tokens of all rows.
     """
     spark = labelled.sparkSession
     is_blocked = F.col("verdict") == BLOCK
     rows = labelled.where(is_blocked | (F.col("verdict") == ALLOW))
     rows = materialize(rows.select(tokens_of(F.col("url")).alias("basket"), "verdict"))
     n_blocked = rows.where(is_blocked).count()
-    if n_blocked < max(min_urls, 1):
+    needed = max(min_urls, math.ceil(min_support * n_blocked), 1)
+    if n_blocked < needed:
         return no_rows(spark, RULES)
 
-    miner = FPGrowth(
-        itemsCol="basket",
-        minSupport=max(min_support, (min_urls - 0.5) / n_blocked),
-        numPartitions=shuffle_partitions(spark),
+    baskets = materialize(
+        rows.groupBy("basket").agg(F.count_if(is_blocked).alias("blocked"), F.count("*").alias("n"))
     )
-    itemsets = miner.fit(rows.where(is_blocked)).freqItemsets
-    frequent = materialize(itemsets.select(F.sort_array("items"), "freq").toDF("tokens", "support"))
-    allowed = rows.where(~is_blocked).groupBy("basket").count()
-    against = _matches(allowed, frequent).groupBy("rule.tokens").agg(
-        F.sum("count").alias("against")
+    rated = [F.sum("blocked").alias("support"), (F.sum("blocked") / F.sum("n")).alias("confidence")]
+    tokens = baskets.withColumn("token", F.explode("basket")).groupBy("token").agg(*rated)
+    # No more tokens are frequent than a URL's mean number of them, divided by `min_support`.
+    ranking = tokens.where(F.col("support") >= needed).agg(
+        F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), False)["token"]
     )
-    confidence = F.col("support") / (F.col("support") + F.zeroifnull("against"))
-    rated = frequent.join(against, "tokens", "left").withColumn("confidence", confidence)
-    confident = materialize(rated.where(F.col("confidence") >= min_confidence).drop("against"))
+    items = F.slice(F.array_intersect(ranking.scalar(), "basket"), 1, combined_tokens)
+    miner = FPGrowth(minSupport=(needed - 0.5) / n_blocked, numPartitions=shuffle_partitions(spark))
+    itemsets = miner.fit(materialize(rows.where(is_blocked).select(items.alias("items"))))
+    frequent = materialize(itemsets.freqItemsets.select(F.sort_array("items"), "freq"))
+
+    matched = _matches(baskets, frequent.toDF("tokens", "support")).groupBy("rule.tokens")
+    confident = materialize(matched.agg(*rated).where(F.col("confidence") >= min_confidence))
     narrower = _matches(confident.select(F.col("tokens").alias("basket")), confident)
     narrower = narrower.where(F.col("basket") != F.col("rule.tokens"))
     return materialize(confident.join(narrower, F.col("tokens") == F.col("basket"), "left_anti"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.url_rules import ListedRule, judge_urls, mine_rules, tokens_of
 from tests.compare import assert_rows, rows_of
-from tests.llm.samples import frame, with_clashing_columns
+from tests.llm.samples import VOCABULARY, frame, with_clashing_columns
 
 
 def labelled_urls(spark):
@@ -59,3 +59,10 @@ def test_the_list_comes_before_the_mined_rules(spark):
     listed = [ListedRule("allow", "pills.example", "/facts/")]
     judged = judge_urls(pages, listed, mine_rules(labelled_urls(spark)))
     assert_rows(judged.select("url", "rule", "verdict", "mined_rule"), expected)
+
+
+def test_a_long_url_that_is_often_repeated_does_not_stall_the_mining(spark):
+    url = f"http://long.test/{'/'.join(VOCABULARY[:200])}"
+    rows = [(url, "block")] * 50 + [("http://short.test/", "allow")] * 50
+    labelled = frame(spark, rows, "url string, verdict string")
+    assert_rows(judge_urls(labelled, [], mine_rules(labelled)).select("url", "verdict"), rows)
