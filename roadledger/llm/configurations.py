@@ -23,9 +23,6 @@ _STEP_SHARE = 0.5
 # Covering a length's whole demand divides its price by e to this power.
 _PRICE_DECAY = 0.05
 
-# Between sweeps, a price is divided by this power of what its configurations were worth.
-_SWEEP_RATE = 0.5
-
 # One knapsack chooses among this many of the dearest lengths, and as many others.
 _PRICED_LENGTHS = 16
 
@@ -56,7 +53,7 @@ def solve_relaxation(
         for configuration, amount in sweeps[-1].items():
             lengths, pieces = np.array(configuration).T
             worth[lengths] += amount * pieces / histogram[lengths] * (prices[lengths] @ pieces)
-        prices = prices / np.where(worth > 0, worth, 1) ** _SWEEP_RATE
+        prices = prices / np.where(worth > 0, worth, 1)
         sweeps.append(_sweep(histogram, prices))
     return min(sweeps, key=Counter.total)
 

@@ -71,6 +71,15 @@ def test_the_program_beats_best_fit_decreasing_on_its_worst_case():
     assert plan_sequences(histogram).total() == 9000
 
 
+def test_later_sweeps_approach_the_optimum_where_only_triples_save_room():
+    histogram = np.zeros(257, np.int64)
+    histogram[64:128] = 1000
+    # At best the pieces of up to 106 tokens go in threes, and the others in twos.
+    best = 1000 * (43 / 3 + 21 / 2)
+    assert round_solution(Counter(), histogram).total() > 1.06 * best
+    assert plan_sequences(histogram).total() < 1.01 * best
+
+
 def test_sample_corpus_needs_hardly_any_padding(spark, medium_dir):
     placed = queries.packing_plan(spark, medium_dir)
     pieces = list(expected_pieces(sql_rows(medium_dir, "SELECT doc_id, text FROM documents"), 4096))
