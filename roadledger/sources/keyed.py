@@ -14,8 +14,12 @@ from roadledger.runtime.scratch import scratch_folder
 BUCKET = "key_bucket"
 BUCKETS = 4096
 
-# Reading one page would otherwise mean reading the dictionary of its whole row group.
-_SMALL_PAGES = {"parquet.page.row.count.limit": 512, "parquet.enable.dictionary": False}
+# Reading one page also means reading the dictionary and the page index of its row group.
+_SMALL_PAGES = {
+    "parquet.page.row.count.limit": 1024,
+    "parquet.block.row.count.limit": 16_384,
+    "parquet.enable.dictionary": False,
+}
 
 
 def with_bucket(rows: DataFrame, key: str) -> DataFrame:
