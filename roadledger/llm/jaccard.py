@@ -82,9 +82,12 @@ def find_components(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A null or wordless text is linked with nothing. Every row is a document of its own, also if its
     id is repeated. A null id takes part but names no component, unless that has no other id.
     """
-    return _labelled(docs, similarity).select(
-        "doc_id", F.col("n").alias("n_shingles"), "component_id"
-    )
+    members = _describe(docs, similarity)
+    placed = _with_components(docs, members, similarity)
+    lowest = materialize(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    linked = placed.join(lowest, "component").select("doc_id", "n", "component_id")
+    wordless = members.where("n = 0").select("doc_id", "n", "doc_id")
+    return linked.union(wordless).withColumnRenamed("n", "n_shingles")
 
 
 def find_links(
@@ -109,41 +112,46 @@ def find_links(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component, unchanged: the one with the lowest id.
 
-    Rows are picked by id, so those that share an id count as one document. It stays, once, if it
-    is the lowest of any component.
+    Null and wordless texts all stay. Every row is a document of its own, so of repeated rows one
+    stays, and unlike texts under one id all do. A null id counts as the highest.
     """
-    labelled = _labelled(docs, similarity)
-    names_component = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    by_id = labelled.groupBy("doc_id").agg(F.bool_or(names_component).alias("stays"), F.count("*"))
-    kept = materialize(by_id.toDF("doc_id", "stays", "rows").where("stays"))
-    single, repeated = kept.where("rows = 1"), kept.where("rows > 1")
-    if repeated.isEmpty():
-        return _with_ids(docs, single)
-    first = F.min_by(F.struct(*map(docs.__getitem__, docs.columns)), F.xxhash64("text"))
-    once = _with_ids(docs, repeated).groupBy("doc_id").agg(first.alias("row")).select("row.*")
-    return _with_ids(docs, single).union(once)
-
-
-def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = _describe(docs, similarity)
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "set_id")).alias("first")
+    chosen = _with_components(docs, members, similarity).groupBy("component").agg(first)
+    chosen = materialize(chosen.select("first.doc_id", "first.set_id"))
+    ids = chosen.select("doc_id").union(members.where("n = 0").select("doc_id"))
+    shared_ids = materialize(members.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if shared_ids.isEmpty():
+        return _with_ids(docs, ids)
+
+    # Where an id doesn't single out a row, its set does.
+    rows = _with_ids(docs, shared_ids).select("doc_id", "text", F.struct("*").alias("row"))
+    rows = materialize(_with_sets(rows, similarity).drop("text"))
+    picked = rows.join(chosen.toDF("chosen_id", "set_id"), "set_id").where("doc_id <=> chosen_id")
+    once = picked.groupBy("set_id").agg(F.min_by("row", "row.text").alias("row"))
+    kept = once.select("row").union(rows.where("n = 0").select("row")).select("row.*")
+    return _with_ids(docs, ids.subtract(shared_ids)).union(kept)
+
+
+def _with_components(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have words, each with a `component`."""
     links = materialize_result(docs.sparkSession, lambda: _links(docs, members, similarity, True))
     components = connected_components(links).toDF("set_id", "component")
     placed = members.where("n > 0").join(components, "set_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-    lowest = materialize(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    linked = placed.join(lowest, "component").select("doc_id", "n", "component_id")
-    return linked.union(members.where("n = 0").select("doc_id", "n", "doc_id"))
+    return placed.withColumn("component", F.coalesce("component", "set_id"))
 
 
 def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Step 1: each row's `doc_id`, `set_id` and size `n`."""
+    return materialize(_with_sets(docs.select("doc_id", "text"), similarity).drop("text"))
+
 
+def _with_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def describe(texts: pa.Array) -> Columns:
         sets = shingle_sets(texts, similarity.shingle_words)
         return {"set_id": pa.array(_digests(sets), mask=_sizes(sets) == 0), "n": _sizes(sets)}
 
-    described = with_text_columns(docs.select("doc_id", "text"), describe, "set_id long, n long")
-    return materialize(described.drop("text"))
+    return with_text_columns(docs, describe, "set_id long, n long")
 
 
 def _links(

@@ -94,4 +94,5 @@ def test_unruly_rows(unruly, unruly_rows):
     assert_rows(jaccard.find_components(unruly), expected_components(unruly_rows, Similarity()))
     kept = jaccard.drop_near_duplicates(unruly)
     assert kept.columns == unruly.columns
-    assert_rows(kept.select("doc_id"), [(i,) for i in (None, *range(15)) if i not in (4, 12, 13)])
+    expected = {row for row in unruly_rows if row[0] not in (4, 12, 13)}
+    assert_rows(kept.select("doc_id", "text"), expected)
