@@ -26,7 +26,7 @@ def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     settings: ftrl.Settings = ftrl.Settings(),
-    max_examples: int = 40_000,
+    max_per_label: int = 20_000,
     shard_bytes: int = 12 << 20,
     max_weights: int = 200_000,
 ) -> ftrl.SparseModel:
@@ -36,14 +36,16 @@ def train_classifier(
     counts once. Without examples the model scores everything 0.5.
 
     Args:
-        max_examples: The most documents to train on. Beyond it, they are drawn by a hash of the id.
+        max_per_label: The most documents of either label to train on. Beyond it they are drawn by a
+            hash of the id, so the rarer label is thinned last.
         shard_bytes: The text in one shard. Its task needs about ten times as much memory.
         max_weights: The size of the model at most. Only the largest weights are kept.
     """
     ship_library(docs.sparkSession)
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("y"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    toxic, clean = (present.where(F.col("y") == y).orderBy(F.xxhash64("doc_id")) for y in (1, 0))
+    drawn = toxic.limit(max_per_label).union(clean.limit(max_per_label))
     examples = materialize(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
     sizes = examples.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
     shards = math.ceil((sizes.agg(F.sum("size")).first()[0] or 1) / shard_bytes)
