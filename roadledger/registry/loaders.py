@@ -83,8 +83,13 @@ def admit_people(store: Store, rows: DataFrame) -> Changes:
 def accept_people(store: Store, screened: DataFrame) -> Changes:
     """As `admit_people`, for rows that are screened and materialized already."""
     claims, keys = sound_rows(screened, PERSON_FEED), ["person_id", "badge_number"]
-    clashing = (store.read(PERSON.name, matching=claims.select(key).distinct()) for key in keys)
-    stored = materialize(union_all(clashing).select(keys).distinct())
+    # One pass over the stored people finds, by hashes, all who hold a claimed value of either key.
+    hashes = (F.when(F.isnotnull(key), F.xxhash64(key)) for key in keys)
+    mark = F.explode(F.array_compact(F.array(*hashes))).alias("mark")
+    marked = store.read(PERSON.name).select(*keys, mark)
+    stored = materialize(
+        marked.join(claims.select(mark).distinct(), "mark", "left_semi").select(keys).distinct()
+    )
     winners = winning_claims(claims, stored, "seq", *keys)
 
     holders = union_all(
@@ -96,7 +101,8 @@ def accept_people(store: Store, screened: DataFrame) -> Changes:
     id_was_taken = F.col("_stored") | (F.col("_won_at") < F.col("seq"))
     lost = ~F.col("_won_at").eqNullSafe(F.col("seq"))
     refusal = F.when(id_was_taken, DUPLICATE_ID).when(lost, DUPLICATE_BADGE)
-    decided = materialize(decide(screened.join(holders, "person_id", "left"), refusal))
+    judged = claims.join(holders, "person_id", "left").select("seq", refusal.alias("_refusal"))
+    decided = decide(screened.join(materialize(judged.dropna()), "seq", "left"), F.col("_refusal"))
 
     accepted = convert(decided.where(F.col("outcome") == ACCEPTED), PERSON_FEED)
     issued = receipts(decided, PERSON_FEED, ["person_id"], ["birth_date", "score", "badge_number"])

@@ -9,7 +9,7 @@ from roadledger.operators.identity import assign_ids
 from roadledger.registry import intake, ledger
 from roadledger.registry.reports import people_in
 from roadledger.registry.validation import screen, sound_rows
-from roadledger.runtime.scratch import materialize, materialize_measured
+from roadledger.runtime.scratch import materialize
 from roadledger.schema import (
     AUTOMATIC_BAN_REASON,
     BAN,
@@ -123,8 +123,8 @@ def _standing(store: Store, tables: TableSource, sound: DataFrame) -> DataFrame:
     named = people_in(sound, "driver_id")
     drivers = named.join(store.read(SCORE_TABLE, matching=named), "person_id", "left")
     unlisted = F.isnull("new_fines")
-    found, newcomers = materialize_measured(drivers, F.count_if(unlisted))
-    if not newcomers:
+    found = materialize(drivers)
+    if found.where(unlisted).isEmpty():
         return found
     person = tables.read(PERSON.name).join(found.where(unlisted), "person_id", "left_semi")
     return found.where(~unlisted).unionByName(opening_standing(person, tables.read(FINE.name)))
