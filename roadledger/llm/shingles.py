@@ -66,15 +66,15 @@ class SetIndex:
 def links_among(
     sets: pa.Table, prefixes: Sequence[str], threshold: Fraction, spanning: bool
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each linked `set_id` of one block with its partners in the other, or in the same if alone.
+    """Each `set_id` of the block `low` with its partners in `high`, which may be the same block.
 
     A pair is verified only if it shares a token in every one of the `prefixes`. With `spanning`,
     pairs that a `star` or earlier links have connected already are left out.
     """
     ids, sizes, blocks, groups = (sets[c].to_numpy() for c in ("set_id", "n", "block", "star"))
     filters, shared = [SetIndex(sets[name]) for name in prefixes], SetIndex(sets["shared"])
-    partners = blocks == blocks.max()
-    for row in np.flatnonzero(blocks == blocks.min()):
+    partners = blocks == sets["high"].to_numpy()
+    for row in np.flatnonzero(blocks == sets["low"].to_numpy()):
         partners[row] = False
         candidates = partners & (groups != groups[row])
         for prefix in filters:
