@@ -14,8 +14,8 @@ If two sets reach similarity t, then under any order of all shingles they share
    candidate pair ever becomes a row.
 
 A group of m near copies has m² links, but m connect it. To find components, each set is therefore
-first verified against just one central candidate, its anchor. Those that pass form a star, and
-step 4 covers exactly the pairs that no star has connected.
+first verified against just one central candidate, its anchor. What those links connect is a star,
+and step 4 covers exactly the pairs that aren't in one star.
 """
 
 from __future__ import annotations
@@ -163,12 +163,15 @@ def _links(
     postings = materialize(_postings(sets, similarity))
     anchors = postings.groupBy("set_id", "n").agg(F.mode("pivot", True).alias("anchor"))
     if spanning:
-        stars = materialize(_verify_anchors(anchors, sets, similarity))
+        anchored = materialize(_verify_anchors(anchors, sets, similarity))
     else:
-        stars = materialize(anchors.withColumn("star", F.col("set_id")))
-    spokes = stars.where(F.col("star") != F.col("set_id")).select("set_id", "star")
-    blocked = materialize(postings.join(_blocks(stars, similarity), "set_id"))
-    return _verify_blocks(_visits(blocked).join(sets, "set_id"), similarity, spanning).union(spokes)
+        anchored = materialize(anchors.withColumn("linked", F.lit(False)))
+    spokes = anchored.where("linked AND set_id <> anchor").selectExpr("set_id AS a", "anchor AS b")
+    stars = connected_components(spokes).toDF("set_id", "star")
+    placed = _blocks(anchored, similarity).join(stars, "set_id", "left")
+    blocked = postings.join(placed.withColumn("star", F.coalesce("star", "set_id")), "set_id")
+    visitors = _visits(materialize(blocked)).join(sets, "set_id")
+    return _verify_blocks(visitors, similarity, spanning).union(spokes)
 
 
 def _contender_ids(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -229,7 +232,7 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verify_anchors(anchors: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add `star`: the anchor if the set is linked to it, or else the set itself."""
+    """Add `linked`: whether the set passes all filters with its anchor, and then the threshold."""
     theirs = sets.select(F.col("set_id").alias("anchor"), F.struct("*").alias("theirs"))
     linked = F.lit(True)
     for name in similarity.prefixes:
@@ -238,18 +241,17 @@ def _verify_anchors(anchors: DataFrame, sets: DataFrame, similarity: Similarity)
     linked &= F.col("theirs.n") <= similarity.largest_partner(F.col("n"), overlap)
     is_centre = F.col("anchor") == F.col("set_id")
     pairs = anchors.where(~is_centre).join(sets.drop("n"), "set_id").join(theirs, "anchor")
-    star = F.when(linked, F.col("anchor")).otherwise(F.col("set_id")).alias("star")
-    centres = anchors.where(is_centre).withColumn("star", F.col("set_id"))
-    return pairs.select(*anchors.columns, star).union(centres)
+    centres = anchors.where(is_centre).withColumn("linked", F.lit(True))
+    return centres.union(pairs.select(*anchors.columns, linked))
 
 
-def _blocks(stars: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the sets of each anchor into blocks, those of its star apart from those outside it."""
-    stars = stars.withColumn("family", F.xxhash64("anchor", F.col("star") == F.col("anchor")))
+def _blocks(anchored: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the sets of each anchor into blocks, those linked to it apart from the others."""
+    anchored = anchored.withColumn("family", F.xxhash64("anchor", "linked"))
     parts = F.ceil(F.sum(F.col("n") + _SET_OVERHEAD) / similarity.block_shingles).alias("parts")
     block = F.xxhash64("family", F.pmod("set_id", "parts")).alias("block")
-    families = materialize(stars.groupBy("family").agg(parts))
-    return stars.join(families, "family").select("set_id", "star", block)
+    families = materialize(anchored.groupBy("family").agg(parts))
+    return anchored.join(families, "family").select("set_id", block)
 
 
 def _visits(postings: DataFrame) -> DataFrame:
