@@ -7,6 +7,7 @@ whatever inside it is constant, a list of links, or marked up as furniture.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +27,16 @@ _FURNITURE_WEIGHT = 0.001
 _DECLARED_WEIGHT = 20
 _HEADLINED_WEIGHT = 10
 
+# A form with more prose than this isn't one to be filled in.
+_LONGEST_FORM = 300
+
+# The headings of what follows an article without being part of it.
+_APPENDIX = re.compile(
+    r"(\d+ |reader |user )?(comments?|responses|replies)( \(\d+\))?:?|leave a (comment|reply)"
+    r"|related( articles| posts| stories)?:?|advertisement",
+    re.IGNORECASE,
+)
+
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LISTS = frozenset(("ol", "ul"))
 
@@ -53,6 +64,12 @@ class _Part:
     def weight(self) -> float:
         return self.prose + _CONSTANT_WEIGHT * self.constant
 
+    @property
+    def wraps_page(self) -> bool:
+        """Whether this, if it is named like furniture, may hold the article all the same."""
+        is_long_form = self.tag == "form" and self.prose > _LONGEST_FORM
+        return bool(self.headline) and self.tag != "header" or is_long_form
+
     def ancestry(self) -> Iterator[_Part]:
         part = self
         while part:
@@ -68,9 +85,12 @@ def main_text(html: str, wrapper: Pattern | None) -> str:
     page = parse(html)
     constants = set(_constant_places(pattern_of(page, True), wrapper)) if wrapper else set()
     score, body = max(_candidates(_measure(page, None, constants), 1), key=lambda found: found[0])
-    if not score or any(part.is_furniture and not part.headline for part in body.ancestry()):
-        return ""
     region = _region_around(body)
+    if not score or any(part.is_furniture and not part.wraps_page for part in body.ancestry()):
+        return ""
+    is_template = not (body.prose or region.prose or region.headline or region.tag == "article")
+    if is_template and wrapper.has_slots:
+        return ""
     keep_constants = body.constant > 4 * body.prose
     texts = list(_content(region, keep_constants, False))
     if texts and not region.headline:
@@ -93,6 +113,11 @@ def _measure(node: Node, parent: _Part | None, constants: set[int]) -> _Part:
     part = _Part(node, parent, tag, node.label.startswith(FURNITURE), [])
     if tag == "header":
         part.is_furniture |= not any(above.tag in ("article", "main") for above in part.ancestry())
+    elif tag == "article":
+        # By the HTML standard, an article inside another is a comment on it.
+        part.is_furniture |= any(above.tag == "article" for above in parent.ancestry())
+    elif tag not in _RUNNING and parent and node.children:
+        part.is_furniture |= _heads_an_appendix(node.children[0])
     if node.place in constants:
         part.constant = len(node.text)
     elif node.label == LINK_TEXT:
@@ -112,10 +137,15 @@ def _measure(node: Node, parent: _Part | None, constants: set[int]) -> _Part:
     return part
 
 
+def _heads_an_appendix(node: Node) -> bool:
+    is_heading = tag_of(node.label) in _HEADINGS - {"h1"} and node.children
+    return bool(is_heading and _APPENDIX.fullmatch(node.children[0].text))
+
+
 def _candidates(part: _Part, factor: float) -> Iterator[tuple[float, _Part]]:
     """Every container, with the weight of the running text that stands directly in it."""
     if part.is_furniture:
-        factor *= _FURNITURE_WEIGHT if not part.headline or part.tag == "header" else 0.5
+        factor *= 0.5 if part.wraps_page else _FURNITURE_WEIGHT
     if part.tag in ("article", "main"):
         factor *= _DECLARED_WEIGHT
     if part.tag not in _RUNNING:

@@ -40,9 +40,12 @@ _FURNITURE_NAMES = frozenset(
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
-# Class names that begin so describe a state or a subject, and not what the element is.
+# Class names with one of these words describe a state or a subject, and not what the element is.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 
+# A header that is named after one of these is the article's own, and not the site's.
+_OWN = frozenset("article content entry post story".split())
+
 # A start tag ends the first of these elements that is open, unless one of the second lies between.
 _CELLS = ({"td", "th"}, {"tr", "table"})
 _TERMS = ({"dd", "dt"}, {"dl"})
@@ -205,6 +208,6 @@ def _label(tag: str, attributes: str) -> str:
     )
     if values.get("role") in ("main", "article"):
         tag = values["role"]
-    elif tag == "div" and any("header" in words for words in name_words):
+    elif tag == "div" and any("header" in words and not _OWN & {*words} for words in name_words):
         tag = "header"
     return f"{FURNITURE if is_furniture else ''}{tag}.{'-'.join(name_words[0]) if names else ''}"

@@ -18,7 +18,7 @@ from operator import attrgetter
 
 import xxhash
 
-from roadledger.llm.markup import Node
+from roadledger.llm.markup import TEXT, Node
 
 GROUP = "("
 
@@ -51,6 +51,11 @@ class Pattern:
     def is_group(self) -> bool:
         return self.label.startswith(GROUP)
 
+    @property
+    def has_slots(self) -> bool:
+        """Whether any text other than a link ever varied."""
+        return any(pattern.label == TEXT and pattern.constant is None for pattern in self.walk())
+
     def walk(self) -> Iterator[Pattern]:
         waiting = [self]
         while waiting:

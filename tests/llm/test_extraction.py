@@ -106,6 +106,12 @@ def test_only_the_wrapper_can_tell_an_unmarked_notice():
     assert main_text(pages[0][0], wrapper_of(*(page for page, _ in pages))) == pages[0][1]
 
 
+def test_a_page_of_nothing_but_its_sites_constants_has_no_text():
+    frame_of = "<div class=a>Welcome to the site.</div><div class=b>{}</div>".format
+    pages = [frame_of(text) for text in ("One story.", "Another story.", "")]
+    assert [main_text(page, wrapper_of(*pages)) for page in pages[1:]] == ["Another story.", ""]
+
+
 @pytest.mark.parametrize("copies", [1, 5])
 def test_a_site_of_one_page_or_its_copies(copies):
     page, text = page_in("semantic", 3)
@@ -122,10 +128,14 @@ def test_a_site_of_one_page_or_its_copies(copies):
         ("<nav><a href=x>Home</a></nav><footer>Imprint</footer>", ""),
         ("<article><p>Cut <b>short<a href='", "Cut short"),
         ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table></article>", "a b c d e"),
+        ("<article><p>yes</p><article><p>a longer reply</p></article></article>", "yes"),
+        ("<article><p>yes</p><div><h3>2 Comments</h3><p>a longer reply</div></article>", "yes"),
+        ("<form><p>" + "all of the page " * 20, " ".join(["all of the page"] * 20)),
+        ("<div class=post-header><h1>Title</h1></div><div><p>The text.</div>", "Title The text."),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
     ],
-    ids=range(9),
+    ids=range(13),
 )
 def test_markup(page, text):
     assert main_text(page, wrapper_of(page)) == text
