@@ -6,13 +6,14 @@ refines the sum (Mahoney, "Adaptive weighing of context models for lossless data
 
 A byte and all that the model sees of its past fit in one 64-bit *event*: from the top, the byte,
 the four before it, and a 24-bit hash of the word so far. Text repeats its events many times over,
-so the model is evaluated once for each distinct event of a chunk.
+so a batch is learnt as distinct events with their numbers, and scoring remembers their costs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -46,7 +47,8 @@ _MAP_STEPS = 24
 _LOGIT_UNIT = np.float32(1 / 128)
 
 _STEP_EVENTS = 2048
-_PIECE_BYTES = 1 << 17
+_PIECE_BYTES = 1 << 16
+_MEMORY_BITS = 22
 _MIXER_RATE = 0.03
 _MAP_RATE = 0.03
 
@@ -111,8 +113,8 @@ class Learner:
 
     def _adapt(self, events: np.ndarray, repeats: np.ndarray) -> None:
         """One step of gradient descent on the coding cost, with a rate for each parameter."""
-        counts = self.counts.take(_slots(events, len(self.counts)), axis=0).astype(np.float32)
-        logits, gates = _logits(counts), _gates(events, _trust(counts[-2:]))
+        zeros, ones = _split(self.counts.take(_slots(events, len(self.counts)), axis=0))
+        logits, gates = _logits(zeros, ones), _gates(events, _trust(zeros[-2:] + ones[-2:]))
         bits = _BITS.take(_bytes_of(events), axis=1).astype(np.float32)
         mixed = self.mixer.mix(logits, gates)
         cells = _map_cells(events, mixed)
@@ -138,17 +140,6 @@ class BitModel:
     states: np.ndarray
     mixer: Mixer
 
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that it takes to code each text, and the number of bytes coded."""
-        events = _events(texts)
-        ends = np.flatnonzero(events >= np.uint64(_END << 56)) + 1
-        lengths = np.diff(ends, prepend=0)
-        places, distinct = pd.factorize(events, size_hint=len(events) // 4)
-        costs = np.empty(len(distinct))
-        for step in _steps(len(distinct)):
-            costs[step] = self.costs(distinct[step])
-        return np.add.reduceat(costs[places], ends - lengths), lengths
-
     def costs(self, events: np.ndarray) -> np.ndarray:
         """Minus log2 of the probability of each event's byte, given its past."""
         states = self.states.take(_slots(events, len(self.states)))
@@ -160,11 +151,46 @@ class BitModel:
         return nats.sum(axis=0, dtype=np.float64) / np.log(2)
 
 
+class Meter:
+    """Measures texts under a model, remembering the latest event's cost in each of many cells."""
+
+    def __init__(self, model: BitModel) -> None:
+        self._model = model
+
+    @cached_property
+    def _memory(self) -> np.ndarray:
+        """Events with the bits of their costs. It is made where the meter is first used."""
+        memory = np.zeros((1 << _MEMORY_BITS, 2), np.uint64)
+        memory[:, 1] = self._model.costs(np.zeros(1, np.uint64)).view(np.uint64)
+        return memory
+
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that it takes to code each text, and the number of bytes coded."""
+        bits, lengths = zip(*map(self._measure_piece, chunked(texts, _PIECE_BYTES)))
+        return np.concatenate(bits), np.concatenate(lengths)
+
+    def _measure_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        events = _events_of_piece(texts)
+        remembered = self._memory.take(_cells(events), axis=0)
+        costs = remembered.view(np.float64)[:, 1]
+        unknown = np.flatnonzero(remembered[:, 0] != events)
+        places, distinct = pd.factorize(events[unknown])
+        computed = np.empty(len(distinct))
+        for step in _steps(len(distinct)):
+            computed[step] = self._model.costs(distinct[step])
+        costs[unknown] = computed[places]
+        self._memory[_cells(distinct)] = np.stack([distinct, computed.view(np.uint64)], axis=1)
+
+        ends = np.flatnonzero(events >= np.uint64(_END << 56)) + 1
+        lengths = np.diff(ends, prepend=0)
+        return np.add.reduceat(costs, ends - lengths), lengths
+
+
 def states_of(counts: np.ndarray) -> np.ndarray:
     """Pack each pair of counts into 16 bits: 13 for its log-odds and 3 for its level of trust."""
-    counts = counts.astype(np.float32)
-    logits = np.rint(_logits(counts) / _LOGIT_UNIT).clip(-4095, 4095).astype(np.int16)
-    return logits << 3 | _trust(counts)
+    zeros, ones = _split(counts)
+    logits = np.rint(_logits(zeros, ones) / _LOGIT_UNIT).clip(-4095, 4095).astype(np.int16)
+    return logits << 3 | _trust(zeros + ones)
 
 
 def _events(texts: pa.Array) -> np.ndarray:
@@ -191,6 +217,10 @@ def _events_of_piece(texts: pa.Array) -> np.ndarray:
     return (last_eight & ~np.uint64(0xFFFFFF) | word_hashes[7:])[data[7:] != _PAD]
 
 
+def _cells(events: np.ndarray) -> np.ndarray:
+    return (scramble(events) >> np.uint64(64 - _MEMORY_BITS)).view(np.int64)
+
+
 def _steps(count: int) -> Iterator[slice]:
     return (slice(start, start + _STEP_EVENTS) for start in range(0, count, _STEP_EVENTS))
 
@@ -207,13 +237,17 @@ def _slots(events: np.ndarray, table_size: int) -> np.ndarray:
     return (firsts[:, :, None] + offsets).reshape(len(_CONTEXTS), 8, -1)
 
 
-def _logits(counts: np.ndarray) -> np.ndarray:
-    return np.log((counts[..., 1] + _PRIOR_COUNT) / (counts[..., 0] + _PRIOR_COUNT))
+def _split(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
+
+
+def _logits(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
 
 
-def _trust(counts: np.ndarray) -> np.ndarray:
+def _trust(seen: np.ndarray) -> np.ndarray:
     """0 for a slot that was never seen, and one more for each factor of about three."""
-    levels = np.ceil(np.log(counts[..., 0] + counts[..., 1] + 1))
+    levels = np.ceil(np.log(seen + 1))
     return np.minimum(levels, _TRUST_LEVELS - 1).astype(np.int16)
 
 

@@ -29,8 +29,13 @@ def text_struct(
     compute: Callable[[pa.Array], Columns],
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
+    shares_worker: bool = False,
 ) -> Column:
-    """A struct of the columns that `compute` derives from a chunk of `text`, one value per text."""
+    """A struct of the columns that `compute` derives from a chunk of `text`, one value per text.
+
+    The call is normally pinned in place, or a later filter on one of its fields would get its own
+    copy of it. With `shares_worker` it isn't, so that neighbouring calls can run in one process.
+    """
     ship_library(spark)
     arrow_schema = _arrow_schema(schema)
 
@@ -39,18 +44,15 @@ def text_struct(
         parts = [pa.record_batch(columns, arrow_schema) for columns in results]
         return pa.concat_batches(parts).to_struct_array()
 
-    # Without this mark, a later filter on one of the fields would get its own copy of the call.
-    return F.arrow_udf(from_text, schema).asNondeterministic()("text")
+    call = F.arrow_udf(from_text, schema)
+    return (call if shares_worker else call.asNondeterministic())("text")
 
 
 def with_text_columns(
-    docs: DataFrame,
-    compute: Callable[[pa.Array], Columns],
-    schema: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
     """Add the fields of a `text_struct` as columns."""
-    return with_fields(docs, text_struct(docs.sparkSession, compute, schema, chunk_bytes))
+    return with_fields(docs, text_struct(docs.sparkSession, compute, schema))
 
 
 def scan_texts(

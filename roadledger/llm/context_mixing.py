@@ -18,8 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.bit_model import BitModel, Learner, Mixer, states_of
-from roadledger.llm.chunks import Columns, scan_texts, with_text_columns
+from roadledger.llm.bit_model import BitModel, Learner, Meter, Mixer, states_of
+from roadledger.llm.chunks import Columns, scan_texts, text_struct
+from roadledger.llm.corpus import with_fields
 
 # Larger chunks repeat more of their events, which makes them cheaper by the byte.
 _CHUNK_BYTES = 4 << 20
@@ -61,13 +62,14 @@ def score_documents(docs: DataFrame, model: BitModel) -> DataFrame:
     What is scored is the text's words with A-Z in lower case, a space after each, and an end mark.
     A null or empty text is just the mark. Equal texts get equal scores, and nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(Meter(model))
 
     def score(texts: pa.Array) -> Columns:
         bits, n_bytes = shared.value.measure(texts)
         return {"score": -bits * np.log10(2), "bits_per_byte": bits / n_bytes}
 
-    return with_text_columns(docs, score, "score double, bits_per_byte double", _CHUNK_BYTES)
+    schema = "score double, bits_per_byte double"
+    return with_fields(docs, text_struct(docs.sparkSession, score, schema, shares_worker=True))
 
 
 def _learn(chunks: Iterator[pa.Array], table_bits: int) -> Iterator[Columns]:

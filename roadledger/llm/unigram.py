@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -48,15 +49,15 @@ def score_documents(docs: DataFrame, counts: DataFrame, max_frequent: int = 1 <<
     """
     total, kinds = counts.agg(F.zeroifnull(F.sum("occurrences")), F.count("*")).first()
     is_frequent = (F.col("occurrences") > total // max_frequent) | (F.col("token") == _END)
-    frequent = counts.where(is_frequent).toArrow().sort_by("token")
-    shared = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in frequent.columns])
+    tokens, occurrences = (c.to_numpy() for c in counts.where(is_frequent).toArrow().columns)
+    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(tokens), occurrences))
 
     def look_up(texts: pa.Array) -> Columns:
         return _look_up(texts, *shared.value)
 
     row, first, second = (unused_name(docs, name) for name in ("_row", "_frequent", "_rare"))
     looked_up = docs.withColumn(
-        first, text_struct(docs.sparkSession, look_up, _LOOKED_UP, _CHUNK_BYTES)
+        first, text_struct(docs.sparkSession, look_up, _LOOKED_UP, _CHUNK_BYTES, shares_worker=True)
     )
     partly = materialize(looked_up.drop("text").withColumn(row, F.monotonically_increasing_id()))
     log_counts = F.sum(F.log10(F.col("occurrences") + 1)).alias("log_counts")
@@ -93,11 +94,9 @@ def _count_chunks(chunks: Iterator[pa.Array]) -> Iterator[Columns]:
         yield {"token": tokens[occurrences > 0], "occurrences": occurrences[occurrences > 0]}
 
 
-def _look_up(texts: pa.Array, frequent: np.ndarray, occurrences: np.ndarray) -> Columns:
+def _look_up(texts: pa.Array, frequent: pd.Index, occurrences: np.ndarray) -> Columns:
     words, tokens = _tokens(texts)
-    counts = np.zeros(len(tokens), np.int64)
-    _, ours, theirs = np.intersect1d(tokens, frequent, assume_unique=True, return_indices=True)
-    counts[ours] = occurrences[theirs]
+    counts = np.append(occurrences, 0)[frequent.get_indexer(tokens)]
     logs = np.log10(counts + 1)
     rare = (counts == 0)[words.ids]
     n_words = sums_by(words.owners, None, len(texts))

@@ -25,7 +25,7 @@ def model(training):
 
 
 def bits_of(model, *texts):
-    return model.measure(pa.array(texts))[0]
+    return bit_model.Meter(model).measure(pa.array(texts))[0]
 
 
 def test_unseen_text_costs_little_more_than_its_entropy(model):
