@@ -66,18 +66,15 @@ class BucketedTable:
             placed = spread.withColumn("busy", (F.col(SALT) > 0).cast("int")).drop(SALT)
         # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
         writer = placed.write.option("path", self._folder(part).absolute).partitionBy("busy")
-        writer.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(
-            f"part_{part}", "parquet"
-        )
+        writer = writer.bucketBy(self.buckets, self.key).sortBy(self.key)
+        writer.saveAsTable(f"part_{part}", "parquet")
         spark.sql(f"DROP TABLE part_{part}")
         for busy in (0, 1):
             self._folder(part).make(f"busy={busy}")
 
         entry = {"part": part, "key": self.key, "buckets": self.buckets, "schema": self.schema}
-        line = spark.range(1, numPartitions=1).select(
-            *(F.lit(v).alias(k) for k, v in entry.items())
-        )
-        return {f"{self.name}_parts": Append(line)}
+        line = [F.lit(value).alias(name) for name, value in entry.items()]
+        return {f"{self.name}_parts": Append(spark.range(1, numPartitions=1).select(line))}
 
     def read(self) -> DataFrame:
         return self._bucketed().drop("part", "busy")
@@ -90,14 +87,13 @@ class BucketedTable:
         """One row per key. Only the partial totals of the busy keys are shuffled."""
         quiet = self._bucketed().where(F.col("busy") == 0)
         busy = self._files(1)
-        if not busy.inputFiles():
-            return quiet.groupBy(self.key).agg(*measures)
-        # A part has at most one busy key per slice.
-        keys = F.broadcast(busy.select(F.col(self.key).alias("_busy")).distinct())
-        is_busy = F.col(self.key).eqNullSafe(F.col("_busy"))
-        elsewhere = self._files(0).join(keys, is_busy, "left_semi")
-        totals = (quiet.join(keys, is_busy, "left_anti"), busy.union(elsewhere))
-        return union_all(rows.groupBy(self.key).agg(*measures) for rows in totals)
+        if len(self.parts) > 1 and busy.inputFiles():
+            # A key may be busy in one part only. A part has at most one such key per slice.
+            keys = F.broadcast(busy.select(F.col(self.key).alias("_busy")).distinct())
+            is_busy = F.col(self.key).eqNullSafe(F.col("_busy"))
+            quiet = quiet.join(keys, is_busy, "left_anti")
+            busy = busy.union(self._files(0).join(keys, is_busy, "left_semi"))
+        return union_all(rows.groupBy(self.key).agg(*measures) for rows in (quiet, busy))
 
     def _folder(self, part: str | None = None) -> Folder:
         root = f"{self.store.root}/{self.name}"

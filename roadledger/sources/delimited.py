@@ -10,9 +10,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from roadledger.operators.frames import no_rows, union_all
-from roadledger.schema import OMITTED, Feed
+from roadledger.schema import OMITTED, TEXT, Feed
 
 _DIALECT = {
     "header": "true",
@@ -49,12 +50,9 @@ def read_by_name(
     """
 
     def read(files: list[str], names: list[str], header: bool) -> DataFrame:
-        reader = spark.read.schema(
-            ", ".join(f"`{name}` string" for name in names)
-        ).options(**_DIALECT)
-        return reader.csv(
-            files, header=header, lineSep=line_end, multiLine=True, recursiveFileLookup=True
-        )
+        texts = StructType([StructField(name, TEXT) for name in names])
+        reader = spark.read.schema(texts).options(**_DIALECT, recursiveFileLookup=True)
+        return reader.csv(files, header=header, lineSep=line_end, multiLine=True)
 
     known = {*feed.schema.names, *ignored}
     cells = read([path], [f"cell_{place}" for place in range(len(known) + 1)], header=False)

@@ -48,6 +48,11 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
     assert set(jobs()) - set(STATED) == {
         "load_registry",
         "rebuild_and_publish",
+        "create_tables",
+        "append_files",
+        "import_files",
+        "migrate_registry",
+        "officer_thefts",
         "screen_feeds",
         "integrity_audit",
         "fine_audit_sample",
