@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from roadledger.llm.corpus import with_fields
 from roadledger.runtime.workers import ship_library
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -40,7 +40,7 @@ def text_struct(
     arrow_schema = _arrow_schema(schema)
 
     def from_text(texts: pa.Array) -> pa.Array:
-        results = map(compute, chunked(texts, chunk_bytes))
+        results = map(compute, _batch_chunks(texts, chunk_bytes))
         parts = [pa.record_batch(columns, arrow_schema) for columns in results]
         return pa.concat_batches(parts).to_struct_array()
 
@@ -66,7 +66,7 @@ def scan_texts(
     arrow_schema = _arrow_schema(schema)
 
     def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (chunk for batch in batches for chunk in chunked(batch[0], chunk_bytes))
+        chunks = (chunk for batch in batches for chunk in _batch_chunks(batch[0], chunk_bytes))
         return (pa.record_batch(columns, arrow_schema) for columns in scan(chunks))
 
     return docs.select("text").mapInArrow(scan_partition, schema)
@@ -74,13 +74,23 @@ def scan_texts(
 
 def chunked(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
     """Consecutive slices that exceed `chunk_bytes` by less than their last text."""
-    texts = texts.fill_null("")
+    texts = texts.fill_null("") if texts.null_count else texts
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // chunk_bytes)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts[start:end]
 
 
+def identified_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = 2 * CHUNK_BYTES
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """From batches of (id, text), the chunks of texts together with their ids."""
+    for ids, texts in (batch.columns for batch in batches):
+        for chunk in _batch_chunks(texts, chunk_bytes):
+            yield ids[: len(chunk)], chunk
+            ids = ids[len(chunk) :]
+
+
 def as_bytes(texts: pa.Array) -> np.ndarray:
     """The UTF-8 of each text, as Python objects."""
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -96,5 +106,11 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def _batch_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
+    """Workers are reused, so after each batch Arrow's allocator hands back its reserves."""
+    yield from chunked(texts, chunk_bytes)
+    pa.default_memory_pool().release_unused()
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))

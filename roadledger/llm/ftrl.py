@@ -99,15 +99,22 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: Settings) -> SparseModel:
 def _examples(texts: pa.Array, min_examples: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The features that enough texts have, and for each text the places of its own among them."""
     own = []
-    for chunk in chunked(texts, CHUNK_BYTES // 4):
+    for chunk in chunked(texts, CHUNK_BYTES // 2):
         owners, features = _once_each(*_occurrences(chunk))
         own += np.split(features, np.searchsorted(owners, np.arange(1, len(chunk))))
-    everything = np.concatenate(own)
-    everything.sort()
-    later = everything[min_examples - 1 :]
-    common = pd.Index(later[later == everything[: len(later)]]).unique()
-    places = (common.get_indexer(features) for features in own)
-    return common.to_numpy(), [found[found >= 0] for found in places]
+    common = pd.Index(_frequent(np.concatenate(own), min_examples))
+    for number, features in enumerate(own):
+        places = common.get_indexer(features)
+        own[number] = places[places >= 0]
+    return common.to_numpy(), own
+
+
+def _frequent(values: np.ndarray, times: int) -> np.ndarray:
+    """The distinct values that occur this many times or more. The array is sorted in place."""
+    values.sort()
+    later = values[times - 1 :]
+    is_last = np.append(later[:-1] != later[1:], True)[: len(later)]
+    return later[is_last & (later == values[: len(later)])]
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,17 +8,19 @@ the pieces of that length, so the plan is global while no task sees more than it
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.chunks import Columns, text_struct
+from roadledger.llm.chunks import identified_chunks
 from roadledger.llm.configurations import Configuration, plan_sequences
-from roadledger.llm.tokenizing import ID_TYPE, encoder_for, share_tokenizer
+from roadledger.llm.tokenizing import ID_TYPE, share_tokenizer
 from roadledger.operators.ordered import OrderedGroups, position
 from roadledger.runtime.scratch import materialize
+from roadledger.runtime.workers import ship_library
 
 CAPACITY = 4096
 
@@ -36,18 +38,19 @@ def cut_pieces(
     unsigned 32-bit integers. A null text is just `end_id`. Every row is a document of its own, also
     if its id is null or repeated.
     """
+    ship_library(docs.sparkSession)
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     step = capacity * ID_TYPE.itemsize
 
-    def encode(texts: pa.Array) -> Columns:
-        encoded = encoder_for(tokenizer.value).encode(texts, end_id)
-        return {
-            "cut": [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
-        }
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, texts in identified_chunks(batches):
+            encoded = tokenizer.value.encoder.encode(texts, end_id)
+            cut = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
+            yield pa.record_batch({"doc_id": doc_ids, "cut": pa.array(cut, pa.list_(pa.binary()))})
 
-    encoded = docs.select("doc_id", text_struct(docs.sparkSession, encode, "cut array<binary>"))
-    pieces = encoded.toDF("doc_id", "ids").select("doc_id", F.posexplode("ids.cut"))
-    return pieces.toDF("doc_id", "piece", "ids").select(
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    encoded = texts.mapInArrow(encode, "doc_id long, cut array<binary>")
+    return encoded.select("doc_id", F.posexplode("cut").alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),

@@ -33,11 +33,10 @@ from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from roadledger.llm.chunks import CHUNK_BYTES, Columns, chunked, offsets_of, with_text_columns
+from roadledger.llm.chunks import Columns, identified_chunks, offsets_of, with_text_columns
 from roadledger.llm.prefix_sums import with_sums_before
-from roadledger.llm.tokenizing import ID_TYPE, encoder_for, share_tokenizer
+from roadledger.llm.tokenizing import ID_TYPE, share_tokenizer
 from roadledger.runtime.filesystem import Folder
 from roadledger.runtime.scratch import materialize, scratch_scope
 from roadledger.runtime.session import shuffle_partitions
@@ -149,14 +148,13 @@ def read_tokens(spark: SparkSession, folder: str, where: Column | None = None) -
 def _train_codec(
     texts: DataFrame, tokenizer: Broadcast, end_id: int, dictionary_bytes: int, sample_size: int
 ) -> Codec:
-    highest_id = max(end_id, *Tokenizer.from_str(tokenizer.value).get_vocab().values())
-    id_type = "<u2" if highest_id < 1 << 16 else "<u4"
+    id_type = "<u2" if max(end_id, tokenizer.value.highest_id()) < 1 << 16 else "<u4"
     short = texts.where(F.octet_length("text") <= _LONGEST_SAMPLE_BYTES)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(texts.count(), 1)))
     sample = short.where(draw < 2 * sample_size).orderBy(draw, "text").limit(sample_size)
 
     def encode(chunk: pa.Array) -> Columns:
-        return {"ids": encoder_for(tokenizer.value).encode(chunk, end_id)}
+        return {"ids": tokenizer.value.encoder.encode(chunk, end_id)}
 
     encoded = with_text_columns(sample, encode, "ids binary").select("ids").toArrow()["ids"]
     serialized = [_convert(ids, ID_TYPE, id_type) for ids in encoded.to_pylist()]
@@ -171,12 +169,10 @@ def _frames(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, codec: Codec, level: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, list[bytes]]]:
     """For each chunk of documents: their ids, their numbers of tokens and their frames."""
-    for doc_ids, texts in (batch.columns for batch in batches):
-        for chunk in chunked(texts, CHUNK_BYTES):
-            encoded = encoder_for(tokenizer.value).encode(chunk, end_id)
-            n_tokens = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
-            yield doc_ids[: len(chunk)], n_tokens, codec.compress(encoded, level)
-            doc_ids = doc_ids[len(chunk) :]
+    for doc_ids, texts in identified_chunks(batches):
+        encoded = tokenizer.value.encoder.encode(texts, end_id)
+        n_tokens = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
+        yield doc_ids, n_tokens, codec.compress(encoded, level)
 
 
 def _write_shards(

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 from array import array
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -38,17 +39,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[SharedTokenizer]:
     """Send the tokenizer's definition, a few megabytes, to executors that needn't have the file."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast(SharedTokenizer(Path(path).read_text(encoding="utf-8")))
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The process's encoder, which keeps what it has remembered from one task to the next."""
-    # Spark has given each core a task already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(Tokenizer.from_str(definition))
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A tokenizer's definition. A worker keeps its encoder for as long as its tasks use this."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        # Spark has given each core a task already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(Tokenizer.from_str(self.definition))
+
+    def highest_id(self) -> int:
+        return max(Tokenizer.from_str(self.definition).get_vocab().values())
 
 
 class Encoder:

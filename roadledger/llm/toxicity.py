@@ -93,4 +93,4 @@ def _verdict(docs: DataFrame, model: ftrl.SparseModel, threshold: float) -> Colu
         scores = shared.value.probabilities(texts)
         return {"score": scores, "predicted": (scores >= threshold).astype("int32")}
 
-    return text_struct(docs.sparkSession, judge, "score double, predicted int", CHUNK_BYTES // 4)
+    return text_struct(docs.sparkSession, judge, "score double, predicted int", CHUNK_BYTES // 2)

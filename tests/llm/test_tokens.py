@@ -39,7 +39,7 @@ def test_remembered_pieces_give_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", 50)
     random_ = random.Random(0)
     parts = [*"   \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301..,,'!1Σé中😀"]
-    parts += ["'s", "the", "A", "<|endoftext|>"]
+    parts += ["'s", "the", " the", " ~", "A", "<|endoftext|>"]
     texts = ["".join(random_.choices(parts, k=random_.randrange(20))) for _ in range(5000)]
     encoder = Encoder(load(name))
     assert encoder.by_pieces
