@@ -21,9 +21,21 @@ from roadledger.runtime.workers import ship_library
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has chosen their size.
+
+    Both the JVM and its Python workers hold several batches outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 8 * CHUNK_BYTES)
+
+
 def text_struct(
     spark: SparkSession,
     compute: Callable[[pa.Array], Columns],
@@ -36,7 +48,7 @@ def text_struct(
     The call is normally pinned in place, or a later filter on one of its fields would get its own
     copy of it. With `shares_worker` it isn't, so that neighbouring calls can run in one process.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     arrow_schema = _arrow_schema(schema)
 
     def from_text(texts: pa.Array) -> pa.Array:
@@ -62,7 +74,7 @@ def scan_texts(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The rows that `scan` makes, in any number, from the chunks of each partition."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     arrow_schema = _arrow_schema(schema)
 
     def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
