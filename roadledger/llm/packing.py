@@ -1,8 +1,8 @@
 """Packing documents into as few training sequences as possible, cutting only overlong ones.
 
 The packing is decided on the histogram of piece lengths (see `configurations`), which has at most
-one entry per token of capacity. Each piece then finds its slot from its length and its rank among
-the pieces of that length, so the plan is global while no task sees more than its own pieces.
+one entry per token of capacity. Each piece then finds its slot from its rank in order of length, so
+the plan is global while no task sees more than its own pieces, however many share a length.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.chunks import identified_chunks
+from roadledger.llm.chunks import identified_chunks, offsets_of, prepare_workers
 from roadledger.llm.configurations import Configuration, plan_sequences
 from roadledger.llm.tokenizing import ID_TYPE, share_tokenizer
 from roadledger.operators.ordered import OrderedGroups, position
 from roadledger.runtime.scratch import materialize
-from roadledger.runtime.workers import ship_library
 
 CAPACITY = 4096
 
@@ -38,7 +37,7 @@ def cut_pieces(
     unsigned 32-bit integers. A null text is just `end_id`. Every row is a document of its own, also
     if its id is null or repeated.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     step = capacity * ID_TYPE.itemsize
 
@@ -65,22 +64,23 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     The rows need `doc_id`, `piece` and a `length` from 1 to `capacity`; any other length, or none,
     is an error. Repeated rows get separate slots, and no rows need no sequences.
     """
-    keys = ["length", "doc_id", "piece"]
-    stored = materialize(pieces.select(*keys, F.struct("*").alias("row")))
-    runs = pieces.sparkSession.createDataFrame(_runs(plan_sequences(_histogram(stored, capacity))))
-    ranked = OrderedGroups.of(stored, keys[:1], keys[1:]).annotate(rank=position()).rows
+    keys = ["length", "doc_id", "piece", "copy"]
+    # Repeated rows are interchangeable, and any numbers that tell them apart let them be divided.
+    copy = F.monotonically_increasing_id().alias("copy")
+    stored = materialize(pieces.select(*keys[:3], copy, F.struct("*").alias("row")))
+    histogram = _histogram(stored, capacity)
+    runs = pieces.sparkSession.createDataFrame(_runs(plan_sequences(histogram), histogram))
+    ranked = OrderedGroups.of(stored, [], keys).annotate(rank=position()).rows
+    in_run = F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
     # The number of runs is bounded by the solver's steps, a few for each token of capacity.
-    slotted = ranked.join(F.broadcast(runs), "length").where(
-        "rank BETWEEN first_rank AND last_rank"
-    )
+    slotted = ranked.join(F.broadcast(runs), "length").where(in_run)
     slot = F.struct(
         F.expr("first_sequence + (rank - first_rank) DIV each").alias("sequence_id"),
         F.expr("first_offset + (rank - first_rank) % each * length").alias("offset"),
     )
     own = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return slotted.withColumn("slot", slot).select(
-        *(F.col("row")[n].alias(n) for n in own), "slot.*"
-    )
+    unpacked = [F.col("row")[name].alias(name) for name in own]
+    return slotted.withColumn("slot", slot).select(*unpacked, "slot.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -108,8 +108,8 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
     return histogram
 
 
-def _runs(plan: Counter[Configuration]) -> pa.Table:
-    runs, ranks, first_sequence = [], Counter(), 0
+def _runs(plan: Counter[Configuration], histogram: np.ndarray) -> pa.Table:
+    runs, ranks, first_sequence = [], offsets_of(histogram), 0
     for configuration, sequences in plan.items():
         offset = 0
         for length, each in configuration:
