@@ -25,7 +25,7 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_PIECES = 600_000
 _LONGEST_REMEMBERED = 48
-_PIECES_PER_CALL = 1024
+_PIECES_PER_CALL = 64
 
 _PROBE = "It's  a probe,\n\n of 1234 56 words... \r\n\tEND.\nNext\n$x = 'of the' ΟΔΟΣ école 中 文 \n"
 
