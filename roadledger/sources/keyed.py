@@ -14,10 +14,11 @@ from roadledger.runtime.scratch import scratch_folder
 BUCKET = "key_bucket"
 BUCKETS = 4096
 
-# Reading one page also means reading the dictionary and the page index of its row group.
+# Reading one page also means reading the file's footer, and the dictionary and page index of its
+# row group. Still smaller units would make those, which grow with the table, the larger cost.
 _SMALL_PAGES = {
-    "parquet.page.row.count.limit": 1024,
-    "parquet.block.row.count.limit": 16_384,
+    "parquet.page.row.count.limit": 4096,
+    "parquet.block.row.count.limit": 32_768,
     "parquet.enable.dictionary": False,
 }
 

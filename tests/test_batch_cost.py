@@ -12,6 +12,19 @@ from tests.datasets import theft
 from tests.test_streaming import Inbox, request
 
 
+@pytest.fixture(autouse=True)
+def no_read_ahead(spark):
+    """Reading 64 kB after every seek would count most of a small file, whatever is asked of it."""
+    context = spark.sparkContext
+    files = context._jvm.org.apache.hadoop.fs.FileSystem.getLocal(
+        context._jsc.hadoopConfiguration()
+    )
+    usual = files.getConf().get("io.file.buffer.size")
+    files.getConf().set("io.file.buffer.size", "512")
+    yield
+    files.getConf().set("io.file.buffer.size", usual)
+
+
 def bytes_read(spark):
     """All that this local application has read from files so far."""
     file_systems = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
