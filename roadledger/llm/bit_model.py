@@ -1,19 +1,22 @@
 """The arithmetic of logistic context mixing, on arrays of bytes.
 
-Each bit of a text is predicted by several counters, found by hashing the last one to four bytes and
+Each bit of a text is predicted by several counters, those of the last one to four bytes and of
 the word so far. Their log-odds are added with weights that a gate selects, and an adaptive map then
 refines the sum (Mahoney, "Adaptive weighing of context models for lossless data compression").
 
-A byte and all that the model sees of its past fit in one 64-bit *event*: from the top, the byte,
-the four before it, and a 24-bit hash of the word so far. Text repeats its events many times over,
-so a batch is learnt as distinct events with their numbers, and scoring remembers their costs.
+An *event* is a byte with all that the model sees of its past, as a column of two numbers. The first
+has, from the top, the byte and the four before it. The second is a hash of the word so far. Text
+repeats its events many times over, so only distinct events are learnt and priced.
+
+A *key* is a byte in one context: from the top, 16 bits of family, 40 of context, and the byte.
+Contexts of up to two bytes are few whatever the corpus, and are of family 0. All longer contexts of
+an event end in the same three bytes, whose hash is their family, so they can be stored together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,18 +29,15 @@ from roadledger.llm.words import scramble
 _SPACE, _PAD, _END = 0x20, 0xFE, 0xFF
 _SPELLING = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r\xfe\xff", b"     ??"))
 
-# The part of an event that each predictor sees: one to four bytes, and the word.
-_CONTEXTS = np.array([0xFF << 48, 0xFFFF << 40, 0xFFFFFF << 32, 0xFFFFFFFF << 24, 0xFFFFFF], "u8")
-_HALF_BYTES = np.array([0, 0xF0 << 56], np.uint64)
-_MASKS = (_CONTEXTS[:, None] | _HALF_BYTES)[..., None]
-_SEEDS = scramble(np.arange(1, 1 + _MASKS.size, dtype=np.uint64)).reshape(_MASKS.shape)
-_LETTER_HASHES = (scramble(np.arange(1, 1 + 32 * 256, dtype=np.uint64)) >> 32).astype(np.uint32)
+# One to four bytes, and the word.
+_PREDICTORS = 5
+_WORD_BITS = 39
+FAMILIES = 1 << 16
 
-# By place in the byte, and byte: the bit, the bits before it, and those of its half, behind a 1.
+# By place in the byte, and byte: the bit, and the bits before it behind a 1.
 _PLACE, _BYTE = np.ogrid[:8, :256]
 _BITS = _BYTE >> (7 - _PLACE) & 1
 _PREFIXES = (_BYTE | 256) >> (8 - _PLACE)
-_HALF_PREFIXES = _PREFIXES & ((1 << _PLACE % 4) - 1) | 1 << _PLACE % 4
 
 _PRIOR_COUNT = np.float32(0.1)
 _TRUST_LEVELS = 8
@@ -48,7 +48,6 @@ _LOGIT_UNIT = np.float32(1 / 128)
 
 _STEP_EVENTS = 2048
 _PIECE_BYTES = 1 << 16
-_MEMORY_BITS = 22
 _MIXER_RATE = 0.03
 _MAP_RATE = 0.03
 
@@ -69,12 +68,12 @@ class Mixer:
 
     @classmethod
     def filled(cls, weight: float, correction: float) -> Mixer:
-        weights = np.full((len(_CONTEXTS), _GATES), weight, np.float32)
+        weights = np.full((_PREDICTORS, _GATES), weight, np.float32)
         return cls(weights, np.full(256 * _MAP_STEPS, correction, np.float32))
 
     @classmethod
     def from_vector(cls, vector: np.ndarray) -> Mixer:
-        weights, corrections = np.split(vector.astype(np.float32), [len(_CONTEXTS) * _GATES])
+        weights, corrections = np.split(vector.astype(np.float32), [_PREDICTORS * _GATES])
         return cls(weights.reshape(-1, _GATES), corrections)
 
     def vector(self) -> np.ndarray:
@@ -84,16 +83,60 @@ class Mixer:
         return sum(weights.take(gates) * logit for weights, logit in zip(self.weights, logits))
 
 
+@dataclass(frozen=True)
+class Counts:
+    """How often each key was seen. The keys are sorted, and every one has an entry of its own."""
+
+    keys: np.ndarray
+    occurrences: np.ndarray
+
+    @classmethod
+    def total(cls, parts: Iterable[Counts]) -> Counts:
+        parts = [cls(*np.empty((2, 0), np.uint64)), *parts]
+        keys = np.concatenate([part.keys for part in parts])
+        order = np.argsort(keys, kind="stable")
+        keys, occurrences = keys[order], np.concatenate([part.occurrences for part in parts])[order]
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        return cls(keys[firsts], np.add.reduceat(occurrences, firsts))
+
+    @property
+    def families(self) -> np.ndarray:
+        return self.keys >> np.uint64(48)
+
+    def states(self, keys: np.ndarray) -> np.ndarray:
+        """By key and bit, the zeros and ones that followed the context and the bits before it.
+
+        Bytes that begin alike are neighbours, so each bit divides the range that the last one left.
+        """
+        running = np.append(np.uint64(0), np.cumsum(self.occurrences))
+        states = np.empty((len(keys), 8), np.int16)
+        for step in _steps(len(keys)):
+            own, prefixes = keys[step], keys[step] & ~np.uint64(0xFF)
+            start = self.keys.searchsorted(prefixes.min())
+            end = self.keys.searchsorted(own.max() | np.uint64(0xFF), "right")
+            near, before = self.keys[start:end], running[start:]
+            low = before[near.searchsorted(prefixes)]
+            high = before[near.searchsorted(own | np.uint64(0xFF), "right")]
+            for place in range(8):
+                bit = np.uint64(0x80 >> place)
+                middle = before[near.searchsorted(prefixes | bit)]
+                states[step, place] = _states_of(middle - low, high - middle)
+                taken = own & bit
+                low, high = np.where(taken, middle, low), np.where(taken, high, middle)
+                prefixes |= taken
+        return states
+
+
 class Learner:
     """Learns online: a batch of text is first predicted, which trains the mixer, and then counted.
 
     Attributes:
-        counts: The zeros and ones seen in each slot. The counts of several learners add up.
+        counts: Those of all contexts read so far. The counts of several learners add up.
     """
 
-    def __init__(self, table_bits: int) -> None:
-        self.counts = np.zeros((1 << table_bits, 2), np.uint32)
-        self.mixer = Mixer.filled(1 / len(_CONTEXTS), 0)
+    def __init__(self) -> None:
+        self.counts = Counts.total([])
+        self.mixer = Mixer.filled(1 / _PREDICTORS, 0)
         self.bytes_seen = 0
         self._squared_gradients = Mixer.filled(1, 1)
         self._random = np.random.default_rng(0)
@@ -101,20 +144,22 @@ class Learner:
     def read(self, texts: pa.Array) -> None:
         """Learn from the texts. Batches start small, so that the mixer soon has counts to weigh."""
         events = _events(texts)
-        while len(events):
-            batch, events = np.split(events, [max(_STEP_EVENTS, self.bytes_seen // 2)])
-            distinct, repeats = np.unique(batch, return_counts=True)
-            order = self._random.permutation(len(distinct))
-            for step in _steps(len(distinct)):
-                self._adapt(distinct[order[step]], repeats[order[step]].astype(np.float32))
-            for step in _steps(len(distinct)):
-                self._count(distinct[step], repeats[step].astype(np.uint32))
-            self.bytes_seen += len(batch)
-
-    def _adapt(self, events: np.ndarray, repeats: np.ndarray) -> None:
+        while events.size:
+            batch, events = np.hsplit(events, [max(_STEP_EVENTS, self.bytes_seen // 2)])
+            distinct, repeats = distinct_events(batch)
+            keys, places = _keys(distinct)
+            states = self.counts.states(keys)
+            order = self._random.permutation(len(repeats))
+            for some in (order[step] for step in _steps(len(order))):
+                own = states.take(places[:, some], axis=0)
+                self._adapt(distinct[:, some], own, repeats[some].astype(np.float32))
+            seen = np.bincount(places.ravel(), np.tile(repeats, _PREDICTORS)).astype(np.uint64)
+            self.counts = Counts.total([self.counts, Counts(keys, seen)])
+            self.bytes_seen += batch.shape[1]
+
+    def _adapt(self, events: np.ndarray, states: np.ndarray, repeats: np.ndarray) -> None:
         """One step of gradient descent on the coding cost, with a rate for each parameter."""
-        zeros, ones = _split(self.counts.take(_slots(events, len(self.counts)), axis=0))
-        logits, gates = _logits(zeros, ones), _gates(events, _trust(zeros[-2:] + ones[-2:]))
+        logits, gates = _opinions(events, states)
         bits = _BITS.take(_bytes_of(events), axis=1).astype(np.float32)
         mixed = self.mixer.mix(logits, gates)
         cells = _map_cells(events, mixed)
@@ -127,75 +172,63 @@ class Learner:
         errors = (bits - _probability(refined)) * repeats
         _descend(self.mixer.corrections, squares.corrections, cells, errors, _MAP_RATE)
 
-    def _count(self, events: np.ndarray, repeats: np.ndarray) -> None:
-        counters = 2 * _slots(events, len(self.counts)) + _BITS.take(_bytes_of(events), axis=1)
-        amounts = np.broadcast_to(repeats, counters.shape)
-        np.add.at(self.counts.reshape(-1), counters.ravel(), amounts.ravel())
-
 
 @dataclass(frozen=True)
 class BitModel:
-    """A trained model. `states` has one entry per slot, as `states_of` packs it."""
+    """A trained model, for the events whose contexts are of the families that `counts` holds."""
 
-    states: np.ndarray
+    counts: Counts
     mixer: Mixer
 
     def costs(self, events: np.ndarray) -> np.ndarray:
         """Minus log2 of the probability of each event's byte, given its past."""
-        states = self.states.take(_slots(events, len(self.states)))
-        gates = _gates(events, states[-2:] & (_TRUST_LEVELS - 1))
-        mixed = self.mixer.mix((states >> 3) * _LOGIT_UNIT, gates)
+        keys, places = _keys(events)
+        states, costs = self.counts.states(keys), np.empty(events.shape[1])
+        for step in _steps(len(costs)):
+            costs[step] = self._costs(events[:, step], states.take(places[:, step], axis=0))
+        return costs
+
+    def _costs(self, events: np.ndarray, states: np.ndarray) -> np.ndarray:
+        mixed = self.mixer.mix(*_opinions(events, states))
         refined = mixed + self.mixer.corrections.take(_map_cells(events, mixed))
         against = np.where(_BITS.take(_bytes_of(events), axis=1), -refined, refined)
         nats = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
         return nats.sum(axis=0, dtype=np.float64) / np.log(2)
 
 
-class Meter:
-    """Measures texts under a model, remembering the latest event's cost in each of many cells."""
+def tally_events(chunks: Iterable[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events of all the texts, and how often each occurs."""
+    events, repeats = np.empty((2, 0), np.uint64), np.empty(0)
+    for texts in chunks:
+        more, theirs = distinct_events(_events(texts))
+        events, repeats = distinct_events(np.hstack([events, more]), np.append(repeats, theirs))
+    return events, repeats.astype(np.uint64)
 
-    def __init__(self, model: BitModel) -> None:
-        self._model = model
 
-    @cached_property
-    def _memory(self) -> np.ndarray:
-        """Events with the bits of their costs. It is made where the meter is first used."""
-        memory = np.zeros((1 << _MEMORY_BITS, 2), np.uint64)
-        memory[:, 1] = self._model.costs(np.zeros(1, np.uint64)).view(np.uint64)
-        return memory
+def spell_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts' events in order, and how many each text has."""
+    events = _events(texts)
+    ends = np.flatnonzero(events[0] >= np.uint64(_END << 56)) + 1
+    return ids_of(events), np.diff(ends, prepend=0)
 
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that it takes to code each text, and the number of bytes coded."""
-        bits, lengths = zip(*map(self._measure_piece, chunked(texts, _PIECE_BYTES)))
-        return np.concatenate(bits), np.concatenate(lengths)
 
-    def _measure_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        events = _events_of_piece(texts)
-        remembered = self._memory.take(_cells(events), axis=0)
-        costs = remembered.view(np.float64)[:, 1]
-        unknown = np.flatnonzero(remembered[:, 0] != events)
-        places, distinct = pd.factorize(events[unknown])
-        computed = np.empty(len(distinct))
-        for step in _steps(len(distinct)):
-            computed[step] = self._model.costs(distinct[step])
-        costs[unknown] = computed[places]
-        self._memory[_cells(distinct)] = np.stack([distinct, computed.view(np.uint64)], axis=1)
+def ids_of(events: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each event."""
+    ids = events[1].copy()
+    for step in _steps(len(ids), _PIECE_BYTES):
+        ids[step] += scramble(events[0, step] >> np.uint64(24))
+    return ids.view(np.int64)
 
-        ends = np.flatnonzero(events >= np.uint64(_END << 56)) + 1
-        lengths = np.diff(ends, prepend=0)
-        return np.add.reduceat(costs, ends - lengths), lengths
 
-
-def states_of(counts: np.ndarray) -> np.ndarray:
-    """Pack each pair of counts into 16 bits: 13 for its log-odds and 3 for its level of trust."""
-    zeros, ones = _split(counts)
-    logits = np.rint(_logits(zeros, ones) / _LOGIT_UNIT).clip(-4095, 4095).astype(np.int16)
-    return logits << 3 | _trust(zeros + ones)
+def families_of(events: np.ndarray) -> np.ndarray:
+    """The family of each event's longer contexts, which is never 0."""
+    last_three = events[0] >> np.uint64(32) & np.uint64(0xFFFFFF)
+    return scramble(last_three) % np.uint64(FAMILIES - 1) + np.uint64(1)
 
 
 def _events(texts: pa.Array) -> np.ndarray:
     pieces = [_events_of_piece(piece) for piece in chunked(texts, _PIECE_BYTES) if len(piece)]
-    return np.concatenate([np.empty(0, np.uint64), *pieces])
+    return np.hstack([np.empty((2, 0), np.uint64), *pieces])
 
 
 def _events_of_piece(texts: pa.Array) -> np.ndarray:
@@ -209,36 +242,57 @@ def _events_of_piece(texts: pa.Array) -> np.ndarray:
 
     lengths = np.diff(word_ends, prepend=0)
     word_starts = np.repeat(word_ends - lengths, lengths)
-    letters = _LETTER_HASHES.take((np.arange(len(data)) - word_starts & 31) << 8 | data)
-    sums = np.cumsum(letters, dtype=np.uint32) - letters
-    word_hashes = (sums - sums.take(word_starts)) >> 8
+    placed = np.arange(1, len(data) + 1) - word_starts << 8 | data
+    letters = scramble(scramble(placed.view(np.uint64)))
+    sums = np.cumsum(letters) - letters
+    word_hashes = (sums - sums.take(word_starts)) >> np.uint64(64 - _WORD_BITS)
 
-    last_eight = np.ndarray(len(data) - 7, "<u8", data, strides=1)
-    return (last_eight & ~np.uint64(0xFFFFFF) | word_hashes[7:])[data[7:] != _PAD]
+    last_eight, coded = np.ndarray(len(data) - 7, "<u8", data, strides=1), data[7:] != _PAD
+    return np.stack([(last_eight & ~np.uint64(0xFFFFFF))[coded], word_hashes[7:][coded]])
 
 
-def _cells(events: np.ndarray) -> np.ndarray:
-    return (scramble(events) >> np.uint64(64 - _MEMORY_BITS)).view(np.int64)
+def distinct_events(
+    events: np.ndarray, repeats: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    places, ids = pd.factorize(ids_of(events))
+    distinct = np.empty((2, len(ids)), np.uint64)
+    distinct[0][places], distinct[1][places] = events
+    return distinct, np.bincount(places, repeats)
 
 
-def _steps(count: int) -> Iterator[slice]:
-    return (slice(start, start + _STEP_EVENTS) for start in range(0, count, _STEP_EVENTS))
+def _steps(count: int, size: int = _STEP_EVENTS) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, count, size))
 
 
 def _bytes_of(events: np.ndarray) -> np.ndarray:
-    return (events >> np.uint64(56)).view(np.int64)
+    return (events[0] >> np.uint64(56)).view(np.int64)
+
+
+def _keys(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The events' distinct keys in order, and by predictor and event the place among them."""
+    families = families_of(events) << np.uint64(40)
+    keys = np.empty((_PREDICTORS, len(families)), np.uint64)
+    for length in range(1, _PREDICTORS):
+        last = events[0] << np.uint64(8) >> np.uint64(64 - 8 * length)
+        keys[length - 1] = families * (length > 2) | np.uint64(length << 32) | last
+    keys[-1] = families * (_depths(events) > 2) | np.uint64(1 << _WORD_BITS) | events[1]
+    keys <<= np.uint64(8)
+    keys |= events[0] >> np.uint64(56)
+    places, distinct = pd.factorize(keys.ravel(), sort=True)
+    return distinct, places.reshape(keys.shape)
 
 
-def _slots(events: np.ndarray, table_size: int) -> np.ndarray:
-    """By predictor, bit and event. The slots of a half byte lie together, to spare cache misses."""
-    hashes = scramble((events & _MASKS) + _SEEDS) >> np.uint64(32)
-    firsts = (hashes * np.uint64(table_size - 16) >> np.uint64(32)).view(np.int64)
-    offsets = _HALF_PREFIXES.take(_bytes_of(events), axis=1).reshape(2, 4, -1)
-    return (firsts[:, :, None] + offsets).reshape(len(_CONTEXTS), 8, -1)
+def _states_of(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Pack each pair of counts into 16 bits: 13 for its log-odds and 3 for its level of trust."""
+    zeros, ones = zeros.astype(np.float32), ones.astype(np.float32)
+    logits = np.rint(_logits(zeros, ones) / _LOGIT_UNIT).clip(-4095, 4095).astype(np.int16)
+    return logits << 3 | _trust(zeros + ones)
 
 
-def _split(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
+def _opinions(events: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mixer's log-odds and gates, from states by predictor, event and bit."""
+    states = np.ascontiguousarray(states.swapaxes(1, 2))
+    return (states >> 3) * _LOGIT_UNIT, _gates(events, states[-2:] & (_TRUST_LEVELS - 1))
 
 
 def _logits(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -246,17 +300,22 @@ def _logits(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def _trust(seen: np.ndarray) -> np.ndarray:
-    """0 for a slot that was never seen, and one more for each factor of about three."""
+    """0 for a context that was never seen, and one more for each factor of about three."""
     levels = np.ceil(np.log(seen + 1))
     return np.minimum(levels, _TRUST_LEVELS - 1).astype(np.int16)
 
 
-def _gates(events: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    depth = np.full(len(events), _WORD_DEPTHS - 1)
+def _depths(events: np.ndarray) -> np.ndarray:
+    """How many of the last four bytes belong to the word so far."""
+    depths = np.full(events.shape[1], _WORD_DEPTHS - 1)
     for letters in reversed(range(_WORD_DEPTHS - 1)):
-        earlier = (events >> np.uint64(48 - 8 * letters)).astype(np.uint8)
-        depth[(earlier == _SPACE) | (earlier == _PAD)] = letters
-    return depth * _TRUST_LEVELS**2 + (trust[0] * _TRUST_LEVELS + trust[1])
+        earlier = (events[0] >> np.uint64(48 - 8 * letters)).astype(np.uint8)
+        depths[(earlier == _SPACE) | (earlier == _PAD)] = letters
+    return depths
+
+
+def _gates(events: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    return _depths(events) * _TRUST_LEVELS**2 + (trust[0] * _TRUST_LEVELS + trust[1])
 
 
 def _map_cells(events: np.ndarray, mixed: np.ndarray) -> np.ndarray:

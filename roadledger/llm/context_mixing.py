@@ -1,103 +1,234 @@
 """Scoring documents by how well a context-mixing compressor, trained on a corpus, predicts them.
 
 Every partition of the training texts is read once by an online learner (see `bit_model`). The
-learners' counts are added and their mixers averaged in a tree, so the model holds the statistics
-of all texts in a table whose size is fixed beforehand.
+learners' counts are added and their mixers averaged in a tree. Every context keeps counts of its
+own, in a table of blocks that grows with the corpus and stays on the cluster.
+
+To score texts, their distinct events are sent to the blocks and priced there. The prices of the
+frequent events, which would be a join's hot keys, are broadcast. All others are joined.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.bit_model import BitModel, Learner, Meter, Mixer, states_of
-from roadledger.llm.chunks import Columns, scan_texts, text_struct
-from roadledger.llm.corpus import with_fields
+from roadledger.llm import bit_model
+from roadledger.llm.bit_model import BitModel, Counts, Learner, Mixer
+from roadledger.llm.chunks import Columns, as_lists, offsets_of, scan_texts, text_struct
+from roadledger.llm.corpus import unused_name
+from roadledger.runtime.scratch import materialize, materialize_result
 
 # Larger chunks repeat more of their events, which makes them cheaper by the byte.
 _CHUNK_BYTES = 4 << 20
 
-_BLOCK_SLOTS = 1 << 16
-_MIXER_BLOCK = -1
+_BLOCKS_PER_PARTITION = 4
+_MIXER_BLOCK, _SHORT_BLOCK = -1, 0
 _FAN_IN = 256
 _BLOCKS = "block int, learner long, numbers binary"
+_WANTED = "block int, part int, numbers binary"
+_PRICES = "event long, magnitude int, bits double"
+_LOOKED_UP = "n_bytes long, bits double, rare array<long>"
+
+
+@dataclass(frozen=True)
+class Model:
+    """What was learnt from a corpus.
+
+    Attributes:
+        short: The counts of the contexts of up to two bytes, which every task needs.
+        blocks: Those of all longer contexts, as packed `numbers` by `block`, from 1 to `n_blocks`.
+    """
+
+    mixer: Mixer
+    short: Counts
+    blocks: DataFrame
+    n_blocks: int
 
 
-def train_model(docs: DataFrame, table_bits: int = 23) -> BitModel:
+def train_model(docs: DataFrame) -> Model:
     """Learn from every text. A null text is an empty one, and repeated rows count each time.
 
-    The model takes 2 bytes for each of its 2^`table_bits` slots, and a training task 8. The counts
-    don't depend on how the rows are partitioned, while the mixer does slightly. Without any rows,
-    the model gives every byte 8 bits.
+    A training task holds the contexts of its own partition. The counts don't depend on how the rows
+    are partitioned, while the mixer does slightly. Without any rows, the model gives every byte 8
+    bits.
     """
-    blocks = scan_texts(docs, partial(_learn, table_bits=table_bits), _BLOCKS, _CHUNK_BYTES)
-    learners = blocks.rdd.getNumPartitions()
+    learners = _partitions(docs)
+    n_blocks = min(_BLOCKS_PER_PARTITION * learners, bit_model.FAMILIES - 1)
+    blocks = scan_texts(docs, partial(_learn, n_blocks=n_blocks), _BLOCKS, _CHUNK_BYTES)
     while learners > 1:
         learners = -(-learners // _FAN_IN)
         grouped = blocks.withColumn("learner", F.floor(F.col("learner") / _FAN_IN) % learners)
         blocks = grouped.groupBy("block", "learner").applyInArrow(_add_up, _BLOCKS)
+    blocks = materialize(blocks.drop("learner"))
 
-    states, mixer = np.zeros(1 << table_bits, np.int16), Mixer.filled(0, 0)
-    totals = blocks.toArrow()
-    for block, packed in zip(totals["block"].to_pylist(), totals["numbers"]):
-        numbers = _unpack(packed.as_py())
+    short, mixer = Counts.total([]), Mixer.filled(0, 0)
+    for block, packed in blocks.where(F.col("block") <= _SHORT_BLOCK).collect():
         if block == _MIXER_BLOCK:
+            numbers = np.frombuffer(packed)
             mixer = Mixer.from_vector(numbers[1:] / numbers[0])
         else:
-            states[block * _BLOCK_SLOTS :][: len(numbers)] = states_of(numbers)
-    return BitModel(states, mixer)
+            short = Counts(*_unpack(packed, 2))
+    return Model(mixer, short, blocks.where(F.col("block") > _SHORT_BLOCK), n_blocks)
 
 
-def score_documents(docs: DataFrame, model: BitModel) -> DataFrame:
-    """Add `score`, the log10 probability of the whole text, and `bits_per_byte`.
+def score_documents(docs: DataFrame, model: Model, max_frequent: int = 1 << 21) -> DataFrame:
+    """Add the `score` and `bits_per_byte` that `score_texts` gives each row's text."""
+    name = unused_name(docs, "_scores")
+    scores = score_texts(docs, model, max_frequent).select(F.struct("*").alias(name))
+    joined = docs.join(scores, digest_of(F.col("text")) == F.col(name)["digest"], "left")
+    return joined.withColumns({c: F.col(name)[c] for c in ("score", "bits_per_byte")}).drop(name)
+
+
+def score_texts(docs: DataFrame, model: Model, max_frequent: int = 1 << 21) -> DataFrame:
+    """Each distinct text's `digest`, its log10 probability as `score`, and `bits_per_byte`.
 
     What is scored is the text's words with A-Z in lower case, a space after each, and an end mark.
-    A null or empty text is just the mark. Equal texts get equal scores, and nothing is shuffled.
+    A null or empty text is just the mark. The texts themselves are neither copied nor shuffled.
+
+    Args:
+        max_frequent: The most prices to broadcast. It doesn't affect the result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Meter(model))
+    return materialize_result(docs.sparkSession, partial(_score_texts, docs, model, max_frequent))
+
+
+def digest_of(text: Column) -> Column:
+    """What a text's scores are found by."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
+def _score_texts(docs: DataFrame, model: Model, max_frequent: int) -> DataFrame:
+    prices = materialize(_price_events(docs, model))
+    sizes = dict(prices.groupBy("magnitude").count().collect())
+    too_low = (low for low in sizes if sum(sizes[m] for m in sizes if m >= low) > max_frequent)
+    is_frequent = F.col("magnitude") > max(too_low, default=-1)
+    frequent = prices.where(is_frequent).select("event", "bits").toArrow()
+    events, costs = (column.to_numpy() for column in frequent.columns)
+    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(events), np.append(costs, 0)))
+
+    def look_up(texts: pa.Array) -> Columns:
+        return _look_up(texts, *shared.value)
+
+    found = text_struct(docs.sparkSession, look_up, _LOOKED_UP).alias("found")
+    looked_up = docs.select(digest_of(F.col("text")).alias("digest"), found)
+    distinct = looked_up.select("digest", "found.*").dropDuplicates(["digest"])
+    partly = materialize(distinct.withColumn("row", F.monotonically_increasing_id()))
+    rest = (
+        partly.select("row", F.explode("rare").alias("event"))
+        .join(prices.where(~is_frequent), "event")
+        .groupBy("row")
+        .agg(F.sum("bits").alias("rare_bits"))
+    )
+    bits = F.col("bits") + F.zeroifnull("rare_bits")
+    return partly.join(rest, "row", "left").select(
+        "digest",
+        (-bits * float(np.log10(2))).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
+    )
+
+
+def _price_events(docs: DataFrame, model: Model) -> DataFrame:
+    """Each distinct `event` of the texts, log2 of its occurrences, and its cost in `bits`.
+
+    Where there is more to score than there was to learn, several tasks share a block's events.
+    """
+    parts = -(-_BLOCKS_PER_PARTITION * _partitions(docs) // model.n_blocks)
+    gather = partial(_gather, n_blocks=model.n_blocks, parts=parts)
+    wanted = scan_texts(docs, gather, _WANTED, _CHUNK_BYTES)
+    blocks = model.blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    shared = docs.sparkSession.sparkContext.broadcast((model.short, model.mixer))
+
+    def price(asked: pa.Table, block: pa.Table) -> pa.Table:
+        short, mixer = shared.value
+        tallies = np.hstack([np.empty((3, 0), np.uint64), *_unpack_all(asked, 3)])
+        events, repeats = bit_model.distinct_events(tallies[:2], tallies[2].astype(np.float64))
+        bits = BitModel(Counts.total([short, _counts_in(block)]), mixer).costs(events)
+        magnitudes = np.log2(repeats).astype(np.int32)
+        return pa.table({"event": bit_model.ids_of(events), "magnitude": magnitudes, "bits": bits})
+
+    paired = wanted.groupBy("block", "part").cogroup(blocks.groupBy("block", "part"))
+    return paired.applyInArrow(price, _PRICES)
 
-    def score(texts: pa.Array) -> Columns:
-        bits, n_bytes = shared.value.measure(texts)
-        return {"score": -bits * np.log10(2), "bits_per_byte": bits / n_bytes}
 
-    schema = "score double, bits_per_byte double"
-    return with_fields(docs, text_struct(docs.sparkSession, score, schema, shares_worker=True))
+def _partitions(docs: DataFrame) -> int:
+    return max(docs.select("text").rdd.getNumPartitions(), 1)
 
 
-def _learn(chunks: Iterator[pa.Array], table_bits: int) -> Iterator[Columns]:
-    learner = Learner(table_bits)
+def _learn(chunks: Iterator[pa.Array], n_blocks: int) -> Iterator[Columns]:
+    learner = Learner()
     for texts in chunks:
         learner.read(texts)
     if not learner.bytes_seen:
         return
 
-    def row(block: int, numbers: np.ndarray) -> Columns:
-        task = TaskContext.get().partitionId()
-        return {"block": [block], "learner": [task], "numbers": [_pack(numbers)]}
+    counts, task = learner.counts, TaskContext.get().partitionId()
+    packed = _pack_by(_blocks_of(counts.families, n_blocks), counts.keys, counts.occurrences)
+    packed[_MIXER_BLOCK] = (learner.bytes_seen * np.append(1, learner.mixer.vector())).tobytes()
+    yield {"block": list(packed), "learner": [task] * len(packed), "numbers": list(packed.values())}
 
-    yield row(_MIXER_BLOCK, learner.bytes_seen * np.append(1, learner.mixer.vector()))
-    for start in range(0, len(learner.counts), _BLOCK_SLOTS):
-        yield row(start // _BLOCK_SLOTS, learner.counts[start : start + _BLOCK_SLOTS])
+
+def _gather(chunks: Iterator[pa.Array], n_blocks: int, parts: int) -> Iterator[Columns]:
+    events, repeats = bit_model.tally_events(chunks)
+    blocks = _blocks_of(bit_model.families_of(events), n_blocks)
+    if packed := _pack_by(blocks * parts + bit_model.ids_of(events) % parts, *events, repeats):
+        block, part = np.divmod(list(packed), parts)
+        yield {"block": block.tolist(), "part": part.tolist(), "numbers": list(packed.values())}
+
+
+def _look_up(texts: pa.Array, frequent: pd.Index, costs: np.ndarray) -> Columns:
+    events, lengths = bit_model.spell_ids(texts)
+    places, starts = frequent.get_indexer(events), offsets_of(lengths)[:-1]
+    rare = np.flatnonzero(places < 0)
+    return {
+        "n_bytes": lengths,
+        "bits": np.add.reduceat(costs[places], starts),
+        "rare": as_lists(events[rare], np.diff(rare.searchsorted(starts), append=len(rare))),
+    }
 
 
 def _add_up(group: pa.Table) -> pa.Table:
-    total = sum(_unpack(packed.as_py()).astype(np.float64) for packed in group["numbers"])
-    numbers = pa.array([_pack(total)], group["numbers"].type)
+    if group["block"][0].as_py() == _MIXER_BLOCK:
+        total = sum(np.frombuffer(packed.as_py()) for packed in group["numbers"]).tobytes()
+    else:
+        counts = _counts_in(group)
+        total = _pack(counts.keys, counts.occurrences)
+    numbers = pa.array([total], group["numbers"].type)
     return group.select(["block", "learner"])[:1].append_column("numbers", numbers)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    np.save(buffer := io.BytesIO(), numbers)
-    return zstandard.compress(buffer.getvalue(), 1)
+def _blocks_of(families: np.ndarray, n_blocks: int) -> np.ndarray:
+    """Family 0 is a block by itself, and the others are dealt in equal ranges."""
+    return (families.view(np.int64) - 1) * n_blocks // (bit_model.FAMILIES - 1) + 1
+
+
+def _counts_in(blocks: pa.Table) -> Counts:
+    return Counts.total(Counts(*numbers) for numbers in _unpack_all(blocks, 2))
+
+
+def _pack_by(groups: np.ndarray, *columns: np.ndarray) -> dict[int, bytes]:
+    order = np.argsort(groups, kind="stable")
+    runs = np.split(order, np.flatnonzero(np.diff(groups[order])) + 1)
+    return {int(groups[run[0]]): _pack(*(c[run] for c in columns)) for run in runs if len(run)}
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Bytes of the same rank are stored together, where they compress best."""
+    return zstandard.compress(np.column_stack(columns).view(np.uint8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes, n_columns: int) -> np.ndarray:
+    by_rank = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8 * n_columns, -1)
+    return by_rank.T.copy().view(np.uint64).T
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(zstandard.decompress(packed)))
+def _unpack_all(rows: pa.Table, n_columns: int) -> Iterator[np.ndarray]:
+    return (_unpack(packed.as_py(), n_columns) for packed in rows["numbers"])

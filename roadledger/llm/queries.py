@@ -56,8 +56,10 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(*LANGUAGE_HOLDOUT)
     docs = read_documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
     training = docs.where(~F.col("held_out"))
-    scored = context_mixing.score_documents(docs, context_mixing.train_model(training))
-    both = unigram.score_documents(scored, unigram.count_tokens(training))
+    mixed = context_mixing.score_texts(docs, context_mixing.train_model(training))
+    keyed = docs.withColumn("digest", context_mixing.digest_of(F.col("text")))
+    baseline = unigram.score_documents(keyed, unigram.count_tokens(training))
+    both = baseline.join(mixed, "digest", "left")
     counts = ["n_tokens", "n_known", "train_tokens"]
     return both.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 

@@ -21,11 +21,18 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return context_mixing.train_model(training.coalesce(3), table_bits=20)
+    return context_mixing.train_model(training.coalesce(3))
 
 
 def bits_of(model, *texts):
-    return bit_model.Meter(model).measure(pa.array(texts))[0]
+    docs = frame(model.blocks.sparkSession, enumerate(texts))
+    scores = dict(rows_of(context_mixing.score_documents(docs, model).select("doc_id", "score")))
+    return np.array([scores[i] for i in range(len(texts))]) / -math.log10(2)
+
+
+def in_memory(model):
+    counts = [model.short, context_mixing._counts_in(model.blocks.toArrow())]
+    return bit_model.BitModel(bit_model.Counts.total(counts), model.mixer)
 
 
 def test_unseen_text_costs_little_more_than_its_entropy(model):
@@ -40,27 +47,63 @@ def test_unlike_text_costs_more(model):
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
-    for event in bit_model._events(pa.array(["kalomi nesu zzz"])):
+    whole = in_memory(model)
+    for event, word in bit_model._events(pa.array(["kalomi nesu zzz"])).T:
         all_bytes = event & np.uint64(2**56 - 1) | np.arange(256, dtype=np.uint64) << np.uint64(56)
-        assert (0.5 ** model.costs(all_bytes)).sum() == pytest.approx(1, abs=1e-4)
+        costs = whole.costs(np.stack([all_bytes, np.full(256, word)]))
+        assert (0.5**costs).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_a_text_costs_the_sum_of_its_bytes_whatever_its_neighbours(model):
     text = "kalomi kalomi  NESUTA\nkalomi"
     events = bit_model._events(pa.array([text]))
-    assert bytes(events.view(np.uint8)[7::8]) == b"kalomi kalomi nesuta kalomi \xff"
-    one_by_one = sum(model.costs(events[at : at + 1])[0] for at in range(len(events)))
+    assert bytes(events[0].view(np.uint8)[7::8]) == b"kalomi kalomi nesuta kalomi \xff"
+    whole = in_memory(model)
+    one_by_one = sum(whole.costs(events[:, at : at + 1])[0] for at in range(events.shape[1]))
     assert bits_of(model, "before", text, "", text)[[1, 3]] == pytest.approx([one_by_one] * 2)
 
 
 def test_counts_cover_every_partition_of_a_deep_tree(training, model, monkeypatch):
     monkeypatch.setattr(context_mixing, "_FAN_IN", 2)
-    spread = context_mixing.train_model(training.repartition(7), table_bits=20)
-    assert (spread.states == model.states).all()
+    spread = context_mixing.train_model(training.repartition(7))
+    ours, theirs = in_memory(spread).counts, in_memory(model).counts
+    assert np.array_equal(ours.keys, theirs.keys)
+    assert np.array_equal(ours.occurrences, theirs.occurrences)
+
+
+def test_every_context_has_counts_of_its_own(spark):
+    # Made-up words that end alike, and are enough to collide under a narrow hash.
+    random_ = random.Random(0)
+    made = ["".join(random_.choices("abcdefghijklmnop", k=6)) + "ness" for _ in range(20_000)]
+    texts, expected = [" ".join(made[start::10]) for start in range(10)], Counter()
+    for text in texts:
+        past, word = "\xfe" * 4, ""
+        for letter in text + " \xff":
+            expected.update([*((n, past[-n:], letter) for n in (1, 2, 3, 4)), (0, word, letter)])
+            past, word = past[1:] + letter, "" if letter == " " else word + letter
+    counts = in_memory(context_mixing.train_model(frame(spark, enumerate(texts)))).counts
+    assert sorted(counts.occurrences.tolist()) == sorted(expected.values())
+
+
+def test_contexts_that_were_never_seen_have_no_opinion(model):
+    events = bit_model._events(pa.array([str(7**3000)]))[:, 1:-1]
+    assert not in_memory(model).counts.states(bit_model._keys(events)[0]).any()
+
+
+@pytest.mark.parametrize("max_frequent", [0, 300, 1 << 21])
+def test_mixed_scores_are_the_same_however_much_is_broadcast(spark, model, max_frequent):
+    texts = [None, "", "zzz", "zzz", *(prose(random.Random(seed), 200) for seed in range(4))]
+    whole, expected = in_memory(model), []
+    for number, text in enumerate(texts):
+        costs = whole.costs(bit_model._events(pa.array([text or ""])))
+        expected.append((number, float(-costs.sum() * math.log10(2)), float(costs.mean())))
+    docs = frame(spark, enumerate(texts)).repartition(7)
+    scored = context_mixing.score_documents(docs, model, max_frequent)
+    assert_rows(scored.select("doc_id", "score", "bits_per_byte"), expected)
 
 
 def test_a_model_of_nothing_gives_every_byte_eight_bits(spark, unruly, unruly_rows):
-    blank = context_mixing.train_model(frame(spark, []), table_bits=10)
+    blank = context_mixing.train_model(frame(spark, []))
     scored = context_mixing.score_documents(unruly, blank)
     assert [
         r[0] for r in rows_of(scored.select("bits_per_byte"))
@@ -68,7 +111,7 @@ def test_a_model_of_nothing_gives_every_byte_eight_bits(spark, unruly, unruly_ro
 
 
 def test_unruly_rows_get_finite_scores(unruly, unruly_rows):
-    scored = context_mixing.score_documents(unruly, context_mixing.train_model(unruly, 18))
+    scored = context_mixing.score_documents(unruly, context_mixing.train_model(unruly))
     scores = rows_of(scored.select("text", "score"))
     assert len(scores) == len(unruly_rows) and all(-math.inf < score < 0 for _, score in scores)
     assert len(set(scores)) == len({text for text, _ in scores})
