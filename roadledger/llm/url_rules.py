@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.corpus import evaluated_once, unused_name
 from roadledger.operators.frames import no_rows
-from roadledger.runtime.scratch import materialize
+from roadledger.runtime.scratch import materialize, materialize_counted
 from roadledger.runtime.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
@@ -100,7 +100,6 @@ def mine_rules(
     min_support: float = 0.02,
     min_confidence: float = 0.95,
     min_urls: int = 3,
-    combined_tokens: int = 12,
 ) -> DataFrame:
     """Blocking rules (`tokens`, `support`, `confidence`) from rows of `url` and `verdict`.
 
@@ -109,11 +108,6 @@ def mine_rules(
     the labelled rows that have them. A rule that merely narrows another is pruned.
 
     Rows with any other verdict, or none, are ignored. Repeated rows count each time.
-
-    Args:
-        combined_tokens: A URL with n frequent tokens has 2^n combinations, so FP-growth combines
-            only this many of each URL, those with the most confidence by themselves. Support and
-            confidence are still counted, and rules matched, on all tokens of all rows.
     """
     spark = labelled.sparkSession
     is_blocked = F.col("verdict") == BLOCK
@@ -124,25 +118,35 @@ def mine_rules(
     if n_blocked < needed:
         return no_rows(spark, RULES)
 
-    baskets = materialize(
-        rows.groupBy("basket").agg(F.count_if(is_blocked).alias("blocked"), F.count("*").alias("n"))
-    )
-    rated = [F.sum("blocked").alias("support"), (F.sum("blocked") / F.sum("n")).alias("confidence")]
-    tokens = baskets.withColumn("token", F.explode("basket")).groupBy("token").agg(*rated)
-    # No more tokens are frequent than a URL's mean number of them, divided by `min_support`.
-    ranking = tokens.where(F.col("support") >= needed).agg(
-        F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), False)["token"]
-    )
-    items = F.slice(F.array_intersect(ranking.scalar(), "basket"), 1, combined_tokens)
-    miner = FPGrowth(minSupport=(needed - 0.5) / n_blocked, numPartitions=shuffle_partitions(spark))
-    itemsets = miner.fit(materialize(rows.where(is_blocked).select(items.alias("items"))))
-    frequent = materialize(itemsets.freqItemsets.select(F.sort_array("items"), "freq"))
-
-    matched = _matches(baskets, frequent.toDF("tokens", "support")).groupBy("rule.tokens")
-    confident = materialize(matched.agg(*rated).where(F.col("confidence") >= min_confidence))
-    narrower = _matches(confident.select(F.col("tokens").alias("basket")), confident)
-    narrower = narrower.where(F.col("basket") != F.col("rule.tokens"))
-    return materialize(confident.join(narrower, F.col("tokens") == F.col("basket"), "left_anti"))
+    verdicts = [F.count_if(is_blocked).alias("blocked"), F.count_if(~is_blocked).alias("allowed")]
+    baskets = materialize(rows.groupBy("basket").agg(*verdicts))
+    counts = [F.sum("blocked").alias("support"), F.sum("allowed").alias("allowed")]
+    confidence = F.col("support") / (F.col("support") + F.col("allowed"))
+    is_frequent, is_confident = F.col("support") >= needed, confidence >= min_confidence
+
+    tokens = baskets.withColumn("token", F.explode("basket")).groupBy("token").agg(*counts)
+    tokens = materialize(tokens.where(is_frequent).withColumn("tokens", F.array("token")))
+    rules = tokens.where(is_confident).select("tokens", "support", "allowed")
+
+    # A token that is a rule by itself is part of no other, so only the rest are combined.
+    members, n_open = materialize_counted(_with_kinds(tokens.where(~is_confident), baskets))
+    steps = _frequent_steps(rows.where(is_blocked), members, needed) if n_open > 1 else None
+    open_sets = members.selectExpr("tokens", "array(kind) AS kinds", "token AS last", "allowed")
+    while n_open > 1:
+        candidates, n_candidates = materialize_counted(_extended(open_sets, steps, members))
+        if not n_candidates:
+            break
+        matched = _matches(baskets, candidates).groupBy("rule").agg(*counts)
+        # A token that excludes no further allowed row adds no confidence here or in a superset.
+        useful = materialize(
+            matched.where(is_frequent & (F.col("allowed") < F.col("rule.fewest"))).select(
+                "rule.tokens", "rule.kinds", "rule.last", "support", "allowed"
+            )
+        )
+        rules = rules.union(useful.where(is_confident).select(rules.columns))
+        open_sets = useful.where(~is_confident).select(open_sets.columns)
+        n_open = open_sets.count()
+    return materialize(rules.select("tokens", "support", confidence.alias("confidence")))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -162,6 +166,58 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     return joined.withColumns({"verdict": verdict, "mined_rule": F.col(best)}).drop(key, best)
 
 
+def _with_kinds(tokens: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Add `kind`, the first of the tokens that are in just the same blocked baskets."""
+    blocked = baskets.where(F.col("blocked") > 0).withColumn("hash", F.xxhash64("basket"))
+    held = blocked.select("hash", F.explode("basket").alias("token"))
+    signed = tokens.join(held.groupBy("token").agg(F.bit_xor("hash").alias("holders")), "token")
+    kinds = signed.groupBy("holders", "support").agg(F.min("token").alias("kind"))
+    return signed.join(kinds, ["holders", "support"]).drop("holders")
+
+
+def _frequent_steps(blocked: DataFrame, members: DataFrame, needed: int) -> DataFrame:
+    """Each frequent set of `kinds` with every `kind` that may come next, its own last included."""
+    # No more tokens are frequent than a URL's mean number of them, divided by `min_support`.
+    all_kinds = members.agg(F.collect_set("kind")).scalar()
+    items = blocked.select(F.array_intersect(all_kinds, "basket").alias("items"))
+    items, n_blocked = materialize_counted(items)
+    partitions = shuffle_partitions(blocked.sparkSession)
+    found = FPGrowth(minSupport=(needed - 0.5) / n_blocked, numPartitions=partitions).fit(items)
+    kinds = F.sort_array("items")
+    return materialize(
+        found.freqItemsets.select(
+            F.explode(F.array(kinds, F.slice(kinds, 1, F.size(kinds) - 1))).alias("kinds"),
+            F.array_max("items").alias("kind"),
+            F.col("freq").alias("support"),
+        )
+    )
+
+
+def _extended(open_sets: DataFrame, steps: DataFrame, members: DataFrame) -> DataFrame:
+    """The frequent sets of one more token, all of whose subsets still lack confidence.
+
+    Tokens are added in the order of their kinds and then their own, so each set is made once.
+    `fewest` is the least number of allowed rows that one of those subsets has.
+    """
+    tokens = F.sort_array(F.array_append("tokens", F.col("token"))).alias("tokens")
+    kinds = F.array_union("kinds", F.array("kind")).alias("kinds")
+    longer = (
+        open_sets.join(steps, "kinds")
+        .join(F.broadcast(members.select("kind", "token")), "kind")
+        .where((F.col("kind") > F.array_max("kinds")) | (F.col("token") > F.col("last")))
+        .select(tokens, kinds, F.col("token").alias("last"), "support")
+    )
+    subsets = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
+    return (
+        longer.withColumn("subset", F.explode(subsets))
+        .join(open_sets.select(F.col("tokens").alias("subset"), "allowed"), "subset")
+        .groupBy(longer.columns)
+        .agg(F.min("allowed").alias("fewest"), F.count("*").alias("n_open"))
+        .where(F.col("n_open") == F.size("tokens"))
+        .drop("n_open")
+    )
+
+
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row of `baskets` with every `rule` whose tokens its `basket` holds.
 

@@ -66,3 +66,18 @@ def test_a_long_url_that_is_often_repeated_does_not_stall_the_mining(spark):
     rows = [(url, "block")] * 50 + [("http://short.test/", "allow")] * 50
     labelled = frame(spark, rows, "url string, verdict string")
     assert_rows(judge_urls(labelled, [], mine_rules(labelled)).select("url", "verdict"), rows)
+
+
+def test_every_word_of_a_long_blocked_url_becomes_a_rule(spark):
+    rows = [(f"http://a.test/{'/'.join(VOCABULARY[:200])}", "block"), ("http://a.test/", "allow")]
+    mined = mine_rules(frame(spark, rows * 50, "url string, verdict string"))
+    assert_rows(mined, [([f"path:{word}"], 50, 1.0) for word in VOCABULARY[:200]])
+
+
+def test_the_least_confident_words_of_a_long_url_are_combined_too(spark):
+    fixed = f"http://a.test/{'/'.join(VOCABULARY[:40])}"
+    rows = [(f"{fixed}/x/y/z", "block")]
+    for a, b in combinations("xyz", 2):
+        rows += [(f"{fixed}/{a}/{b}", "allow"), (f"http://a.test/{a}/{b}", "allow")]
+    mined = mine_rules(frame(spark, rows * 5, "url string, verdict string"))
+    assert_rows(mined, [(["path:x", "path:y", "path:z"], 5, 1.0)])
