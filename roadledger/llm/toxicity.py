@@ -37,13 +37,16 @@ def train_classifier(
 
     Args:
         max_per_label: The most documents of either label to train on. Beyond it they are drawn by a
-            hash of the id, so the rarer label is thinned last.
+            hash of the id, so the rarer label is thinned last. The intercept is corrected for the
+            two rates, so that scores follow the labels' shares among all labelled documents.
         shard_bytes: The text in one shard. Its task needs about ten times as much memory.
         max_weights: The size of the model at most. Only the largest weights are kept.
     """
     ship_library(docs.sparkSession)
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("y"))
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    present = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    totals = present.agg(*(F.count_if(F.col("y") == y) for y in (1, 0))).first()
+    toxic_rate, clean_rate = (max_per_label / n if n > max_per_label > 0 else 1 for n in totals)
     toxic, clean = (present.where(F.col("y") == y).orderBy(F.xxhash64("doc_id")) for y in (1, 0))
     drawn = toxic.limit(max_per_label).union(clean.limit(max_per_label))
     examples = materialize(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
@@ -53,7 +56,8 @@ def train_classifier(
     def fit_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
         model = ftrl.fit(shard["text"].combine_chunks(), shard["y"].to_numpy(), settings)
-        return pa.table({"feature": model.features, "weight": model.weights})
+        correction = math.log(clean_rate / toxic_rate) * (model.features == ftrl.INTERCEPT)
+        return pa.table({"feature": model.features, "weight": model.weights + correction})
 
     weights = (
         examples.groupBy("doc_id", "y")

@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from roadledger.llm import queries, toxicity
+from roadledger.llm import ftrl, queries, toxicity
 from roadledger.llm.corpus import LABELS, read_labels
 from tests.compare import assert_rows, rows_of
 from tests.llm.samples import VOCABULARY, frame, prose
@@ -48,6 +49,15 @@ def test_held_out_accuracy(spark, large_dir):
     assert caught >= 0.95 * (caught + pairs.count((0, 1)))
 
 
+@pytest.mark.parametrize("n_toxic", [200, 1500])
+def test_thinning_the_labels_keeps_their_odds(spark, n_toxic):
+    """The texts tell nothing, so the right score is the toxic share. Small steps settle on it."""
+    docs = frame(spark, [(i, "") for i in range(2000)])
+    labels = frame(spark, [(i, None, int(i < n_toxic)) for i in range(2000)], LABELS)
+    trained = toxicity.train_classifier(docs, labels, ftrl.Settings(alpha=1), max_per_label=200)
+    assert trained.probabilities(pa.array(["unseen"]))[0] == pytest.approx(n_toxic / 2000, abs=0.04)
+
+
 def test_without_labels_everything_scores_a_half(spark, unruly):
     blank = toxicity.train_classifier(unruly, frame(spark, [], LABELS))
     scored = toxicity.score_documents(unruly, blank)
