@@ -7,6 +7,7 @@ aligns every page with its host's wrapper and picks the article (see `articles`)
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import groupby, islice, starmap
@@ -35,14 +36,14 @@ _MERGES_PER_PRUNING = 16
 _PARTITIONS_PER_MERGE = 512
 
 
-def infer_wrappers(pages: DataFrame, max_patterns: int = 1000) -> DataFrame:
+def infer_wrappers(pages: DataFrame, max_patterns: float = math.inf) -> DataFrame:
     """One row of `host` and `wrapper` for each host, from all its pages.
 
     Pages with a null or malformed `url` share the empty host, and null `html` is an empty page.
 
     Args:
-        max_patterns: The size of a wrapper. Beyond it the rarest parts are forgotten, and their
-            text is then judged as that of a slot.
+        max_patterns: By default a wrapper keeps every part of every layout of its host. Beyond a
+            size given here the rarest parts are forgotten, and their text is judged as a slot's.
     """
     ship_library(pages.sparkSession)
     hosted = pages.select(host_of(F.col("url")), "html")
@@ -70,7 +71,7 @@ def extract_text(pages: DataFrame, site_wrappers: DataFrame) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _infer(batches: Iterator[pa.RecordBatch], max_patterns: int) -> Iterator[pa.RecordBatch]:
+def _infer(batches: Iterator[pa.RecordBatch], max_patterns: float) -> Iterator[pa.RecordBatch]:
     part = TaskContext.get().partitionId()
 
     def finished() -> Iterator[tuple[str, int, Pattern]]:
@@ -88,7 +89,7 @@ def _infer(batches: Iterator[pa.RecordBatch], max_patterns: int) -> Iterator[pa.
     return _as_batches(finished(), max_patterns)
 
 
-def _merge(batches: Iterator[pa.RecordBatch], max_patterns: int) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterator[pa.RecordBatch], max_patterns: float) -> Iterator[pa.RecordBatch]:
     def finished() -> Iterator[tuple[str, int, Pattern]]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for host, partials in groupby(rows, lambda row: row["host"]):
@@ -102,13 +103,13 @@ def _merge(batches: Iterator[pa.RecordBatch], max_patterns: int) -> Iterator[pa.
     return _as_batches(finished(), max_patterns)
 
 
-def _absorb(wrapper: Pattern, page: Pattern, max_patterns: int) -> Pattern:
+def _absorb(wrapper: Pattern, page: Pattern, max_patterns: float) -> Pattern:
     wrappers.generalize(wrapper, page)
     return wrapper if wrapper.seen % _MERGES_PER_PRUNING else wrappers.prune(wrapper, max_patterns)
 
 
 def _as_batches(
-    found: Iterable[tuple[str, int, Pattern]], max_patterns: int
+    found: Iterable[tuple[str, int, Pattern]], max_patterns: float
 ) -> Iterator[pa.RecordBatch]:
     def row(host: str, part: int, wrapper: Pattern) -> dict:
         text = wrappers.dumps(wrappers.prune(wrapper, max_patterns))

@@ -110,7 +110,7 @@ def align(
     return list(_pairs(_grouped_like(ours, theirs), _grouped_like(theirs, ours), _KEYS))
 
 
-def prune(wrapper: Pattern, max_patterns: int) -> Pattern:
+def prune(wrapper: Pattern, max_patterns: float) -> Pattern:
     """Forget the rarest parts, and then the latest, until at most `max_patterns` are left."""
     patterns = list(wrapper.walk())
     if len(patterns) > max_patterns:

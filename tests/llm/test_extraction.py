@@ -12,7 +12,7 @@ from roadledger.llm.articles import main_text
 from roadledger.llm.corpus import PAGES
 from roadledger.llm.markup import parse
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.llm.samples import frame, prose, with_clashing_columns
+from tests.llm.samples import VOCABULARY, frame, prose, with_clashing_columns
 
 LAYOUTS = {
     "semantic": """
@@ -106,6 +106,15 @@ def test_only_the_wrapper_can_tell_an_unmarked_notice():
     assert main_text(pages[0][0], wrapper_of(*(page for page, _ in pages))) == pages[0][1]
 
 
+def test_a_notice_is_known_after_a_very_large_template(spark):
+    menus = "".join(f"<ul class='{word}'><li><a href='/'>{word}</a></ul>" for word in VOCABULARY)
+    made = [page_in("meaningless", seed) for seed in range(20)]
+    pages = frame(spark, [(0, "http://a.test/", menus + page) for page, _ in made], PAGES)
+    assert len(list(wrapper_of(menus).walk())) > 1000
+    extracted = extraction.extract_text(pages, extraction.infer_wrappers(pages))
+    assert_rows(extracted.select("text"), [(text,) for _, text in made])
+
+
 def test_a_page_of_nothing_but_its_sites_constants_has_no_text():
     frame_of = "<div class=a>Welcome to the site.</div><div class=b>{}</div>".format
     pages = [frame_of(text) for text in ("One story.", "Another story.", "")]
