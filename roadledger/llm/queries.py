@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm import (
+    collocations,
     context_mixing,
     extraction,
     ftrl,
     jaccard,
+    merkle,
     mixing,
     packing,
     quality,
+    secret_ledger,
     sketches,
     token_store,
     toxicity,
@@ -20,9 +23,11 @@ from roadledger.llm import (
     url_rules,
 )
 from roadledger.llm.corpus import in_fold, read_documents, read_labels, read_pages
+from roadledger.llm.secret_rules import BASE_RULES
 from roadledger.llm.tokenizing import tokenizer_file
 from roadledger.llm.url_rules import ALLOW, BLOCK, ListedRule
 from roadledger.runtime.scratch import scratch_folder
+from roadledger.sources.tables import output_store
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -130,3 +135,46 @@ def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame
     """The documents as pieces to pack, with their `ids` and `ids_crc32`."""
     pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizers), end_id=1)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def manifest_audit(
+    spark: SparkSession,
+    data_dir: str,
+    presented: DataFrame | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the documents' Merkle manifest, and verify them, or a `presented` copy, against it."""
+    docs = read_documents(spark, data_dir)
+    manifest = merkle.write_manifest(docs, output_dir or scratch_folder(spark, "manifest"))
+    checked = merkle.verify_documents(docs if presented is None else presented, manifest)
+    proof = merkle.proof_digest(F.col("proof")).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times or more."""
+    mined = collocations.mine_collocations(read_documents(spark, data_dir))
+    return collocations.strongest(mined, per_language=2000)
+
+
+def secret_report(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """The secrets in every document. With a ledger from earlier runs, only what is new is scanned.
+
+    `spans` lists them all. The counts and the digest cover those of the base rules.
+    """
+    docs, ledger = read_documents(spark, data_dir), output_store(spark, ledger_dir)
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def spans_of(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        items = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(items, ",")
+
+    return secret_ledger.scan_versions(docs, ledger).select(
+        "path.doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(spans_of(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -24,7 +24,8 @@ VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in _SYLLAB
 CLASHING = """
     score predicted kept size copies target n set_id count row rank length piece offset weight
     sketch host path rule verdict token basket wrapper n_words n_tokens _fields _row _report _plan
-    _verdict _wanted _source _doc_id _host _wrapper _basket _best _frequent _rare
+    _verdict _wanted _source _doc_id _host _wrapper _basket _best _frequent _rare leaf tree address
+    proof tag key phrase occurrences blob holder spans
 """.split()
 
 

@@ -22,6 +22,9 @@ JOBS = [
     queries.url_verdicts,
     queries.fingerprints,
     queries.packing_plan,
+    queries.manifest_audit,
+    queries.top_collocations,
+    queries.secret_report,
 ]
 
 
