@@ -1,8 +1,10 @@
 """Choosing a page's article, given the wrapper of its site.
 
-Aligning the page with the wrapper tells the template's constant texts from the slots that each page
-fills anew. The article is the element whose slots hold the most prose, with its headline, less
-whatever inside it is constant, a list of links, or marked up as furniture.
+Matching the page with the wrapper tells the template's constant texts from the slots that each page
+fills anew, and how much each slot holds across the site. The article is the element whose slots
+hold the most prose, with its headline. Inside it, constants are judged by where they stand: the
+headings, cells and labels among its slots are its own, while a block by itself is a notice. Menus
+and furniture go too, but where a name only hints at furniture, the slots beneath it decide.
 """
 
 from __future__ import annotations
@@ -10,65 +12,82 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from roadledger.llm.markup import FURNITURE, LINK_TEXT, Node, parse, tag_of
-from roadledger.llm.wrappers import Pattern, align, pattern_of
-
-# A text is part of the template once it was seen this often without ever differing.
-MIN_SIGHTINGS = 3
+from roadledger.llm.furniture import DECLARED, HEADINGS, HINTED, MARKS, NAMED
+from roadledger.llm.markup import LINK_TEXT, TEXT, Node, parse
+from roadledger.llm.wrappers import Pattern, match
 
 # What a character counts, beside one of prose, if it is constant or lies in furniture. It isn't
-# nothing, as a site may consist of copies of one page, or put all of a page in a form.
+# nothing, as a site may consist of near copies of one page.
 _CONSTANT_WEIGHT = 0.05
 _FURNITURE_WEIGHT = 0.001
 
-# What prose counts in an article or main element, and what it counts beside a headline.
+# What prose counts under a name that proved wrong, in an article or main element, and beside a
+# headline.
+_MISNAMED_WEIGHT = 0.5
 _DECLARED_WEIGHT = 20
 _HEADLINED_WEIGHT = 10
 
-# A form with more prose than this isn't one to be filled in.
-_LONGEST_FORM = 300
-
 # The headings of what follows an article without being part of it.
 _APPENDIX = re.compile(
     r"(\d+ |reader |user )?(comments?|responses|replies)( \(\d+\))?:?|leave a (comment|reply)"
-    r"|related( articles| posts| stories)?:?|advertisement",
+    r"|related( articles| posts| stories)?:?|advertisement|sponsored|share( this)?:?",
     re.IGNORECASE,
 )
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A text that names what stands beside it: a few words that are no sentence, or any before a colon.
+_LABEL = re.compile(r"([^ ]+ ){0,2}[^ ]*[^ .!?]|.*:")
+
 _LISTS = frozenset(("ol", "ul"))
+_DECLARING = frozenset(("article", "main"))
+
+# Elements in which a link is quoted text, and elements whose every text belongs to the whole.
+_QUOTING = frozenset("blockquote figcaption pre".split())
+_STRUCTURES = frozenset("blockquote details dl figure pre table".split())
 
 # Elements that make up a running text. Any other is a container.
 _RUNNING = frozenset(
     "#text #link address blockquote dd dl dt figcaption figure hgroup li p pre".split()
-).union(_HEADINGS, _LISTS)
+).union(HEADINGS, _LISTS)
 
 
 @dataclass(slots=True, eq=False)
 class _Part:
-    """A node with the characters beneath it, by kind. Furniture doesn't count for its parent."""
+    """A node with the characters beneath it, by kind. Furniture doesn't count for its parent.
+
+    Attributes:
+        within: The tags of the elements that it stands in.
+        usual: The prose that its slots hold on the site's average page.
+        varies: Whether any text beneath it, a link included, is not the template's.
+        holds: The tags beneath it and its own. Of furniture, only its own tag counts.
+    """
 
     node: Node
+    pattern: Pattern | None
     parent: _Part | None
     tag: str
-    is_furniture: bool
-    children: list[_Part]
+    within: frozenset[str]
+    children: list[_Part] = field(default_factory=list)
+    holds: set[str] = field(default_factory=set)
+    is_furniture: bool = False
     prose: int = 0
+    usual: float = 0
     constant: int = 0
     linked: int = 0
+    varies: bool = False
     headline: _Part | None = None
 
     @property
     def weight(self) -> float:
-        return self.prose + _CONSTANT_WEIGHT * self.constant
+        return (self.prose + self.usual) / 2 + _CONSTANT_WEIGHT * self.constant
 
     @property
     def wraps_page(self) -> bool:
-        """Whether this, if it is named like furniture, may hold the article all the same."""
-        is_long_form = self.tag == "form" and self.prose > _LONGEST_FORM
-        return bool(self.headline) and self.tag != "header" or is_long_form
+        """Whether this, if it is marked as furniture, may hold the article all the same."""
+        if self.tag == "form" and not self.holds.isdisjoint(("article", "nav")):
+            return True
+        return self.tag != "header" and (bool(self.headline) or "main" in self.holds)
 
     def ancestry(self) -> Iterator[_Part]:
         part = self
@@ -81,10 +100,11 @@ def main_text(html: str, wrapper: Pattern | None) -> str:
     """The article's blocks in page order, joined by spaces.
 
     Whatever the wrapper doesn't cover, or all of the page if there is none, is taken to be slots.
+    Of elements that are equally good, the first is the article.
     """
     page = parse(html)
-    constants = set(_constant_places(pattern_of(page, True), wrapper)) if wrapper else set()
-    score, body = max(_candidates(_measure(page, None, constants), 1), key=lambda found: found[0])
+    parts = _measure(page, match(wrapper, page) if wrapper else {})
+    score, body = max(_candidates(parts), key=lambda found: found[0])
     region = _region_around(body)
     if not score or any(part.is_furniture and not part.wraps_page for part in body.ancestry()):
         return ""
@@ -92,90 +112,131 @@ def main_text(html: str, wrapper: Pattern | None) -> str:
     if is_template and wrapper.has_slots:
         return ""
     keep_constants = body.constant > 4 * body.prose
-    texts = list(_content(region, keep_constants, False))
+    texts = _content(region, keep_constants)
     if texts and not region.headline:
         texts += _opening(region, texts[0].place, keep_constants)
     return " ".join(node.text for node in sorted(texts, key=lambda node: node.place))
 
 
-def _constant_places(own: Pattern, wrapper: Pattern) -> Iterator[int]:
-    if wrapper.seen - own.seen + 1 >= MIN_SIGHTINGS and wrapper.constant is not None:
-        if own.constant == wrapper.constant:
-            yield from (node.place for node in own.texts)
-    elif own.children:
-        for ours, theirs in align(own.children, wrapper.children):
-            if ours and theirs:
-                yield from _constant_places(ours, theirs)
+def _measure(page: Node, patterns: dict[Node, Pattern]) -> list[_Part]:
+    """All parts in page order."""
+    parts, waiting = [], [_Part(page, patterns.get(page), None, page.label, frozenset())]
+    while waiting:
+        parts.append(part := waiting.pop())
+        if part.node.children:
+            within = part.within | {part.tag}
+            part.children = [
+                _Part(node, patterns.get(node), part, node.label.lstrip(MARKS), within)
+                for node in part.node.children
+            ]
+            waiting += reversed(part.children)
+    for part in reversed(parts):
+        if part.node.text:
+            _measure_text(part)
+        else:
+            _add_up(part)
+            part.is_furniture = _is_furniture(part)
+    return parts
+
+
+def _measure_text(part: _Part) -> None:
+    pattern, size = part.pattern, len(part.node.text)
+    part.varies = not (pattern and pattern.is_template)
+    if part.tag == LINK_TEXT and _QUOTING.isdisjoint(part.within):
+        part.linked = size
+    elif part.varies:
+        part.prose, part.usual = size, pattern.chars / pattern.seen if pattern else size
+    else:
+        part.constant = size
 
 
-def _measure(node: Node, parent: _Part | None, constants: set[int]) -> _Part:
-    tag = tag_of(node.label).lstrip(FURNITURE)
-    part = _Part(node, parent, tag, node.label.startswith(FURNITURE), [])
-    if tag == "header":
-        part.is_furniture |= not any(above.tag in ("article", "main") for above in part.ancestry())
-    elif tag == "article":
-        # By the HTML standard, an article inside another is a comment on it.
-        part.is_furniture |= any(above.tag == "article" for above in parent.ancestry())
-    elif tag not in _RUNNING and parent and node.children:
-        part.is_furniture |= _heads_an_appendix(node.children[0])
-    if node.place in constants:
-        part.constant = len(node.text)
-    elif node.label == LINK_TEXT:
-        part.linked = len(node.text)
-    else:
-        part.prose = len(node.text)
-    for child in (_measure(child, part, constants) for child in node.children):
-        part.children.append(child)
-        if not child.is_furniture:
-            part.prose += child.prose
-            part.constant += child.constant
-            part.linked += child.linked
-            if child.headline and (not part.headline or part.headline.constant):
-                part.headline = child.headline
-    if tag == "h1" and part.children:
+def _add_up(part: _Part) -> None:
+    part.holds.add(part.tag)
+    for child in part.children:
+        if child.is_furniture:
+            part.holds.add(child.tag)
+            continue
+        part.holds |= child.holds
+        part.prose += child.prose
+        part.usual += child.usual
+        part.constant += child.constant
+        part.linked += child.linked
+        part.varies |= child.varies
+        if child.headline and not (part.headline and part.headline.varies):
+            part.headline = child.headline
+    if part.tag == "h1":
         part.headline = part
-    return part
 
 
-def _heads_an_appendix(node: Node) -> bool:
-    is_heading = tag_of(node.label) in _HEADINGS - {"h1"} and node.children
-    return bool(is_heading and _APPENDIX.fullmatch(node.children[0].text))
+def _is_furniture(part: _Part) -> bool:
+    mark = part.node.label[0]
+    if mark in (DECLARED, NAMED):
+        return True
+    if mark == HINTED and (part.prose <= part.linked or not part.holds & (_RUNNING | _STRUCTURES)):
+        return True
+    if part.tag == "header":
+        return _DECLARING.isdisjoint(part.within)
+    if part.tag == "article":
+        # By the HTML standard, an article inside another is a comment on it.
+        return "article" in part.within
+    if part.tag in _RUNNING or not part.parent:
+        return False
+    first = part.children[0]
+    return first.tag != "h1" and first.tag in HEADINGS and _heads_an_appendix(first)
+
+
+def _heads_an_appendix(part: _Part) -> bool:
+    return bool(_APPENDIX.fullmatch(_sole_text(part)))
+
+
+def _sole_text(part: _Part) -> str:
+    """The one text that the part consists of, or nothing if it has several."""
+    while len(part.children) == 1:
+        part = part.children[0]
+    return part.node.text
 
 
-def _candidates(part: _Part, factor: float) -> Iterator[tuple[float, _Part]]:
+def _candidates(parts: list[_Part]) -> Iterator[tuple[float, _Part]]:
     """Every container, with the weight of the running text that stands directly in it."""
-    if part.is_furniture:
-        factor *= 0.5 if part.wraps_page else _FURNITURE_WEIGHT
-    if part.tag in ("article", "main"):
-        factor *= _DECLARED_WEIGHT
-    if part.tag not in _RUNNING:
-        running = _running_text(part)
-        headlined = len(running) > 1 and any(child.tag == "h1" and child.prose for child in running)
-        weight = sum(child.weight for child in running) * (_HEADLINED_WEIGHT if headlined else 1)
-        yield factor * weight, part
-    for child in part.children:
-        if child.children:
-            yield from _candidates(child, factor)
+    factors = {None: 1}
+    for part in parts:
+        if part.node.text:
+            continue
+        factor = factors[part.parent]
+        if part.is_furniture and not part.wraps_page:
+            factor *= _FURNITURE_WEIGHT
+        elif part.is_furniture or part.node.label[0] == HINTED:
+            factor *= _MISNAMED_WEIGHT
+        if part.tag in _DECLARING and part.tag not in part.within:
+            factor *= _DECLARED_WEIGHT
+        factors[part] = factor
+        if part.tag not in _RUNNING:
+            running = _running_text(part)
+            if len(running) > 1 and any(child.tag == "h1" and child.prose for child in running):
+                factor *= _HEADLINED_WEIGHT
+            yield factor * sum(child.weight for child in running), part
 
 
 def _running_text(part: _Part) -> list[_Part]:
     """The children that are paragraphs or the like, or repeated divisions that serve as such."""
     children = [child for child in part.children if not child.is_furniture]
-    plain = [c for c in children if c.tag == "div" and c.prose and c.children[0].prose == c.prose]
-    labels = Counter(child.node.label for child in plain if child.children[0].node.text)
-    divisions = [child for child in plain if labels[child.node.label] > 1]
-    return [child for child in children if child.tag in _RUNNING] + divisions
+    running = [child for child in children if child.tag in _RUNNING]
+    plain = [c for c in children if c.tag == "div" and 0 < c.prose == len(c.children[0].node.text)]
+    if plain:
+        names = Counter(child.node.name for child in plain)
+        running += (c for c in plain if names[c.node.name] > 1 or c.pattern and c.pattern.group)
+    return running
 
 
 def _opening(region: _Part, start: int, keep_constants: bool) -> list[Node]:
     """The nearest headline above the region, and if they are siblings, the lead between them."""
     above = next((part for part in region.ancestry() if part.headline), None)
-    if not above or above.headline.constant and not keep_constants:
+    if not above or not (above.headline.varies or keep_constants):
         return []
-    title = list(_content(above.headline, True, True))
+    title = _content(above.headline, True, True)
     if not title or above is not region.parent:
         return title
-    siblings = _content(above, keep_constants, False)
+    siblings = _content(above, keep_constants)
     return title + [node for node in siblings if title[-1].place < node.place < start]
 
 
@@ -186,21 +247,56 @@ def _region_around(body: _Part) -> _Part:
             return part
         if part.is_furniture:
             break
-    siblings = body.parent.children if body.parent else []
-    if body.parent and body.parent.tag == "main" and body.parent.headline in siblings:
-        return body.parent
-    is_section = body.tag == "section" or not body.node.label.endswith(".")
-    is_one_of_many = sum(sibling.node.label == body.node.label for sibling in siblings) > 1
-    return body.parent if is_section and is_one_of_many and not body.headline else body
-
-
-def _content(part: _Part, keep_constants: bool, keep_links: bool) -> Iterator[Node]:
-    if part.node.text:
-        yield part.node
-    for child in part.children:
-        links_belong = keep_links or child.tag in _HEADINGS or child.tag in ("p", "table")
-        is_template = child.constant and not (child.prose or keep_constants or child.headline)
-        is_menu = child.linked > child.prose and not (links_belong or child.headline)
-        if not (child.is_furniture or is_template or is_menu):
-            is_list = child.tag in _LISTS
-            yield from _content(child, keep_constants or child.tag == "h1", links_belong or is_list)
+    region = body
+    if not body.headline and body.parent and _is_one_of_several(body):
+        region = body.parent
+    while region.tag == "section" and not region.headline and _is_one_of_several(region):
+        region = region.parent
+    return region
+
+
+def _is_one_of_several(part: _Part) -> bool:
+    """Whether the part's parent holds more of the same text."""
+    parent, others = part.parent, [child for child in part.parent.children if child is not part]
+    if parent.tag == "main" and parent.headline in others:
+        return True
+    if part.tag == "section":
+        return parent.headline in others or any(p.tag == "section" for p in (parent, *others))
+    return bool(part.node.name) and any(
+        other.node.name == part.node.name or part.pattern and other.pattern is part.pattern
+        for other in others
+    )
+
+
+def _content(region: _Part, keep_constants: bool, keep_links: bool = False) -> list[Node]:
+    """The texts that belong to the region, in page order."""
+    texts, waiting = [], [(region, keep_constants, keep_links)]
+    while waiting:
+        part, keep_constants, keep_links = waiting.pop()
+        if part.node.text:
+            texts.append(part.node)
+        precedes_text = part is not region and part.varies
+        for child in reversed(part.children):
+            if child.is_furniture:
+                continue
+            is_structure, is_list = child.tag in _STRUCTURES, child.tag in _LISTS
+            links_belong = keep_links or is_structure or child.tag in HEADINGS or child.tag == "p"
+            is_menu = child.linked > child.prose + child.constant and not links_belong
+            is_own = child.varies or keep_constants or _stands_in_text(child, precedes_text)
+            precedes_text = bool(child.headline) or is_own and not is_menu
+            if precedes_text:
+                constants_belong = keep_constants or is_structure or is_list or not child.varies
+                waiting.append((child, constants_belong, links_belong or is_list))
+    return texts
+
+
+def _stands_in_text(part: _Part, precedes_text: bool) -> bool:
+    """Whether a part that is the same on every page is the article's own, and not a notice."""
+    if not part.constant or _heads_an_appendix(part):
+        return False
+    if part.tag in (TEXT, "section", *_LISTS) or part.holds & _STRUCTURES:
+        return True
+    text = _sole_text(part)
+    if text and part.holds & HEADINGS or _LABEL.fullmatch(text):
+        return precedes_text
+    return part.tag == "p" and not part.node.name

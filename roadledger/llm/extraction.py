@@ -7,10 +7,9 @@ aligns every page with its host's wrapper and picks the article (see `articles`)
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
-from itertools import groupby, islice, starmap
+from functools import lru_cache
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,10 +19,11 @@ from pyspark.sql import functions as F
 from roadledger.llm import wrappers
 from roadledger.llm.articles import main_text
 from roadledger.llm.chunks import CHUNK_BYTES, as_bytes, chunked
-from roadledger.llm.corpus import unused_name
 from roadledger.llm.markup import parse
 from roadledger.llm.url_rules import host_of
 from roadledger.llm.wrappers import Pattern
+from roadledger.operators.frames import union_all
+from roadledger.operators.skew import Salting
 from roadledger.runtime.scratch import materialize
 from roadledger.runtime.workers import ship_library
 
@@ -32,64 +32,73 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 _PARTIAL = "host string, part long, wrapper string"
 _HOSTS_IN_MEMORY = 512
-_MERGES_PER_PRUNING = 16
 _PARTITIONS_PER_MERGE = 512
+_PAGES_PER_SLICE = 64
 
 
-def infer_wrappers(pages: DataFrame, max_patterns: float = math.inf) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row of `host` and `wrapper` for each host, from all its pages.
 
     Pages with a null or malformed `url` share the empty host, and null `html` is an empty page.
-
-    Args:
-        max_patterns: By default a wrapper keeps every part of every layout of its host. Beyond a
-            size given here the rarest parts are forgotten, and their text is judged as a slot's.
+    Copies of a page make no text a constant, and no rows give no wrappers.
     """
     ship_library(pages.sparkSession)
-    hosted = pages.select(host_of(F.col("url")), "html")
-    merged = hosted.mapInArrow(partial(_infer, max_patterns=max_patterns), _PARTIAL)
+    merged = pages.select(host_of(F.col("url")), "html").mapInArrow(_infer, _PARTIAL)
     for keys in (["host", F.floor(F.col("part") / _PARTITIONS_PER_MERGE)], ["host"]):
         in_order = merged.repartition(*keys).sortWithinPartitions("host", "part", "wrapper")
-        merged = in_order.mapInArrow(partial(_merge, max_patterns=max_patterns), _PARTIAL)
+        merged = in_order.mapInArrow(_merge, _PARTIAL)
     return materialize(merged.drop("part"))
 
 
 def extract_text(pages: DataFrame, site_wrappers: DataFrame) -> DataFrame:
     """Add `text`, the page's article, and `n_chars`, its length in code points.
 
-    Every row is extracted from its whole `html`. Without an article, as for null `html`, the text
-    is empty. A page whose host has no wrapper is judged by its own markup.
+    Every row is extracted from its whole `html`, however long or deeply nested, and so is each of
+    repeated rows. Without an article, as for null `html`, the text is empty, and of equally good
+    ones the first is taken. A page whose host has no wrapper is judged by its own markup. No rows
+    give no rows.
+
+    A task gets each wrapper once: by broadcast if all are small, or else ahead of its pages.
     """
     ship_library(pages.sparkSession)
-    host, wrapper = unused_name(pages, "_host"), unused_name(pages, "_wrapper")
-    known = site_wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
-    size = known.agg(F.sum(F.octet_length(wrapper) + F.octet_length(host))).first()[0] or 0
-    known = known.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
-    joined = pages.join(known, host_of(F.col("url")) == F.col(host), "left")
-    text = F.arrow_udf(_main_texts, "string").asNondeterministic()("html", wrapper)
-    extracted = joined.withColumn("text", text).drop(host, wrapper)
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
-
-
-def _infer(batches: Iterator[pa.RecordBatch], max_patterns: float) -> Iterator[pa.RecordBatch]:
+    rows = pages.select(host_of(F.col("url")).alias("host"), F.struct("*").alias("page"))
+    size = site_wrappers.agg(F.sum(F.octet_length("wrapper") + F.octet_length("host"))).first()[0]
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        known = dict(site_wrappers.select("host", "wrapper").collect())
+        rows = rows.withColumn("wrapper", F.lit(None).cast("string"))
+    else:
+        known, salting = {}, Salting.of(rows, "host", _PAGES_PER_SLICE)
+        both = union_all([salting.copy(site_wrappers), salting.spread(rows)])
+        rows = both.repartition(*salting.columns).sortWithinPartitions("host", F.isnull("wrapper"))
+    shared = pages.sparkSession.sparkContext.broadcast(known)
+
+    def main_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _main_texts(batches, shared.value)
+
+    text = F.arrow_udf(main_texts, "string").asNondeterministic()("host", "wrapper", "page.html")
+    extracted = rows.withColumn("text", text).where(F.isnotnull("text"))
+    kept = (F.col("page")[name].alias(name) for name in pages.drop("text", "n_chars").columns)
+    return extracted.select(*kept, "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part = TaskContext.get().partitionId()
 
     def finished() -> Iterator[tuple[str, int, Pattern]]:
         recent: dict[str, Pattern] = {}
         for hosts, pages in (batch.columns for batch in batches):
-            for host, html in zip(_strings(hosts), _strings(pages)):
-                page = wrappers.pattern_of(parse(html))
+            for host, page in zip(_strings(hosts), map(parse, _strings(pages))):
                 known = recent.pop(host, None)
-                recent[host] = _absorb(known, page, max_patterns) if known else page
+                recent[host] = wrappers.absorb(known, page) if known else wrappers.pattern_of(page)
                 if len(recent) > _HOSTS_IN_MEMORY:
                     oldest = next(iter(recent))
                     yield oldest, part, recent.pop(oldest)
         yield from ((host, part, wrapper) for host, wrapper in recent.items())
 
-    return _as_batches(finished(), max_patterns)
+    return _as_batches(finished())
 
 
-def _merge(batches: Iterator[pa.RecordBatch], max_patterns: float) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def finished() -> Iterator[tuple[str, int, Pattern]]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for host, partials in groupby(rows, lambda row: row["host"]):
@@ -97,35 +106,34 @@ def _merge(batches: Iterator[pa.RecordBatch], max_patterns: float) -> Iterator[p
             wrapper = wrappers.loads(first["wrapper"])
             for row in partials:
                 wrappers.generalize(wrapper, wrappers.loads(row["wrapper"]))
-                wrappers.prune(wrapper, max_patterns)
             yield host, first["part"], wrapper
 
-    return _as_batches(finished(), max_patterns)
-
+    return _as_batches(finished())
 
-def _absorb(wrapper: Pattern, page: Pattern, max_patterns: float) -> Pattern:
-    wrappers.generalize(wrapper, page)
-    return wrapper if wrapper.seen % _MERGES_PER_PRUNING else wrappers.prune(wrapper, max_patterns)
 
-
-def _as_batches(
-    found: Iterable[tuple[str, int, Pattern]], max_patterns: float
-) -> Iterator[pa.RecordBatch]:
-    def row(host: str, part: int, wrapper: Pattern) -> dict:
-        text = wrappers.dumps(wrappers.prune(wrapper, max_patterns))
-        return {"host": host, "part": part, "wrapper": text}
-
-    rows = starmap(row, found)
+def _as_batches(found: Iterable[tuple[str, int, Pattern]]) -> Iterator[pa.RecordBatch]:
+    rows = ({"host": host, "part": part, "wrapper": wrappers.dumps(w)} for host, part, w in found)
     while some := list(islice(rows, _HOSTS_IN_MEMORY)):
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _main_texts(pages: pa.Array, site_wrappers: pa.Array) -> pa.Array:
-    load = lru_cache(_HOSTS_IN_MEMORY)(wrappers.loads)
-    pairs = zip(_strings(pages), _strings(site_wrappers))
-    return pa.array(
-        [main_text(html, load(text) if text else None) for html, text in pairs], pa.string()
-    )
+def _main_texts(batches: Iterator[tuple], known: dict[str, str]) -> Iterator[pa.Array]:
+    """The text of each page. A row that brings the wrapper for the pages after it gets null."""
+
+    @lru_cache(_HOSTS_IN_MEMORY)
+    def broadcast_wrapper(host: str) -> Pattern | None:
+        return wrappers.loads(known[host]) if host in known else None
+
+    brought = {}
+    for columns in batches:
+        texts = []
+        for host, wrapper, html in zip(*map(_strings, columns)):
+            if wrapper:
+                brought = {host: wrappers.loads(wrapper)}
+                texts.append(None)
+            else:
+                texts.append(main_text(html, brought.get(host) or broadcast_wrapper(host)))
+        yield pa.array(texts, pa.string())
 
 
 def _strings(values: pa.Array) -> Iterator[str]:

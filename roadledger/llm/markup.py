@@ -8,43 +8,18 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
-from functools import lru_cache
 from html import unescape
 
-TEXT, LINK_TEXT = "#text", "#link"
+import xxhash
 
-# The label of an element whose markup says that it surrounds the content starts with this.
-FURNITURE = "!"
+from roadledger.llm.furniture import BLOCKS, FURNITURE_TAGS, MARKS, describe
 
-# Deeper elements are merged into their ancestor, with all their text.
-MAX_DEPTH = 64
+TEXT, LINK_TEXT = "#text", "#link"
 
-_BLOCKS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
-    section summary table tbody td tfoot th thead tr ul""".split()
-)
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _DOCUMENT = frozenset(("body", "head", "html"))
-
-_FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form label menu nav object select svg template
-    video""".split()
-)
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply search share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-
-# Class names with one of these words describe a state or a subject, and not what the element is.
-_QUALIFIERS = frozenset("category has is no tag with without".split())
-
-# A header that is named after one of these is the article's own, and not the site's.
-_OWN = frozenset("article content entry post story".split())
+_CODE = frozenset(("code", "pre"))
 
 # A start tag ends the first of these elements that is open, unless one of the second lies between.
 _CELLS = ({"td", "th"}, {"tr", "table"})
@@ -64,24 +39,32 @@ _MARKUP = re.compile(
            | [!?][^>]*+>? )""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MAY_NAME_FURNITURE = re.compile(r"class|id|role|hidden|style", re.IGNORECASE)
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Node:
-    """An element with its children, or a text with its place among the texts of the page."""
+    """An element with its children, or a text with its place among the texts of the page.
+
+    Attributes:
+        label: The tag behind any mark of furniture, or `TEXT` or `LINK_TEXT`.
+        name: The element's first class or id, without digits.
+        shape: A hash of the labels from here down to the first text, which tells siblings apart.
+    """
 
     label: str
+    name: str = ""
+    shape: int = 0
     children: list[Node] = field(default_factory=list)
     text: str = ""
     place: int = -1
 
 
 def parse(html: str) -> Node:
-    """The page as a tree. Texts are decoded and trimmed, with single spaces, and never empty."""
+    """The page as a tree of any depth, without the elements that hold no text.
+
+    Texts are decoded and trimmed, with single spaces, and never empty.
+    """
     builder, position = _TreeBuilder(), 0
     while match := _MARKUP.search(html, position):
         if match.start() > position:
@@ -102,10 +85,6 @@ def parse(html: str) -> Node:
     return builder.finish()
 
 
-def tag_of(label: str) -> str:
-    return label.partition(".")[0]
-
-
 class _TreeBuilder:
     def __init__(self) -> None:
         self._root = Node("#page")
@@ -116,6 +95,7 @@ class _TreeBuilder:
         self._in_link = False
         self._link_depth = 0
         self._texts = 0
+        self._in_code = False
 
     def add_text(self, raw: str) -> None:
         self._pieces.append(_decode(raw))
@@ -128,18 +108,17 @@ class _TreeBuilder:
             return
         if tag == "a":
             self._in_link, self._link_depth = "href" in attributes.lower(), len(self._open)
-        is_block = tag in _BLOCKS
-        if not (is_block or tag in _FURNITURE_TAGS or _MAY_NAME_FURNITURE.search(attributes)):
-            label = tag
-        else:
-            label = _label(tag, attributes)
+        is_block, label, name = tag in BLOCKS, tag, ""
+        self._in_code = tag in _CODE or self._in_code and not is_block
+        if tag in FURNITURE_TAGS or _MAY_NAME_FURNITURE.search(attributes):
+            label, name = describe(tag, attributes, self._in_code or bool(self._open_at.get("pre")))
         if not is_block and (tag in _DOCUMENT or attributes.endswith("/")):
             return
-        if is_block or label.startswith(FURNITURE):
+        if is_block or label[0] in MARKS:
             self._end_text()
             if is_block:
                 self._end_implied(tag)
-            self._push(tag, Node(label) if len(self._open) <= MAX_DEPTH else None)
+            self._push(tag, Node(label, name))
         elif self._open_at.get(tag):
             # Keeps this inline element's end tag from closing the furniture that it stands in.
             self._push(tag, None)
@@ -147,8 +126,9 @@ class _TreeBuilder:
     def end(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
+        self._in_code &= tag not in _CODE
         depth = self._innermost({tag})
-        if tag in _BLOCKS or depth and self._open[depth][1] is not self._open[depth - 1][1]:
+        if tag in BLOCKS or depth and self._open[depth][1] is not self._open[depth - 1][1]:
             self._end_text()
         if depth:
             self._close_from(depth)
@@ -158,11 +138,8 @@ class _TreeBuilder:
         return self._root
 
     def _push(self, tag: str, node: Node | None) -> None:
-        parent = self._open[-1][1]
-        if node:
-            parent.children.append(node)
         self._open_at.setdefault(tag, []).append(len(self._open))
-        self._open.append((tag, node or parent))
+        self._open.append((tag, node or self._open[-1][1]))
 
     def _end_implied(self, tag: str) -> None:
         if paragraphs := self._open_at.get("p"):
@@ -183,31 +160,23 @@ class _TreeBuilder:
     def _end_text(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             label = LINK_TEXT if 3 * self._link_chars > 2 * len(text) else TEXT
-            self._open[-1][1].children.append(Node(label, text=text, place=self._texts))
+            self._attach(Node(label, text=text, place=self._texts))
             self._texts += 1
         self._pieces, self._link_chars = [], 0
 
+    def _attach(self, node: Node) -> None:
+        """Add a text, and with it the open elements of which it is the first."""
+        node.shape = xxhash.xxh32_intdigest(node.label.encode())
+        for _, parent in reversed(self._open):
+            if parent is node:
+                continue
+            parent.children.append(node)
+            if len(parent.children) > 1:
+                return
+            parent.shape = xxhash.xxh32_intdigest(parent.label.encode(errors="replace"), node.shape)
+            node = parent
+
 
 def _decode(raw: str) -> str:
     """Resolve character references. One with absurdly many digits stands for no character."""
     return unescape(re.sub(r"&#\d{100,};?", "�", raw)) if "&" in raw else raw
-
-
-@lru_cache(maxsize=4096)
-def _label(tag: str, attributes: str) -> str:
-    """The tag and the element's first name without digits, which is what pages of a site share."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    name_words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
-    is_furniture = (
-        tag in _FURNITURE_TAGS
-        or "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or _INVISIBLE.search(values.get("style", ""))
-        or any(_FURNITURE_NAMES & {*words} and not _QUALIFIERS & {*words} for words in name_words)
-    )
-    if values.get("role") in ("main", "article"):
-        tag = values["role"]
-    elif tag == "div" and any("header" in words and not _OWN & {*words} for words in name_words):
-        tag = "header"
-    return f"{FURNITURE if is_furniture else ''}{tag}.{'-'.join(name_words[0]) if names else ''}"

@@ -1,55 +1,65 @@
 """Inferring a site's template as a union-free regular expression over its pages' tokens.
 
 A wrapper starts as one page. Aligning it with the next generalizes it at each mismatch: texts that
-differ become a slot, tags that only one side has become optional, and tags that come again become
-a repeated group (Crescenzi, Mecca and Merialdo, "RoadRunner", VLDB 2001). Two wrappers align just
-as a wrapper and a page do, so those of different partitions can be merged.
+differ become a slot, tags that one side skips become optional, and tags that come again or out of
+turn become a repeated group (Crescenzi, Mecca and Merialdo, "RoadRunner", VLDB 2001). Two wrappers
+align just as a wrapper and a page do, so those of different partitions can be merged.
+
+Within one element, each kind of child has one place in the expression, and a name that keeps
+varying becomes a wildcard. A wrapper therefore stops growing once it has seen its site's layouts,
+however many pages follow. Nothing here recurses, so elements may be nested to any depth.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
-from difflib import SequenceMatcher
-from functools import reduce
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, fields
+from itertools import pairwise
 from operator import attrgetter
 
 import xxhash
 
 from roadledger.llm.markup import TEXT, Node
 
-GROUP = "("
+ANY_NAME = "*"
+
+# A text is part of the template once this many different pages had it, and none had another.
+MIN_SIGHTINGS = 3
 
-_GROUP_DEPTH = 2
-_LEAD_LENGTH = 120
-_KEYS = (attrgetter("lead"), attrgetter("label"))
+# Beyond this many optional siblings that differ only in name, the rare names are taken to vary.
+_NAMED_VARIANTS = 8
 
+_KEY, _KIND = attrgetter("shape", "name"), attrgetter("label", "name")
 
-@dataclass(slots=True)
+
+@dataclass(slots=True, eq=False)
 class Pattern:
-    """An element, a text, or a group whose children may repeat together.
+    """An element or a text of the expression. `label`, `name` and `shape` are those of a `Node`.
 
     Attributes:
-        label: That of the element or text. A group has `GROUP` and then its first child's.
-        lead: The labels down to the first text, which tell elements of the same label apart.
+        group: Neighbours with the same number repeat together. It is 0 outside any group.
         seen: How often it was matched.
+        chars: The length of all the texts that it matched.
         constant: For a text, the hash of its value if that never varied. It is None in a slot.
-        texts: For a text, what it matched in the page at hand. A site's wrapper doesn't keep them.
+        witnesses: For a constant, hashes of the first few different pages that had it.
     """
 
     label: str
-    lead: str
-    children: list[Pattern] = field(default_factory=list)
+    name: str
+    shape: int
     optional: bool = False
-    seen: int = 1
+    group: int = 0
+    seen: int = 0
+    chars: int = 0
     constant: int | None = None
-    texts: list[Node] = field(default_factory=list)
+    witnesses: Sequence[int] = ()
+    children: list[Pattern] = field(default_factory=list)
 
     @property
-    def is_group(self) -> bool:
-        return self.label.startswith(GROUP)
+    def is_template(self) -> bool:
+        return len(self.witnesses) >= MIN_SIGHTINGS
 
     @property
     def has_slots(self) -> bool:
@@ -64,131 +74,178 @@ class Pattern:
 
     def __str__(self) -> str:
         """The expression in the usual notation, with `#slot` and `#constant` for texts."""
-        inside = " ".join(map(str, self.children))
-        if self.is_group:
-            return f"({inside}){'*' if self.optional else '+'}"
-        if not self.children:
-            whole = "#slot" if self.constant is None else "#constant"
+        written = {}
+        for pattern in reversed(list(self.walk())):
+            parts = [written.pop(child) for child in pattern.children]
+            for first, last in _groups(pattern.children):
+                parts[first] = "(" + parts[first]
+                parts[last] += ")+"
+            if parts:
+                whole = f"<{f'{pattern.label}.{pattern.name}'.rstrip('.')}>{' '.join(parts)}</>"
+            else:
+                whole = "#slot" if pattern.constant is None else "#constant"
+            written[pattern] = f"({whole})?" if pattern.optional else whole
+        return written[self]
+
+
+_STORED = attrgetter(*(stored.name for stored in fields(Pattern)[:-1]))
+
+
+def pattern_of(page: Node) -> Pattern:
+    """The wrapper of one page, with its repeats folded."""
+    return absorb(Pattern(page.label, page.name, page.shape), page)
+
+
+def absorb(wrapper: Pattern, page: Node) -> Pattern:
+    """Change `wrapper` to match the page as well."""
+    literal = Pattern(page.label, page.name, page.shape)
+    waiting, content, witnesses = [(literal, page)], xxhash.xxh32(), []
+    while waiting:
+        pattern, node = waiting.pop()
+        pattern.seen = 1
+        if node.text:
+            content.update(encoded := node.text.encode(errors="replace"))
+            pattern.constant = xxhash.xxh32_intdigest(encoded)
+            pattern.chars, pattern.witnesses = len(node.text), witnesses
         else:
-            whole = f"<{self.label.rstrip('.')}>{inside}</>"
-        return f"({whole})?" if self.optional else whole
-
-
-def pattern_of(node: Node, keep_texts: bool = False) -> Pattern:
-    """The wrapper of one page, with its repeats folded. Elements without any text are left out."""
-    if node.text:
-        constant = xxhash.xxh32_intdigest(node.text.encode(errors="replace"))
-        return Pattern(node.label, node.label, constant=constant, texts=[node] * keep_texts)
-    children = (pattern_of(child, keep_texts) for child in node.children)
-    items = [child for child in children if child.children or child.constant is not None]
-    lead = f"{node.label} {items[0].lead}"[:_LEAD_LENGTH] if items else node.label
-    return Pattern(node.label, lead, _fold(items, _GROUP_DEPTH))
+            pattern.children = [Pattern(own.label, own.name, own.shape) for own in node.children]
+            waiting += zip(pattern.children, node.children)
+    witnesses.append(content.intdigest())
+    return generalize(wrapper, literal)
 
 
 def generalize(wrapper: Pattern, other: Pattern) -> Pattern:
-    """Change `wrapper` to match whatever either matched. `other` is used up."""
-    wrapper.seen += other.seen
-    wrapper.optional |= other.optional
-    wrapper.texts += other.texts
-    if wrapper.constant != other.constant:
-        wrapper.constant = None
-    if wrapper.children or other.children:
-        pairs, wrapper.children = align(wrapper.children, other.children), []
-        for ours, theirs in pairs:
-            child = generalize(ours, theirs) if ours and theirs else ours or theirs
-            child.optional |= not (ours and theirs)
-            wrapper.children.append(child)
+    """Change `wrapper` to match whatever either matched."""
+    waiting = [(wrapper, other)]
+    while waiting:
+        ours, theirs = waiting.pop()
+        if ours.children or theirs.children:
+            renamed = _widen_names(ours)
+            waiting += _align(ours, theirs.children, is_first=not ours.seen)
+            waiting += renamed
+        elif ours.seen and ours.constant != theirs.constant:
+            ours.constant, ours.witnesses = None, ()
+        elif not ours.is_template:
+            ours.constant = theirs.constant
+            ours.witnesses = sorted({*ours.witnesses, *theirs.witnesses})[:MIN_SIGHTINGS]
+        ours.seen += theirs.seen
+        ours.chars += theirs.chars
+        ours.optional |= theirs.optional
     return wrapper
 
 
-def align(
-    ours: list[Pattern], theirs: list[Pattern]
-) -> list[tuple[Pattern | None, Pattern | None]]:
-    """Pair up two sequences in order. What only one of them has is paired with None."""
-    if [item.lead for item in ours] == [item.lead for item in theirs]:
-        return list(zip(ours, theirs))
-    return list(_pairs(_grouped_like(ours, theirs), _grouped_like(theirs, ours), _KEYS))
+def match(wrapper: Pattern, page: Node) -> dict[Node, Pattern]:
+    """The pattern of each of the page's nodes that the wrapper covers."""
+    matched, waiting = {}, [(page, wrapper)]
+    while waiting:
+        node, pattern = waiting.pop()
+        if pattern:
+            matched[node] = pattern
+            if node.children:
+                waiting += zip(node.children, _partners(pattern.children, node.children))
+    return matched
 
 
-def prune(wrapper: Pattern, max_patterns: float) -> Pattern:
-    """Forget the rarest parts, and then the latest, until at most `max_patterns` are left."""
-    patterns = list(wrapper.walk())
-    if len(patterns) > max_patterns:
-        kept = set(map(id, sorted(patterns, key=lambda pattern: -pattern.seen)[: max_patterns - 1]))
-        for pattern in patterns:
-            pattern.children = [child for child in pattern.children if id(child) in kept]
-    return wrapper
+def dumps(wrapper: Pattern) -> str:
+    rows = [(*_STORED(pattern), len(pattern.children)) for pattern in wrapper.walk()]
+    return json.dumps(rows, separators=(",", ":"))
 
 
-def dumps(wrapper: Pattern) -> str:
-    def plain(p: Pattern) -> list:
-        return [p.label, p.lead, list(map(plain, p.children)), p.optional, p.seen, p.constant]
+def loads(text: str) -> Pattern:
+    built = []
+    for *values, n_children in reversed(json.loads(text)):
+        built.append(Pattern(*values, [built.pop() for _ in range(n_children)]))
+    return built.pop()
 
-    return json.dumps(plain(wrapper), separators=(",", ":"))
 
+def _partners(members: list[Pattern], items: Sequence[Pattern | Node]) -> list[Pattern | None]:
+    """For each item, the member of its shape and name, or the wildcard of its shape.
 
-def loads(text: str) -> Pattern:
-    def built(label: str, lead: str, children: list, *rest) -> Pattern:
-        return Pattern(label, lead, [built(*child) for child in children], *rest)
-
-    return built(*json.loads(text))
-
-
-def _fold(items: list[Pattern], depth: int) -> list[Pattern]:
-    """Turn each stretch from an item to its last recurrence into one repeated group."""
-    last = {item.lead: place for place, item in enumerate(items)}
-    if len(last) == len(items) or not depth:
-        return items
-    folded, start = [], 0
-    while start < len(items):
-        first, end = items[start], last[items[start].lead] + 1
-        if end == start + 1:
-            folded.append(first)
-        else:
-            inside = {item.lead for item in items[start:end]}
-            while end < len(items) and items[end].lead in inside:
-                end += 1
-            cuts = [place for place in range(start, end) if items[place].lead == first.lead]
-            turns = (_fold(items[a:b], depth - 1) for a, b in zip(cuts, [*cuts[1:], end]))
-            folded.append(reduce(generalize, map(_group, turns)))
-        start = end
-    return folded
-
-
-def _group(items: list[Pattern]) -> Pattern:
-    first = items[0]
-    return Pattern(GROUP + first.label, GROUP + first.lead, items, first.optional, first.seen)
-
-
-def _grouped_like(items: list[Pattern], others: list[Pattern]) -> list[Pattern]:
-    """Enclose what is a single turn of one of the other side's groups in a group as well."""
-    unmatched = Counter(other.lead for other in others) - Counter(item.lead for item in items)
-    bodies = {other.lead: other.children for other in others if other.is_group}
-    grouped, expected = [], set()
-    for item in items:
-        if unmatched[GROUP + item.lead]:
-            unmatched[GROUP + item.lead] -= 1
-            expected = {child.lead.lstrip(GROUP) for child in bodies[GROUP + item.lead][1:]}
-            grouped.append(_group([item]))
-        elif item.lead.lstrip(GROUP) in expected:
-            grouped[-1].children.append(item)
-        else:
-            expected = set()
-            grouped.append(item)
-    return grouped
-
-
-def _pairs(
-    ours: list[Pattern], theirs: list[Pattern], keys: Sequence[Callable[[Pattern], str]]
-) -> Iterator[tuple[Pattern | None, Pattern | None]]:
-    """Match by the first key, and within the gaps that it leaves by the next."""
-    if not (keys and ours and theirs):
-        yield from ((item, None) for item in ours)
-        yield from ((None, item) for item in theirs)
-        return
-    matcher = SequenceMatcher(None, list(map(keys[0], ours)), list(map(keys[0], theirs)))
-    for kind, a, a_end, b, b_end in matcher.get_opcodes():
-        if kind == "equal":
-            yield from zip(ours[a:a_end], theirs[b:b_end])
+    Failing that, an item that is alone of its tag and name matches a member that is so too.
+    """
+    known = {_KEY(member): member for member in members}
+    found = [known.get(_KEY(item)) for item in items]
+    if None in found:
+        ours, theirs = Counter(map(_KIND, members)), Counter(map(_KIND, items))
+        alone = {kind: m for m in members if ours[kind := _KIND(m)] == theirs[kind] == 1}
+        found = [
+            member or known.get((item.shape, item.name and ANY_NAME)) or alone.get(_KIND(item))
+            for member, item in zip(found, items)
+        ]
+    return found
+
+
+def _align(parent: Pattern, items: list[Pattern], is_first: bool) -> list[tuple[Pattern, Pattern]]:
+    """Make the parent's children match the items too. Returns each item's partner, last first."""
+    found = _partners(parent.children, items)
+    if None in found:
+        added, after, anchor = {}, defaultdict(list), None
+        for place, item in enumerate(items):
+            if found[place]:
+                anchor = found[place]
+                continue
+            if (key := _KEY(item)) not in added:
+                added[key] = Pattern(item.label, item.name, item.shape, optional=not is_first)
+                after[anchor].append(added[key])
+            found[place] = added[key]
+        merged = (member for old in parent.children for member in (old, *after[old]))
+        parent.children = [*after[None], *merged]
+        _resolve(parent.children, found, items)
+    elif found != parent.children or any(item.group for item in items):
+        _resolve(parent.children, found, items)
+    return list(zip(found, items))[::-1]
+
+
+def _resolve(members: list[Pattern], found: list[Pattern], items: list[Pattern]) -> None:
+    """Walk the members in the order of the items: a skip makes options, a step back a group."""
+    places = {member: place for place, member in enumerate(members)}
+    walk = [places[member] for member in found]
+    steps = set(pairwise([-1, *walk, len(members)]))
+    steps.update((walk[last], walk[first]) for first, last in _groups(items))
+    reach = 0
+    for start, end in sorted(steps):
+        for skipped in members[max(start + 1, reach) : end]:
+            skipped.optional = True
+        reach = max(reach, end)
+
+    # Loops that overlap become one group, in which only what they all pass is still required.
+    groups = []
+    for first, last in sorted({*_groups(members), *((b, a) for a, b in steps if b <= a)}):
+        if groups and first <= groups[-1][1]:
+            start, end, _, core_end = groups.pop()
+            groups.append((start, max(end, last), first, min(core_end, last)))
         else:
-            yield from _pairs(ours[a:a_end], theirs[b:b_end], keys[1:])
+            groups.append((first, last, first, last))
+    for start, end, core_start, core_end in groups:
+        for place in range(start, end + 1):
+            members[place].group = start + 1
+            members[place].optional |= not core_start <= place <= core_end
+
+
+def _groups(members: list[Pattern]) -> list[tuple[int, int]]:
+    """The places of each group's first and last member."""
+    spans = {}
+    for place, member in enumerate(members):
+        if member.group:
+            spans[member.group] = spans.get(member.group, (place,))[0], place
+    return list(spans.values())
+
+
+def _widen_names(parent: Pattern) -> list[tuple[Pattern, Pattern]]:
+    """Fold children whose names vary into wildcards. Returns the old children's new partners."""
+    if len(parent.children) <= _NAMED_VARIANTS:
+        return []
+    variants, rare = defaultdict(list), []
+    for child in parent.children:
+        if child.optional and child.name:
+            variants[child.shape].append(child)
+    for alike in variants.values():
+        if len(alike) > _NAMED_VARIANTS:
+            total = sum(child.seen for child in alike)
+            rare += (child for child in alike if child.seen * _NAMED_VARIANTS <= total)
+    if not rare:
+        return []
+    for child in rare:
+        child.name = ANY_NAME
+    children, parent.children = parent.children, []
+    return _align(parent, children, is_first=True)

@@ -139,7 +139,7 @@ def test_a_site_of_one_page_or_its_copies(copies):
         ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table></article>", "a b c d e"),
         ("<article><p>yes</p><article><p>a longer reply</p></article></article>", "yes"),
         ("<article><p>yes</p><div><h3>2 Comments</h3><p>a longer reply</div></article>", "yes"),
-        ("<form><p>" + "all of the page " * 20, " ".join(["all of the page"] * 20)),
+        ("<form><p>" + "all of the page " * 20, ""),
         ("<div class=post-header><h1>Title</h1></div><div><p>The text.</div>", "Title The text."),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
@@ -150,17 +150,113 @@ def test_markup(page, text):
     assert main_text(page, wrapper_of(page)) == text
 
 
-def test_random_tag_soup_never_fails_and_wrappers_stay_bounded():
+def test_random_tag_soup_never_fails_and_its_wrapper_survives_storing():
     random_ = random.Random(0)
     parts = [
         f"<{end}{tag}>" for end in ("", "/") for tag in "div p li ul td a nav h1 article".split()
     ]
     pages = ["".join(random_.choices([*parts, *"abc<>&"], k=150)) for _ in range(200)]
-    wrapper = wrappers.loads(wrappers.dumps(wrappers.prune(wrapper_of(*pages), 100)))
-    assert len(list(wrapper.walk())) <= 100
+    wrapper = wrappers.loads(wrappers.dumps(wrapper_of(*pages)))
+    assert str(wrapper) == str(wrapper_of(*pages))
     assert all(isinstance(main_text(page, wrapper), str) for page in pages)
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_the_inferred_expression_matches_all_its_pages_as_a_regular_expression(seed):
+    random_ = random.Random(seed)
+    for _ in range(100):
+        orders = [random_.choices("123456", k=random_.randint(1, 5)) for _ in range(4)]
+        pages = ["".join(f"<h{n}>x</h{n}>" for n in order) for order in orders]
+        one_by_one = reduce(wrappers.absorb, map(parse, pages[1:]), wrapper_of(pages[0]))
+        merged = wrappers.generalize(wrapper_of(*pages[:2]), wrapper_of(*pages[2:]))
+        for wrapper in (one_by_one, merged):
+            expression = re.sub("<#page>|<h|>#constant|</>| ", "", str(wrapper))
+            assert all(re.fullmatch(expression, "".join(order)) for order in orders)
+            assert sorted(re.findall(r"\d", expression)) == sorted(set().union(*orders))
+
+
+def page_with_anchors(seed):
+    """One template, with ids and classes that no other page has and blocks in any order."""
+    random_ = random.Random(seed)
+    blocks = [
+        "<h2 id={0}>{1}</h2>",
+        "<p>{1}</p>",
+        "<ul class={0}><li>{1}</ul>",
+        "<section id={0}><h3 id={0}>{1}</h3></section>",
+    ]
+    texts = ["-".join(random_.choices(VOCABULARY, k=3)) for _ in range(8)]
+    body = "".join(random_.choice(blocks).format(text, text) for text in texts[1:])
+    notice = "<div class=k>Join our club today and never miss a story.</div>"
+    return f"<div class=zx><h1 id={texts[0]}>{texts[0]}</h1>{notice}{body}</div>", " ".join(texts)
+
+
+def test_a_wrapper_stops_growing_on_one_template():
+    wrapper, sizes = wrapper_of(page_with_anchors(0)[0]), []
+    for seeds in (range(1, 200), range(200, 20_000)):
+        reduce(wrappers.absorb, (parse(page_with_anchors(seed)[0]) for seed in seeds), wrapper)
+        sizes.append(len(list(wrapper.walk())))
+    assert sizes[0] == sizes[1] < 20
+    assert all(main_text(page, wrapper) == text for page, text in map(page_with_anchors, range(50)))
+
+
+def assert_whole(template, copies=1):
+    """Three pages that fill `{}` differently each give all their text but that in capitals."""
+    pages = [template.replace("{}", f"{word} {word} is what it is about.") for word in "abc"]
+    wrapper = wrapper_of(*pages * copies)
+    for page in pages:
+        words = re.sub("<[^>]*>", " ", page).split()
+        assert main_text(page, wrapper) == " ".join(word for word in words if not word.isupper())
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    "inside",
+    [
+        "<h2>Ingredients</h2><ul><li>{}<li class=fixed>Salt</ul><h3>Method</h3><ol><li>{}</ol>",
+        "<table><thead><tr><th>Weight<th>Price</thead><tr><td>{}<td class=unit>in euros</table>",
+        "<div><div class=a>Cooking time</div><div class=b>{}</div></div><dl><dt>Serves<dd>{}</dl>",
+        "<section id=binary-search><h2>Binary search</h2><p>{}</p></section>",
+        "<section id=cookies><h2>Cookies</h2><p>{}</p></section><h2 id=social-history>{}</h2>",
+        "<div class=side-effects><p>{}</p></div><div id=div-gpt-ad-7>BUY NOW</div>",
+        "<pre><code>x <span class=hljs-comment>{}</span> <i class=comment>so</i></code></pre>",
+        "<blockquote><a href=x>{}</a></blockquote><div><blockquote><a href=x>{}</a></div>",
+        "<div class=share-this-x><a href=x>MAIL</a></div><div class=q>ADVERTISEMENT</div><p>{}</p>",
+        "<h3>SEE ALSO</h3><ul><li><a href=x>ONE</a><li><a href=y>TWO</a></ul>",
+        "<form><p>" + "SIGN HERE " * 99 + "<input></form>",
+    ],
+    ids=range(11),
+)
+def test_the_whole_article_is_kept_and_nothing_else(container, inside):
+    article = f"<{container}><h1>{{}}</h1><p>{{}}</p>{inside}</{container}>"
+    assert_whole(f"<nav>MENU</nav>{article}<footer>LEGAL</footer>")
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<h1>{}</h1><div class='content sidebar-left'><p>{}<p>{}</div><div class=sidebar>NO</div>",
+        "<h1>{}</h1><div class=builder-widget-container><p>{}<p>{}</div>",
+        "<div><h1>{}</h1><section id=a><p>{}<section><p>{}<p>{}</section></section><p>{}</div>",
+        "<form><nav>MENU</nav><div><h2>{}</h2><p>{}</div><input></form>",
+    ],
+    ids=range(4),
+)
+def test_slots_outweigh_the_names_around_them(template):
+    assert_whole(template, copies=3)
+
+
+@pytest.mark.parametrize("depth", [5, 70, 5000])
+def test_depth_makes_no_difference(depth):
+    page = "<nav>MENU</nav><article><h1>{}</h1><p>{}<div class=ad>BUY</div></article><footer>LEGAL"
+    assert_whole("<div>" * depth + page)
+
+
+def test_copies_of_a_page_make_none_of_its_text_a_constant():
+    pages = [f"<h1>{word}</h1><p>All about {word}.</p>" for word in "abc"]
+    copied = f"{pages[0]}<div class=box>This box is on just one page.</div>"
+    assert main_text(copied, wrapper_of(*pages, *[copied] * 5)).endswith("just one page.")
+
+
 def test_sample_pages(spark, large_dir):
     expected = []
     for page_id, url, page in sql_rows(large_dir, "FROM pages"):
