@@ -116,7 +116,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict. The list's verdicts are the labels from which rules are mined."""
     pages = read_pages(spark, data_dir).select("page_id", "url")
-    mined = url_rules.mine_rules(url_rules.apply_list(pages, URL_LIST))
+    mined = url_rules.mine_rules(url_rules.apply_list(pages, URL_LIST), min_sites=2)
     return url_rules.judge_urls(pages, URL_LIST, mined).drop("url")
 
 

@@ -1,8 +1,9 @@
 """URL filtering by a written list of rules, extended by association rules mined from labels.
 
-A URL is a basket of tokens: its domain suffixes, and the words of its host, path and parameter
-names. FP-growth finds the combinations that are frequent among blocked URLs. Those that are seldom
-allowed become rules, and a URL that holds all tokens of a rule is blocked.
+A URL is a basket of tokens: its domains, and the words of its host, path and parameter names. The
+public suffix, such as `com` or `co.uk`, says nothing about a site and is no token. FP-growth finds
+the combinations that are frequent among blocked URLs. Those that are seldom allowed become rules,
+and a URL that holds all tokens of a rule is blocked.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.corpus import evaluated_once, unused_name
+from roadledger.llm.corpus import unused_name
 from roadledger.operators.frames import no_rows
 from roadledger.runtime.scratch import materialize, materialize_counted
 from roadledger.runtime.session import shuffle_partitions
@@ -27,6 +28,13 @@ RULES = "tokens array<string>, support long, confidence double"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
+# The last label, with a country's usual second level if it has one, and any port.
+_PUBLIC_SUFFIX = r"(?:\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|\.[^.:]++)\.?(?::\d*+)?\z"
+
+# A basket is promising unless it is allowed this many times more often than a rule may be.
+_SLACK = 4
+_COPIES_PER_LOT = 1024
+
 
 @dataclass(frozen=True)
 class ListedRule:
@@ -55,6 +63,12 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def site_of(url: Column) -> Column:
+    """The public suffix and the label before it, or the whole host if it has just one."""
+    site = F.regexp_extract(host_of(url), rf"(?<![^.])[^.]++{_PUBLIC_SUFFIX}", 0)
+    return F.when(site == "", host_of(url)).otherwise(site)
+
+
 def tokens_of(url: Column) -> Column:
     """The URL's distinct tokens, sorted, such as `domain:example.org` and `path:news`."""
 
@@ -64,17 +78,14 @@ def tokens_of(url: Column) -> Column:
     def words(part: Column) -> Column:
         return F.regexp_extract_all(F.lower(part), F.lit(r"\p{L}+"), 0)
 
-    def suffixes(labels: Column) -> Column:
-        depths = F.filter(F.array(F.lit(1), F.lit(2), F.lit(3)), lambda n: n <= F.size(labels))
-        return F.transform(depths, lambda depth: F.array_join(F.slice(labels, -depth, depth), "."))
-
-    labels = F.regexp_extract_all(host_of(url), F.lit(r"[^.]+"), 0)
+    host, site = host_of(url), site_of(url)
+    subdomain = F.regexp_extract(host, rf"(?<![^.])[^.]++\.[^.]++{_PUBLIC_SUFFIX}", 0)
     parameters = F.regexp_extract_all(F.coalesce(url, F.lit("")), F.lit(r"[?&]([\w-]+)="), 1)
     return F.sort_array(
         F.array_distinct(
             F.concat(
-                tagged("domain", evaluated_once(labels, suffixes)),
-                tagged("host", words(host_of(url))),
+                tagged("domain", F.array_remove(F.array(site, subdomain), "")),
+                tagged("host", words(F.regexp_replace(host, _PUBLIC_SUFFIX, ""))),
                 tagged("path", words(path_of(url))),
                 tagged("query", parameters),
             )
@@ -100,6 +111,7 @@ def mine_rules(
     min_support: float = 0.02,
     min_confidence: float = 0.95,
     min_urls: int = 3,
+    min_sites: int = 1,
 ) -> DataFrame:
     """Blocking rules (`tokens`, `support`, `confidence`) from rows of `url` and `verdict`.
 
@@ -107,36 +119,51 @@ def mine_rules(
     `min_urls` and the share `min_support` of all blocked rows. Its confidence is their share among
     the labelled rows that have them. A rule that merely narrows another is pruned.
 
-    Rows with any other verdict, or none, are ignored. Repeated rows count each time.
+    Rows with any other verdict, or none, are ignored, and no rows give no rules. Repeated rows
+    count each time. No URL is cut, however long. Combinations are sought only where a confident one
+    can lie, so long URLs that nearly repeat cost nothing unless they are almost always blocked. If
+    they are, and none of their words is a rule alone, the search doubles with each varying word.
+
+    Args:
+        min_sites: The fewest sites that a rule's blocked rows must come from. Labels that follow
+            from a written list need at least 2, or one listed path condemns all of its site.
     """
     spark = labelled.sparkSession
-    is_blocked = F.col("verdict") == BLOCK
-    rows = labelled.where(is_blocked | (F.col("verdict") == ALLOW))
-    rows = materialize(rows.select(tokens_of(F.col("url")).alias("basket"), "verdict"))
-    n_blocked = rows.where(is_blocked).count()
+    is_blocked, url = F.col("verdict") == BLOCK, F.col("url")
+    rows = materialize(
+        labelled.where(is_blocked | (F.col("verdict") == ALLOW))
+        .groupBy(tokens_of(url).alias("basket"), site_of(url).alias("site"))
+        .agg(F.count_if(is_blocked).alias("support"), F.count_if(~is_blocked).alias("allowed"))
+    )
+    n_blocked = rows.agg(F.sum("support")).first()[0] or 0
     needed = max(min_urls, math.ceil(min_support * n_blocked), 1)
     if n_blocked < needed:
         return no_rows(spark, RULES)
 
-    verdicts = [F.count_if(is_blocked).alias("blocked"), F.count_if(~is_blocked).alias("allowed")]
-    baskets = materialize(rows.groupBy("basket").agg(*verdicts))
-    counts = [F.sum("blocked").alias("support"), F.sum("allowed").alias("allowed")]
+    n_sites = F.count_distinct(F.when(F.col("support") > 0, F.col("site"))).alias("n_sites")
+    counts = [*_sums(), n_sites]
     confidence = F.col("support") / (F.col("support") + F.col("allowed"))
-    is_frequent, is_confident = F.col("support") >= needed, confidence >= min_confidence
+    is_frequent = (F.col("support") >= needed) & (F.col("n_sites") >= min_sites)
+    is_confident = confidence >= min_confidence
 
-    tokens = baskets.withColumn("token", F.explode("basket")).groupBy("token").agg(*counts)
+    tokens = rows.withColumn("token", F.explode("basket")).groupBy("token").agg(*counts)
     tokens = materialize(tokens.where(is_frequent).withColumn("tokens", F.array("token")))
     rules = tokens.where(is_confident).select("tokens", "support", "allowed")
 
     # A token that is a rule by itself is part of no other, so only the rest are combined.
-    members, n_open = materialize_counted(_with_kinds(tokens.where(~is_confident), baskets))
-    steps = _frequent_steps(rows.where(is_blocked), members, needed) if n_open > 1 else None
+    hopeful, baskets = _within_confident_baskets(tokens.where(~is_confident), rows, is_confident)
+    # By Markov's inequality, all but 1 / `_SLACK` of a rule's support is in promising baskets.
+    most_allowed = _SLACK * (1 - min_confidence) * F.col("support")
+    promising = baskets.where(min_confidence * F.col("allowed") <= most_allowed)
+    members, n_open = materialize_counted(_with_kinds(hopeful, promising))
+    least = math.ceil(needed * (1 - 1 / _SLACK))
+    steps = _frequent_steps(promising, members, least) if n_open > 1 else None
     open_sets = members.selectExpr("tokens", "array(kind) AS kinds", "token AS last", "allowed")
-    while n_open > 1:
+    while steps is not None and n_open > 1:
         candidates, n_candidates = materialize_counted(_extended(open_sets, steps, members))
         if not n_candidates:
             break
-        matched = _matches(baskets, candidates).groupBy("rule").agg(*counts)
+        matched = _matches(rows, candidates).groupBy("rule").agg(*counts)
         # A token that excludes no further allowed row adds no confidence here or in a superset.
         useful = materialize(
             matched.where(is_frequent & (F.col("allowed") < F.col("rule.fewest"))).select(
@@ -166,22 +193,51 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     return joined.withColumns({"verdict": verdict, "mined_rule": F.col(best)}).drop(key, best)
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("support", "allowed")]
+
+
+def _within_confident_baskets(
+    tokens: DataFrame, rows: DataFrame, is_confident: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The tokens that may be part of a rule, and the baskets that are left of the rows by them.
+
+    A rule's confidence is a mean over the baskets that hold it, so one of them is confident itself.
+    Without the tokens that are in no such basket, more baskets become equal, and the test repeats.
+    """
+    n_tokens = tokens.count()
+    while True:
+        # No more tokens are frequent than a URL's mean number of them, divided by `min_support`.
+        reduced = F.array_intersect("basket", tokens.agg(F.collect_set("token")).scalar())
+        baskets = materialize(rows.withColumn("basket", reduced).groupBy("basket").agg(*_sums()))
+        held = baskets.where(is_confident).select(F.explode("basket").alias("token")).distinct()
+        tokens, n_left = materialize_counted(tokens.join(held, "token", "left_semi"))
+        if n_left in (0, n_tokens):
+            return tokens, baskets
+        n_tokens = n_left
+
+
 def _with_kinds(tokens: DataFrame, baskets: DataFrame) -> DataFrame:
     """Add `kind`, the first of the tokens that are in just the same blocked baskets."""
-    blocked = baskets.where(F.col("blocked") > 0).withColumn("hash", F.xxhash64("basket"))
+    blocked = baskets.where(F.col("support") > 0).withColumn("hash", F.xxhash64("basket"))
     held = blocked.select("hash", F.explode("basket").alias("token"))
-    signed = tokens.join(held.groupBy("token").agg(F.bit_xor("hash").alias("holders")), "token")
-    kinds = signed.groupBy("holders", "support").agg(F.min("token").alias("kind"))
-    return signed.join(kinds, ["holders", "support"]).drop("holders")
+    holders = F.struct(F.bit_xor("hash").alias("hash"), F.count("*").alias("n")).alias("holders")
+    signed = tokens.join(held.groupBy("token").agg(holders), "token")
+    kinds = signed.groupBy("holders").agg(F.min("token").alias("kind"))
+    return signed.join(kinds, "holders").drop("holders")
 
 
-def _frequent_steps(blocked: DataFrame, members: DataFrame, needed: int) -> DataFrame:
+def _frequent_steps(baskets: DataFrame, members: DataFrame, needed: int) -> DataFrame | None:
     """Each frequent set of `kinds` with every `kind` that may come next, its own last included."""
-    # No more tokens are frequent than a URL's mean number of them, divided by `min_support`.
-    all_kinds = members.agg(F.collect_set("kind")).scalar()
-    items = blocked.select(F.array_intersect(all_kinds, "basket").alias("items"))
-    items, n_blocked = materialize_counted(items)
-    partitions = shuffle_partitions(blocked.sparkSession)
+    items = F.array_intersect(members.agg(F.collect_set("kind")).scalar(), "basket").alias("items")
+    # FP-growth takes no weights. Copies of a basket beyond `needed` would make nothing frequent.
+    lots = F.sequence(F.least("support", F.lit(needed)), F.lit(0), F.lit(-_COPIES_PER_LOT))
+    in_lots = baskets.select(items, F.explode(lots).alias("left")).repartition("items", "left")
+    copies = F.array_repeat("items", F.least("left", F.lit(_COPIES_PER_LOT)).cast("int"))
+    items, n_blocked = materialize_counted(in_lots.select(F.explode(copies).alias("items")))
+    if n_blocked < needed:
+        return None
+    partitions = shuffle_partitions(baskets.sparkSession)
     found = FPGrowth(minSupport=(needed - 0.5) / n_blocked, numPartitions=partitions).fit(items)
     kinds = F.sort_array("items")
     return materialize(

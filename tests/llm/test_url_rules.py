@@ -4,9 +4,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
-from roadledger.llm.url_rules import ListedRule, judge_urls, mine_rules, tokens_of
+from roadledger.llm import queries
+from roadledger.llm.url_rules import ListedRule, judge_urls, mine_rules, site_of, tokens_of
 from tests.compare import assert_rows, rows_of
 from tests.llm.samples import VOCABULARY, frame, with_clashing_columns
 
@@ -27,8 +29,8 @@ def labelled_urls(spark):
 def test_tokens(spark):
     url = F.lit("https://A.b-c.Example.org/News/12/news.html?utm_source=x&p=2#top")
     assert spark.range(1).select(tokens_of(url)).first()[0] == """
-        domain:b-c.example.org domain:example.org domain:org host:a host:b host:c host:example
-        host:org path:html path:news query:p query:utm_source
+        domain:b-c.example.org domain:example.org host:a host:b host:c host:example
+        path:html path:news query:p query:utm_source
     """.split()
 
 
@@ -81,3 +83,42 @@ def test_the_least_confident_words_of_a_long_url_are_combined_too(spark):
         rows += [(f"{fixed}/{a}/{b}", "allow"), (f"http://a.test/{a}/{b}", "allow")]
     mined = mine_rules(frame(spark, rows * 5, "url string, verdict string"))
     assert_rows(mined, [(["path:x", "path:y", "path:z"], 5, 1.0)])
+
+
+def test_a_site_is_the_name_before_the_public_suffix(spark):
+    sites = [
+        ("http://a.b.Example.com/x.y", "example.com"),
+        ("http://www.shop.co.uk/", "shop.co.uk"),
+        ("http://localhost/", "localhost"),
+        (f"http://{'a' * 200_000}/", "a" * 200_000),
+        (None, ""),
+    ]
+    assert_rows(frame(spark, sites, "url string").select("url", site_of(F.col("url"))), sites)
+    tokens = spark.range(1).select(tokens_of(F.lit("http://shop.co.uk"))).first()[0]
+    assert tokens == ["domain:shop.co.uk", "host:shop"]
+
+
+@pytest.mark.parametrize("times_blocked", [1, 9])
+def test_long_urls_that_nearly_repeat_are_not_searched_for_rules(spark, times_blocked):
+    urls = [f"http://a.test/{'/'.join(words)}" for words in combinations(VOCABULARY[:40], 39)]
+    rows = [(url, verdict) for url in urls for verdict in ["allow", *["block"] * times_blocked]]
+    rows += [("http://a.test/x/y", "block")] * 10 + [(f"http://a.test/{p}", "allow") for p in "xy"]
+    mined = mine_rules(frame(spark, rows, "url string, verdict string"))
+    assert_rows(mined, [(["path:x", "path:y"], 10, 1.0)])
+
+
+def test_a_rule_is_found_where_most_of_its_baskets_lack_confidence(spark):
+    counts = {"x/y/a": (60, 4), "x/y/b": (4, 1), "x/y": (36, 0), "x/a/b": (0, 9), "y/a/b": (0, 9)}
+    rows = [
+        (f"http://s.test/{path}", verdict)
+        for path, times in (counts | {"a/b": (100, 100)}).items()
+        for verdict in ["block"] * times[0] + ["allow"] * times[1]
+    ]
+    mined = mine_rules(frame(spark, rows, "url string, verdict string"), min_urls=100)
+    assert_rows(mined, [(["path:x", "path:y"], 100, 100 / 105)])
+
+
+def test_one_listed_path_condemns_neither_its_site_nor_its_suffix(spark, large_dir):
+    unlisted = queries.url_verdicts(spark, large_dir).where("rule IS NULL")
+    judged = rows_of(unlisted.select("path", "verdict"))
+    assert all((verdict == "block") == path.startswith("/de/") for path, verdict in judged)
