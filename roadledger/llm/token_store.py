@@ -48,8 +48,14 @@ _DICTIONARY, _MANIFEST = "dictionary.zdict", "manifest.json"
 _WRITTEN = "doc_id long, start long, n_tokens long, shard string, offset long, n_bytes long"
 _READ = "doc_id long, start long, ids binary"
 
-# Longer texts aren't sampled for the dictionary, which matters to short ones.
-_LONGEST_SAMPLE_BYTES = 8192
+# A sampled text gives an excerpt of at most this length, which is cut as short documents would be.
+_EXCERPT_CHARS = 8192
+_EXAMPLE_BYTES = 2048
+
+# Zstandard can't train on fewer examples, or on fewer bytes.
+_FEWEST_EXAMPLES = 8
+_FEWEST_BYTES = 1024
+
 _LONGEST_READ_BYTES = 4 << 20
 
 
@@ -98,9 +104,9 @@ def write_tokens(
     the order of a hash of their texts. No rows give an empty store.
 
     Args:
-        sample_documents: The dictionary is trained on this many short documents, drawn from the
-            whole table by hash. It affects only the size of the store, and with too few documents
-            to train on it is empty.
+        sample_documents: The dictionary is trained on bounded excerpts of this many documents of
+            any length, drawn from the whole table by hash. It affects only the size of the store.
+            A corpus of a few kilobytes is too small to train on, and is its own dictionary.
         shard_bytes: A shard is closed once it has reached this size.
     """
     spark, target = docs.sparkSession, Folder(docs.sparkSession, folder)
@@ -149,19 +155,25 @@ def _train_codec(
     texts: DataFrame, tokenizer: Broadcast, end_id: int, dictionary_bytes: int, sample_size: int
 ) -> Codec:
     id_type = "<u2" if max(end_id, tokenizer.value.highest_id()) < 1 << 16 else "<u4"
-    short = texts.where(F.octet_length("text") <= _LONGEST_SAMPLE_BYTES)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(texts.count(), 1)))
-    sample = short.where(draw < 2 * sample_size).orderBy(draw, "text").limit(sample_size)
+    lot = F.xxhash64("doc_id", "text")
+    draw = F.pmod(lot, F.lit(max(texts.count(), 1))).alias("draw")
+    start = F.pmod(lot, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1) + 1
+    excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARS).alias("text")
+    drawn = texts.select(draw, excerpt).where(F.col("draw") < 2 * sample_size)
+    sample = drawn.orderBy("draw", "text").limit(sample_size)
 
     def encode(chunk: pa.Array) -> Columns:
         return {"ids": tokenizer.value.encoder.encode(chunk, end_id)}
 
     encoded = with_text_columns(sample, encode, "ids binary").select("ids").toArrow()["ids"]
-    serialized = [_convert(ids, ID_TYPE, id_type) for ids in encoded.to_pylist()]
-    try:
-        trained = zstandard.train_dictionary(dictionary_bytes, serialized, k=256, d=6)
-    except zstandard.ZstdError:
-        return Codec(b"", id_type)
+    examples = [
+        serialized[start : start + _EXAMPLE_BYTES]
+        for serialized in (_convert(ids, ID_TYPE, id_type) for ids in encoded.to_pylist())
+        for start in range(0, len(serialized), _EXAMPLE_BYTES)
+    ]
+    if len(examples) < _FEWEST_EXAMPLES or sum(map(len, examples)) < _FEWEST_BYTES:
+        return Codec(b"".join(examples)[:dictionary_bytes], id_type)
+    trained = zstandard.train_dictionary(dictionary_bytes, examples, k=256, d=6)
     return Codec(trained.as_bytes(), id_type)
 
 

@@ -20,7 +20,7 @@ from roadledger.llm.token_store import MAGIC, read_tokens, write_tokens
 from roadledger.llm.tokenizing import Encoder, tokenizer_file
 from roadledger.runtime.session import temporary_settings
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.llm.samples import frame, odd_texts
+from tests.llm.samples import frame, odd_texts, prose
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 
@@ -107,3 +107,14 @@ def test_a_store_is_not_overwritten_or_read_with_foreign_parts(spark, tmp_path):
     shard.write_bytes(MAGIC + bytes(32) + shard.read_bytes()[40:])
     with pytest.raises(PythonException, match="another dictionary"):
         read_tokens(spark, str(tmp_path)).count()
+
+
+@pytest.mark.parametrize("n_texts, n_words", [(200, 1500), (1, 30), (3000, 0)])
+def test_long_few_or_empty_texts_get_a_dictionary_too(spark, tmp_path, n_texts, n_words):
+    random_ = random.Random(0)
+    texts = [prose(random_, n_words) for _ in range(n_texts)]
+    write_tokens(frame(spark, enumerate(texts)), str(tmp_path), tokenizer_file(BYTE_LEVEL), 2)
+    dictionary = (tmp_path / "dictionary.zdict").read_bytes()
+    is_trained = zstandard.ZstdCompressionDict(dictionary).dict_id() != 0
+    assert dictionary and is_trained == (n_texts > 1)
+    assert_rows(read_tokens(spark, str(tmp_path)).drop("start"), enumerate(plainly(load(), texts)))
