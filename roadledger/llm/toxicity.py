@@ -28,7 +28,7 @@ def train_classifier(
     settings: ftrl.Settings = ftrl.Settings(),
     max_per_label: int = 20_000,
     shard_bytes: int = 12 << 20,
-    max_weights: int = 200_000,
+    max_weights: int = 4_000_000,
 ) -> ftrl.SparseModel:
     """Fit the documents for which `labels` has a `doc_id` and a `toxic` of 0 or 1.
 
@@ -40,7 +40,8 @@ def train_classifier(
             hash of the id, so the rarer label is thinned last. The intercept is corrected for the
             two rates, so that scores follow the labels' shares among all labelled documents.
         shard_bytes: The text in one shard. Its task needs about ten times as much memory.
-        max_weights: The size of the model at most. Only the largest weights are kept.
+        max_weights: The largest model that may be broadcast. No weight is ever cut: a model that
+            has more fails with a `ValueError`.
     """
     ship_library(docs.sparkSession)
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("y"))
@@ -69,8 +70,10 @@ def train_classifier(
         .groupBy("feature")
         .agg((F.sum("weight") / shards).alias("weight"))
     )
-    largest = weights.orderBy(F.abs("weight").desc(), "feature").limit(max_weights).toArrow()
-    return ftrl.SparseModel(largest["feature"].to_numpy(), largest["weight"].to_numpy())
+    kept = weights.limit(max_weights + 1).toArrow().sort_by("feature")
+    if kept.num_rows > max_weights:
+        raise ValueError(f"the model has over {max_weights} weights; raise l1 or max_weights")
+    return ftrl.SparseModel(kept["feature"].to_numpy(), kept["weight"].to_numpy())
 
 
 def score_documents(

@@ -1,7 +1,10 @@
 """The classifier, on rows that it wasn't trained on. The insults are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -71,3 +74,50 @@ def test_unruly_rows_and_labels(spark, unruly, unruly_rows):
     scores = rows_of(toxicity.score_documents(unruly, trained).select("score", "predicted"))
     assert len(scores) == len(unruly_rows)
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for score, predicted in scores)
+
+
+def test_a_model_that_is_too_large_fails_rather_than_lose_weights(spark):
+    docs = frame(spark, [(i, ["kind words", "blarg you"][i % 2]) for i in range(40)])
+    labels = frame(spark, [(i, None, i % 2) for i in range(40)], LABELS)
+    with pytest.raises(ValueError, match="over 2 weights"):
+        toxicity.train_classifier(docs, labels, max_weights=2)
+
+
+def plain_features(text):
+    words = text.lower().replace(".", "").split()
+    kinds = {(0,): 1.0, (0, 1): 0.5, (0, 2): 0.35, (0, 1, 2): 0.35}
+    return {
+        (places, *(words[start + place] for place in places)): value
+        for places, value in kinds.items()
+        for start in range(len(words) - places[-1])
+    }
+
+
+def test_scores_equal_those_of_the_published_update_on_single_numbers():
+    random_, settings = random.Random(1), ftrl.Settings(epochs=3)
+    labels = [number % 3 == 0 for number in range(90)]
+    texts = [prose(random_, 12) + [" thank you all", " blarg you all"][toxic] for toxic in labels]
+    seen = Counter(feature for text in texts for feature in plain_features(text))
+    z, n, intercept, squares, order = Counter(), Counter(), 0, 0, np.random.default_rng(0)
+
+    def weight(feature, l1):
+        rate = (settings.beta + math.sqrt(n[feature])) / settings.alpha + settings.l2
+        return (math.copysign(l1, z[feature]) - z[feature]) / rate if abs(z[feature]) > l1 else 0
+
+    def probability(features, l1):
+        return 1 / (1 + math.exp(-intercept - sum(weight(f, l1) * x for f, x in features.items())))
+
+    for l1 in (settings.l1 * epoch for epoch in (1, 2, 3)):
+        for number in order.permutation(len(texts)):
+            features = {f: x for f, x in plain_features(texts[number]).items() if seen[f] >= 2}
+            error = probability(features, l1) - labels[number]
+            for feature, gradient in ((f, error * x) for f, x in features.items()):
+                growth = math.sqrt(n[feature] + gradient**2) - math.sqrt(n[feature])
+                z[feature] += gradient - growth / settings.alpha * weight(feature, l1)
+                n[feature] += gradient**2
+            squares += error**2
+            intercept -= settings.alpha * error / (settings.beta + math.sqrt(squares))
+
+    fitted, asked = ftrl.fit(pa.array(texts), np.array(labels), settings), [*texts, "Blarg.", ""]
+    expected = [probability(plain_features(text), l1) for text in asked]
+    assert fitted.probabilities(pa.array(asked)) == pytest.approx(expected)
