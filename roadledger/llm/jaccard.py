@@ -81,6 +81,7 @@ def find_components(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     A null or wordless text is linked with nothing. Every row is a document of its own, also if its
     id is repeated. A null id takes part but names no component, unless that has no other id.
+    Texts are compared whole, other columns are ignored, and no rows give no rows.
     """
     members = _describe(docs, similarity)
     placed = _with_components(docs, members, similarity)

@@ -56,6 +56,7 @@ def plan_mix(
 
     The choice depends on the rows and `seed` alone. Null is a source like any other. A null or
     empty text gets no copies. Rows that share source and id, even a null id, are decided together.
+    Texts are counted whole, and no rows give no rows.
     """
     size = F.size(words_of(F.col("text"))).cast("long")
     sized = docs.select("source", "doc_id", size.alias("size"))

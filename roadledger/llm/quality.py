@@ -77,7 +77,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     how many fail each kind of rule, `lost_share`, and `clean_text`, in which blank lines stay.
     `kept` is true if the document neither failed the base nor lost too much.
 
-    A null text counts as empty: its figures are 0 and it isn't kept. Every row is judged by itself.
+    A null text counts as empty: its figures are 0 and it isn't kept. Every row is judged by itself
+    and whole, however long or often repeated, and no rows give no rows.
     """
     return with_text_columns(docs, partial(_report, rules=rules), _REPORT)
 

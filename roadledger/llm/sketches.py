@@ -44,7 +44,10 @@ def sketch_of(text: Column, scale: int = 8, shingle_words: int = 5) -> Column:
 
 
 def with_sketches(docs: DataFrame, scale: int = 8, shingle_words: int = 5) -> DataFrame:
-    """Add the `sketch` of each row's `text`. Nothing is shuffled."""
+    """Add the `sketch` of each row's whole `text`. Nothing is shuffled.
+
+    A null text has the sketch of an empty one, repeated rows get equal ones, and no rows give none.
+    """
     return docs.withColumn("sketch", sketch_of(F.col("text"), scale, shingle_words))
 
 

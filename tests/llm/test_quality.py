@@ -1,13 +1,16 @@
 """Line-first cleaning. The junk lines are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
+import regex
 
+from roadledger.llm import quality
 from roadledger.llm.corpus import read_documents, read_labels
 from roadledger.llm.quality import judge_documents, keep_clean
 from tests.compare import assert_rows, plan_of, rows_of
-from tests.llm.samples import frame, prose, words
+from tests.llm.samples import frame, odd_texts, prose, words
 
 GOOD = prose(random.Random(0), 96)
 
@@ -50,3 +53,42 @@ def test_unruly_rows_are_judged_one_by_one(unruly, unruly_rows):
     kept = keep_clean(unruly)
     assert kept.columns == unruly.columns and plan_of(kept).count("ArrowEvalPython") == 1
     assert_rows(kept.select("doc_id", "kept"), [(i, "clash") for i in (11, 11, 12, 13, 14)])
+
+
+def line_fails(line):
+    n_words, separators = len(words(line)), len(regex.findall(quality.MENU_SEPARATOR, line))
+    return bool(
+        not regex.search(quality.SENTENCE_END, line)
+        or sum(map(line.count, "#*$%&|<>")) > n_words / 2
+        or len(regex.findall("[!?]{2,}", line)) > n_words / 4
+        or separators >= 2 and n_words - separators <= 4 * (separators + 1)
+        or n_words <= 4 and regex.search(quality.MENU_LINE, line)
+        or n_words <= 30 and regex.search(quality.NOTICE, line)
+    )
+
+
+def plain_report(text):
+    own, remaining, earlier, n_dup_lines, lost = words(text), [], set(), 0, 0
+    for line in text.split("\n"):
+        if words(line) and (line in earlier or line_fails(line)):
+            n_dup_lines += line in earlier
+            lost += len("".join(words(line)))
+        else:
+            remaining.append(line)
+        earlier.add(line)
+    windows = list(zip(own, own[1:], own[2:]))
+    seen, chars = Counter(windows), len("".join(own))
+    repeats = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+    failed = len(own) < 50 or 100 * len(repeats) > 50 * len(own)
+    figures = len(own), chars, sum(map(text.count, "#*$%&|<>")), n_dup_lines, len(repeats)
+    return *figures, failed, not failed and 2 * lost <= chars, "\n".join(remaining)
+
+
+def test_reports_equal_those_of_a_plain_loop_over_lines(spark):
+    random_, junk = random.Random(2), [line for lines in FAILING.values() for line in lines]
+    lines = [*junk, "", " ", *(prose(random_, random_.randint(1, 24)) for _ in range(25))]
+    texts = ["\n".join(random_.choices(lines, k=random_.randint(1, 25))) for _ in range(300)]
+    texts += odd_texts()
+    judged = judge_documents(frame(spark, enumerate(texts)).select("doc_id", "text")).drop("text")
+    expected = [(number, *plain_report(text or "")) for number, text in enumerate(texts)]
+    assert_rows(judged.select(*judged.columns[:8], "clean_text"), expected)
