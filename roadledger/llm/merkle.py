@@ -20,6 +20,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,11 +195,12 @@ def _descend(manifest: Manifest, requests: DataFrame) -> DataFrame:
     for level in range(1, manifest.root_level):
         wanted.append(wanted[-1].select(_parent(manifest, level).alias("address")).distinct())
 
-    root, zero = F.lit(manifest.root).cast("string"), F.col("id")
-    reached = requests.sparkSession.range(1, numPartitions=1).select(
-        F.struct(zero.alias("tree"), zero.alias("rank")).alias("address"),
-        root.alias("digest"),
-        root.alias("subroot"),
+    # As a row of data and not a constant, the root finds its record by an equi-join like any node.
+    root = pa.table({"tree": [0], "rank": [0], "digest": pa.array([manifest.root], pa.string())})
+    reached = requests.sparkSession.createDataFrame(root).select(
+        F.struct("tree", "rank").alias("address"),
+        "digest",
+        F.col("digest").alias("subroot"),
         F.array().cast(_PROOF).alias("path"),
     )
     for level in range(manifest.root_level, 0, -1):
