@@ -4,9 +4,8 @@ Each bit of a text is predicted by several counters, those of the last one to fo
 the word so far. Their log-odds are added with weights that a gate selects, and an adaptive map then
 refines the sum (Mahoney, "Adaptive weighing of context models for lossless data compression").
 
-An *event* is a byte with all that the model sees of its past, as a column of two numbers. The first
-has, from the top, the byte and the four before it. The second is a hash of the word so far. Text
-repeats its events many times over, so only distinct events are learnt and priced.
+Text repeats its events (see `byte_events`) many times over, so only distinct ones are learnt and
+priced.
 
 A *key* is a byte in one context: from the top, 16 bits of family, 40 of context, and the byte.
 Contexts of up to two bytes are few whatever the corpus, and are of family 0. All longer contexts of
@@ -17,22 +16,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from roadledger.llm.chunks import as_bytes, chunked
-from roadledger.llm.words import scramble
-
-# UTF-8 never uses the last two.
-_SPACE, _PAD, _END = 0x20, 0xFE, 0xFF
-_SPELLING = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r\xfe\xff", b"     ??"))
+from roadledger.llm.byte_events import (
+    CONTEXT_BYTES,
+    WINDOW_BYTES,
+    WORD_BITS,
+    Tally,
+    depths_of,
+    families_of,
+    windows,
+)
 
 # One to four bytes, and the word.
-_PREDICTORS = 5
-_WORD_BITS = 39
-FAMILIES = 1 << 16
+_PREDICTORS = CONTEXT_BYTES + 1
 
 # By place in the byte, and byte: the bit, and the bits before it behind a 1.
 _PLACE, _BYTE = np.ogrid[:8, :256]
@@ -41,16 +42,21 @@ _PREFIXES = (_BYTE | 256) >> (8 - _PLACE)
 
 _PRIOR_COUNT = np.float32(0.1)
 _TRUST_LEVELS = 8
-_WORD_DEPTHS = 5
+_WORD_DEPTHS = CONTEXT_BYTES + 1
 _GATES = _WORD_DEPTHS * _TRUST_LEVELS * _TRUST_LEVELS
 _MAP_STEPS = 24
 _LOGIT_UNIT = np.float32(1 / 128)
 
 _STEP_EVENTS = 2048
-_PIECE_BYTES = 1 << 16
 _MIXER_RATE = 0.03
 _MAP_RATE = 0.03
 
+# Batches grow slowly until this much text is counted, while the mixer still has most to learn.
+_WARM_UP_BYTES = 1 << 19
+
+# The most keys that a learner keeps from one batch to the next.
+_KEPT_KEYS = 1 << 21
+
 
 @dataclass(frozen=True)
 class Mixer:
@@ -92,7 +98,17 @@ class Counts:
 
     @classmethod
     def total(cls, parts: Iterable[Counts]) -> Counts:
-        parts = [cls(*np.empty((2, 0), np.uint64)), *parts]
+        """Parts wait until they are as large as the sum so far, so a key is merged few times."""
+        waiting, size = [cls(*np.empty((2, 0), np.uint64))], 0
+        for part in parts:
+            waiting.append(part)
+            size += len(part.keys)
+            if size > max(len(waiting[0].keys), _KEPT_KEYS):
+                waiting, size = [cls._merged(waiting)], 0
+        return cls._merged(waiting)
+
+    @classmethod
+    def _merged(cls, parts: list[Counts]) -> Counts:
         keys = np.concatenate([part.keys for part in parts])
         order = np.argsort(keys, kind="stable")
         keys, occurrences = keys[order], np.concatenate([part.occurrences for part in parts])[order]
@@ -103,18 +119,24 @@ class Counts:
     def families(self) -> np.ndarray:
         return self.keys >> np.uint64(48)
 
+    @cached_property
+    def _running(self) -> np.ndarray:
+        return np.append(np.uint64(0), np.cumsum(self.occurrences))
+
+    def __getitem__(self, some: slice) -> Counts:
+        return Counts(self.keys[some], self.occurrences[some])
+
     def states(self, keys: np.ndarray) -> np.ndarray:
         """By key and bit, the zeros and ones that followed the context and the bits before it.
 
         Bytes that begin alike are neighbours, so each bit divides the range that the last one left.
         """
-        running = np.append(np.uint64(0), np.cumsum(self.occurrences))
         states = np.empty((len(keys), 8), np.int16)
         for step in _steps(len(keys)):
             own, prefixes = keys[step], keys[step] & ~np.uint64(0xFF)
             start = self.keys.searchsorted(prefixes.min())
             end = self.keys.searchsorted(own.max() | np.uint64(0xFF), "right")
-            near, before = self.keys[start:end], running[start:]
+            near, before = self.keys[start:end], self._running[start:]
             low = before[near.searchsorted(prefixes)]
             high = before[near.searchsorted(own | np.uint64(0xFF), "right")]
             for place in range(8):
@@ -130,32 +152,54 @@ class Counts:
 class Learner:
     """Learns online: a batch of text is first predicted, which trains the mixer, and then counted.
 
-    Attributes:
-        counts: Those of all contexts read so far. The counts of several learners add up.
+    Its memory is bounded whatever the texts. Once it holds too many contexts it hands their counts
+    on, and goes on with its mixer and no counts, as at the start.
     """
 
     def __init__(self) -> None:
-        self.counts = Counts.total([])
         self.mixer = Mixer.filled(1 / _PREDICTORS, 0)
         self.bytes_seen = 0
+        self._kept: list[Counts] = []
+        self._bytes_kept = 0
         self._squared_gradients = Mixer.filled(1, 1)
         self._random = np.random.default_rng(0)
 
-    def read(self, texts: pa.Array) -> None:
-        """Learn from the texts. Batches start small, so that the mixer soon has counts to weigh."""
-        events = _events(texts)
-        while events.size:
-            batch, events = np.hsplit(events, [max(_STEP_EVENTS, self.bytes_seen // 2)])
-            distinct, repeats = distinct_events(batch)
-            keys, places = _keys(distinct)
-            states = self.counts.states(keys)
+    def read(self, chunks: Iterable[pa.Array]) -> Iterator[Counts]:
+        """Learn from all the texts, and yield sorted runs that add up to their contexts' counts."""
+        batch, sizes = Tally(), iter(lambda: min(self._batch_bytes, WINDOW_BYTES), None)
+        for window in (window for texts in chunks for window in windows(texts, sizes)):
+            batch.add(window)
+            if batch.is_full or batch.n_bytes > 0.9 * self._batch_bytes:
+                yield from self._learn(batch)
+        yield from self._learn(batch)
+        yield from self._kept
+        self._kept, self._bytes_kept = [], 0
+
+    @property
+    def _batch_bytes(self) -> int:
+        """Larger batches repeat more of their events, which makes them cheaper by the byte."""
+        if self._bytes_kept < _WARM_UP_BYTES:
+            return max(_STEP_EVENTS, self._bytes_kept // 2)
+        return 7 * self._bytes_kept
+
+    def _learn(self, batch: Tally) -> Iterator[Counts]:
+        counts, has_room = Counts.total(self._kept), True
+        self._kept = [counts]
+        self.bytes_seen += batch.n_bytes
+        self._bytes_kept += batch.n_bytes
+        for events, repeats in batch.drain():
+            keys, places = _keys(events)
+            states = counts.states(keys)
             order = self._random.permutation(len(repeats))
             for some in (order[step] for step in _steps(len(order))):
                 own = states.take(places[:, some], axis=0)
-                self._adapt(distinct[:, some], own, repeats[some].astype(np.float32))
+                self._adapt(events[:, some], own, repeats[some].astype(np.float32))
             seen = np.bincount(places.ravel(), np.tile(repeats, _PREDICTORS)).astype(np.uint64)
-            self.counts = Counts.total([self.counts, Counts(keys, seen)])
-            self.bytes_seen += batch.shape[1]
+            self._kept.append(Counts(keys, seen))
+            has_room = has_room and sum(len(run.keys) for run in self._kept) <= _KEPT_KEYS
+            if not has_room:
+                yield from self._kept
+                self._kept, self._bytes_kept = [], 0
 
     def _adapt(self, events: np.ndarray, states: np.ndarray, repeats: np.ndarray) -> None:
         """One step of gradient descent on the coding cost, with a rate for each parameter."""
@@ -196,72 +240,8 @@ class BitModel:
         return nats.sum(axis=0, dtype=np.float64) / np.log(2)
 
 
-def tally_events(chunks: Iterable[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct events of all the texts, and how often each occurs."""
-    events, repeats = np.empty((2, 0), np.uint64), np.empty(0)
-    for texts in chunks:
-        more, theirs = distinct_events(_events(texts))
-        events, repeats = distinct_events(np.hstack([events, more]), np.append(repeats, theirs))
-    return events, repeats.astype(np.uint64)
-
-
-def spell_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the texts' events in order, and how many each text has."""
-    events = _events(texts)
-    ends = np.flatnonzero(events[0] >= np.uint64(_END << 56)) + 1
-    return ids_of(events), np.diff(ends, prepend=0)
-
-
-def ids_of(events: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each event."""
-    ids = events[1].copy()
-    for step in _steps(len(ids), _PIECE_BYTES):
-        ids[step] += scramble(events[0, step] >> np.uint64(24))
-    return ids.view(np.int64)
-
-
-def families_of(events: np.ndarray) -> np.ndarray:
-    """The family of each event's longer contexts, which is never 0."""
-    last_three = events[0] >> np.uint64(32) & np.uint64(0xFFFFFF)
-    return scramble(last_three) % np.uint64(FAMILIES - 1) + np.uint64(1)
-
-
-def _events(texts: pa.Array) -> np.ndarray:
-    pieces = [_events_of_piece(piece) for piece in chunked(texts, _PIECE_BYTES) if len(piece)]
-    return np.hstack([np.empty((2, 0), np.uint64), *pieces])
-
-
-def _events_of_piece(texts: pa.Array) -> np.ndarray:
-    """Spell each text as its lower-cased words, each followed by a space, and then an end mark."""
-    before, after = bytes([_PAD] * 7), bytes([_SPACE, _END])
-    spelt = b"".join(before + text.translate(_SPELLING) + after for text in as_bytes(texts))
-    data = np.frombuffer(spelt, np.uint8)
-    between_words = (data == _SPACE) | (data >= _PAD)
-    kept = (data != _SPACE) | ~np.roll(between_words, 1)
-    data, word_ends = data[kept], np.flatnonzero(between_words[kept]) + 1
-
-    lengths = np.diff(word_ends, prepend=0)
-    word_starts = np.repeat(word_ends - lengths, lengths)
-    placed = np.arange(1, len(data) + 1) - word_starts << 8 | data
-    letters = scramble(scramble(placed.view(np.uint64)))
-    sums = np.cumsum(letters) - letters
-    word_hashes = (sums - sums.take(word_starts)) >> np.uint64(64 - _WORD_BITS)
-
-    last_eight, coded = np.ndarray(len(data) - 7, "<u8", data, strides=1), data[7:] != _PAD
-    return np.stack([(last_eight & ~np.uint64(0xFFFFFF))[coded], word_hashes[7:][coded]])
-
-
-def distinct_events(
-    events: np.ndarray, repeats: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    places, ids = pd.factorize(ids_of(events))
-    distinct = np.empty((2, len(ids)), np.uint64)
-    distinct[0][places], distinct[1][places] = events
-    return distinct, np.bincount(places, repeats)
-
-
-def _steps(count: int, size: int = _STEP_EVENTS) -> Iterator[slice]:
-    return (slice(start, start + size) for start in range(0, count, size))
+def _steps(count: int) -> Iterator[slice]:
+    return (slice(start, start + _STEP_EVENTS) for start in range(0, count, _STEP_EVENTS))
 
 
 def _bytes_of(events: np.ndarray) -> np.ndarray:
@@ -275,7 +255,7 @@ def _keys(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for length in range(1, _PREDICTORS):
         last = events[0] << np.uint64(8) >> np.uint64(64 - 8 * length)
         keys[length - 1] = families * (length > 2) | np.uint64(length << 32) | last
-    keys[-1] = families * (_depths(events) > 2) | np.uint64(1 << _WORD_BITS) | events[1]
+    keys[-1] = families * (depths_of(events[0]) > 2) | np.uint64(1 << WORD_BITS) | events[1]
     keys <<= np.uint64(8)
     keys |= events[0] >> np.uint64(56)
     places, distinct = pd.factorize(keys.ravel(), sort=True)
@@ -305,17 +285,8 @@ def _trust(seen: np.ndarray) -> np.ndarray:
     return np.minimum(levels, _TRUST_LEVELS - 1).astype(np.int16)
 
 
-def _depths(events: np.ndarray) -> np.ndarray:
-    """How many of the last four bytes belong to the word so far."""
-    depths = np.full(events.shape[1], _WORD_DEPTHS - 1)
-    for letters in reversed(range(_WORD_DEPTHS - 1)):
-        earlier = (events[0] >> np.uint64(48 - 8 * letters)).astype(np.uint8)
-        depths[(earlier == _SPACE) | (earlier == _PAD)] = letters
-    return depths
-
-
 def _gates(events: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    return _depths(events) * _TRUST_LEVELS**2 + (trust[0] * _TRUST_LEVELS + trust[1])
+    return depths_of(events[0]) * _TRUST_LEVELS**2 + (trust[0] * _TRUST_LEVELS + trust[1])
 
 
 def _map_cells(events: np.ndarray, mixed: np.ndarray) -> np.ndarray:

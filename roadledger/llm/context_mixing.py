@@ -2,7 +2,9 @@
 
 Every partition of the training texts is read once by an online learner (see `bit_model`). The
 learners' counts are added and their mixers averaged in a tree. Every context keeps counts of its
-own, in a table of blocks that grows with the corpus and stays on the cluster.
+own, in a table of blocks that grows with the corpus and stays on the cluster. Counts leave a task
+in bounded runs, and the number of blocks follows from how many there are, so neither a long text
+nor one of random bytes makes a task larger.
 
 To score texts, their distinct events are sent to the blocks and priced there. The prices of the
 frequent events, which would be a join's hot keys, are broadcast. All others are joined.
@@ -10,7 +12,7 @@ frequent events, which would be a join's hot keys, are broadcast. All others are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,22 +24,28 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm import bit_model
+from roadledger.llm import byte_events
 from roadledger.llm.bit_model import BitModel, Counts, Learner, Mixer
-from roadledger.llm.chunks import Columns, as_lists, offsets_of, scan_texts, text_struct
+from roadledger.llm.byte_events import FAMILIES, families_of, ids_of
+from roadledger.llm.chunks import Columns, identified_chunks, scan_texts
 from roadledger.llm.corpus import unused_name
-from roadledger.runtime.scratch import materialize, materialize_result
+from roadledger.operators.frames import union_all
+from roadledger.runtime.scratch import materialize, materialize_measured, materialize_result
 
-# Larger chunks repeat more of their events, which makes them cheaper by the byte.
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 8 << 20
+
+# The entries of runs in one stored row, and about those that one task adds up or prices.
+_ROW_ENTRIES = 1 << 15
+_BLOCK_ENTRIES = 1 << 20
 
-_BLOCKS_PER_PARTITION = 4
 _MIXER_BLOCK, _SHORT_BLOCK = -1, 0
-_FAN_IN = 256
-_BLOCKS = "block int, learner long, numbers binary"
-_WANTED = "block int, part int, numbers binary"
+_FAN_IN = 64
+_RUNS = "block long, learner long, size long, numbers binary"
+_BLOCKS = "block long, learner long, numbers binary"
 _PRICES = "event long, magnitude int, bits double"
-_LOOKED_UP = "n_bytes long, bits double, rare array<long>"
+
+# A row has either the totals of a text in one window, or one of its events that isn't frequent.
+_LOOKED_UP = "row long, digest binary, n_bytes double, bits double, event long"
 
 
 @dataclass(frozen=True)
@@ -58,18 +66,13 @@ class Model:
 def train_model(docs: DataFrame) -> Model:
     """Learn from every text. A null text is an empty one, and repeated rows count each time.
 
-    A training task holds the contexts of its own partition. The counts don't depend on how the rows
-    are partitioned, while the mixer does slightly. Without any rows, the model gives every byte 8
-    bits.
+    The counts don't depend on how the rows are partitioned, while the mixer does slightly. Without
+    any rows, the model gives every byte 8 bits. Beside a few hundred megabytes, a task needs about
+    four times the size of its longest text.
     """
-    learners = _partitions(docs)
-    n_blocks = min(_BLOCKS_PER_PARTITION * learners, bit_model.FAMILIES - 1)
-    blocks = scan_texts(docs, partial(_learn, n_blocks=n_blocks), _BLOCKS, _CHUNK_BYTES)
-    while learners > 1:
-        learners = -(-learners // _FAN_IN)
-        grouped = blocks.withColumn("learner", F.floor(F.col("learner") / _FAN_IN) % learners)
-        blocks = grouped.groupBy("block", "learner").applyInArrow(_add_up, _BLOCKS)
-    blocks = materialize(blocks.drop("learner"))
+    blocks = materialize_result(docs.sparkSession, partial(_count_blocks, docs))
+    n_blocks = blocks.agg(F.max("n_blocks")).first()[0] or 1
+    blocks = blocks.drop("n_blocks")
 
     short, mixer = Counts.total([]), Mixer.filled(0, 0)
     for block, packed in blocks.where(F.col("block") <= _SHORT_BLOCK).collect():
@@ -106,6 +109,19 @@ def digest_of(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def _count_blocks(docs: DataFrame) -> DataFrame:
+    extent = F.struct(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("learner")))
+    runs, (size, last) = materialize_measured(scan_texts(docs, _learn, _RUNS, _CHUNK_BYTES), extent)
+    n_blocks = min(size // _BLOCK_ENTRIES + 1, FAMILIES - 1)
+    dealt = _dealt(runs.where(F.isnull("block")), 2, partial(_blocks_of_counts, n_blocks=n_blocks))
+    blocks = dealt.unionByName(runs.dropna().drop("size"))
+    while True:
+        grouped = blocks.withColumn("learner", F.floor(F.col("learner") / _FAN_IN))
+        blocks = grouped.groupBy("block", "learner").applyInArrow(_add_up, _BLOCKS)
+        if not (last := last // _FAN_IN):
+            return blocks.select("block", "numbers", F.lit(n_blocks).alias("n_blocks"))
+
+
 def _score_texts(docs: DataFrame, model: Model, max_frequent: int) -> DataFrame:
     prices = materialize(_price_events(docs, model))
     sizes = dict(prices.groupBy("magnitude").count().collect())
@@ -115,24 +131,17 @@ def _score_texts(docs: DataFrame, model: Model, max_frequent: int) -> DataFrame:
     events, costs = (column.to_numpy() for column in frequent.columns)
     shared = docs.sparkSession.sparkContext.broadcast((pd.Index(events), np.append(costs, 0)))
 
-    def look_up(texts: pa.Array) -> Columns:
-        return _look_up(texts, *shared.value)
-
-    found = text_struct(docs.sparkSession, look_up, _LOOKED_UP).alias("found")
-    looked_up = docs.select(digest_of(F.col("text")).alias("digest"), found)
-    distinct = looked_up.select("digest", "found.*").dropDuplicates(["digest"])
-    partly = materialize(distinct.withColumn("row", F.monotonically_increasing_id()))
-    rest = (
-        partly.select("row", F.explode("rare").alias("event"))
-        .join(prices.where(~is_frequent), "event")
-        .groupBy("row")
-        .agg(F.sum("bits").alias("rare_bits"))
-    )
-    bits = F.col("bits") + F.zeroifnull("rare_bits")
-    return partly.join(rest, "row", "left").select(
+    texts = docs.select(digest_of(F.col("text")), "text")
+    partly = materialize(texts.mapInArrow(lambda rows: _look_up(rows, *shared.value), _LOOKED_UP))
+    rare = partly.select("row", "event").join(prices.where(~is_frequent), "event")
+    stretches = partly.where(F.isnull("event")).drop("event")
+    sums = union_all([stretches.drop("digest"), rare.select("row", "bits")]).groupBy("row")
+    totals = sums.agg(F.sum("n_bytes").alias("n_bytes"), F.sum("bits").alias("bits"))
+    first_rows = stretches.groupBy("digest").agg(F.min("row").alias("row"))
+    return first_rows.join(totals, "row").select(
         "digest",
-        (-bits * float(np.log10(2))).alias("score"),
-        (bits / F.col("n_bytes")).alias("bits_per_byte"),
+        (-F.col("bits") * float(np.log10(2))).alias("score"),
+        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
@@ -141,58 +150,85 @@ def _price_events(docs: DataFrame, model: Model) -> DataFrame:
 
     Where there is more to score than there was to learn, several tasks share a block's events.
     """
-    parts = -(-_BLOCKS_PER_PARTITION * _partitions(docs) // model.n_blocks)
-    gather = partial(_gather, n_blocks=model.n_blocks, parts=parts)
-    wanted = scan_texts(docs, gather, _WANTED, _CHUNK_BYTES)
-    blocks = model.blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    tallied = scan_texts(docs, _gather, _RUNS, _CHUNK_BYTES)
+    runs, size = materialize_measured(tallied, F.zeroifnull(F.sum("size")))
+    parts = size // (model.n_blocks * _BLOCK_ENTRIES) + 1
+    wanted = _dealt(runs, 3, partial(_parts_of_events, n_blocks=model.n_blocks, parts=parts))
+    first = F.col("block") * parts
+    blocks = model.blocks.withColumn("block", F.explode(F.sequence(first, first + (parts - 1))))
     shared = docs.sparkSession.sparkContext.broadcast((model.short, model.mixer))
 
     def price(asked: pa.Table, block: pa.Table) -> pa.Table:
         short, mixer = shared.value
         tallies = np.hstack([np.empty((3, 0), np.uint64), *_unpack_all(asked, 3)])
-        events, repeats = bit_model.distinct_events(tallies[:2], tallies[2].astype(np.float64))
+        events, repeats = byte_events.distinct_events(tallies[:2], tallies[2].astype(np.float64))
         bits = BitModel(Counts.total([short, _counts_in(block)]), mixer).costs(events)
         magnitudes = np.log2(repeats).astype(np.int32)
-        return pa.table({"event": bit_model.ids_of(events), "magnitude": magnitudes, "bits": bits})
+        return pa.table({"event": ids_of(events), "magnitude": magnitudes, "bits": bits})
+
+    return wanted.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(price, _PRICES)
 
-    paired = wanted.groupBy("block", "part").cogroup(blocks.groupBy("block", "part"))
-    return paired.applyInArrow(price, _PRICES)
 
+def _learn(chunks: Iterator[pa.Array]) -> Iterator[Columns]:
+    learner, short = Learner(), Counts.total([])
+    for run in learner.read(chunks):
+        n_short = run.families.searchsorted(np.uint64(1))
+        short = Counts.total([short, run[:n_short]])
+        yield from _run_rows(run.keys[n_short:], run.occurrences[n_short:])
+    if learner.bytes_seen:
+        weighted = learner.bytes_seen * np.append(1, learner.mixer.vector())
+        yield _row(_MIXER_BLOCK, 0, weighted.tobytes())
+        yield _row(_SHORT_BLOCK, 0, _pack(short.keys, short.occurrences))
 
-def _partitions(docs: DataFrame) -> int:
-    return max(docs.select("text").rdd.getNumPartitions(), 1)
 
+def _gather(chunks: Iterator[pa.Array]) -> Iterator[Columns]:
+    for events, repeats in byte_events.tally_events(chunks):
+        order = np.argsort(families_of(events).astype(np.uint16), kind="stable")
+        yield from _run_rows(*events.take(order, axis=1), repeats[order].astype(np.uint64))
 
-def _learn(chunks: Iterator[pa.Array], n_blocks: int) -> Iterator[Columns]:
-    learner = Learner()
-    for texts in chunks:
-        learner.read(texts)
-    if not learner.bytes_seen:
-        return
 
-    counts, task = learner.counts, TaskContext.get().partitionId()
-    packed = _pack_by(_blocks_of(counts.families, n_blocks), counts.keys, counts.occurrences)
-    packed[_MIXER_BLOCK] = (learner.bytes_seen * np.append(1, learner.mixer.vector())).tobytes()
-    yield {"block": list(packed), "learner": [task] * len(packed), "numbers": list(packed.values())}
+def _run_rows(*columns: np.ndarray) -> Iterator[Columns]:
+    """A run that has no blocks yet, in rows of bounded size."""
+    for start in range(0, len(columns[0]), _ROW_ENTRIES):
+        some = [column[start : start + _ROW_ENTRIES] for column in columns]
+        yield _row(None, len(some[0]), _pack(*some))
 
 
-def _gather(chunks: Iterator[pa.Array], n_blocks: int, parts: int) -> Iterator[Columns]:
-    events, repeats = bit_model.tally_events(chunks)
-    blocks = _blocks_of(bit_model.families_of(events), n_blocks)
-    if packed := _pack_by(blocks * parts + bit_model.ids_of(events) % parts, *events, repeats):
-        block, part = np.divmod(list(packed), parts)
-        yield {"block": block.tolist(), "part": part.tolist(), "numbers": list(packed.values())}
+def _row(block: int | None, size: int, numbers: bytes) -> Columns:
+    task = TaskContext.get().partitionId()
+    return {"block": [block], "learner": [task], "size": [size], "numbers": [numbers]}
 
 
-def _look_up(texts: pa.Array, frequent: pd.Index, costs: np.ndarray) -> Columns:
-    events, lengths = bit_model.spell_ids(texts)
-    places, starts = frequent.get_indexer(events), offsets_of(lengths)[:-1]
-    rare = np.flatnonzero(places < 0)
-    return {
-        "n_bytes": lengths,
-        "bits": np.add.reduceat(costs[places], starts),
-        "rare": as_lists(events[rare], np.diff(rare.searchsorted(starts), append=len(rare))),
-    }
+def _dealt(runs: DataFrame, n_columns: int, place: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The runs' entries, packed again by the `block` in which each has its place."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = [
+                {"block": block, "learner": learner, "numbers": packed}
+                for learner, entries in zip(batch[0].to_pylist(), _unpack_all(batch, n_columns))
+                for block, packed in _pack_by(place(entries), *entries).items()
+            ]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    return runs.select("learner", "numbers").mapInArrow(deal, _BLOCKS)
+
+
+def _look_up(
+    batches: Iterator[pa.RecordBatch], frequent: pd.Index, costs: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    row = TaskContext.get().partitionId() << 33
+    for digests, texts in identified_chunks(batches, _CHUNK_BYTES):
+        for window in byte_events.windows(texts):
+            events = ids_of(window.events())
+            places = frequent.get_indexer(events)
+            n_bytes, bits = window.sums(np.ones(len(events)), costs[places])
+            begun = np.flatnonzero(n_bytes)
+            totals = {"digest": digests.take(begun), "n_bytes": n_bytes[begun], "bits": bits[begun]}
+            owners, rare = window.occurrences(places < 0)
+            both = [{"row": row + begun} | totals, {"row": row + owners, "event": events[rare]}]
+            yield from pa.concat_tables(map(pa.table, both), promote_options="default").to_batches()
+            row, digests = row + len(bits) - 1, digests[len(bits) - 1 :]
 
 
 def _add_up(group: pa.Table) -> pa.Table:
@@ -205,9 +241,17 @@ def _add_up(group: pa.Table) -> pa.Table:
     return group.select(["block", "learner"])[:1].append_column("numbers", numbers)
 
 
+def _blocks_of_counts(entries: np.ndarray, n_blocks: int) -> np.ndarray:
+    return _blocks_of(Counts(*entries).families, n_blocks)
+
+
+def _parts_of_events(entries: np.ndarray, n_blocks: int, parts: int) -> np.ndarray:
+    return _blocks_of(families_of(entries), n_blocks) * parts + ids_of(entries) % parts
+
+
 def _blocks_of(families: np.ndarray, n_blocks: int) -> np.ndarray:
     """Family 0 is a block by itself, and the others are dealt in equal ranges."""
-    return (families.view(np.int64) - 1) * n_blocks // (bit_model.FAMILIES - 1) + 1
+    return (families.view(np.int64) - 1) * n_blocks // (FAMILIES - 1) + 1
 
 
 def _counts_in(blocks: pa.Table) -> Counts:

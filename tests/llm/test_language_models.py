@@ -1,16 +1,19 @@
 """Context mixing and its unigram baseline."""
 
+import base64
 import math
 import random
+import tracemalloc
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadledger.llm import bit_model, context_mixing, unigram
+from roadledger.llm import bit_model, byte_events, context_mixing, unigram
 from tests.compare import assert_rows, rows_of
-from tests.llm.samples import VOCABULARY, frame, prose, words
+from tests.llm.samples import VOCABULARY, frame, odd_texts, prose, words
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +33,61 @@ def bits_of(model, *texts):
     return np.array([scores[i] for i in range(len(texts))]) / -math.log10(2)
 
 
+def spelt(text):
+    """Each byte to predict, with the four before it and its segment so far."""
+    past, segment = b"\xff\xfe\xfe\xfe", b""
+    for byte in b"".join(word.encode() + b" " for word in words(text, lower=True)) + b"\xff":
+        yield byte, past, segment
+        past, segment = past[1:] + bytes([byte]), segment + bytes([byte])
+        segment = b"" if byte == 0x20 or len(segment) == 64 else segment
+
+
+def letters_in(past):
+    return past.replace(b"\xfe", b" ").rpartition(b" ")[2]
+
+
+def events_of(text):
+    """A text's events in order, made one at a time."""
+    events, table = [], byte_events._LETTERS.tolist()
+    for byte, past, segment in spelt(text):
+        word = sum(table[place << 8 | letter] for place, letter in enumerate(segment)) % 2**64 >> 25
+        if len(segment) < 4:
+            word = len(letters_in(past)) << 32 | int.from_bytes(letters_in(past), "little")
+        events.append((byte << 56 | int.from_bytes(past, "little") << 24, word))
+    return np.array(events, np.uint64).T.copy()
+
+
+def bits_with_contexts(text):
+    """Each bit, the bits of its byte before it behind a 1, the word's depth and five contexts."""
+    for byte, past, segment in spelt(text):
+        word = (segment,) if len(segment) >= 4 else letters_in(past)
+        for place in range(8):
+            before = (byte | 256) >> (8 - place)
+            contexts = [*((n, past[-n:], before) for n in (1, 2, 3, 4)), (0, word, before)]
+            yield byte >> (7 - place) & 1, before, len(letters_in(past)), contexts
+
+
+def plain_bits(text, seen, mixer):
+    total = 0
+    for bit, before, depth, contexts in bits_with_contexts(text):
+        pairs = [(seen[context, 0], seen[context, 1]) for context in contexts]
+        odds = [(ones + 0.1) / (zeros + 0.1) for zeros, ones in pairs]
+        logits = [round(128 * math.log(ratio)) / 128 for ratio in odds]
+        longest, word = (min(math.ceil(math.log(sum(pair) + 1)), 7) for pair in pairs[3:])
+        mixed = float(mixer.weights[:, 64 * depth + 8 * longest + word] @ logits)
+        mixed += float(mixer.corrections[24 * before + int(min(max(mixed + 12, 0), 23))])
+        total += math.log2(1 + math.exp(-mixed if bit else mixed))
+    return total
+
+
+def peak_megabytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] >> 20
+    finally:
+        tracemalloc.stop()
+
+
 def in_memory(model):
     counts = [model.short, context_mixing._counts_in(model.blocks.toArrow())]
     return bit_model.BitModel(bit_model.Counts.total(counts), model.mixer)
@@ -48,7 +106,7 @@ def test_unlike_text_costs_more(model):
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     whole = in_memory(model)
-    for event, word in bit_model._events(pa.array(["kalomi nesu zzz"])).T:
+    for event, word in events_of("kalomi nesu zzz").T:
         all_bytes = event & np.uint64(2**56 - 1) | np.arange(256, dtype=np.uint64) << np.uint64(56)
         costs = whole.costs(np.stack([all_bytes, np.full(256, word)]))
         assert (0.5**costs).sum() == pytest.approx(1, abs=1e-4)
@@ -56,13 +114,70 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
 
 def test_a_text_costs_the_sum_of_its_bytes_whatever_its_neighbours(model):
     text = "kalomi kalomi  NESUTA\nkalomi"
-    events = bit_model._events(pa.array([text]))
+    events = events_of(text)
     assert bytes(events[0].view(np.uint8)[7::8]) == b"kalomi kalomi nesuta kalomi \xff"
     whole = in_memory(model)
     one_by_one = sum(whole.costs(events[:, at : at + 1])[0] for at in range(events.shape[1]))
     assert bits_of(model, "before", text, "", text)[[1, 3]] == pytest.approx([one_by_one] * 2)
 
 
+def test_scores_equal_those_of_a_plain_loop_over_bits(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_BLOCK_ENTRIES", 2000)
+    random_ = random.Random(3)
+    learnt = [prose(random_, 60) for _ in range(5)] + ["ž" * 100, None]
+    bits = (found for text in learnt for found in bits_with_contexts(text))
+    seen = Counter((context, bit) for bit, *_, contexts in bits for context in contexts)
+    trained = context_mixing.train_model(frame(spark, enumerate(learnt)).coalesce(1))
+    texts = [prose(random_, 100), "Ž" + "ž" * 70, "", random_.randbytes(6000).hex()]
+    expected = [plain_bits(text, seen, trained.mixer) for text in texts]
+    assert trained.n_blocks > 1 and bits_of(trained, *texts) == pytest.approx(expected, rel=1e-4)
+
+
+@pytest.mark.parametrize("size", [65, 67, 1000, 1 << 20])
+def test_windows_of_any_size_give_each_text_its_events(size):
+    texts, found, first = [(text or "")[:700] for text in odd_texts()], Counter(), 0
+    for window in byte_events.windows(pa.array(texts), repeat(size)):
+        events = window.events()
+        owners, places = window.occurrences(np.ones(events.shape[1], bool))
+        (lengths,) = window.sums(np.ones(events.shape[1]))
+        assert lengths.tolist() == np.bincount(owners, minlength=len(lengths)).tolist()
+        found.update(zip((first + owners).tolist(), *events[:, places].tolist()))
+        first += len(lengths) - 1
+    plainly = ((n, *event) for n, text in enumerate(texts) for event in events_of(text).T.tolist())
+    assert found == Counter(plainly)
+
+
+def test_a_text_of_several_windows_costs_the_sum_of_its_parts(model):
+    part = prose(random.Random(4), 150) + " "
+    once, twice, long, after = bits_of(model, part, part * 2, part * 5000, part + "!")
+    assert long == pytest.approx(once + 4999 * (twice - once)) and once < after < twice
+
+
+def test_a_text_of_fifty_megabytes_is_learnt_in_bounded_memory():
+    part = " ".join(VOCABULARY) + " "
+    copies = 50_000_000 // len(part)
+    texts = pa.array([part * copies])
+    runs, peak = peak_megabytes(lambda: list(bit_model.Learner().read([texts])))
+    assert sum(run.occurrences.sum() for run in runs) == 5 * (len(part) * copies + 1)
+    assert peak < 250
+
+
+def test_random_text_leaves_a_learner_in_bounded_runs(monkeypatch):
+    def counts_of(size, keep):
+        noise = (base64.b64encode(random.Random(n).randbytes(7500)) for n in range(size // 10_000))
+        runs = bit_model.Learner().read(pa.array([text.decode()]) for text in noise)
+        return bit_model.Counts.total(run for run in runs if keep)
+
+    whole = counts_of(100_000, keep=True)
+    monkeypatch.setattr(bit_model, "_KEPT_KEYS", 50_000)
+    in_runs = counts_of(100_000, keep=True)
+    assert np.array_equal(in_runs.keys, whole.keys)
+    assert np.array_equal(in_runs.occurrences, whole.occurrences)
+    _, short = peak_megabytes(lambda: counts_of(100_000, keep=False))
+    _, long = peak_megabytes(lambda: counts_of(500_000, keep=False))
+    assert long <= short + 1
+
+
 def test_counts_cover_every_partition_of_a_deep_tree(training, model, monkeypatch):
     monkeypatch.setattr(context_mixing, "_FAN_IN", 2)
     spread = context_mixing.train_model(training.repartition(7))
@@ -86,7 +201,7 @@ def test_every_context_has_counts_of_its_own(spark):
 
 
 def test_contexts_that_were_never_seen_have_no_opinion(model):
-    events = bit_model._events(pa.array([str(7**3000)]))[:, 1:-1]
+    events = events_of(str(7**3000))[:, 1:-1]
     assert not in_memory(model).counts.states(bit_model._keys(events)[0]).any()
 
 
@@ -95,7 +210,7 @@ def test_mixed_scores_are_the_same_however_much_is_broadcast(spark, model, max_f
     texts = [None, "", "zzz", "zzz", *(prose(random.Random(seed), 200) for seed in range(4))]
     whole, expected = in_memory(model), []
     for number, text in enumerate(texts):
-        costs = whole.costs(bit_model._events(pa.array([text or ""])))
+        costs = whole.costs(events_of(text or ""))
         expected.append((number, float(-costs.sum() * math.log10(2)), float(costs.mean())))
     docs = frame(spark, enumerate(texts)).repartition(7)
     scored = context_mixing.score_documents(docs, model, max_frequent)
