@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns of `documents`. `run` stores each result in the shared scratch space and
 reads it again, so a lost executor repeats no more than its own tasks of one stage.
+
+Every stage reads whole texts of any length and gives no rows for no rows. All but the last pass any
+further columns on unchanged.
 """
 
 from __future__ import annotations
@@ -18,27 +21,43 @@ from roadledger.runtime.scratch import materialize_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on the folder's labels, and drop the documents that it rejects."""
+    """Train the classifier on the folder's labels, and drop the documents that it rejects.
+
+    A null or empty text gets the model's prior, and repeated rows share their fate.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, and the failing lines of the others."""
+    """Drop the documents that the quality rules reject, and the failing lines of the others.
+
+    A null or empty text is too short and goes. Each of repeated rows is judged by itself.
+    """
     return quality.keep_clean(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that 80% similarity of 5-word shingles connects."""
+    """Keep the lowest id of each group that 80% similarity of 5-word shingles connects.
+
+    Null and wordless texts all stay. Of repeated rows one stays, and a null id is the highest.
+    """
     return jaccard.drop_near_duplicates(docs, jaccard.Similarity(shingle_words=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, to give each source its weight."""
+    """Take each document up to three times, under its own id, to give each source its weight.
+
+    Null is a source like any other. A null or empty text isn't taken, and rows that share their
+    source and id are taken equally often.
+    """
     return mixing.mix_sources(docs, mixing.cyclic_weights(queries.SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each copy, with its token ids and its place in a sequence."""
+    """One row for each piece of each copy, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece of just the end id, and each of repeated rows is packed.
+    """
     return packing.place_pieces(queries.training_pieces(docs))
 
 
