@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from roadledger.registry import layout, summaries
 from roadledger.registry.loaders import load_feed
 from roadledger.registry.plates import latest_registrations
-from roadledger.registry.reports import still_missing, theft_measures, with_officer_names
+from roadledger.registry.reports import still_missing
 from roadledger.registry.summaries import OFFICER_TOTALS_TABLE, SNAPSHOT_TABLE, take_snapshot
 from roadledger.runtime.scratch import materialize
 from roadledger.schema import THEFT, VEHICLE
+from roadledger.sources.bucketed import BucketedTable
 from roadledger.sources.store import Store, Upsert
 from roadledger.sources.tables import DataFolder, Overlay, output_store, read_table, working_copy
 
@@ -104,9 +105,13 @@ def merge_vehicle_owners(
 def thefts_by_officer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
-    """Read all thefts from the copy that is bucketed by officer, building it if there is none."""
-    store = output_store(spark, output_dir)
-    return layout.ensure_layout(store, DataFolder(spark, data_dir), buckets).read()
+    """Read all thefts from the copy that is bucketed by officer, bringing it up to date if need be.
+
+    If the store at `output_dir` has a `theft` of its own, as after a load, that one is organised,
+    and every later change to it reaches the layout too. If `data_dir` is such a store, and no
+    other copy is asked for, its layout is used as it is.
+    """
+    return _officer_layout(DataFolder(spark, data_dir), output_dir, buckets).read()
 
 
 def officer_stats_from_layout(
@@ -114,11 +119,12 @@ def officer_stats_from_layout(
 ) -> DataFrame:
     """Answer the officer report from the thefts stored by officer, without regrouping them.
 
-    Only the first run on `output_dir` reads `theft` and writes that copy.
+    The copy is that of `thefts_by_officer`. While `theft` is unchanged, a run reads none of its
+    rows and writes nothing.
     """
     source = DataFolder(spark, data_dir)
-    thefts = layout.ensure_layout(output_store(spark, output_dir), source, buckets)
-    return with_officer_names(source.read("person"), thefts.aggregate(*theft_measures()))
+    thefts = _officer_layout(source, output_dir, buckets)
+    return layout.officer_report(thefts, Overlay(Store(spark, thefts.root), source).read("person"))
 
 
 def current_officer_thefts(
@@ -129,14 +135,25 @@ def current_officer_thefts(
 ) -> DataFrame:
     """Bring the thefts stored by officer up to date from the feed, and fetch one officer's reports.
 
-    The three steps share nothing but the folder, and each does only what is still to be done.
+    The three steps share nothing but the folder, and each does only what is still to be done. The
+    second is the ordinary load of the store's `theft`, so it may also have run before.
     """
-    source, root = DataFolder(spark, data_dir), output_store(spark, output_dir).root
+    source = DataFolder(spark, data_dir)
+    root = working_copy(source, output_dir, THEFT.name).root
     layout.ensure_layout(Store(spark, root), source)
-    layout.add_reports(Store(spark, root), source.read("theft_feed"), source)
+    load_feed(Store(spark, root), source, THEFT)
     return layout.open_layout(Store(spark, root)).rows_of(officer_id)
 
 
+def _officer_layout(
+    source: DataFolder, output_dir: str | None, buckets: int | None
+) -> BucketedTable:
+    own = Store(source.spark, source.path)
+    if THEFT.name in own and THEFT.name in own.layouts and not (output_dir or buckets):
+        return layout.open_layout(own)
+    return layout.ensure_layout(output_store(source.spark, output_dir), source, buckets)
+
+
 def _load_past_snapshot(source: DataFolder, output_dir: str | None) -> Store:
     store = working_copy(source, output_dir, "theft")
     if SNAPSHOT_TABLE not in store:

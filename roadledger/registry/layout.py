@@ -1,47 +1,47 @@
-"""The thefts organised by officer: built once, extended from the feed and reopened at will."""
+"""The officer index: the thefts organised by officer, and always equal to the table they are from.
+
+A store keeps the layout of its own `theft` in step, through every load, stream and rebuild (see
+`Store.commit`). A store without that table can hold the layout of a `theft` that lies elsewhere.
+It then records the version of the files that it copied, and copies them again once they change.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadledger.registry.intake import take_in
-from roadledger.registry.loaders import accept_events
-from roadledger.runtime.scratch import materialize, scratch_scope
+from roadledger.registry.reports import theft_measures, with_officer_names
 from roadledger.runtime.session import shuffle_partitions
-from roadledger.schema import THEFT, THEFT_FEED
-from roadledger.sources.bucketed import BucketedTable
+from roadledger.schema import THEFT
+from roadledger.sources.bucketed import BucketedTable, Layout
 from roadledger.sources.store import Store
-from roadledger.sources.tables import TableSource
-
-LAYOUT = "theft_by_officer"
+from roadledger.sources.tables import DataFolder
 
 
 def open_layout(store: Store) -> BucketedTable:
     """The stored layout. It needs nothing but the store's folder, and writes nothing."""
-    return BucketedTable.open(store, LAYOUT)
+    if THEFT.name not in store.layouts:
+        raise KeyError(f"the thefts in the store at {store.root} aren't organised by officer")
+    return BucketedTable(store.spark, store.root, THEFT.name, store.layouts[THEFT.name])
 
 
-def ensure_layout(store: Store, source: TableSource, buckets: int | None = None) -> BucketedTable:
-    """Open the layout. Only if the store has none yet is it built, from the source's `theft`."""
-    if not BucketedTable.exists(store, LAYOUT):
-        buckets = buckets or shuffle_partitions(store.spark)
-        store.commit(
-            BucketedTable.create(store, LAYOUT, source.read("theft"), "officer_id", buckets)
-        )
-    return open_layout(store)
+def ensure_layout(store: Store, source: DataFolder, buckets: int | None = None) -> BucketedTable:
+    """The layout of the store's own `theft`, or else of the source's as it is now.
 
+    Nothing is written if the store has that layout already, unless it is asked for other `buckets`.
+    """
+    layout = stored = store.layouts.get(THEFT.name)
+    if not stored or buckets not in (None, stored.buckets):
+        layout = Layout("officer_id", buckets or shuffle_partitions(store.spark))
+    if THEFT.name not in store:
+        current = {source.version_of(THEFT.name): partial(source.read, THEFT.name)}
+        layout = BucketedTable(store.spark, store.root, THEFT.name, layout).follow(current)
+    if layout != stored:
+        store.commit({}, layouts={THEFT.name: layout})
+    return open_layout(store)
 
-def add_reports(store: Store, feed: DataFrame, parents: TableSource) -> None:
-    """Number the feed's sound reports after the stored ones and add them, without a rebuild.
 
-    Their receipts are in the same commit, so a feed that is sent again adds nothing.
-    """
-    layout = open_layout(store)
-    with scratch_scope():
-        screened = take_in(store, feed, THEFT_FEED, parents)
-        if not screened.isEmpty():
-            last_id = layout.read().agg(F.max(THEFT.key)).first()[0] or 0
-            changes = accept_events(screened, THEFT, last_id)
-            accepted = materialize(changes.pop(THEFT.name).rows)
-            store.commit(changes | layout.append(accepted))
+def officer_report(thefts: BucketedTable, person: DataFrame) -> DataFrame:
+    """Each officer's number of thefts and mean damage, without regrouping the thefts."""
+    return with_officer_names(person, thefts.aggregate(*theft_measures()))

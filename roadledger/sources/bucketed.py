@@ -4,77 +4,70 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roadledger.operators.frames import union_all
 from roadledger.operators.skew import SALT, Salting
+from roadledger.runtime.concurrency import side_by_side
 from roadledger.runtime.filesystem import Folder
-from roadledger.sources.store import Append, Changes, Store
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are bucketed, and which of its versions they are.
+
+    Attributes:
+        copies: For each unchanging piece of the table, by its name, the *part* that holds its rows.
+    """
+
+    key: str
+    buckets: int
+    schema: str = ""
+    copies: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """Rows in a store's folder, bucketed and sorted by `key`, that any later session can open.
+    """A copy of a table under `root`, bucketed and sorted by key, that any later session can open.
 
     One key's rows are found by reading one bucket, and grouping by the key needs no shuffle.
     A bucket is read by a single task, however, so the rows of very frequent keys go to a partition
     of their own, `busy=1`, which many tasks write and read.
-
-    Each write adds a folder, a *part*. The store's table `<name>_parts` lists them with the key,
-    the number of buckets and the schema, so a part counts only once its changes are committed.
     """
 
-    store: Store
-    name: str
-    key: str
-    buckets: int
-    schema: str
-    parts: tuple[str, ...] = ()
-
-    @classmethod
-    def exists(cls, store: Store, name: str) -> bool:
-        return f"{name}_parts" in store
-
-    @classmethod
-    def create(cls, store: Store, name: str, rows: DataFrame, key: str, buckets: int) -> Changes:
-        """Write the first rows, and return the changes that make the table exist."""
-        if cls.exists(store, name):
-            raise FileExistsError(f"the store at {store.root} has {name} already")
-        return cls(store, name, key, buckets, rows.schema.toNullable().toDDL()).append(rows)
-
-    @classmethod
-    def open(cls, store: Store, name: str) -> BucketedTable:
-        """The table as of the store's commit. Nothing is written."""
-        listed = store.read(f"{name}_parts").groupBy("key", "buckets", "schema")
-        *layout, parts = listed.agg(F.sort_array(F.collect_list("part"))).first()
-        return cls(store, name, *layout, tuple(parts))
-
-    def append(self, rows: DataFrame) -> Changes:
-        """Write more rows in the same buckets, and return the changes that add them."""
-        spark, part = self.store.spark, uuid.uuid4().hex
-        rows = rows.to(StructType.fromDDL(self.schema))
-        salting = Salting.of(rows, self.key)
-        if salting.hot is None:
-            placed = rows.repartition(self.buckets, self.key).withColumn("busy", F.lit(0))
-        else:
-            bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
-            spread = salting.spread(rows).repartition(self.buckets, bucket, SALT)
-            placed = spread.withColumn("busy", (F.col(SALT) > 0).cast("int")).drop(SALT)
-        # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
-        writer = placed.write.option("path", self._folder(part).absolute).partitionBy("busy")
-        writer = writer.bucketBy(self.buckets, self.key).sortBy(self.key)
-        writer.saveAsTable(f"part_{part}", "parquet")
-        spark.sql(f"DROP TABLE part_{part}")
-        for busy in (0, 1):
-            self._folder(part).make(f"busy={busy}")
+    spark: SparkSession
+    root: str
+    table: str
+    layout: Layout
+
+    @property
+    def key(self) -> str:
+        return self.layout.key
+
+    @property
+    def name(self) -> str:
+        return f"{self.table}_by_{self.key}"
 
-        entry = {"part": part, "key": self.key, "buckets": self.buckets, "schema": self.schema}
-        line = [F.lit(value).alias(name) for name, value in entry.items()]
-        return {f"{self.name}_parts": Append(spark.range(1, numPartitions=1).select(line))}
+    @property
+    def parts(self) -> list[str]:
+        return sorted(self.layout.copies.values())
+
+    def follow(self, pieces: Mapping[str, Callable[[], DataFrame]]) -> Layout:
+        """The layout of a table that now has these pieces. Only the new ones are read and copied.
+
+        Each copy is a new folder, which counts only once the returned layout is committed.
+        """
+        known = {name: part for name, part in self.layout.copies.items() if name in pieces}
+        new = {name: read() for name, read in pieces.items() if name not in known}
+        parts = side_by_side(self.spark, [partial(self._write, rows) for rows in new.values()])
+        schemas = (rows.schema.toNullable().toDDL() for rows in new.values())
+        schema = next(schemas, self.layout.schema)
+        return replace(self.layout, schema=schema, copies=known | dict(zip(new, parts)))
 
     def read(self) -> DataFrame:
         return self._bucketed().drop("part", "busy")
@@ -95,23 +88,42 @@ class BucketedTable:
             busy = busy.union(self._files(0).join(keys, is_busy, "left_semi"))
         return union_all(rows.groupBy(self.key).agg(*measures) for rows in (quiet, busy))
 
+    def _write(self, rows: DataFrame) -> str:
+        part, buckets = uuid.uuid4().hex, self.layout.buckets
+        salting = Salting.of(rows, self.key)
+        if salting.hot is None:
+            placed = rows.repartition(buckets, self.key).withColumn("busy", F.lit(0))
+        else:
+            bucket = F.pmod(F.hash(self.key), F.lit(buckets))
+            spread = salting.spread(rows).repartition(buckets, bucket, SALT)
+            placed = spread.withColumn("busy", (F.col(SALT) > 0).cast("int")).drop(SALT)
+        # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
+        writer = placed.write.option("path", self._folder(part).absolute).partitionBy("busy")
+        writer = writer.bucketBy(buckets, self.key).sortBy(self.key)
+        writer.saveAsTable(f"part_{part}", "parquet")
+        self.spark.sql(f"DROP TABLE part_{part}")
+        for busy in (0, 1):
+            self._folder(part).make(f"busy={busy}")
+        return part
+
     def _folder(self, part: str | None = None) -> Folder:
-        root = f"{self.store.root}/{self.name}"
-        return Folder(self.store.spark, f"{root}/part={part}" if part else root)
+        root = f"{self.root}/{self.name}"
+        return Folder(self.spark, f"{root}/part={part}" if part else root)
 
     def _files(self, busy: int) -> DataFrame:
         folders = (f"{self._folder(part).path}/busy={busy}" for part in self.parts)
-        return self.store.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.layout.schema).parquet(*folders)
 
     def _bucketed(self) -> DataFrame:
         """Tell the session's catalog about these parts, since only there does Spark see buckets."""
-        spark, location = self.store.spark, self._folder().absolute
+        spark, location = self.spark, self._folder().absolute
         version = hashlib.sha256(repr((location, self.parts)).encode()).hexdigest()[:16]
         table = f"{self.name}_{version}"
         spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {table} ({self.schema}, part string, busy int)
+            f"""CREATE TABLE IF NOT EXISTS {table} ({self.layout.schema}, part string, busy int)
             USING parquet PARTITIONED BY (part, busy) CLUSTERED BY ({self.key})
-            SORTED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION {_quoted(location)}"""
+            SORTED BY ({self.key}) INTO {self.layout.buckets} BUCKETS
+            LOCATION {_quoted(location)}"""
         )
         partitions = (
             f"PARTITION (part='{part}', busy={busy})" for part in self.parts for busy in (0, 1)

@@ -32,6 +32,7 @@ from roadledger.operators.frames import no_rows, union_all
 from roadledger.runtime.concurrency import side_by_side
 from roadledger.runtime.filesystem import Folder
 from roadledger.runtime.scratch import scratch_scope
+from roadledger.sources.bucketed import BucketedTable, Layout
 from roadledger.sources.keyed import sorted_writer
 
 # An upsert writes only the rows that change. Beyond this many folders of them, the latest are
@@ -115,15 +116,17 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log = Folder(spark, f"{self.root}/_commits")
+        self.layouts: dict[str, Layout] = {}
         self._tables: dict[str, _Listing] = {}
         self._progress: dict[str, int] = {}
-        self._last_ids: dict[str, tuple[set[str], int | None]] = {}
+        self._last_ids: dict[str, tuple[list[str], int | None]] = {}
         self._turn = threading.RLock()
         self.version = self._latest_version()
         if self.version:
             state = json.loads(self._log.read_text(f"{self.version}.json"))
             self._tables = {name: _Listing(**entry) for name, entry in state["tables"].items()}
-            self._progress = state["progress"]
+            self._progress, self._last_ids = state["progress"], state.get("last_ids", {})
+            self.layouts = {name: Layout(**kept) for name, kept in state.get("layouts", {}).items()}
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -151,12 +154,12 @@ class Store:
         Folders never change, so a stream that asks after every batch reads only the new ones.
         """
         listing = self._tables[table]
-        parts = {*listing.parts, *listing.upserts}
-        seen, highest = self._last_ids.get(table, (set(), None))
-        if listing.parts[0] not in seen:
-            seen, highest = set(), None
-        if parts - seen:
-            rows = self._scan(sorted(parts - seen), listing.schema)
+        parts = [*listing.parts, *listing.upserts]
+        seen, highest = self._last_ids.get(table, ([], None))
+        if parts[0] not in seen:
+            seen, highest = [], None
+        if unread := sorted({*parts} - {*seen}):
+            rows = self._scan(unread, listing.schema)
             highest = rows.agg(F.greatest(F.max(rows[0]), F.lit(highest))).first()[0]
         self._last_ids[table] = parts, highest
         return highest or 0
@@ -166,9 +169,16 @@ class Store:
         return self._progress.get(job)
 
     def commit(
-        self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None
+        self,
+        changes: Mapping[str, Change],
+        progress: Mapping[str, int] | None = None,
+        layouts: Mapping[str, Layout] | None = None,
     ) -> None:
-        """Write the changes side by side, then make them and the progress visible at once."""
+        """Write the changes side by side, then make them and the progress visible at once.
+
+        A table that has been given a layout keeps it until it is dropped. Whoever changes the
+        table, its new folders are copied into the layout within the same commit.
+        """
         writes = {
             table: partial(self._apply, table, change)
             for table, change in changes.items()
@@ -177,7 +187,13 @@ class Store:
         with self._turn:
             written = dict(zip(writes, side_by_side(self.spark, writes.values())))
             untouched = {table: old for table, old in self._tables.items() if table not in changes}
-            self._publish(untouched | written, self._progress | dict(progress or {}))
+            tables = untouched | written
+            in_step = {
+                table: self._follow(table, layout, tables[table]) if table in tables else layout
+                for table, layout in (self.layouts | dict(layouts or {})).items()
+                if not isinstance(changes.get(table), Drop)
+            }
+            self._publish(tables, self._progress | dict(progress or {}), in_step)
             _logger.info("commit %d of %s changed %s", self.version, self.root, ", ".join(changes))
 
     def commit_once(self, job: str, step: int, prepare: Callable[[], Changes]) -> bool:
@@ -216,14 +232,24 @@ class Store:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_free)
 
-    def _publish(self, tables: dict[str, _Listing], progress: dict[str, int]) -> None:
-        entries = {name: asdict(listing) for name, listing in tables.items()}
-        text = json.dumps({"tables": entries, "progress": progress}, indent=1)
+    def _publish(
+        self, tables: dict[str, _Listing], progress: dict[str, int], layouts: dict[str, Layout]
+    ) -> None:
+        state = {"tables": tables, "progress": progress, "layouts": layouts}
+        text = json.dumps(state | {"last_ids": dict(self._last_ids)}, indent=1, default=asdict)
         try:
             self._log.publish_text(f"{self.version + 1}.json", text)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"reopen the store at {self.root} and retry") from error
         self.version, self._tables, self._progress = self.version + 1, tables, progress
+        self.layouts = layouts
+
+    def _follow(self, table: str, layout: Layout, listing: _Listing) -> Layout:
+        pieces = {part: partial(self._scan, [part], listing.schema) for part in listing.parts}
+        if listing.upserts:
+            # An upsert may change rows of any folder, so the table is then copied as a whole.
+            pieces = {listing.upserts[-1]: partial(self._rows, listing)}
+        return BucketedTable(self.spark, self.root, table, layout).follow(pieces)
 
     def _apply(self, table: str, change: Change) -> _Listing:
         old, write = self._tables.get(table), partial(self._write, table, change.sorted_by)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.runtime.filesystem import Folder
 from roadledger.runtime.scratch import scratch_folder
@@ -46,6 +47,14 @@ class DataFolder:
         state = repr((folder.uri, self._store.version, files))
         return int.from_bytes(hashlib.sha256(state.encode()).digest()[:6])
 
+    def version_of(self, table: str) -> str:
+        """A name that changes with the path, size or time of any of a table's files, unopened."""
+        if table in self._store:
+            return hashlib.sha256(repr(self._store.folders(table)).encode()).hexdigest()
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return str(listing.load(f"{self.path}/{table}.parquet").agg(state).first()[0])
+
     def read_entered(self, table: str) -> DataFrame:
         """The rows that someone entered, which leaves out the automatic bans of a store.
 

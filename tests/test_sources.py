@@ -18,9 +18,9 @@ from roadledger.runtime.scratch import (
     shared_root,
 )
 from roadledger.schema import PERSON, PERSON_FEED, THEFT_FEED
-from roadledger.sources.bucketed import BucketedTable
+from roadledger.sources.bucketed import BucketedTable, Layout
 from roadledger.sources.delimited import read_by_name, read_delimited, write_delimited
-from roadledger.sources.store import Store
+from roadledger.sources.store import Append, Store
 from tests.compare import assert_rows, plan_of, rows_of, sql_rows
 from tests.datasets import ODD_TEXTS, as_feed, frame, person, theft
 
@@ -117,14 +117,14 @@ def test_an_omitted_column_takes_its_default_but_a_given_null_stays(spark, store
 def test_bucketed_table(spark, store):
     key = F.when(F.col("id") < 1000, "busy").otherwise((F.col("id") % 200).cast("string"))
     rows = spark.range(3000).withColumn("key", key)
-    store.commit(BucketedTable.create(store, "t", rows.where("id > 0"), "key", buckets=8))
-    BucketedTable.open(store, "t").append(rows)
-    store.commit(BucketedTable.open(store, "t").append(rows.where("id = 0")))
-    table = BucketedTable.open(Store(spark, store.root), "t")
+    store.commit({"t": Append(rows.where("id > 0"))}, layouts={"t": Layout("key", buckets=8)})
+    BucketedTable(spark, store.root, "t", store.layouts["t"]).follow({"uncommitted": lambda: rows})
+    store.commit({"t": Append(rows.where("id = 0"))})
+    table = BucketedTable(spark, store.root, "t", Store(spark, store.root).layouts["t"])
     totals = table.aggregate(F.sum("id"))
 
     assert len(re.findall(r"Exchange hashpartitioning\(key", plan_of(totals))) == 1
-    assert len(list(Path(store.root).glob("t/*/busy=1/*.parquet"))) > 2
+    assert len(list(Path(store.root).glob("t_by_key/*/busy=1/*.parquet"))) > 2
     assert_rows(table.read(), rows)
     assert_rows(totals, rows.groupBy("key").sum("id"))
     for value in ("7", "busy"):
@@ -133,7 +133,7 @@ def test_bucketed_table(spark, store):
 
     # With the other buckets made unreadable, one key's rows can still be found.
     needed = table.rows_of("7").select(F.input_file_name()).first()[0]
-    for file in Path(store.root).glob("t/*/busy=0/*.parquet"):
+    for file in Path(store.root).glob("t_by_key/*/busy=0/*.parquet"):
         if file.name not in needed:
             file.write_bytes(b"not parquet")
     assert table.rows_of("7").count() == 10
