@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.frames import names_where
 from roadledger.operators.identity import assign_ids
-from roadledger.registry import loaders
+from roadledger.registry import loaders, quarantine
 from roadledger.registry.intake import receipt_table
 from roadledger.registry.penalties import SCORE_TABLE, admit_penalties, open_scores
 from roadledger.registry.validation import conversion_failed, converted, screen, sound_rows
@@ -24,6 +24,7 @@ from roadledger.schema import (
     PERSON_FEED,
     REGISTRATION,
     REGISTRATION_FEED,
+    TABLES,
     THEFT,
     THEFT_FEED,
     VEHICLE,
@@ -31,7 +32,7 @@ from roadledger.schema import (
     Table,
 )
 from roadledger.sources.store import Replace, Store
-from roadledger.sources.tables import DataFolder, Overlay, read_table, working_copy
+from roadledger.sources.tables import DataFolder, Overlay, output_store, read_table, working_copy
 
 
 def load_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,6 +84,32 @@ def ingest_fines(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return store.read(receipt_table(PENALTY_FEED))
 
 
+def load_then_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the five feeds with the events first, then release the orphans that have parents now.
+
+    Fines and theft reports take effect at once, without waiting for new people and vehicles. The
+    result has a row for each insert that was an orphan; see `roadledger.registry.quarantine`.
+    """
+    tables = (table.name for table in TABLES)
+    root = working_copy(DataFolder(spark, data_dir), output_dir, *tables).root
+    for load in (ingest_fines, load_thefts, load_registrations, load_vehicles, load_people):
+        load(spark, data_dir, root)
+    store = Store(spark, root)
+    quarantine.release_orphans(store)
+    return quarantine.retried_inserts(store)
+
+
+def replace_thefts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the theft table from the feed's sound rows alone, taken as a full extract."""
+    source, store = DataFolder(spark, data_dir), output_store(spark, output_dir)
+    extract = source.read("theft_feed")
+    with scratch_scope():
+        store.commit(loaders.replace_events(extract, THEFT, Overlay(store, source)))
+    return store.read(THEFT.name)
+
+
 def replace_vehicles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

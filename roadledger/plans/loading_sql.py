@@ -2,6 +2,7 @@
 
 from roadledger.registry.ledger_sql import APPLIED_PENALTY
 from roadledger.registry.validation_sql import (
+    CHECKED_PENALTY,
     CHECKED_PERSON,
     CHECKED_REGISTRATION,
     CHECKED_THEFT,
@@ -90,6 +91,61 @@ FROM applied_penalty
 UNION ALL
 SELECT seq, outcome, NULL, NULL, NULL FROM checked_penalty WHERE outcome <> 'sound'"""
 
+LOAD_THEN_RELEASE = f"""
+WITH {CHECKED_REGISTRATION}, {CHECKED_THEFT}, {CHECKED_PENALTY},
+people AS MATERIALIZED (
+    SELECT person_id, score FROM person
+    UNION ALL SELECT person_id, score FROM ({LOAD_PEOPLE}) WHERE outcome = 'accepted'),
+loaded_vehicle AS MATERIALIZED (
+    SELECT *, owner_id IN (SELECT person_id FROM people) AS owned FROM ({LOAD_VEHICLES})),
+retried_vehicle AS (
+    SELECT seq, vin, CASE WHEN NOT owned THEN 'orphan'
+        WHEN vin IN (SELECT vin FROM vehicle) OR seq > min(seq) OVER (PARTITION BY vin, owned)
+            OR vin IN (SELECT vin FROM loaded_vehicle WHERE outcome = 'accepted') THEN 'duplicate'
+        ELSE 'accepted' END AS outcome
+    FROM loaded_vehicle l WHERE l.outcome = 'orphan'),
+vins AS MATERIALIZED (
+    SELECT vin FROM vehicle
+    UNION SELECT vin FROM loaded_vehicle WHERE outcome = 'accepted'
+    UNION SELECT vin FROM retried_vehicle WHERE outcome = 'accepted'),
+valid_event AS (
+    SELECT 'registration_feed' AS feed, seq, officer_id, outcome = 'orphan' AS late,
+        (SELECT max(registration_id) FROM registration) AS last_id,
+        vin IN (FROM vins) AND owner_id IN (SELECT person_id FROM people) AS known
+    FROM checked_registration WHERE outcome <> 'invalid'
+    UNION ALL
+    SELECT 'theft_feed', seq, officer_id, outcome = 'orphan', (SELECT max(theft_id) FROM theft),
+        vin IN (FROM vins)
+    FROM checked_theft WHERE outcome <> 'invalid'),
+inserted_penalty AS (
+    SELECT seq, kind, outcome = 'orphan' AS late, CASE WHEN kind = 'fine' THEN score
+        + (SELECT coalesce(sum(points), 0) FROM fine WHERE driver_id = person_id)
+        + sum(points_value) FILTER (kind = 'fine') OVER (PARTITION BY person_id ORDER BY late, seq)
+        END::BIGINT AS score_after
+    FROM checked_penalty JOIN people ON person_id = driver_id
+    WHERE outcome <> 'invalid' AND officer_id IN (SELECT person_id FROM people)),
+released_penalty AS (
+    SELECT *, CASE WHEN kind = 'fine' THEN (SELECT coalesce(max(fine_id), 0) FROM fine)
+            + row_number() OVER (PARTITION BY kind ORDER BY late, seq) END AS fine_id,
+        CASE WHEN bans THEN (SELECT coalesce(max(ban_id), 0) FROM ban)
+            + row_number() OVER (PARTITION BY bans ORDER BY late, seq) END AS ban_id
+    FROM (SELECT *, kind = 'ban' OR score_after > 10 AS bans FROM inserted_penalty))
+SELECT 'penalty_feed' AS feed, seq, if(r.kind IS NULL, 'orphan', 'accepted') AS outcome,
+    coalesce(fine_id, ban_id) AS new_id, score_after,
+    CASE WHEN r.kind = 'fine' THEN ban_id END AS automatic_ban_id
+FROM checked_penalty c LEFT JOIN released_penalty r USING (seq) WHERE c.outcome = 'orphan'
+UNION ALL
+SELECT 'vehicle_feed', seq, outcome, NULL, NULL, NULL FROM retried_vehicle
+UNION ALL
+SELECT feed, seq, if(sound, 'accepted', 'orphan'), CASE WHEN sound THEN coalesce(last_id, 0)
+    + row_number() OVER (PARTITION BY feed, sound ORDER BY late, seq) END, NULL, NULL
+FROM (SELECT *, known AND officer_id IN (SELECT person_id FROM people) AS sound FROM valid_event)
+QUALIFY late"""
+
+REPLACE_THEFTS = f"""
+WITH {NEW_THEFT}
+SELECT row_number() OVER (ORDER BY seq) AS theft_id, * EXCLUDE (theft_id, seq) FROM new_theft"""
+
 REPLACE_VEHICLES = f"""
 WITH {CHECKED_VEHICLE}
 SELECT vin, owner_id, model, vehicle_type, colour, year_value::INT AS production_year,

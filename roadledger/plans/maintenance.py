@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators.frames import union_all
-from roadledger.registry import imports, layout, migration
+from roadledger.registry import imports, layout, migration, quarantine
 from roadledger.schema import FEEDS, TABLES, Relation
 from roadledger.sources.store import Store
 
@@ -40,6 +40,13 @@ def migrate_registry(spark: SparkSession, data_dir: str, path: str) -> DataFrame
     return migration.outcomes(store)
 
 
+def release_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the quarantined rows whose person or vehicle has arrived, without reading a feed."""
+    store = Store(spark, data_dir)
+    quarantine.release_orphans(store)
+    return quarantine.retried_inserts(store)
+
+
 def officer_thefts(spark: SparkSession, data_dir: str, officer_id: str) -> DataFrame:
     """Fetch one officer's theft reports from the stored layout, reading one bucket of it."""
     return layout.open_layout(Store(spark, data_dir)).rows_of(officer_id)

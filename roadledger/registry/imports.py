@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from roadledger.operators.frames import names_where, no_rows
 from roadledger.registry.intake import quarantine_table, receipt_table
 from roadledger.registry.loaders import VEHICLE_ORIGIN_TABLE
-from roadledger.registry.penalties import SCORE_TABLE
+from roadledger.registry.penalties import SCORE_TABLE, UNCLAIMED_TABLE
+from roadledger.registry.quarantine import released_table
 from roadledger.registry.validation import conform, conversion_failed, convert
-from roadledger.schema import BAN, BAN_CAUSE, FEEDS, TABLES, TEXT, Feed, Table
+from roadledger.schema import BAN, BAN_CAUSE, FEEDS, FINE, TABLES, TEXT, Feed, Table
 from roadledger.sources.delimited import read_delimited
 from roadledger.sources.store import Append, Changes, Drop, Replace, Store
 
 
 def forget_loads() -> Changes:
     """Drop all that the loaders keep beside the six tables, as is due when those are reset."""
-    feeds = (*FEEDS, BAN.feed())
-    journals = [name(feed) for feed in feeds for name in (receipt_table, quarantine_table)]
-    return dict.fromkeys((*journals, SCORE_TABLE, BAN_CAUSE.name, VEHICLE_ORIGIN_TABLE), Drop())
+    feeds, names = (*FEEDS, BAN.feed()), (receipt_table, quarantine_table, released_table)
+    derived = (SCORE_TABLE, UNCLAIMED_TABLE, BAN_CAUSE.name, VEHICLE_ORIGIN_TABLE)
+    return dict.fromkeys((*(name(feed) for feed in feeds for name in names), *derived), Drop())
 
 
 def create_tables(store: Store) -> None:
@@ -32,13 +33,13 @@ def create_tables(store: Store) -> None:
 
 def reset_table(store: Store, table: Table) -> None:
     """Create the table, or empty it, with its declared schema."""
-    store.commit({table.name: Replace(no_rows(store.spark, table.schema))})
+    store.commit({table.name: Replace(no_rows(store.spark, table.schema))} | _outdated_by(table))
 
 
 def append_batches(store: Store, table: Table, batches: Iterable[DataFrame]) -> None:
     """Append batches in turn, by column name. An omitted column takes its default, or null."""
     for batch in batches:
-        store.commit({table.name: Append(conform(batch, table))})
+        store.commit({table.name: Append(conform(batch, table))} | _outdated_by(table))
 
 
 def import_delimited(store: Store, feed: Feed, path: str, line_end: str = "\n") -> DataFrame:
@@ -55,3 +56,7 @@ def import_delimited(store: Store, feed: Feed, path: str, line_end: str = "\n")
     name = f"{feed.name}_import"
     store.commit({name: Replace(typed), f"{name}_quarantine": Replace(rows.where(malformed))})
     return store.read(name)
+
+
+def _outdated_by(table: Table) -> Changes:
+    return {UNCLAIMED_TABLE: Drop()} if table is FINE else {}

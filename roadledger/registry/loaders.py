@@ -21,15 +21,16 @@ from roadledger.registry.intake import (
     account_for,
     decide,
     numbered_receipts,
+    receipt_table,
     receipts,
     take_in,
+    without_receipt,
 )
-from roadledger.registry.penalties import SCORE_TABLE, open_scores
-from roadledger.registry.validation import convert, sound_rows
+from roadledger.registry.penalties import SCORE_TABLE, enter_people
+from roadledger.registry.validation import convert, screen, sound_rows
 from roadledger.runtime.scratch import materialize, scratch_scope
 from roadledger.schema import (
     BAN,
-    FINE,
     PERSON,
     PERSON_FEED,
     REGISTRATION,
@@ -38,7 +39,7 @@ from roadledger.schema import (
     VEHICLE_FEED,
     Table,
 )
-from roadledger.sources.store import Append, Changes, Store
+from roadledger.sources.store import Append, Changes, Replace, Store
 from roadledger.sources.tables import Overlay, TableSource
 
 DUPLICATE = "duplicate"
@@ -63,8 +64,14 @@ def plain_outcome() -> Column:
 
 
 def load_feed(store: Store, source: TableSource, table: Table) -> None:
-    """Admit and commit the table's feed. Parents that the store lacks are read from `source`."""
-    parents = Overlay(store, source)
+    """Admit and commit the table's feed. Parents that the store lacks are read from `source`.
+
+    If every row has been taken before, nothing is written.
+    """
+    feed, parents = table.feed(), Overlay(store, source)
+    rows = source.read(feed.name)
+    if receipt_table(feed) in store and without_receipt(store, rows.select("seq"), feed).isEmpty():
+        return
     admit = {
         PERSON: admit_people,
         VEHICLE: partial(admit_vehicles, parents=parents),
@@ -72,7 +79,7 @@ def load_feed(store: Store, source: TableSource, table: Table) -> None:
         THEFT: partial(admit_thefts, parents=parents),
     }[table]
     with scratch_scope():
-        store.commit(admit(store, source.read(table.feed().name)))
+        store.commit(admit(store, rows))
 
 
 def admit_people(store: Store, rows: DataFrame) -> Changes:
@@ -108,7 +115,7 @@ def accept_people(store: Store, screened: DataFrame) -> Changes:
     issued = receipts(decided, PERSON_FEED, ["person_id"], ["birth_date", "score", "badge_number"])
     changes = account_for(PERSON_FEED, decided, issued)
     if SCORE_TABLE in store:
-        changes |= open_scores(accepted, store.read(FINE.name))
+        changes |= enter_people(store, accepted)
     return changes | {PERSON.name: Append(accepted.select(PERSON.columns))}
 
 
@@ -154,6 +161,12 @@ def admit_thefts(store: Store, rows: DataFrame, parents: TableSource | None = No
     return accept_events(screened, THEFT, store.last_id(THEFT.name))
 
 
+def replace_events(rows: DataFrame, table: Table, parents: TableSource) -> Changes:
+    """Make the sound rows the whole table, numbered from 1. The feed's accounts start over too."""
+    loaded = accept_events(materialize(screen(rows, table.feed(), parents)), table, last_id=0)
+    return {name: Replace(change.rows) for name, change in loaded.items()}
+
+
 def accept_events(screened: DataFrame, table: Table, last_id: int) -> Changes:
     """Number and add the sound rows among screened registrations, thefts or manual bans."""
     feed, (echo, typed) = table.feed(), _ON_RECEIPT[table]

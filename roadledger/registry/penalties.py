@@ -20,17 +20,30 @@ from roadledger.schema import (
     PENALTY_FEED,
     PERSON,
 )
-from roadledger.sources.store import Append, Changes, Store, Upsert
+from roadledger.sources.store import Append, Changes, Replace, Store, Upsert
 from roadledger.sources.tables import TableSource
 
 # One row per person: their current `score`, and what the feed has brought them so far, as
 # `new_fines`, `new_bans` and `last_seq`. With it, a batch never rereads the points of old fines.
 SCORE_TABLE = "score"
 
+# The points of the stored fines whose driver wasn't in `person` when the scores were opened, which
+# are that person's once they arrive. A new fine needs a known driver, so these never change.
+UNCLAIMED_TABLE = "unclaimed_points"
+
 
 def open_scores(person: DataFrame, fine: DataFrame) -> Changes:
-    """Enter people in the score table, starting from the fines that are already stored."""
-    return {SCORE_TABLE: Upsert(opening_standing(person, fine), ["person_id"])}
+    """Start the score table from the stored people and fines. No later load reads those fines."""
+    points = materialize(fine.groupBy("driver_id").agg(F.sum("points").alias("points")))
+    unclaimed = points.join(person, F.col("driver_id") == F.col("person_id"), "left_anti")
+    standing = opening_standing(person, points)
+    return {SCORE_TABLE: Replace(standing), UNCLAIMED_TABLE: Replace(unclaimed)}
+
+
+def enter_people(store: Store, person: DataFrame) -> Changes:
+    """Add new people to the score table, with the points of any fines that came before them."""
+    standing = opening_standing(person, _unclaimed_points(store, store))
+    return {SCORE_TABLE: Upsert(standing, ["person_id"])}
 
 
 def ban_for_stored_fines(store: Store, threshold: int = BAN_THRESHOLD) -> Changes:
@@ -127,7 +140,13 @@ def _standing(store: Store, tables: TableSource, sound: DataFrame) -> DataFrame:
     if found.where(unlisted).isEmpty():
         return found
     person = tables.read(PERSON.name).join(found.where(unlisted), "person_id", "left_semi")
-    return found.where(~unlisted).unionByName(opening_standing(person, tables.read(FINE.name)))
+    opened = opening_standing(person, _unclaimed_points(store, tables))
+    return found.where(~unlisted).unionByName(opened)
+
+
+def _unclaimed_points(store: Store, tables: TableSource) -> DataFrame:
+    """The stored sums, or the fines themselves if they were changed without a loader."""
+    return store.read(UNCLAIMED_TABLE) if UNCLAIMED_TABLE in store else tables.read(FINE.name)
 
 
 def _applied(standing: DataFrame, sound: DataFrame, threshold: int) -> DataFrame:

@@ -53,6 +53,7 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
         "import_files",
         "migrate_registry",
         "officer_thefts",
+        "release_quarantine",
         "screen_feeds",
         "integrity_audit",
         "fine_audit_sample",
