@@ -1,42 +1,65 @@
 """Laying rows out so that a small batch finds its keys without reading a whole table.
 
-The rows carry a hash of their key, the bucket, and are written in its order in small Parquet pages.
-A filter on a batch's buckets then skips all other pages.
+The rows carry a 64-bit hash of their key, and are written in its order in small Parquet pages. The
+longer the table, the narrower each page's range of hashes, so a key costs about one page in each of
+the table's folders however many rows they hold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.runtime.filesystem import Folder
 from roadledger.runtime.scratch import scratch_folder
 
-BUCKET = "key_bucket"
-BUCKETS = 4096
+KEY_HASH = "key_hash"
+
+# The most values that the driver gathers into a filter. A larger batch is joined with a full scan.
+MAX_FILTER_VALUES = 32_768
 
-# Reading one page also means reading the file's footer, and the dictionary and page index of its
-# row group. Still smaller units would make those, which grow with the table, the larger cost.
+# Reading one page also means reading the file's footer and the page index of its row group. Still
+# smaller units would make those, which grow with the table, the larger cost.
 _SMALL_PAGES = {
-    "parquet.page.row.count.limit": 4096,
+    "parquet.page.row.count.limit": 256,
     "parquet.block.row.count.limit": 32_768,
     "parquet.enable.dictionary": False,
 }
+_PAGE_BYTES = 4096
+
+# Of a longer list of values than this, Parquet checks only the least and the greatest.
+_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_LIST_VALUES = 128
+
+
+def with_key_hash(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn(KEY_HASH, F.xxhash64(key))
+
 
+def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least those of the stored rows whose `KEY_HASH` is that of one of the batch's keys."""
+    return near_values(stored, with_key_hash(batch, key), KEY_HASH)
 
-def with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add the `BUCKET` of each row's key."""
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
 
+def near_values(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """At least the stored rows that share a value of their whole-number sort column with the batch.
 
-def in_buckets_of(batch: DataFrame, key: str) -> Column:
-    """A filter that Parquet can apply, true for at least the rows of the batch's keys."""
-    buckets = with_bucket(batch, key).agg(F.collect_set(BUCKET)).first()[0]
-    return F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+    All rows are returned if the batch has so many values that hardly a page could be skipped.
+    """
+    most = min(MAX_FILTER_VALUES, _stored_bytes(stored) // _PAGE_BYTES)
+    if not most:
+        return stored
+    values = batch.select(column).dropna().distinct().limit(most + 1).toArrow()[0].to_pylist()
+    if len(values) > most:
+        return stored
+    return stored.where(_among(stored.sparkSession, column, values))
 
 
 def sorted_writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer whose files are each sorted by the column. Spark divides a hot value among files."""
-    placed = rows.hint("rebalance", column).sortWithinPartitions(column)
+    """A writer whose files each hold a sorted range of the column. A hot value spans several."""
+    placed = rows.repartitionByRange(column, F.xxhash64(*rows.columns)).sortWithinPartitions(column)
     return placed.write.options(**_SMALL_PAGES)
 
 
@@ -44,16 +67,34 @@ class KeyedCopy:
     """Static rows, laid out once in scratch space for the many batches that will look them up."""
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        spark, bucketed = rows.sparkSession, with_bucket(rows, key)
+        spark, hashed = rows.sparkSession, with_key_hash(rows, key)
         folder = f"{scratch_folder(spark, 'keyed')}/data"
-        sorted_writer(bucketed, BUCKET).parquet(folder)
-        self._key, self._rows = key, spark.read.schema(bucketed.schema).parquet(folder)
+        sorted_writer(hashed, KEY_HASH).parquet(folder)
+        self._key, self._rows = key, spark.read.schema(hashed.schema).parquet(folder)
 
-    def where(self, buckets: Column) -> DataFrame:
-        """The rows that a filter from `in_buckets_of` lets through."""
-        return self._rows.where(buckets).drop(BUCKET)
+    def near(self, batch: DataFrame) -> DataFrame:
+        """At least the rows that have one of the batch's keys."""
+        return near_keys(self._rows, batch, self._key).drop(KEY_HASH)
 
     def matching(self, batch: DataFrame) -> DataFrame:
-        """The rows that have one of the batch's keys."""
-        keys = batch.select(self._key).distinct()
-        return self.where(in_buckets_of(batch, self._key)).join(keys, self._key, "left_semi")
+        """Just the rows that have one of the batch's keys."""
+        return self.near(batch).join(batch.select(self._key).distinct(), self._key, "left_semi")
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    folders = {unquote(file).rpartition("/")[0] for file in rows.inputFiles()}
+    return sum(Folder(rows.sparkSession, folder).size() for folder in folders)
+
+
+def _among(spark: SparkSession, column: str, values: list[int]) -> Column:
+    """Lists that are short enough for Parquet, each behind its range so that a row tries one."""
+    if spark.conf.get(_LIST_SETTING, None) is None:
+        spark.conf.set(_LIST_SETTING, _LIST_VALUES)
+    values = sorted(values)
+    lists = (values[start : start + _LIST_VALUES] for start in range(0, len(values), _LIST_VALUES))
+    terms = (
+        f"{column} >= {some[0]} AND {column} <= {some[-1]} "
+        f"AND {column} IN ({', '.join(map(str, some))})"
+        for some in lists
+    )
+    return F.expr(" OR ".join(terms) or "false")

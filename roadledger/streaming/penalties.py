@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadledger.registry import ledger
 from roadledger.runtime.scratch import materialize_measured
 from roadledger.schema import BAN_THRESHOLD
-from roadledger.sources.keyed import BUCKET, KeyedCopy, in_buckets_of, with_bucket
+from roadledger.sources.keyed import KEY_HASH, KeyedCopy, near_keys, with_key_hash
 from roadledger.sources.store import Append, Changes, Store, Upsert
 from roadledger.streaming.sink import run_into_store
 
@@ -19,7 +19,7 @@ FINED_DRIVERS_TABLE = "fined_driver_score"
 ISSUED_BANS_TABLE = "issued_ban"
 
 _APPLIED_TABLE = "issued_ban_state"
-_APPLIED_SCHEMA = f"person_id string, points long, last_fine_id long, {BUCKET} int"
+_APPLIED_SCHEMA = f"person_id string, points long, last_fine_id long, {KEY_HASH} long"
 
 
 class OutOfOrderFineError(ValueError):
@@ -58,18 +58,16 @@ def issue_bans(
     opening = KeyedCopy(person.select("person_id", "score"), "person_id")
 
     def changes_of(batch: DataFrame) -> Changes:
-        nearby = in_buckets_of(batch, "driver_id")
         arrived = batch.groupBy(F.col("driver_id").alias("person_id")).agg(
             F.sum("points").alias("new_points"),
             F.min("fine_id").alias("first_id"),
             F.max("fine_id").alias("last_id"),
         )
         so_far = store.read_or_empty(_APPLIED_TABLE, _APPLIED_SCHEMA, arrived.select("person_id"))
-        known = arrived.join(opening.where(nearby), "person_id")
+        nearby = near_keys(so_far, batch, "driver_id").drop(KEY_HASH)
+        known = arrived.join(opening.near(arrived), "person_id")
         drivers, late = materialize_measured(
-            known.join(
-                so_far.where(nearby).drop(BUCKET), "person_id", "left"
-            ).fillna({"points": 0}),
+            known.join(nearby, "person_id", "left").fillna({"points": 0}),
             F.min(F.when(F.col("first_id") <= F.col("last_fine_id"), F.col("first_id"))),
         )
         if late is not None:
@@ -83,7 +81,8 @@ def issue_bans(
             F.col("last_id").alias("last_fine_id"),
         )
         bans = banning.select("fine_id", *ledger.ban_of_fine(), "score_after")
-        state = Upsert(with_bucket(applied, "person_id"), [BUCKET, "person_id"], sorted_by=BUCKET)
+        hashed = with_key_hash(applied, "person_id")
+        state = Upsert(hashed, [KEY_HASH, "person_id"], sorted_by=KEY_HASH)
         return {ISSUED_BANS_TABLE: Append(bans), _APPLIED_TABLE: state}
 
     return run_into_store(fines, store, ISSUED_BANS_TABLE, changes_of, trigger)

@@ -14,7 +14,7 @@ from roadledger.operators.skew import fan_out_join
 from roadledger.registry.plates import REGISTRATION_ORDER, registration_at_theft
 from roadledger.registry.reports import recovery_counts, still_missing
 from roadledger.runtime.scratch import materialize
-from roadledger.sources.keyed import BUCKET, KeyedCopy, in_buckets_of, with_bucket
+from roadledger.sources.keyed import KEY_HASH, KeyedCopy, near_keys, near_values, with_key_hash
 from roadledger.sources.store import Append, Changes, Store, Upsert
 from roadledger.streaming.sink import run_into_store
 
@@ -56,7 +56,8 @@ def alert_stolen_plates(
     that was ever on two vehicles raises no alert. Either row may arrive first, however long before
     the other, so both sides are remembered. They are kept in tables, where Spark can divide a
     much-seen plate among tasks, as it can't in the state of a stream-stream join. Those tables and
-    the plate history are laid out by key, so a batch reads only what lies near its own keys.
+    the plate history are laid out by key, so a batch reads about a page for each of its own keys:
+    the old thefts of the plates that it sees, and the old sightings of the plates that it reports.
     """
     vehicles = registration.where(F.col("plate") != "").groupBy("plate")
     one_vehicle = vehicles.agg((F.min("vin") == F.max("vin")).alias("sure"))
@@ -65,37 +66,42 @@ def alert_stolen_plates(
 
     day = F.col("requested_at").cast("date").alias("seen_on")
     seen = requests.select("request_id", "officer_id", "plate", day).dropna(subset="seen_on")
+    seen = seen.where(F.col("plate") != "")
     stolen = still_missing(thefts).select("theft_id", "vin", "theft_date")
 
     def changes_of(batch: DataFrame) -> Changes:
         reported = batch.where(F.isnotnull("theft_id")).select(stolen.columns)
         plated = registration_at_theft(reported, materialize(history.matching(reported)), "plate")
-        asked = batch.where(F.isnull("theft_id")).select(seen.columns).distinct()
-        arrived = materialize(
-            with_bucket(union_all([asked, plated]).dropna(subset="plate"), "plate")
-        )
-        nearby = in_buckets_of(arrived, "plate")
-        sure = arrived.join(sure_plates.where(nearby), "plate", "left_semi")
-
-        wanted = materialize(sure.where(F.isnotnull("theft_id")).select(*plated.columns, BUCKET))
-        old_wanted = store.read_or_empty(_WANTED_TABLE, wanted.schema).where(nearby)
-        delivered = sure.where(F.isnull("theft_id")).select(*seen.columns, BUCKET)
-        old_sightings = store.read_or_empty(_SIGHTINGS_TABLE, delivered.schema).where(nearby)
-        sightings = materialize(delivered.join(old_sightings, "request_id", "left_anti"))
-
-        alerts = union_all(
-            [_alerts(sightings, union_all([old_wanted, wanted])), _alerts(old_sightings, wanted)]
-        )
+        plated = materialize(plated.dropna(subset="plate"))
+        sure = plated.join(sure_plates.near(plated), "plate", "left_semi")
+        asked = batch.where(F.isnull("theft_id")).select(seen.columns)
+        arrived = materialize(with_key_hash(union_all([asked, sure]).distinct(), "plate"))
+
+        def sides(rows: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
+            sightings = rows.where(F.isnull("theft_id")).select(*seen.columns, *more)
+            return sightings, rows.where(F.isnotnull("theft_id")).select(*plated.columns, *more)
+
+        def remembered(table: str, like: DataFrame, partners: DataFrame) -> DataFrame:
+            nearby = near_keys(store.read_or_empty(table, like.schema), partners, "plate")
+            return nearby.join(partners.select("plate").distinct(), "plate", "left_semi")
+
+        sightings, wanted = sides(arrived, KEY_HASH)
+        old_sightings = remembered(_SIGHTINGS_TABLE, sightings, wanted)
+        old_wanted = remembered(_WANTED_TABLE, wanted, sightings)
+        involved = materialize(union_all([arrived, old_sightings, old_wanted]).distinct())
+        # Upserts keep a repeated delivery once, and a table in a few folders of rising size.
         return {
-            ALERTS_TABLE: Append(alerts),
-            _SIGHTINGS_TABLE: Append(sightings, sorted_by=BUCKET),
-            _WANTED_TABLE: Append(wanted, sorted_by=BUCKET),
+            ALERTS_TABLE: Append(_new_alerts(store, *sides(involved)), sorted_by="request_id"),
+            _SIGHTINGS_TABLE: Upsert(sightings, [KEY_HASH, "request_id"], sorted_by=KEY_HASH),
+            _WANTED_TABLE: Upsert(wanted, [KEY_HASH, "theft_id"], sorted_by=KEY_HASH),
         }
 
     return run_into_store(union_all([seen, stolen]), store, ALERTS_TABLE, changes_of, trigger)
 
 
-def _alerts(sightings: DataFrame, wanted: DataFrame) -> DataFrame:
+def _new_alerts(store: Store, sightings: DataFrame, wanted: DataFrame) -> DataFrame:
     days = F.datediff("seen_on", "theft_date").alias("days_since_theft")
     pairs = fan_out_join(sightings, wanted, "plate").where(F.col("seen_on") >= F.col("theft_date"))
-    return pairs.select("request_id", "theft_id", "plate", "vin", "officer_id", days)
+    alerts = materialize(pairs.select("request_id", "theft_id", "plate", "vin", "officer_id", days))
+    raised = near_values(store.read_or_empty(ALERTS_TABLE, alerts.schema), alerts, "request_id")
+    return alerts.join(raised, ["request_id", "theft_id"], "left_anti")

@@ -1,15 +1,19 @@
 """A small micro-batch reads about as much after a long history as after a short one."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadledger.runtime.session import temporary_settings
+from roadledger.schema import FEEDS, PLATE_REQUEST, TABLES
 from roadledger.sources.store import Store
-from roadledger.streaming import lookups, thefts
-from tests.datasets import theft
-from tests.test_streaming import Inbox, request
+from roadledger.sources.tables import DataFolder, read_stream, working_copy
+from roadledger.streaming import live, lookups, thefts
+from tests.compare import assert_rows
+from tests.datasets import as_feed, fine, penalty, person, theft, write_tables
+from tests.test_streaming import Inbox, catch_up, request
 
 
 @pytest.fixture(autouse=True)
@@ -70,3 +74,60 @@ def test_ten_times_the_history_costs_less_than_twice_as_much(spark, tmp_path, st
             cost_of_a_small_batch(spark, tmp_path / str(n), n, start) for n in (8000, 80_000)
         )
     assert long < 2 * short
+
+
+def cost_of_a_thousand_plates(spark, folder, history):
+    """The bytes read and stored. The batch reports a thousand known plates and sees as many."""
+    store = Store(spark, str(folder / "store"))
+
+    def deliver_requests(first, end):
+        spark.range(first, end).selectExpr(
+            "id AS request_id",
+            "concat('officer ', id % 7) AS officer_id",
+            "TIMESTAMP_NTZ '2024-06-01 12:00:00' AS requested_at",
+            f"concat('P', id % {history // 2}) AS plate",
+        ).write.parquet(str(folder / "requests" / str(first)))
+
+    def run():
+        stream = read_stream(spark, PLATE_REQUEST, str(folder / "requests"))
+        query = alerts(stream, reports.stream, store, 2000)
+        query.processAllAvailable()
+        query.stop()
+        return bytes_read(spark)
+
+    deliver_requests(0, history)
+    reports = Inbox(store, "theft")
+    before = run()
+    deliver_requests(history + 500, history + 1500)
+    reports.deliver([theft(n, vin=f"V{n}") for n in range(1000)])
+    cost = run() - before
+    assert store.read(thefts.ALERTS_TABLE).count() == 2 * 1000 + 500
+    return cost, sum(file.stat().st_size for file in folder.glob("store/*/*/*.parquet"))
+
+
+def test_a_thousand_plates_read_a_shrinking_share_of_the_sightings(spark, tmp_path):
+    with temporary_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        (short, _), (long, stored) = (
+            cost_of_a_thousand_plates(spark, tmp_path / str(n), n) for n in (400_000, 4_000_000)
+        )
+    # The pages stay about as many. What grows is the page index, until row groups outnumber keys.
+    assert long < 2.2 * short and long < stored / 8
+
+
+def test_the_live_registry_reads_no_old_fine(spark, tmp_path):
+    stored = {"person": [person(0)], "fine": [fine(1, 0, 3), fine(2, 7, 4), fine(9, 7, 5)]}
+    source = DataFolder(spark, write_tables(tmp_path / "data", **stored))
+    store = working_copy(source, str(tmp_path / "store"), *(table.name for table in TABLES))
+    (old_fines,) = store.folders("fine")
+    inboxes = {feed.name: Inbox(store, feed.name) for feed in FEEDS}
+    streams = [inbox.stream for inbox in inboxes.values()]
+    inboxes["penalty_feed"].deliver(as_feed([penalty(0, 1)]))
+    store = catch_up(live.keep_registry_current, *streams, store=store)
+
+    for file in Path(old_fines).glob("*.parquet"):
+        file.write_bytes(b"not parquet")
+    inboxes["person_feed"].deliver(as_feed([person(7, score=1)], first_seq=2))
+    inboxes["penalty_feed"].deliver(as_feed([penalty(7, 2), penalty(0, 1)], first_seq=3))
+    store = catch_up(live.keep_registry_current, *streams, store=store)
+    fines = live.outcomes(store).where("feed = 'penalty_feed'")
+    assert_rows(fines.select("seq", "new_id", "score_after"), [(1, 10, 4), (3, 11, 12), (4, 12, 5)])
