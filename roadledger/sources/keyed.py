@@ -48,13 +48,8 @@ def near_values(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
     All rows are returned if the batch has so many values that hardly a page could be skipped.
     """
-    most = min(MAX_FILTER_VALUES, _stored_bytes(stored) // _PAGE_BYTES)
-    if not most:
-        return stored
-    values = batch.select(column).dropna().distinct().limit(most + 1).toArrow()[0].to_pylist()
-    if len(values) > most:
-        return stored
-    return stored.where(_among(stored.sparkSession, column, values))
+    values = _few_values(batch, column, _stored_bytes(stored))
+    return stored if values is None else stored.where(_among(stored.sparkSession, column, values))
 
 
 def sorted_writer(rows: DataFrame, column: str) -> DataFrameWriter:
@@ -64,22 +59,46 @@ def sorted_writer(rows: DataFrame, column: str) -> DataFrameWriter:
 
 
 class KeyedCopy:
-    """Static rows, laid out once in scratch space for the many batches that will look them up."""
+    """Static rows, laid out once in scratch space for the many batches that will look them up.
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
-        spark, hashed = rows.sparkSession, with_key_hash(rows, key)
-        folder = f"{scratch_folder(spark, 'keyed')}/data"
-        sorted_writer(hashed, KEY_HASH).parquet(folder)
-        self._key, self._rows = key, spark.read.schema(hashed.schema).parquet(folder)
+    Args:
+        lazy: Make the copy only when a batch is small enough to gain by it, and until then read
+            the rows themselves. This suits a plain scan, which is as cheap to repeat as the copy.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, lazy: bool = False) -> None:
+        self._rows, self._key = rows, key
+        self._folder = f"{scratch_folder(rows.sparkSession, 'keyed')}/data"
+        self._copy = None if lazy else self._write()
+        self._bytes = _stored_bytes(rows if lazy else self._copy)
 
     def near(self, batch: DataFrame) -> DataFrame:
         """At least the rows that have one of the batch's keys."""
-        return near_keys(self._rows, batch, self._key).drop(KEY_HASH)
+        hashes = _few_values(with_key_hash(batch, self._key), KEY_HASH, self._bytes)
+        if hashes is None:
+            return self._rows if self._copy is None else self._copy.drop(KEY_HASH)
+        if self._copy is None:
+            self._copy = self._write()
+        return self._copy.where(_among(batch.sparkSession, KEY_HASH, hashes)).drop(KEY_HASH)
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """Just the rows that have one of the batch's keys."""
         return self.near(batch).join(batch.select(self._key).distinct(), self._key, "left_semi")
 
+    def _write(self) -> DataFrame:
+        hashed = with_key_hash(self._rows, self._key)
+        sorted_writer(hashed, KEY_HASH).parquet(self._folder)
+        return hashed.sparkSession.read.schema(hashed.schema).parquet(self._folder)
+
+
+def _few_values(batch: DataFrame, column: str, table_bytes: int) -> list[int] | None:
+    """The batch's distinct values, unless they outnumber the pages of a table of this size."""
+    most = min(MAX_FILTER_VALUES, table_bytes // _PAGE_BYTES)
+    if not most:
+        return None
+    values = batch.select(column).dropna().distinct().limit(most + 1).toArrow()[0].to_pylist()
+    return values if len(values) <= most else None
+
 
 def _stored_bytes(rows: DataFrame) -> int:
     folders = {unquote(file).rpartition("/")[0] for file in rows.inputFiles()}

@@ -55,7 +55,7 @@ def issue_bans(
     `OutOfOrderFineError` rather than issue a wrong ban. The points applied so far are kept in a
     table and not in keyed state, which would pass all of a fleet keeper's fines through one task.
     """
-    opening = KeyedCopy(person.select("person_id", "score"), "person_id")
+    opening = KeyedCopy(person.select("person_id", "score"), "person_id", lazy=True)
 
     def changes_of(batch: DataFrame) -> Changes:
         arrived = batch.groupBy(F.col("driver_id").alias("person_id")).agg(

@@ -62,7 +62,7 @@ def alert_stolen_plates(
     vehicles = registration.where(F.col("plate") != "").groupBy("plate")
     one_vehicle = vehicles.agg((F.min("vin") == F.max("vin")).alias("sure"))
     sure_plates = KeyedCopy(one_vehicle.where("sure").select("plate"), "plate")
-    history = KeyedCopy(registration.select("vin", "plate", *REGISTRATION_ORDER), "vin")
+    history = KeyedCopy(registration.select("vin", "plate", *REGISTRATION_ORDER), "vin", lazy=True)
 
     day = F.col("requested_at").cast("date").alias("seen_on")
     seen = requests.select("request_id", "officer_id", "plate", day).dropna(subset="seen_on")

@@ -20,6 +20,7 @@ from roadledger.runtime.scratch import (
 from roadledger.schema import PERSON, PERSON_FEED, THEFT_FEED
 from roadledger.sources.bucketed import BucketedTable, Layout
 from roadledger.sources.delimited import read_by_name, read_delimited, write_delimited
+from roadledger.sources.keyed import KeyedCopy
 from roadledger.sources.store import Append, Store
 from tests.compare import assert_rows, plan_of, rows_of, sql_rows
 from tests.datasets import ODD_TEXTS, as_feed, frame, person, theft
@@ -159,6 +160,15 @@ def test_a_later_session_uses_the_layout_without_the_thefts_and_writes_nothing(
     assert sorted(kept.rglob("*")) == files
 
 
+def test_a_lazy_keyed_copy_is_made_for_the_first_small_batch(spark):
+    rows = materialize(spark.range(300_000).select("id", F.xxhash64("id", "id").alias("value")))
+    keyed = KeyedCopy(rows, "id", lazy=True)
+    assert sorted(keyed.near(rows).inputFiles()) == sorted(rows.inputFiles())
+    for size in (300, 1, 0):
+        with scratch_scope():
+            assert_rows(keyed.near(spark.range(size)), rows.where(F.col("id") < size))
+
+
 def test_files_are_matched_by_their_headers(spark, tmp_path):
     (tmp_path / "a b.csv").write_text('score,seq,email\n,1,"seq,\nemail"\n')
     (tmp_path / "b.csv").write_text("email,seq\nNULL,2\n")
