@@ -1,5 +1,7 @@
 """Preparing text for language-model training: extraction, filters, duplicates, mixing, packing.
 
+It also audits a corpus, with Merkle manifests, secret scans and collocations.
+
 Documents are DataFrames with a long `doc_id` and a string `text`. Pages have a `url` and an `html`.
 An operator that adds columns replaces any of the same name and leaves the others alone. Nothing
 else in the library depends on this package.
