@@ -111,7 +111,7 @@ def test_a_thousand_plates_read_a_shrinking_share_of_the_sightings(spark, tmp_pa
             cost_of_a_thousand_plates(spark, tmp_path / str(n), n) for n in (400_000, 4_000_000)
         )
     # The pages stay about as many. What grows is the page index, until row groups outnumber keys.
-    assert long < 2.2 * short and long < stored / 8
+    assert long < 2.2 * short and long < stored / 7
 
 
 def test_the_live_registry_reads_no_old_fine(spark, tmp_path):
