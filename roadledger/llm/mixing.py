@@ -16,7 +16,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.corpus import evaluated_once, unused_name, with_fields, words_of
+from roadledger.llm.corpus import WORD, evaluated_once, unused_name, with_fields, words_of
 from roadledger.llm.prefix_sums import with_sums_before
 from roadledger.operators.frames import union_all
 from roadledger.runtime.scratch import materialize
@@ -58,9 +58,51 @@ def plan_mix(
     empty text gets no copies. Rows that share source and id, even a null id, are decided together.
     Texts are counted whole, and no rows give no rows.
     """
-    size = F.size(words_of(F.col("text"))).cast("long")
-    sized = docs.select("source", "doc_id", size.alias("size"))
-    units = materialize(sized.groupBy("source", "doc_id").agg(F.sum("size").alias("size")))
+    return plan_sized(with_sizes(docs), weigh, share, max_repeats, seed)
+
+
+def with_sizes(docs: DataFrame) -> DataFrame:
+    """Add `size`, the number of words in the whole text. A null text has none."""
+    return docs.withColumn("size", F.size(words_of(F.col("text"))).cast("long"))
+
+
+def plan_sized(
+    sized: DataFrame, weigh: Weighing, share: float = 1, max_repeats: int = 3, seed: int = 0
+) -> DataFrame:
+    """As `plan_mix`, for rows that bring their `size`, in words, tokens or any other unit.
+
+    The rows are read twice and need no text, so stored sizes spare counting it again. A row of null
+    or zero size gets no copies.
+    """
+    name = unused_name(sized, "_plan")
+    plan = _plan(sized, weigh, share, max_repeats, seed).select(
+        "source", "doc_id", F.struct("source_size", "target", "copies").alias(name)
+    )
+    planned = _join_on(sized, plan, "source", "doc_id")
+    copies = F.when(F.col("size") > 0, F.col(name)["copies"]).otherwise(0)
+    return with_fields(planned, F.col(name).withField("copies", copies)).drop(name)
+
+
+def mix_sources(
+    docs: DataFrame, weigh: Weighing, share: float = 1, max_repeats: int = 3, seed: int = 0
+) -> DataFrame:
+    """The mixture itself: each row, unchanged, as many times as `plan_mix` takes it.
+
+    Words are counted once. The second pass only looks for a text's first word.
+    """
+    plan = _plan(with_sizes(docs), weigh, share, max_repeats, seed)
+    worded = docs.where(F.col("text").rlike(WORD))
+    wrapped = worded.select("source", "doc_id", F.struct("*").alias("row"))
+    planned = _join_on(wrapped, plan, "source", "doc_id")
+    return planned.select(F.inline(F.array_repeat("row", F.col("copies"))))
+
+
+def _plan(
+    sized: DataFrame, weigh: Weighing, share: float, max_repeats: int, seed: int
+) -> DataFrame:
+    """The `source_size`, `target` and `copies` of each distinct (`source`, `doc_id`)."""
+    size = F.zeroifnull(F.sum("size")).alias("size")
+    units = materialize(sized.groupBy("source", "doc_id").agg(size))
     sources = units.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("members")
     )
@@ -71,22 +113,8 @@ def plan_mix(
     most_members = targets.agg(F.max("members")).first()[0] or 1
     extra = _rounded_up(rated, most_members, seed).withColumn("extra", F.lit(1))
     copies = (F.floor("rate") + F.zeroifnull("extra")).cast("int").alias("copies")
-    name = unused_name(docs, "_plan")
-    plan = _join_on(rated, extra, "source", "doc_id").select(
-        "source", "doc_id", F.struct("source_size", "target", copies).alias(name)
-    )
-    planned = _join_on(docs.withColumn("size", size), plan, "source", "doc_id")
-    wordless = F.when(F.col("size") == 0, 0).otherwise(F.col(name)["copies"])
-    return with_fields(planned, F.col(name).withField("copies", wordless)).drop(name)
-
-
-def mix_sources(
-    docs: DataFrame, weigh: Weighing, share: float = 1, max_repeats: int = 3, seed: int = 0
-) -> DataFrame:
-    """The mixture itself: each row, unchanged, as many times as `plan_mix` takes it."""
-    wrapped = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
-    planned = plan_mix(wrapped, weigh, share, max_repeats, seed)
-    return planned.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    rounded = _join_on(rated, extra, "source", "doc_id")
+    return rounded.select("source", "doc_id", "source_size", "target", copies)
 
 
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:

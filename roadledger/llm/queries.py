@@ -26,7 +26,7 @@ from roadledger.llm.corpus import in_fold, read_documents, read_labels, read_pag
 from roadledger.llm.secret_rules import BASE_RULES
 from roadledger.llm.tokenizing import tokenizer_file
 from roadledger.llm.url_rules import ALLOW, BLOCK, ListedRule
-from roadledger.runtime.scratch import scratch_folder
+from roadledger.runtime.scratch import materialize, scratch_folder
 from roadledger.sources.tables import output_store
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -106,9 +106,8 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ftrl.SparseModel:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mixture of the corpus's own size takes from every document."""
-    planned = mixing.plan_mix(
-        read_documents(spark, data_dir), mixing.cyclic_weights(SOURCE_WEIGHTS)
-    )
+    sizes = mixing.with_sizes(read_documents(spark, data_dir)).select("doc_id", "source", "size")
+    planned = mixing.plan_sized(materialize(sizes), mixing.cyclic_weights(SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 

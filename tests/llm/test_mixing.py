@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from roadledger.llm import queries
-from roadledger.llm.mixing import cyclic_weights, mix_sources, named_weights, plan_mix
+from roadledger.llm.corpus import read_documents
+from roadledger.llm.mixing import cyclic_weights, mix_sources, named_weights, plan_mix, plan_sized
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.llm.samples import frame, words
 
@@ -71,3 +72,19 @@ def test_unruly_rows_of_one_source_are_taken_once_if_they_have_words(unruly):
     assert_rows(
         mix_sources(unruly, cyclic_weights([1])), [r for r in rows_of(unruly) if words(r[1])]
     )
+
+
+def test_stored_sizes_are_planned_without_texts(spark):
+    rows = [(1, "a", 10), (1, "a", None), (2, "a", 0), (3, "b", 30), (4, "c", None)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    planned = plan_sized(sized, named_weights({"a": 1, "b": 1}), share=1.5)
+    assert_rows(
+        planned.select("doc_id", "size", "source_size", "copies"),
+        [(1, 10, 10, 3), (1, None, 10, 0), (2, 0, 10, 0), (3, 30, 30, 1), (4, None, 0, 0)],
+    )
+
+
+def test_the_mixture_has_each_document_as_often_as_planned(spark, small_dir):
+    docs, weigh = read_documents(spark, small_dir), cyclic_weights([5, 2, 1])
+    planned = plan_mix(docs, weigh).where("copies > 0").select("doc_id", "copies")
+    assert_rows(mix_sources(docs, weigh).groupBy("doc_id").count(), planned)
