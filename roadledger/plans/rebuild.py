@@ -107,8 +107,7 @@ def _load_thefts(store: Store, source: DataFolder) -> Changes:
 
 
 def _apply_stored_fines(store: Store, source: DataFolder) -> Changes:
-    scores = penalties.open_scores(store.read("person"), store.read("fine"))
-    return scores | penalties.ban_for_stored_fines(store)
+    return penalties.apply_stored_fines(store)
 
 
 def _load_penalties(store: Store, source: DataFolder) -> Changes:

@@ -7,14 +7,38 @@ rerun can't count a fine twice. A null opening score stays null and leads to no
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.frames import increment, union_all
-from roadledger.operators.ordered import OrderedGroups, highest_before, running_total
+from roadledger.operators.ordered import (
+    Measure,
+    OrderedGroups,
+    highest_before,
+    running_total,
+    whole_group,
+)
+from roadledger.runtime.scratch import materialize
 from roadledger.schema import AUTOMATIC_BAN_REASON, BAN_THRESHOLD
 
 
+@dataclass(frozen=True)
+class Settlement:
+    """All that follows from a table of fines.
+
+    Attributes:
+        scores: As `current_scores`.
+        bans: As `automatic_bans`.
+        unclaimed: The total `points` of each `driver_id` that is no known person.
+    """
+
+    scores: DataFrame
+    bans: DataFrame
+    unclaimed: DataFrame
+
+
 def current_scores(person: DataFrame, fine: DataFrame) -> DataFrame:
     """Every person's opening score plus the points of all their fines: (`person_id`, `score`)."""
     points = fine.select(F.col("driver_id").alias("person_id"), F.col("points").alias("score"))
@@ -31,14 +55,8 @@ def with_running_score(person: DataFrame, fine: DataFrame, arrival: str = "fine_
         person: The scores to start from, as `person_id` and `score`.
         arrival: The column of `fine` that orders it. It is unique and never null.
     """
-    opening = person.select("person_id", "score", F.lit(True)).toDF("driver_id", "_score", "_opens")
-    lines = OrderedGroups.of(union_all([fine, opening]), ["driver_id"], [arrival]).annotate(
-        _opened=highest_before(F.col("_opens")),
-        opening_score=highest_before(F.col("_score")),
-        _points=running_total(F.col("points")),
-    )
-    score_after = (F.col("opening_score") + F.col("_points")).alias("score_after")
-    return lines.rows.where("_opened").select(*fine.columns, "opening_score", score_after)
+    lines = _lines(person, fine, arrival)
+    return lines.where("_opened").select(*fine.columns, "opening_score", "score_after")
 
 
 def causes_ban(threshold: int = BAN_THRESHOLD) -> Column:
@@ -66,3 +84,34 @@ def automatic_bans(person: DataFrame, fine: DataFrame, threshold: int = BAN_THRE
 def all_bans(person: DataFrame, fine: DataFrame, ban: DataFrame) -> DataFrame:
     """The bans entered by hand together with the automatic ones, without ids."""
     return ban.drop("ban_id").unionByName(automatic_bans(person, fine).drop("fine_id"))
+
+
+def settle(person: DataFrame, fine: DataFrame, threshold: int = BAN_THRESHOLD) -> Settlement:
+    """Scores and bans from one pass over the ledger, for a job that needs both.
+
+    A driver's opening line takes their closing score. Of the fines, only those that ban or whose
+    driver is unknown are materialized.
+    """
+    lines = _lines(person, fine, "fine_id", _total=whole_group(F.sum, F.col("points")))
+    ban = F.when(causes_ban(threshold), F.struct("fine_id", *ban_of_fine())).alias("ban")
+    closing = (F.col("_score") + F.zeroifnull("_total")).alias("score")
+    telling = lines.where(causes_ban(threshold) | F.isnull("_opened"))
+    kept = materialize(telling.select("driver_id", "points", "_opens", "_opened", closing, ban))
+    unknown = kept.where(F.isnull("_opens") & F.isnull("_opened"))
+    return Settlement(
+        scores=kept.where("_opens").select(F.col("driver_id").alias("person_id"), "score"),
+        bans=kept.where("_opened").select("ban.*"),
+        unclaimed=unknown.groupBy("driver_id").agg(F.sum("points").alias("points")),
+    )
+
+
+def _lines(person: DataFrame, fine: DataFrame, arrival: str, **more: Measure) -> DataFrame:
+    """Each driver's line that `_opens` their ledger, and then their fines, which are `_opened`."""
+    opening = person.select("person_id", "score", F.lit(True)).toDF("driver_id", "_score", "_opens")
+    lines = OrderedGroups.of(union_all([fine, opening]), ["driver_id"], [arrival]).annotate(
+        _opened=highest_before(F.col("_opens")),
+        opening_score=highest_before(F.col("_score")),
+        _points=running_total(F.col("points")),
+        **more,
+    )
+    return lines.rows.withColumn("score_after", F.col("opening_score") + F.col("_points"))

@@ -46,12 +46,16 @@ def enter_people(store: Store, person: DataFrame) -> Changes:
     return {SCORE_TABLE: Upsert(standing, ["person_id"])}
 
 
-def ban_for_stored_fines(store: Store, threshold: int = BAN_THRESHOLD) -> Changes:
-    """Issue the automatic bans of the stored fines, numbered in their order. Do this only once."""
-    person, fine = store.read(PERSON.name), store.read(FINE.name)
-    bans = materialize(ledger.automatic_bans(person, fine, threshold))
-    numbered = assign_ids(bans, FINE.key, {BAN.key: store.last_id(BAN.name)})
-    return {table.name: Append(numbered.select(table.columns)) for table in (BAN, BAN_CAUSE)}
+def apply_stored_fines(store: Store, threshold: int = BAN_THRESHOLD) -> Changes:
+    """Open the scores and issue the stored fines' bans, numbered in order. Do this only once."""
+    settled = ledger.settle(store.read(PERSON.name), store.read(FINE.name), threshold)
+    numbered = assign_ids(settled.bans, FINE.key, {BAN.key: store.last_id(BAN.name)})
+    return {
+        SCORE_TABLE: Replace(_with_no_news(settled.scores)),
+        UNCLAIMED_TABLE: Replace(settled.unclaimed),
+        BAN.name: Append(numbered.select(BAN.columns)),
+        BAN_CAUSE.name: Append(numbered.select(BAN_CAUSE.columns)),
+    }
 
 
 def admit_penalties(
@@ -126,9 +130,13 @@ def bans_from_feed(store: Store) -> DataFrame:
 
 def opening_standing(person: DataFrame, fine: DataFrame) -> DataFrame:
     """The rows of the score table for people to whom the feed has brought nothing yet."""
+    return _with_no_news(ledger.current_scores(person, fine))
+
+
+def _with_no_news(scores: DataFrame) -> DataFrame:
     none = F.lit(0).cast("long")
     counters = {"new_fines": none, "new_bans": none, "last_seq": F.lit(None).cast("long")}
-    return ledger.current_scores(person, fine).withColumns(counters)
+    return scores.withColumns(counters)
 
 
 def _standing(store: Store, tables: TableSource, sound: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from roadledger.registry import ledger
 from roadledger.registry.penalties import SCORE_TABLE, open_scores, update_scores
 from roadledger.sources.store import Replace, Store
 from tests.compare import assert_rows
-from tests.datasets import as_feed, awkward_tables, frame, penalty, person
+from tests.datasets import as_feed, awkward_tables, fine, frame, penalty, person, person_id
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -18,17 +18,30 @@ def test_scores_and_bans_equal_a_loop_over_the_fines(spark, seed, threshold, par
     tables = awkward_tables(seed)
     scores = {row["person_id"]: row["score"] for row in tables["person"]}
     bans = []
-    for fine in sorted(tables["fine"], key=lambda row: row["fine_id"]):
-        if scores.get(fine["driver_id"]) is not None:
-            scores[fine["driver_id"]] += fine["points"]
-            if scores[fine["driver_id"]] > threshold:
-                bans.append((fine["fine_id"], fine["points_validity"], fine["fine_date"]))
+    for line in sorted(tables["fine"], key=lambda row: row["fine_id"]):
+        if scores.get(line["driver_id"]) is not None:
+            scores[line["driver_id"]] += line["points"]
+            if scores[line["driver_id"]] > threshold:
+                bans.append((line["fine_id"], line["points_validity"], line["fine_date"]))
 
     people = frame(spark, tables["person"], "person")
     fines = frame(spark, tables["fine"], "fine").repartition(partitions)
     issued = ledger.automatic_bans(people, fines, threshold)
     assert_rows(ledger.current_scores(people, fines), scores.items())
     assert_rows(issued.select("fine_id", "duration", "ban_date"), bans)
+    settled = ledger.settle(people, fines, threshold)
+    assert_rows(settled.scores, scores.items())
+    assert_rows(settled.bans, issued)
+
+
+def test_a_settlement_sets_aside_the_points_of_unknown_drivers(spark):
+    people = [person(0, score=8), person(1, score=11), person(2, score=None)]
+    given = [(0, 2), (7, 4), (0, 1), (2, 20), (8, 0), *[(7, 1)] * 60]
+    fines = [fine(number, who, points) for number, (who, points) in enumerate(given)]
+    settled = ledger.settle(frame(spark, people, "person"), frame(spark, fines, "fine"))
+    assert_rows(settled.scores, [(person_id(0), 11), (person_id(1), 11), (person_id(2), None)])
+    assert_rows(settled.bans.select("fine_id"), [(2,)])
+    assert_rows(settled.unclaimed, [(person_id(7), 64), (person_id(8), 0)])
 
 
 @pytest.mark.parametrize("ends", [[200], [1, 120, 200]], ids=["one_batch", "three_batches"])
