@@ -15,7 +15,7 @@ from roadledger.operators.frames import union_all
 from roadledger.registry import imports, loaders, penalties
 from roadledger.registry.intake import ACCEPTED, receipt_table, take_in
 from roadledger.runtime.concurrency import side_by_side
-from roadledger.runtime.scratch import materialize, scratch_scope
+from roadledger.runtime.scratch import scratch_scope
 from roadledger.schema import BAN, FINE, FINE_KIND, PENALTY_FEED, PERSON, TABLES, Table
 from roadledger.sources.delimited import read_by_name
 from roadledger.sources.store import Store
@@ -29,10 +29,8 @@ def migrate(store: Store, folder: str, line_end: str = "\n") -> None:
     """
 
     def rows_of(table: Table) -> DataFrame:
-        rows = read_by_name(
-            store.spark, table.feed(), f"{folder}/{table.name}", line_end, table.key
-        )
-        return materialize(rows)
+        path = f"{folder}/{table.name}"
+        return read_by_name(store.spark, table.feed(), path, line_end, table.key)
 
     with scratch_scope():
         people, vehicles, registrations, thefts, fines, bans = side_by_side(

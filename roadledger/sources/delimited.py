@@ -6,13 +6,12 @@ options here keep every text exactly as it was, except that empty text and null
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from roadledger.operators.frames import no_rows, union_all
+from roadledger.runtime.scratch import materialize
 from roadledger.schema import OMITTED, TEXT, Feed
 
 _DIALECT = {
@@ -46,30 +45,42 @@ def read_by_name(
     """Read a folder of files whose headers name `seq` and any of the feed's columns, in any order.
 
     A column that a file lacks is omitted there: it has its default, or is null. A header that names
-    any other column fails the job, unless that column is `ignored`.
-    """
-
-    def read(files: list[str], names: list[str], header: bool) -> DataFrame:
-        texts = StructType([StructField(name, TEXT) for name in names])
-        reader = spark.read.schema(texts).options(**_DIALECT, recursiveFileLookup=True)
-        return reader.csv(files, header=header, lineSep=line_end, multiLine=True)
+    a column twice, or any other column that isn't `ignored`, fails the job.
 
+    Each file is parsed once, into scratch space. The result reads that copy, which unlike the files
+    can be split among tasks and pruned to a few columns.
+    """
     known = {*feed.schema.names, *ignored}
-    cells = read([path], [f"cell_{place}" for place in range(len(known) + 1)], header=False)
-    lines = cells.select(
-        "_metadata.file_path", F.array(cells.columns), F.monotonically_increasing_id()
-    )
-    first_line = F.array_compact(F.min_by("cells", "line")).alias("names")
-    headers = lines.toDF("file", "cells", "line").groupBy("file").agg(first_line)
+    cells = [f"cell_{place}" for place in range(len(known) + 1)]
+    lines = materialize(_numbered_lines(spark, path, line_end, cells))
+    firsts = lines.groupBy("file").agg(F.min("line"), F.min_by("header", "line"))
+    alike = firsts.toDF("file", "line", "header").groupBy("header")
 
     parts = [no_rows(spark, feed.schema)]
+    defaults = {field.name: F.lit(OMITTED) for field in feed.fields if field.default is not None}
     # This brings back no more than the names of the files, which Spark has listed here anyway.
-    for names, files in headers.groupBy("names").agg(F.collect_list("file")).collect():
-        if "seq" not in names or set(names) - known:
+    for header, files, tops in alike.agg(F.collect_list("file"), F.collect_list("line")).collect():
+        names = [name for name in header or () if name]
+        if "seq" not in names or len(known.intersection(names)) < len(names):
             raise ValueError(f"{files[0]} must have seq and only columns of {feed.name}: {names}")
-        defaults = {f.name: F.lit(OMITTED) for f in feed.fields if f.default is not None}
-        given = read(list(map(unquote, files)), names, header=True)
-        filled = given.withColumns({name: v for name, v in defaults.items() if name not in names})
-        kept = [field for field in feed.schema if field.name in filled.columns]
-        parts.append(filled.select(*(F.col(field.name).cast(field.dataType) for field in kept)))
+        values = defaults | {name: F.col(cells[header.index(name)]) for name in names}
+        given = lines.where(F.col("file").isin(files) & ~F.col("line").isin(tops))
+        kept = (field for field in feed.schema if field.name in values)
+        parts.append(given.select(*(values[f.name].cast(f.dataType).alias(f.name) for f in kept)))
     return union_all(parts)
+
+
+def _numbered_lines(spark: SparkSession, path: str, line_end: str, cells: list[str]) -> DataFrame:
+    """The cells of every record, with its `file` and a `line` that rises within the file.
+
+    A record that could be a header, since it names `seq`, repeats its cells in `header`. That
+    column is nearly all null, so finding the headers reads next to nothing.
+    """
+    texts = StructType([StructField(name, TEXT) for name in cells])
+    reader = spark.read.schema(texts).options(**_DIALECT, recursiveFileLookup=True)
+    return reader.csv(path, header=False, lineSep=line_end, multiLine=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("line"),
+        F.when(F.array_contains(F.array(cells), "seq"), F.array(cells)).alias("header"),
+        *cells,
+    )
