@@ -2,7 +2,7 @@
 
 A key of two members is an edge between them. A key of more is a node of its own, half a hop from
 each, so its members are never paired with each other. The search spreads from the sources in rounds
-and keeps one table of the best distance so far.
+and each round writes only the distances that it improved.
 
 A long chain would cost a round per hop, so chains are shortcut first. Every node along one learns
 where the chain ends and how far away that is, by pointer jumping, in a number of rounds that grows
@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.frames import union_all
 from roadledger.operators.skew import repeated_joins, salted_join
-from roadledger.runtime.scratch import materialize, materialize_measured, materialize_result
+from roadledger.runtime.scratch import (
+    Accumulation,
+    materialize,
+    materialize_measured,
+    materialize_result,
+    scratch_scope,
+)
 
 # Lengths count half hops.
 _HOP = 2
@@ -94,20 +100,34 @@ def _jump(pointers: DataFrame) -> DataFrame:
 
 
 def _search(arcs: DataFrame, starts: DataFrame) -> DataFrame:
-    """Pass on every improved distance until none improves."""
+    """Pass on every improved distance until none improves. One not yet passed on is `fresh`."""
+    frontier = starts.withColumns({"distance": F.lit(0), "fresh": F.lit(True)})
+    found = Accumulation(frontier)
+    further = (F.col("distance") + F.col("length")).alias("distance")
+    with repeated_joins(arcs, "node") as along_arcs:
+        while not frontier.isEmpty():
+            steps = []
+            for step in range(1, _STEPS_PER_ROUND + 1):
+                fresh = F.lit(step == _STEPS_PER_ROUND).alias("fresh")
+                arrived = along_arcs(_best(steps[-1]) if steps else frontier)
+                steps.append(arrived.select(F.col("end").alias("node"), further, "source", fresh))
+            with scratch_scope():
+                offers = materialize(_best(union_all(steps)))
+                frontier = found.add(_improvements(offers, found.rows)).where("fresh")
+    return _best(found.rows)
 
-    def best(offers: DataFrame) -> DataFrame:
-        lowest = F.min(F.struct("distance", "source", "fresh")).alias("best")
-        return offers.groupBy("node").agg(lowest).select("node", "best.*")
 
-    known = starts.select("node", F.lit(0).alias("distance"), "source", F.lit(True).alias("fresh"))
-    with repeated_joins(arcs, "node") as along_arcs:
-        while not (frontier := known.where("fresh")).isEmpty():
-            passed_on = [known]
-            for _ in range(_STEPS_PER_ROUND):
-                further = (F.col("distance") + F.col("length")).alias("distance")
-                offers = along_arcs(frontier).select("end", further, "source", "fresh")
-                passed_on.append(frontier := best(offers.withColumnRenamed("end", "node")))
-            settled = union_all(passed_on[:-1]).withColumn("fresh", F.lit(False))
-            known = materialize(best(settled.unionByName(frontier)))
-    return known
+def _best(offers: DataFrame) -> DataFrame:
+    lowest = F.min(F.struct("distance", "source", "fresh")).alias("best")
+    return offers.groupBy("node").agg(lowest).select("node", "best.*")
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The offers that beat all that is known of their node.
+
+    Spark broadcasts the nodes of a narrow frontier, so `known` is then scanned but not shuffled.
+    """
+    rank = F.struct("distance", "source")
+    held = known.join(offers, "node", "left_semi").select("node", rank).toDF("holder", "held")
+    as_good = (F.col("holder") == F.col("node")) & (F.col("held") <= rank)
+    return offers.join(held, as_good, "left_anti")

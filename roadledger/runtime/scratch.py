@@ -84,6 +84,30 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+class Accumulation:
+    """Rows that an iterative job gathers step by step, without writing the earlier ones again."""
+
+    def __init__(self, first: DataFrame) -> None:
+        self._first = first
+        self._folder = scratch_folder(first.sparkSession, "steps")
+        self._steps: list[str] = []
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows so far. The added ones are one scan, so the plan doesn't grow with the steps."""
+        return self._first.union(self._read(self._steps)) if self._steps else self._first
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Materialize more rows with the same columns, and return just those."""
+        step = f"{self._folder}/{len(self._steps)}"
+        rows.select(self._first.columns).write.parquet(step)
+        self._steps.append(step)
+        return self._read([step])
+
+    def _read(self, steps: list[str]) -> DataFrame:
+        return self._first.sparkSession.read.schema(self._first.schema).parquet(*steps)
+
+
 def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/data")
     return spark.read.schema(rows.schema).parquet(f"{folder}/data")

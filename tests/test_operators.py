@@ -197,6 +197,22 @@ def test_a_chain_of_thirty_thousand_takes_a_few_rounds(spark, monkeypatch):
     assert copies.call_count <= 20
 
 
+def test_a_ladder_of_many_rounds_stores_each_distance_once(spark, monkeypatch):
+    spark.conf.unset(SLICE_ROWS_SETTING)
+    sizes = []
+
+    class Counting(scratch.Accumulation):
+        def add(self, rows):
+            added = super().add(rows)
+            sizes.append(added.count())
+            return added
+
+    monkeypatch.setattr(paths, "Accumulation", Counting)
+    rungs = [(side + step, 9000 + step) for step in range(9) for side in (0, 100)]
+    assert_nearest_sources(spark, chain_of(range(9)) + chain_of(range(100, 109)) + rungs, [0])
+    assert len(sizes) >= 4 and sum(sizes) == 17
+
+
 @pytest.mark.parametrize("iterations", [0, 7])
 def test_pagerank(spark, draw, iterations):
     edges = [(draw.choice([0, draw.randrange(30)]), draw.randrange(60)) for _ in range(200)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadledger.plans import maintenance, storage
 from roadledger.registry.imports import append_batches, import_delimited, reset_table
 from roadledger.runtime.scratch import (
+    Accumulation,
     materialize,
     materialize_result,
     scratch_folder,
@@ -178,3 +179,31 @@ def test_files_are_matched_by_their_headers(spark, tmp_path):
     (tmp_path / "d.csv").write_text("seq,points\n3,4\n")
     with pytest.raises(ValueError, match="only columns of person_feed"):
         read_by_name(spark, PERSON_FEED, str(tmp_path))
+
+
+def test_files_are_parsed_once_and_only_their_first_line_is_a_header(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text('seq,email\n1,seq\n2,"two\nlines"\n')
+    (tmp_path / "c.csv").write_text("email,,seq\nemail,unnamed,3\n")
+    (tmp_path / "d.csv").write_text("seq,email\n")
+    read = read_by_name(spark, PERSON_FEED, str(tmp_path))
+    for file in tmp_path.glob("*.csv"):
+        file.write_text("seq\n9\n")
+    assert_rows(read.select("seq", "email"), [(1, "seq"), (2, "two\nlines"), (3, "email")])
+
+
+@pytest.mark.parametrize("content", ["email\nseq\n", "seq,email,email\n1,a,b\n"])
+def test_a_header_needs_seq_and_no_column_twice(spark, tmp_path, content):
+    (tmp_path / "bad.csv").write_text(content)
+    with pytest.raises(ValueError, match="bad.csv"):
+        read_by_name(spark, PERSON_FEED, str(tmp_path))
+
+
+def test_an_accumulation_leaves_earlier_steps_as_they_are(spark):
+    gathered = Accumulation(spark.range(2))
+    assert_rows(gathered.rows, [(0,), (1,)])
+    with scratch_scope():
+        second = gathered.add(spark.range(2, 4))
+    assert_rows(gathered.add(spark.range(0)), [])
+    assert_rows(gathered.add(spark.range(3, 5)), [(3,), (4,)])
+    assert_rows(gathered.rows, zip([0, 1, 2, 3, 3, 4]))
+    assert set(second.inputFiles()) < set(gathered.rows.inputFiles())
