@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.prefix_sums import with_sums_before
-from roadledger.operators.frames import union_all
+from roadledger.operators.frames import no_rows, union_all
 from roadledger.operators.skew import salted_join
 from roadledger.runtime.filesystem import Folder
 from roadledger.runtime.scratch import materialize, scratch_scope
@@ -35,6 +35,7 @@ LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _HEADER = "manifest.json"
 _LEAVES = "doc_id long, leaf string, tree long, rank long"
 _NODES = "digest string, children array<string>, level int"
+_DIFFERENCES = "doc_id long, change string, rows_lost long, rows_gained long"
 
 # From the leaf upwards, the digests to the left and to the right of the path at each node.
 _PROOF = "array<struct<before: string, after: string>>"
@@ -137,6 +138,24 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def compare_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    """The ids whose rows aren't those of the manifest. No proof can show a lost or doubled row.
+
+    Returns `doc_id`, its `change`, which is `added`, `removed` or `changed`, and its `rows_lost`
+    and `rows_gained`. An edited row counts as one of each. Null is an id like any other, repeated
+    rows count each time, other columns are ignored, and no rows mean that every id was removed.
+    """
+    presented = docs.select(F.col("doc_id").cast("long"), leaf_of_row().alias("leaf"))
+    return _differences(manifest.leaves, presented)
+
+
+def compare_manifests(old: Manifest, new: Manifest) -> DataFrame:
+    """As `compare_documents`, without the texts. If the roots are equal, nothing is read."""
+    if old.root == new.root:
+        return no_rows(old.leaves.sparkSession, _DIFFERENCES)
+    return _differences(old.leaves, new.leaves)
+
+
 def fold(leaf: Column, proof: Column) -> Column:
     """The root to which a proof leads from a leaf."""
 
@@ -152,6 +171,25 @@ def proof_digest(proof: Column) -> Column:
     return F.sha2(F.array_join(siblings, ""), 256)
 
 
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Leaves are counted and not joined, so any share of them may have the same id."""
+    both = union_all(
+        leaves.select("doc_id", "leaf", F.lit(is_new).alias("is_new"))
+        for leaves, is_new in ((old, False), (new, True))
+    )
+    before, after = F.col("before"), F.col("after")
+    counts = both.groupBy("doc_id", "leaf").agg(
+        F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after")
+    )
+    change = F.when(F.sum(before) == 0, "added").when(F.sum(after) == 0, "removed")
+    by_id = counts.groupBy("doc_id").agg(
+        change.otherwise("changed").alias("change"),
+        F.sum(F.greatest(before - after, F.lit(0))).alias("rows_lost"),
+        F.sum(F.greatest(after - before, F.lit(0))).alias("rows_gained"),
+    )
+    return by_id.where(F.col("rows_lost") + F.col("rows_gained") > 0)
+
+
 def _ranked_leaves(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The leaves with their `tree`, `rank` and the tree's `width`, and one row for each tree."""
     # The row's number lets the ranges divide even rows that are alike in everything.

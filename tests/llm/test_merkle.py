@@ -1,6 +1,7 @@
 """Merkle manifests against trees built in memory. Tampered texts are made up for the tests."""
 
 import hashlib
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -101,3 +102,38 @@ def test_repeated_rows_are_leaves_each_time_and_share_their_records(spark, tmp_p
     assert manifest.nodes.where("level = 1").count() == 2
     outcomes = verified(spark, rows, manifest).select("doc_id", "verified")
     assert_rows(outcomes, [(row[0], True) for row in rows])
+
+
+def differences(old, new):
+    for doc_id in {row[0] for row in old + new}:
+        before, after = (Counter(row for row in rows if row[0] == doc_id) for rows in (old, new))
+        if before != after:
+            change = "changed" if before and after else "removed" if before else "added"
+            yield doc_id, change, (before - after).total(), (after - before).total()
+
+
+def test_lost_doubled_edited_and_new_rows_are_told_apart(spark, tmp_path):
+    old = [(i, text, [None, "en"][i % 2], "a", None) for i, text in enumerate(odd_texts())]
+    old += [(None, "no id", "de", None, 5), *[(50, "same", "en", "a", 4)] * 3]
+    edited = [(0, "", None, "a", None), (None, "", "de", None, 0)]
+    new = [*old[2:-2], *edited, old[5], (60, *old[3][1:])]
+    first, second = (
+        merkle.write_manifest(frame(spark, rows), str(tmp_path / name))
+        for name, rows in (("old", old), ("new", new))
+    )
+    expected = list(differences(old, new))
+    assert {row[1] for row in expected} == {"added", "removed", "changed"}
+    assert_rows(merkle.compare_manifests(first, second), expected)
+    for rows in (old, new, []):
+        docs = with_clashing_columns(frame(spark, rows))
+        assert_rows(merkle.compare_documents(docs, first), differences(old, rows))
+
+    unchanged = merkle.compare_manifests(first, first)
+    assert unchanged.isEmpty() and not unchanged.inputFiles()
+    assert unchanged.dtypes == merkle.compare_manifests(first, second).dtypes
+
+
+def test_everything_is_new_to_an_empty_manifest(spark, tmp_path):
+    manifest = merkle.write_manifest(frame(spark, []), str(tmp_path))
+    docs = frame(spark, [(1, "a"), (1, "a")])
+    assert_rows(merkle.compare_documents(docs, manifest), [(1, "added", 0, 2)])
