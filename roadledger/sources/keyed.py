@@ -29,6 +29,9 @@ _SMALL_PAGES = {
 }
 _PAGE_BYTES = 4096
 
+_BOUNDS_OPTION = "parquet.column.statistics.enabled"
+_SIZES_OPTION = "parquet.size.statistics.enabled"
+
 # Of a longer list of values than this, Parquet checks only the least and the greatest.
 _LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 _LIST_VALUES = 128
@@ -53,9 +56,14 @@ def near_values(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
 
 def sorted_writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer whose files each hold a sorted range of the column. A hot value spans several."""
+    """A writer whose files each hold a sorted range of the column. A hot value spans several.
+
+    Only that column's bounds can skip a page, so the page index, which every lookup reads, is
+    spared all other statistics.
+    """
     placed = rows.repartitionByRange(column, F.xxhash64(*rows.columns)).sortWithinPartitions(column)
-    return placed.write.options(**_SMALL_PAGES)
+    statistics = {_SIZES_OPTION: False, _BOUNDS_OPTION: False, f"{_BOUNDS_OPTION}#{column}": True}
+    return placed.write.options(**_SMALL_PAGES, **statistics)
 
 
 class KeyedCopy:
