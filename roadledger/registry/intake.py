@@ -106,8 +106,9 @@ def account_for(feed: Feed, decided: DataFrame, issued: DataFrame) -> Changes:
 
 
 def _receipts(store: Store, feed: Feed, lowest: int | None, highest: int | None) -> DataFrame:
+    """These are never broadcast: millions of them take so few bytes on disk that they'd qualify."""
     issued = store.read_or_empty(receipt_table(feed), "seq long")
-    return issued.where(F.col("seq").between(lowest, highest))
+    return issued.where(F.col("seq").between(lowest, highest)).hint("merge")
 
 
 def _rejected(decided: DataFrame) -> DataFrame:

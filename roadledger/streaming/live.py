@@ -113,11 +113,21 @@ def _admit_all(store: Store, batch: DataFrame) -> Changes:
     opened, raised = people[SCORE_TABLE].rows, penalties[SCORE_TABLE].rows
     scores = opened.join(raised, PERSON.key, "left_anti").unionByName(raised)
     changes[SCORE_TABLE] = Upsert(scores, [PERSON.key])
-    for journal in (name(feed) for feed in FEEDS for name in (receipt_table, quarantine_table)):
-        rows = changes[journal].rows.join(turns.select("seq", "own_seq"), "seq")
-        changes[journal] = Append(rows.withColumn("seq", F.col("own_seq")).drop("own_seq"))
+    for feed in FEEDS:
+        for journal in (receipt_table(feed), quarantine_table(feed)):
+            changes[journal] = Append(_with_own_seq(changes[journal].rows, _of(turns, feed)))
     return changes
 
 
+def _with_own_seq(rows: DataFrame, turns: DataFrame) -> DataFrame:
+    """Put each row's own `seq` back in place of its turn.
+
+    Spark takes two columns of so wide a table for a thirtieth of its bytes. Left to itself, it
+    would broadcast millions of turns, for all the journals of a commit at once.
+    """
+    joined = rows.join(turns.select("seq", "own_seq").hint("merge"), "seq")
+    return joined.withColumn("seq", F.col("own_seq")).drop("own_seq")
+
+
 def _of(batch: DataFrame, feed: Feed) -> DataFrame:
     return batch.where(F.col("feed") == FEEDS.index(feed))

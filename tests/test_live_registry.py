@@ -1,11 +1,14 @@
 """All five feeds at once, against inserting their rows one at a time."""
 
+import re
 from datetime import datetime
 
-from roadledger.schema import FEEDS, TABLES
+from roadledger.registry.intake import quarantine_table, receipt_table, without_receipt
+from roadledger.schema import FEEDS, TABLES, THEFT_FEED
+from roadledger.sources.store import Append, Store
 from roadledger.sources.tables import DataFolder, working_copy
 from roadledger.streaming import live
-from tests.compare import assert_rows, connect
+from tests.compare import assert_rows, connect, plan_of
 from tests.datasets import as_feed, awkward_tables, penalty, person, theft, vehicle, write_tables
 from tests.one_at_a_time import live_outcomes
 from tests.test_streaming import Inbox, catch_up
@@ -49,3 +52,29 @@ def test_each_row_is_judged_by_what_arrived_before_it(spark, tmp_path):
             (seq,) for feed, seq, outcome, *_ in outcomes if feed == name and outcome != "accepted"
         ]
         assert_rows(store.read(f"{name}_quarantine").select("seq"), rejected)
+
+
+def test_a_batch_is_not_broadcast_to_its_journals(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", person=[person(0)])
+    names = [table.name for table in TABLES]
+    store = working_copy(DataFolder(spark, data_dir), str(tmp_path / "store"), *names)
+    journals = {name(feed) for feed in FEEDS for name in (receipt_table, quarantine_table)}
+    last_joins, commit = {}, Store.commit
+
+    def noting_joins(self, changes, *more):
+        for journal in journals & set(changes):
+            last_joins[journal] = re.search(r"\w+Join", plan_of(changes[journal].rows))[0]
+        commit(self, changes, *more)
+
+    monkeypatch.setattr(Store, "commit", noting_joins)
+    inboxes = {feed.name: Inbox(store, feed.name) for feed in FEEDS}
+    inboxes["penalty_feed"].deliver(as_feed([penalty(0, 1), penalty(1, 1)]))
+    catch_up(live.keep_registry_current, *(inbox.stream for inbox in inboxes.values()), store=store)
+    assert last_joins == dict.fromkeys(journals, "SortMergeJoin")
+
+
+def test_earlier_receipts_are_not_broadcast(spark, store):
+    store.commit({receipt_table(THEFT_FEED): Append(spark.range(1000).toDF("seq"))})
+    unseen = without_receipt(store, spark.range(1001).toDF("seq"), THEFT_FEED)
+    assert_rows(unseen, [(1000,)])
+    assert "Broadcast" not in plan_of(unseen)
