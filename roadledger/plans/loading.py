@@ -7,6 +7,8 @@ adds nothing twice. See `roadledger.registry.intake`.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from roadledger.registry import loaders, quarantine
 from roadledger.registry.intake import receipt_table
 from roadledger.registry.penalties import SCORE_TABLE, admit_penalties, open_scores
 from roadledger.registry.validation import conversion_failed, converted, screen, sound_rows
+from roadledger.runtime.concurrency import side_by_side
 from roadledger.runtime.scratch import scratch_scope
 from roadledger.schema import (
     OMITTED,
@@ -32,7 +35,14 @@ from roadledger.schema import (
     Table,
 )
 from roadledger.sources.store import Replace, Store
-from roadledger.sources.tables import DataFolder, Overlay, output_store, read_table, working_copy
+from roadledger.sources.tables import (
+    DataFolder,
+    Overlay,
+    TableSource,
+    output_store,
+    read_table,
+    working_copy,
+)
 
 
 def load_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,8 +87,7 @@ def ingest_fines(spark: SparkSession, data_dir: str, output_dir: str | None = No
     source = DataFolder(spark, data_dir)
     store = working_copy(source, output_dir, "fine", "ban")
     tables = Overlay(store, source)
-    if SCORE_TABLE not in store:
-        store.commit(open_scores(tables.read("person"), tables.read("fine")))
+    _open_missing_scores(store, tables)
     with scratch_scope():
         store.commit(admit_penalties(store, source.read("penalty_feed"), tables))
     return store.read(receipt_table(PENALTY_FEED))
@@ -91,12 +100,21 @@ def load_then_release(
 
     Fines and theft reports take effect at once, without waiting for new people and vehicles. The
     result has a row for each insert that was an orphan; see `roadledger.registry.quarantine`.
+
+    In this order no feed sees the rows that another adds, so all five are judged side by side.
     """
-    tables = (table.name for table in TABLES)
-    root = working_copy(DataFolder(spark, data_dir), output_dir, *tables).root
-    for load in (ingest_fines, load_thefts, load_registrations, load_vehicles, load_people):
-        load(spark, data_dir, root)
-    store = Store(spark, root)
+    source = DataFolder(spark, data_dir)
+    store = working_copy(source, output_dir, *(table.name for table in TABLES))
+    _open_missing_scores(store, store)
+    loads = [partial(admit_penalties, store, source.read(PENALTY_FEED.name))]
+    for table in (THEFT, REGISTRATION, VEHICLE, PERSON):
+        loads.append(partial(loaders.admit_feed, store, source, table))
+    with scratch_scope():
+        penalties, thefts, registrations, vehicles, people = side_by_side(spark, loads)
+        store.commit(penalties | thefts | registrations | vehicles)
+        # Both penalties and people change the scores, and a commit takes one change per table.
+        if people:
+            store.commit(people)
     quarantine.release_orphans(store)
     return quarantine.retried_inserts(store)
 
@@ -150,3 +168,8 @@ def _loaded(spark: SparkSession, data_dir: str, output_dir: str | None, table: T
     store = working_copy(source, output_dir, table.name)
     loaders.load_feed(store, source, table)
     return store
+
+
+def _open_missing_scores(store: Store, tables: TableSource) -> None:
+    if SCORE_TABLE not in store:
+        store.commit(open_scores(tables.read("person"), tables.read("fine")))

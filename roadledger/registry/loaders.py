@@ -68,18 +68,24 @@ def load_feed(store: Store, source: TableSource, table: Table) -> None:
 
     If every row has been taken before, nothing is written.
     """
+    with scratch_scope():
+        if changes := admit_feed(store, source, table):
+            store.commit(changes)
+
+
+def admit_feed(store: Store, source: TableSource, table: Table) -> Changes:
+    """The changes that `load_feed` commits."""
     feed, parents = table.feed(), Overlay(store, source)
     rows = source.read(feed.name)
     if receipt_table(feed) in store and without_receipt(store, rows.select("seq"), feed).isEmpty():
-        return
+        return {}
     admit = {
         PERSON: admit_people,
         VEHICLE: partial(admit_vehicles, parents=parents),
         REGISTRATION: partial(admit_registrations, parents=parents),
         THEFT: partial(admit_thefts, parents=parents),
     }[table]
-    with scratch_scope():
-        store.commit(admit(store, rows))
+    return admit(store, rows)
 
 
 def admit_people(store: Store, rows: DataFrame) -> Changes:

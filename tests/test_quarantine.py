@@ -1,12 +1,14 @@
 """Releasing orphans once their parents have arrived."""
 
+from threading import Barrier
+
 import pytest
 
 from roadledger.plans import loading, maintenance
-from roadledger.registry import ledger, loaders
+from roadledger.registry import intake, ledger, loaders
 from roadledger.registry.quarantine import release_orphans
 from roadledger.runtime.filesystem import Folder
-from roadledger.schema import TABLES
+from roadledger.schema import FEEDS, TABLES
 from roadledger.sources.store import Store
 from roadledger.sources.tables import DataFolder, working_copy
 from tests.compare import assert_rows, rows_of
@@ -93,3 +95,27 @@ def test_orphans_are_released_as_their_parents_arrive(spark, loaded, monkeypatch
 def test_a_store_without_a_quarantine_has_nothing_to_release(spark, store):
     assert maintenance.release_quarantine(spark, store.root).isEmpty()
     assert Store(spark, store.root).version == 0
+
+
+def test_feeds_are_judged_side_by_side_without_seeing_each_other(spark, tmp_path, monkeypatch):
+    everyone, screen = Barrier(len(FEEDS), timeout=60), intake.screen
+
+    def together(*arguments):
+        everyone.wait()
+        return screen(*arguments)
+
+    monkeypatch.setattr(intake, "screen", together)
+    data_dir = write_tables(
+        tmp_path,
+        person=[person(0)],
+        person_feed=as_feed([person(1, score=2)]),
+        vehicle_feed=as_feed([vehicle(1, 1)]),
+        penalty_feed=as_feed([penalty(1, 9), penalty(0, 1)]),
+    )
+    assert_rows(
+        loading.load_then_release(spark, data_dir),
+        [
+            ("vehicle_feed", 1, "accepted", None, None, None),
+            ("penalty_feed", 1, "accepted", 2, 11, 1),
+        ],
+    )
