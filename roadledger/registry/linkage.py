@@ -12,12 +12,12 @@ from __future__ import annotations
 import math
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.text import ascii_lower, without_character
 from roadledger.operators.components import clusters_of_shared_keys
-from roadledger.operators.skew import salted_join
+from roadledger.operators.skew import SALT, Salting, salted_join
 from roadledger.runtime.scratch import materialize
 
 FACTS = ("birth_number", "birth_date", "email", "address")
@@ -67,13 +67,7 @@ def telling_keys(records: DataFrame, min_evidence: float) -> DataFrame:
     """
     needed = min_evidence + math.log2(max(records.count(), 1))
     blocked = materialize(_blocks(_with_bits(records)).where(F.col("bits") >= needed))
-    crowded = blocked.groupBy("block").count().where(F.col("count") > 1)
-    spellings = salted_join(blocked, crowded, "block", "left_semi").withColumn(
-        "left_out", F.explode(F.sequence(F.lit(0), F.length("similar")))
-    )
-    # A digest keeps the keys short, even for a name of thousands of letters.
-    key = F.md5(F.concat("block", without_character(F.col("similar"), F.col("left_out"))))
-    keys = materialize(spellings.select("record_id", key.alias("key"), "bits", "number", "born"))
+    keys = materialize(_candidate_keys(blocked))
 
     identities = F.greatest(F.count_distinct("number"), F.count_distinct("born"), F.lit(2))
     evidence = F.min("bits") - _FURTHER_IDENTITY_BITS * (identities - 2)
@@ -82,8 +76,37 @@ def telling_keys(records: DataFrame, min_evidence: float) -> DataFrame:
     return materialize(salted_join(keys.select("record_id", "key"), telling, "key", "left_semi"))
 
 
+def _candidate_keys(blocked: DataFrame) -> DataFrame:
+    """The spellings of each block's names as keys, less those that can't add a link.
+
+    A key is shared only within its block, so the task that holds a block drops the keys that have
+    one holder before they are stored or shuffled. If all names in a block are equal, all spellings
+    have the same holders and one stands for them. A hot block is divided and keeps every key.
+    """
+    salting = Salting.of(blocked, "block")
+    divided = F.lit(False) if salting.hot is None else F.col(SALT) > 0
+
+    def may_differ(column: str, *within: str) -> Column:
+        rows = Window.partitionBy(*salting.columns, *within)
+        return divided | (F.min(column).over(rows) != F.max(column).over(rows))
+
+    marks = {"crowded": may_differ("record_id"), "varied": may_differ("similar")}
+    crowded = salting.spread(blocked).withColumns(marks).where("crowded")
+    letters = F.when(F.col("varied"), F.length("similar")).otherwise(0)
+    spellings = crowded.withColumn("left_out", F.explode(F.sequence(F.lit(0), letters)))
+    spelling = without_character(F.col("similar"), F.col("left_out")).cast("binary")
+    keys = spellings.withColumn("key", _digest(F.concat("block", spelling)))
+    shared = keys.withColumn("shared", may_differ("record_id", "key")).where("shared")
+    return shared.select("record_id", "key", "bits", "number", "born")
+
+
+def _digest(value: Column | str) -> Column:
+    """Sixteen bytes that stand for a value, even for a name of thousands of letters."""
+    return F.unhex(F.md5(value))
+
+
 def _with_bits(records: DataFrame) -> DataFrame:
-    """Add the map `worth`, with the bits of each name part and of each shared fact."""
+    """Add the struct `worth`, with the bits of each name part and of each shared fact."""
     month_and_day = F.sort_array(F.split(F.right("birth_date", F.lit(5)), "-"))
     either_way = F.concat(F.left("birth_date", F.lit(4)), F.array_join(month_and_day, ""))
     records = records.withColumn("birth_date", either_way)
@@ -92,12 +115,13 @@ def _with_bits(records: DataFrame) -> DataFrame:
 
     most = F.create_map(*(F.lit(part) for entry in _MOST_BITS.items() for part in entry))
     surprise = -F.log2((F.col("count") - 2) / max(records.count(), 1))
-    entry = F.struct("kind", F.least(surprise, most[F.col("kind")]))
+    by_kind = [F.max(F.when(F.col("kind") == k, F.col("bits"))).alias(k) for k in _MOST_BITS]
     worth = (
         values.join(frequencies, ["kind", "value"])
         .where((F.col("count") > 1) | ~F.col("kind").isin(*FACTS))
+        .withColumn("bits", F.least(surprise, most[F.col("kind")]))
         .groupBy("record_id")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("worth"))
+        .agg(F.struct(*by_kind).alias("worth"))
     )
     return records.join(worth, "record_id")
 
@@ -120,4 +144,5 @@ def _blocks(records: DataFrame) -> DataFrame:
         F.coalesce("birth_number", "record_id").alias("number"), F.col("birth_date").alias("born")
     ]
     possible = records.select("record_id", *identity, F.inline(F.array(*ways)))
-    return possible.dropna(subset=["block", "similar", "bits"]).withColumn("block", F.md5("block"))
+    complete = possible.dropna(subset=["block", "similar", "bits"])
+    return complete.withColumn("block", _digest("block"))

@@ -8,6 +8,7 @@ import pytest
 
 from roadledger.plans.identities import fuzzy_person_linkage, merge_duplicate_people
 from roadledger.plans.scores import automatic_bans, driver_scores
+from roadledger.registry.linkage import FACTS, telling_keys
 from roadledger.schema import TABLES
 from roadledger.sources.store import Store
 from roadledger.sources.tables import read_table
@@ -118,6 +119,29 @@ def test_precision_and_recall_in_a_town_with_a_tower_block_and_namesakes(spark,
     assert len(found & planted) >= 0.98 * len(found)
 
 
+def records_named(spark, families):
+    """Records that agree on everything but their family names."""
+    facts = ("8001010001", "1980-01-01", "eva@posta.example", "skusobna1")
+    rows = [(str(number), "eva", family, *facts) for number, family in enumerate(families)]
+    return spark.createDataFrame(rows, ["record_id", "given", "family", *FACTS])
+
+
+def test_equal_names_make_no_more_keys_for_being_long(spark):
+    short, long = (
+        telling_keys(records_named(spark, [family] * 2), 7.0).count()
+        for family in ("ab", "abcdefghijklmnop")
+    )
+    assert short == long > 0
+
+
+def test_slips_meet_in_a_block_that_is_divided_among_tasks(spark, tiny_slices):
+    pairs = [letter * 4 + end for letter in "abcdefghijklmnopqrst" for end in "xy"]
+    keys = telling_keys(records_named(spark, [*pairs, "zzzzz"]), -4.0)
+    holders = keys.groupBy("key").agg({"record_id": "collect_set"}).collect()
+    found = {frozenset(ids) for _, ids in holders if len(ids) == 2}
+    assert found == {frozenset([str(n), str(n + 1)]) for n in range(0, len(pairs), 2)}
+
+
 def test_a_merged_registry_is_whole_and_names_no_removed_id(spark, awkward_dir, store):
     merge_duplicate_people(spark, awkward_dir, store.root)
     merged = Store(spark, store.root)
