@@ -137,7 +137,7 @@ class OrderedGroups:
         order. Without keys all rows form one group, which is cut however small it is.
         """
         smallest_slice = min_slice_rows(rows.sparkSession) if keys else 1
-        sampled = F.sort_array(F.collect_list(F.struct(*order)))
+        sampled = F.sort_array(F.collect_list(_sort_key(order)))
 
         def cuts(step: int) -> Column:
             return F.filter(sampled, lambda _, i: (i > 0) & (i % step == 0)).alias(_CUTS)
@@ -183,14 +183,22 @@ class OrderedGroups:
         )
 
 
+def _sort_key(order: Sequence[str]) -> Column:
+    """The order as one value. A lone column needs no struct, as its nulls pass no cut."""
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
 def _with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search that stays in generated code."""
-    key, count = F.struct(*order), F.col(_SLICE)
+    """Count the cuts at or before each row, by a binary search that stays in generated code.
+
+    It sets bits instead of adding, since Spark checks every addition for overflow.
+    """
+    key, count = _sort_key(order), F.col(_SLICE)
     rows = rows.withColumn(_SLICE, F.lit(0))
     for bit in reversed(range(slice_count(rows.sparkSession).bit_length())):
         step = 1 << bit
-        passed = F.get(_CUTS, count + (step - 1)) <= key
-        rows = rows.withColumn(_SLICE, count + F.when(passed, step).otherwise(0))
+        passed = F.get(_CUTS, count.bitwiseOR(step - 1)) <= key
+        rows = rows.withColumn(_SLICE, count.bitwiseOR(F.when(passed, step).otherwise(0)))
     # The optimizer traces a join key back through every step, doubling it each time. It stops at a
     # generator, so the result is passed through one.
     return rows.drop(_CUTS).withColumn(_SLICE, F.explode(F.array(count)))

@@ -134,9 +134,7 @@ def breaks_subtype(subtype: Subtype) -> Column:
 
 def foreign_keys(rows: DataFrame, feed: Feed, parent: str) -> DataFrame:
     """The values that must be keys of `parent`, as (`seq`, `column_name`, `value`), once each."""
-    columns = [field.name for field in feed.fields if field.parent == parent]
-    inserts = rows.select("seq", *columns).distinct()
-    return inserts.unpivot("seq", columns, "column_name", "value").where(F.col("value") != "")
+    return _key_values(_key_columns(rows, feed, parent).distinct())
 
 
 def parents_of(feed: Feed) -> list[str]:
@@ -178,11 +176,21 @@ def sound_rows(screened: DataFrame, feed: Feed) -> DataFrame:
     return convert(screened.where(F.col("outcome") == SOUND), feed).select("seq", *feed.columns)
 
 
+def _key_columns(rows: DataFrame, feed: Feed, parent: str) -> DataFrame:
+    return rows.select("seq", *(field.name for field in feed.fields if field.parent == parent))
+
+
+def _key_values(keys: DataFrame) -> DataFrame:
+    values = keys.unpivot("seq", keys.columns[1:], "column_name", "value")
+    return values.where(F.col("value") != "")
+
+
 def _with_orphans(rows: DataFrame, raw: DataFrame, feed: Feed, parents: TableSource) -> DataFrame:
     if not parents_of(feed):
         return rows.withColumn("_orphans", F.lit(None).cast("string"))
+    # The reasons are gathered as a set, so repeated deliveries needn't be shuffled out first.
     unknown = union_all(
-        without_parent(foreign_keys(raw, feed, parent), parents, parent)
+        without_parent(_key_values(_key_columns(raw, feed, parent)), parents, parent)
         for parent in parents_of(feed)
     )
     reasons = F.sort_array(F.collect_set(F.concat("column_name", F.lit(f":{UNKNOWN_PARENT}"))))

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from roadledger.operators.ordered import OrderedGroups, position
 from roadledger.plans import bans, plates, quality, reports, scores, thefts, vehicles
+from roadledger.registry.validation import screen
 from roadledger.runtime.session import temporary_settings
-from tests.compare import plan_of
+from roadledger.schema import PENALTY_FEED
+from roadledger.sources.tables import DataFolder
+from tests.compare import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -66,3 +70,22 @@ def test_no_window_sees_the_rows_of_a_whole_hot_group(plan, job):
 
 def test_lookups_of_a_hot_plate_are_salted(plan):
     assert "SortMergeJoin [plate, _salt]" in plan(reports.find_vehicle_by_plate)
+
+
+def test_a_row_finds_its_slice_without_structs_or_checked_additions(spark):
+    values = [None, *range(-100, 100)]
+    rows = spark.createDataFrame([(value,) for value in reversed(values)], "value long")
+    groups = OrderedGroups.of(rows, [], ["value"])
+    assert "_slice" in groups.frame.columns
+    assert not re.search(r"struct\(| \+ ", plan_of(groups.frame))
+    expected = [(value, place) for place, value in enumerate(values, start=1)]
+    assert_rows(groups.annotate(place=position()).rows, expected)
+
+
+def test_foreign_keys_reach_their_parents_in_one_shuffle(plan):
+    def screened(spark, data_dir):
+        source = DataFolder(spark, data_dir)
+        return screen(source.read(PENALTY_FEED.name), PENALTY_FEED, source)
+
+    text = plan(screened)
+    assert "hashpartitioning(value" in text and "hashpartitioning(seq, driver_id" not in text
